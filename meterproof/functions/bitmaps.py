@@ -1,0 +1,67 @@
+"""Sets of reading times as 48-bit words.
+
+A word is an ``anchor`` and a ``long`` of bits. The anchor is a time in the first quarter hour after
+midnight or noon; bit ``i`` stands for the time ``i`` quarter hours after the anchor. Every time, to
+the microsecond, has exactly one anchor and one bit, so nothing is rounded:
+
+* a meter with a steady clock, on the grid or off it, needs two words for a whole day;
+* a stray time gets a word of its own, so a flooding meter spreads over many keys.
+
+``bit_or`` then removes repeats before any shuffle, ``bit_count`` is an exact distinct count, and set
+differences between the two systems are single instructions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from meterproof.functions.clock import HALF_DAY, QUARTER_HOUR
+
+WORD_BITS = HALF_DAY // QUARTER_HOUR
+_EVERY_QUARTER = 2**WORD_BITS - 1
+_EVERY_OTHER_QUARTER = int("01" * (WORD_BITS // 2), 2)
+
+
+def _position(micros: Column) -> Column:
+    return F.call_function("div", F.pmod(micros, F.lit(HALF_DAY)), F.lit(QUARTER_HOUR))
+
+
+def anchor_of(micros: Column) -> Column:
+    return micros - _position(micros) * QUARTER_HOUR
+
+
+def bit_of(micros: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), _position(micros).cast("int"))
+
+
+def or_none(bits: Column | str) -> Column:
+    """Read a missing word as one without bits."""
+    return F.coalesce(bits, F.lit(0))
+
+
+def without(bits: Column | str, other: Column | str) -> Column:
+    """The bits that ``other`` lacks."""
+    return or_none(bits).bitwiseAND(F.bitwise_not(or_none(other)))
+
+
+def holds(bits: Column | str, micros: Column) -> Column:
+    """Whether the word at a time's anchor contains that time."""
+    return or_none(bits).bitwiseAND(bit_of(micros)) != 0
+
+
+def all_slots(slot_minutes: Column) -> Column:
+    """One bit at the start of each 15- or 30-minute slot of a half day."""
+    return F.when(slot_minutes == 15, _EVERY_QUARTER).otherwise(_EVERY_OTHER_QUARTER)
+
+
+def filled_slots(bits: Column | str, slot_minutes: Column) -> Column:
+    """One bit at the start of each 15- or 30-minute slot in which ``bits`` has a time."""
+    quarters = or_none(bits)
+    halves = quarters.bitwiseOR(F.shiftright(quarters, 1)).bitwiseAND(_EVERY_OTHER_QUARTER)
+    return F.when(slot_minutes == 15, quarters).otherwise(halves)
+
+
+def bits_in_hour(bits: Column, hour: Column) -> Column:
+    """How many of a word's bits fall into an hour, 0 to 11, of its half day."""
+    return F.bit_count(F.call_function("shiftright", bits, hour * 4).bitwiseAND(0b1111))

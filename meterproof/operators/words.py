@@ -1,0 +1,147 @@
+"""Turning rows of readings into words of bits (see ``meterproof.functions.bitmaps``), and back.
+
+A table of words has the columns in ``WORD_KEY`` and one or more columns of bits, such as ``hes_bits``
+and ``mdm_bits``. A column is null where its system has no row for the word.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from meterproof.days import Days
+from meterproof.functions.bitmaps import WORD_BITS, anchor_of, bit_of, or_none
+from meterproof.functions.clock import QUARTER_HOUR, day_of, floor_to, to_micros
+from meterproof.functions.day_keys import keyed_to, parse_day_key, timed_on
+from meterproof.functions.predicates import succeeded
+from meterproof.rules import Rules
+from meterproof.sources.tables import Sources
+
+METER_DAY = ["read_date", "mtr_number"]
+WORD_KEY = [*METER_DAY, "anchor"]
+
+
+def stack(*tables: DataFrame) -> DataFrame:
+    """Put tables below one another, with nulls in the columns that one of them lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def _timed(rows: DataFrame, time: str, days: Days | None) -> DataFrame:
+    known = F.col("mtr_number").isNotNull() & F.col(time).isNotNull()
+    wanted = known if days is None else known & timed_on(F.col(time), days)
+    return rows.where(wanted).withColumn("micros", to_micros(time))
+
+
+def hes_attempts(hes: DataFrame, days: Days | None = None) -> DataFrame:
+    """Upstream rows of any status that name a meter (``mtr_number``) and a time (``micros``).
+
+    A table that is partitioned by ``read_date``, the date of ``meter_time``, is pruned by it.
+    """
+    if days is not None and "read_date" in hes.columns:
+        hes = hes.where(F.col("read_date").isin(list(days)))
+    return _timed(hes.withColumnRenamed("meter_number", "mtr_number"), "meter_time", days)
+
+
+def hes_successes(hes: DataFrame, rules: Rules, days: Days | None = None) -> DataFrame:
+    """The successful ones among ``hes_attempts``."""
+    return hes_attempts(hes.where(succeeded(rules)), days)
+
+
+def mdm_by_time(mdm: DataFrame, days: Days | None = None) -> DataFrame:
+    """Downstream rows that name a meter and a time (``micros``), whichever day they are booked to."""
+    return _timed(mdm, "lp_time", days)
+
+
+def mdm_by_booking(mdm: DataFrame, days: Days | None = None) -> DataFrame:
+    """Downstream rows that name a meter and are booked to one of ``days``, whatever their time."""
+    rows = mdm.where(F.col("mtr_number").isNotNull())
+    if days is None:
+        return rows
+    return rows.where(keyed_to(F.col("lp_date"), mdm.schema["lp_date"].dataType, days))
+
+
+def booked_day(mdm: DataFrame) -> Column:
+    """The day that a downstream row is booked to; null if its key is malformed."""
+    return parse_day_key(F.col("lp_date"), mdm.schema["lp_date"].dataType)
+
+
+def snapped(rows: DataFrame) -> DataFrame:
+    """Move times back onto the quarter-hour grid, so that each meter has one word per half day."""
+    return rows.withColumn("micros", floor_to("micros", QUARTER_HOUR))
+
+
+def marks(rows: DataFrame, *always: str, by: Sequence[str] = (), **conditions: Column) -> DataFrame:
+    """One single-bit word per row, ready for ``overlay``. The columns ``by`` are kept as well.
+
+    The row's bit is set in each column named in ``always``, and in each column of ``conditions``
+    whose condition the row meets.
+    """
+    anchor, bit = anchor_of(F.col("micros")), bit_of(F.col("micros"))
+    return rows.select(
+        day_of("micros").alias("read_date"),
+        "mtr_number",
+        anchor.alias("anchor"),
+        *by,
+        *(bit.alias(name) for name in always),
+        *(F.when(condition, bit).alias(name) for name, condition in conditions.items()),
+    )
+
+
+def overlay(*words: DataFrame) -> DataFrame:
+    """Merge tables of words into one row per word. Columns not named ``*_bits`` extend the key."""
+    rows = stack(*words)
+    bits = [name for name in rows.columns if name.endswith("_bits")]
+    key = [name for name in rows.columns if name not in bits]
+    return rows.groupBy(*key).agg(*(F.bit_or(name).alias(name) for name in bits))
+
+
+def hes_marks(hes: DataFrame, rules: Rules, days: Days | None = None) -> DataFrame:
+    """The successful upstream readings as ``hes_bits``, not yet merged."""
+    return marks(hes_successes(hes, rules, days), "hes_bits")
+
+
+def booked_marks(mdm: DataFrame, days: Days | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """The downstream intervals as ``mdm_bits`` under their raw ``lp_date``, not yet merged.
+
+    A row without a time has neither an anchor nor any bit set.
+    """
+    micros = F.col("micros")
+    rows = mdm_by_booking(mdm, days).withColumn("micros", to_micros("lp_time"))
+    bit = or_none(bit_of(micros))
+    return rows.select("lp_date", "mtr_number", anchor_of(micros).alias("anchor"), *by, bit.alias("mdm_bits"))
+
+
+def with_booked_day(merged: DataFrame) -> DataFrame:
+    """Turn the ``lp_date`` of merged ``booked_marks`` into ``read_date``, dropping malformed keys."""
+    # Depending on the merged bits keeps the filter above the aggregation, so that keys are parsed
+    # once per word rather than once per row.
+    day = F.when(F.col("mdm_bits").isNotNull(), booked_day(merged))
+    if "read_date" in merged.columns:
+        day = day.otherwise(F.col("read_date"))
+    return merged.withColumn("read_date", day).drop("lp_date").where(F.col("read_date").isNotNull())
+
+
+def booked_words(mdm: DataFrame, days: Days | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """The downstream intervals as merged ``mdm_bits``, with the day they are booked to as ``read_date``."""
+    return with_booked_day(overlay(booked_marks(mdm, days, by)))
+
+
+def both_systems(sources: Sources, rules: Rules, days: Days | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """The merged upstream words and, below them, the ``booked_words``."""
+    upstream = overlay(marks(hes_successes(sources.hes, rules, days), "hes_bits", by=by))
+    return stack(upstream, booked_words(sources.mdm, days, by))
+
+
+def unpack(words: DataFrame, bits: Column) -> DataFrame:
+    """One row for each of ``bits`` that is set, with the time that it stands for as ``micros``."""
+    return (
+        words.withColumn("chosen", bits)
+        .where(F.col("chosen") != 0)
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where(F.bit_get("chosen", "position") == 1)
+        .withColumn("micros", F.col("anchor") + F.col("position").cast("long") * QUARTER_HOUR)
+        .drop("chosen", "position")
+    )
