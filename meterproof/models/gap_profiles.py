@@ -56,7 +56,8 @@ def gap_profiles(registry: DataFrame, hes: DataFrame, rules: Rules, days: Days)
 def cluster_profiles(profiles: DataFrame, scratch: Scratch, most_clusters: int = 5, seed: int = 1) -> Clustering:
     """Cluster ``gap_profiles`` by k-means. Distances are to the mean of a cluster's final members."""
     profiles = scratch.keep(profiles)
-    if profiles.isEmpty():
+    if profiles.agg(F.min("profile").eqNullSafe(F.max("profile"))).first()[0]:
+        # Fitting needs at least two different profiles.
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,7 +63,8 @@ class OverdueTransfers(StreamJob):
         received, loaded, within = F.col("received_at"), F.col("loaded_at"), F.lit(self.within)
         # A reading that upstream has yet to report can't be received before the time its feed has reached.
         in_time = loaded <= F.coalesce(received, hes_now) + within
-        verdict = F.when(in_time, "in_time").when(mdm_now > received + within, "overdue").otherwise("open")
+        overdue = F.coalesce(loaded, mdm_now) > received + within
+        verdict = F.when(in_time, "in_time").when(overdue, "overdue").otherwise("open")
         with Scratch(self.spark) as scratch:
             readings = scratch.keep(
                 batch.unionByName(self.undecided.before(batch_id))
@@ -178,13 +179,15 @@ class FailureRates(StreamJob):
         )
 
     def prepare(self, hes: DataFrame) -> DataFrame:
-        # A watermark needs a zoned timestamp. The wall clock is read as if it were UTC, and back again.
+        # A watermark needs a zoned timestamp that is not before 1970. The wall clock is therefore read
+        # as the time elapsed since the year 1, and converted back once the rows are counted.
+        origin = clock.to_micros(clock.moment(date.min))
         rows = hes.select(
             F.col("meter_number").alias("mtr_number"),
-            F.timestamp_micros(clock.to_micros("received_at")).alias("arrived"),
+            F.timestamp_micros(clock.to_micros("received_at") - origin).alias("arrived"),
             failed(self.rules).alias("failed"),
         )
-        start = F.unix_micros("window.start")
+        start = F.unix_micros("window.start") + origin
         return (
             lookup(rows, meter_vendors(self.registry, self.rules), ["mtr_number"])
             .withWatermark("arrived", self.disorder)

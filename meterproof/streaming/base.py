@@ -49,9 +49,11 @@ class StreamJob(ABC):
         Given an interval such as ``"5 minutes"``, the job keeps running. Without one, it takes in what
         has landed and stops, which suits a scheduler.
         """
+        if len(landing_dirs) != len(self.feeds):
+            raise ValueError(f"give one landing folder for each of {[layout.name for layout in self.feeds]}")
         streams = (
             self.spark.readStream.schema(layout.schema).option("recursiveFileLookup", "true").parquet(path)
-            for layout, path in zip(self.feeds, landing_dirs, strict=True)
+            for layout, path in zip(self.feeds, landing_dirs)
         )
         return (
             self.prepare(*streams)
