@@ -6,7 +6,9 @@ import argparse
 import inspect
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -21,7 +23,7 @@ from meterproof.jobs.ledger import Ledger
 from meterproof.jobs.loading import IntervalStore
 from meterproof.jobs.nightly import run_night
 from meterproof.plans.catalog import PLANS
-from meterproof.rules import Rules
+from meterproof.rules import DEFAULT_RULES, Rules
 from meterproof.session import build_session
 from meterproof.sinks.jdbc import SlotDatabase
 from meterproof.sinks.targets import DatedTables, SlotFolders, Target
@@ -48,16 +50,21 @@ _METER_STREAMS = {
 _FILE_STREAM = "file-intake"
 
 
-def _rules(args: argparse.Namespace, usual: Rules | None = None) -> Rules:
-    count_null_time = usual.count_null_time if usual and args.count_null_time is None else args.count_null_time
-    return Rules(args.entry_type, complete_counts=tuple(args.complete_counts), count_null_time=bool(count_null_time))
+def _rules(args: Namespace, usual: Rules = DEFAULT_RULES) -> Rules:
+    """The ``usual`` rules with the changes that the arguments ask for."""
+    asked = {
+        "entry_type": args.entry_type,
+        "complete_counts": args.complete_counts and tuple(args.complete_counts),
+        "count_null_time": args.count_null_time,
+    }
+    return replace(usual, **{name: value for name, value in asked.items() if value is not None})
 
 
-def _days(args: argparse.Namespace) -> Days:
+def _days(args: Namespace) -> Days:
     return Days.between(args.start, args.start if args.end is None else args.end)
 
 
-def _publish(args: argparse.Namespace, sources: Sources, target: Target, log_dir: str | None) -> None:
+def _publish(args: Namespace, sources: Sources, target: Target, log_dir: str | None) -> None:
     if args.keep_going:
         outcomes = validation.run_log(Folder(sources.spark, log_dir)) if log_dir else None
         validation.validate_each_day(sources, _days(args), target, _rules(args), outcomes)
@@ -65,13 +72,13 @@ def _publish(args: argparse.Namespace, sources: Sources, target: Target, log_dir
         validation.validate_range(sources, _days(args), target, _rules(args))
 
 
-def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+def _validate(spark: SparkSession, args: Namespace) -> None:
     """Validate a day or a range from Parquet tables and publish the three outputs."""
     target = _LAYOUTS[args.layout](Folder(spark, args.target))
     _publish(args, Sources.from_folder(spark, args.source), target, args.target)
 
 
-def _validate_database(spark: SparkSession, args: argparse.Namespace) -> None:
+def _validate_database(spark: SparkSession, args: Namespace) -> None:
     """Validate a day or a range from a SQL database into its existing slot tables."""
     options = {name: str(value) for name, value in json.loads(Path(args.connection).read_text()).items()}
     if "url" not in options:
@@ -79,45 +86,47 @@ def _validate_database(spark: SparkSession, args: argparse.Namespace) -> None:
     database = jdbc.Database(options.pop("url"), options)
     tables = args.registry_table, args.hes_table, args.mdm_table
     sources = jdbc.read_sources(spark, database, _days(args), _rules(args), *tables, args.pieces_per_day)
-    _publish(args, sources, SlotDatabase(spark, database, args.slot_schema), None)
+    _publish(args, sources, SlotDatabase(spark, database, args.slot_schema), args.log_dir)
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Validate a long range in steps; run the same command again to resume after a stop."""
     folder, sources = Folder(spark, args.target), Sources.from_folder(spark, args.source)
     backfill(sources, _days(args), DatedTables(folder), Progress(folder), _rules(args), args.days_per_step)
 
 
-def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Load delivered files, apply registry changes, then validate and publish a range."""
     folder, sources = Folder(spark, args.target), Sources.from_folder(spark, args.source)
     files, changes = read_table(spark, args.source, FILES), read_table(spark, args.source, CHANGES)
     run_night(sources, files, changes, _days(args), folder, _LAYOUTS[args.layout](folder), _rules(args))
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring stored daily counts up to date with the rows that arrived since the last refresh."""
-    CountStore(Folder(spark, args.target)).refresh(Sources.from_folder(spark, args.source), _rules(args), args.until)
+    store = CountStore(Folder(spark, args.target))
+    store.refresh(Sources.from_folder(spark, args.source), _rules(args), args.until)
 
 
-def _morning_check(spark: SparkSession, args: argparse.Namespace) -> None:
+def _morning_check(spark: SparkSession, args: Namespace) -> None:
     """Judge a range as it stood at 06:00 on one date, and merge the findings into the ledger."""
     sources = Sources.from_folder(spark, args.source)
     Ledger(Folder(spark, args.target)).record(sources, _days(args), Days([args.on]), _rules(args))
 
 
-def _merge_load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _merge_load(spark: SparkSession, args: Namespace) -> None:
     """Merge one load of downstream rows into the table of current intervals."""
     IntervalStore(Folder(spark, args.target)).merge(MDM.conform(spark.read.parquet(args.load)))
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the folders in which its feeds land."""
     folder = Folder(spark, args.target)
     if args.job == _FILE_STREAM:
         job = FileIntake(folder, _rules(args))
     elif args.registry:
-        job = _METER_STREAMS[args.job](folder, REGISTRY.conform(spark.read.parquet(args.registry)), _rules(args))
+        registry = REGISTRY.conform(spark.read.parquet(args.registry))
+        job = _METER_STREAMS[args.job](folder, registry, _rules(args))
     else:
         raise ValueError(f"{args.job} needs --registry")
     job.start(*args.landing, every=args.every).awaitTermination()
@@ -125,7 +134,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job.finish()
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+def _run(spark: SparkSession, args: Namespace) -> None:
     """Run any plan that the command "plans" lists, and show or save its result."""
     plan = PLANS[args.plan]
     accepted = inspect.signature(plan).parameters
@@ -147,66 +156,102 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    def group() -> argparse.ArgumentParser:
-        return argparse.ArgumentParser(add_help=False)
+def _add_source(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help="folder that holds the source tables as NAME.parquet")
 
-    rules, source, target, span, layout, failures = (group() for _ in range(6))
-    rules.add_argument("--entry-type", default=Rules.entry_type, help="registry code of the meters to check")
-    rules.add_argument("--complete-counts", type=int, nargs="+", default=Rules.complete_counts, metavar="N", help="readings in a full day")
-    rules.add_argument("--count-null-time", action=argparse.BooleanOptionalAction, help="count rows without a time as one reading")
-    source.add_argument("--source", required=True, help="folder that holds the source tables as NAME.parquet")
-    target.add_argument("--target", required=True, help="folder for the results")
-    span.add_argument("--start", required=True, metavar="yyyyMMdd")
-    span.add_argument("--end", metavar="yyyyMMdd", help="inclusive; the default is the start")
-    layout.add_argument("--layout", choices=_LAYOUTS, default="dated", help="tables by date, or day-of-month slots")
-    failures.add_argument("--keep-going", action="store_true", help="publish day by day, past days that fail")
 
-    parser = argparse.ArgumentParser(prog="meterproof", description="Completeness checks for smart-meter data.")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _add_target(parser: ArgumentParser) -> None:
+    parser.add_argument("--target", required=True, help="folder for the results")
 
-    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
-        added.set_defaults(action=action)
-        return added
 
-    command("validate", _validate, source, target, span, layout, failures, rules)
+def _add_days(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--start", required=required, metavar="yyyyMMdd", help="the first day")
+    parser.add_argument("--end", metavar="yyyyMMdd", help="the last day; the default is the first")
+
+
+def _add_layout(parser: ArgumentParser) -> None:
+    parser.add_argument("--layout", choices=_LAYOUTS, default="dated", help="by date, or day-of-month slots")
+
 
-    database = command("validate-database", _validate_database, span, failures, rules)
-    database.add_argument("--connection", required=True, help="JSON file with url, user, password and other JDBC options")
+def _add_keep_going(parser: ArgumentParser) -> None:
+    parser.add_argument("--keep-going", action="store_true", help="publish day by day, past days that fail")
+
+
+def _add_rules(parser: ArgumentParser) -> None:
+    rules = parser.add_argument_group("rules")
+    rules.add_argument("--entry-type", help=f"registry code of the meters to check ({Rules.entry_type})")
+    rules.add_argument(
+        "--complete-counts",
+        type=int,
+        nargs="+",
+        metavar="N",
+        help=f"readings in a full day {Rules.complete_counts}",
+    )
+    rules.add_argument(
+        "--count-null-time",
+        action=argparse.BooleanOptionalAction,
+        help="count a day's downstream rows without a time as one reading",
+    )
+
+
+def _add_database(parser: ArgumentParser) -> None:
+    database = parser.add_argument_group("database")
+    database.add_argument("--connection", required=True, help="JSON file with url and other JDBC options")
     database.add_argument("--registry-table", default=REGISTRY.name)
     database.add_argument("--hes-table", default=HES.name)
     database.add_argument("--mdm-table", default=MDM.name)
     database.add_argument("--slot-schema", help="schema that holds the slot tables")
     database.add_argument("--pieces-per-day", type=int, default=4, help="parallel reads per table and day")
+    parser.add_argument("--log-dir", help="with --keep-going, folder for the table of each day's outcome")
 
-    command("backfill", _backfill, source, target, span, rules).add_argument("--days-per-step", type=int, default=7)
-    command("nightly", _nightly, source, target, span, layout, rules)
-    refresh = command("refresh", _refresh, source, target, rules)
-    refresh.add_argument("--until", type=datetime.fromisoformat, help="leave rows from this arrival time on for later")
-    check = command("morning-check", _morning_check, source, target, span, rules)
-    check.add_argument("--on", required=True, metavar="yyyyMMdd", help="date of the check")
-    command("merge-load", _merge_load, target).add_argument("--load", required=True, help="Parquet file or folder")
 
-    stream = command("stream", _stream, target, rules)
-    stream.add_argument("job", choices=[_FILE_STREAM, *_METER_STREAMS])
-    stream.add_argument("--landing", nargs="+", required=True, help="one folder per feed, upstream first")
-    stream.add_argument("--registry", help="Parquet file or folder of the meter registry")
-    pace = stream.add_mutually_exclusive_group()
+def _add_stream(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=[_FILE_STREAM, *_METER_STREAMS])
+    parser.add_argument("--landing", nargs="+", required=True, help="one folder per feed, upstream first")
+    parser.add_argument("--registry", help="Parquet file or folder of the meter registry")
+    pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--every", help='keep running at an interval such as "5 minutes"')
-    pace.add_argument("--finish", action="store_true", help="the feeds have ended: settle what is still waiting")
-
-    run = command("run", _run, source, rules)
-    run.add_argument("plan", choices=PLANS, metavar="PLAN")
-    run.add_argument("--start", metavar="yyyyMMdd")
-    run.add_argument("--end", metavar="yyyyMMdd")
-    run.add_argument("--target", help="folder for the tables that the plan stores")
-    run.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
+    pace.add_argument("--finish", action="store_true", help="the feeds have ended: settle what still waits")
+
+
+def _add_plan(parser: ArgumentParser) -> None:
+    parser.add_argument("plan", choices=PLANS, metavar="PLAN")
+    _add_days(parser, required=False)
+    parser.add_argument("--target", help="folder for the tables that the plan stores")
+    parser.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="meterproof", description="Completeness checks for smart-meter data.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, action: Callable, *argument_sets: Callable) -> ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        for add_arguments in argument_sets:
+            add_arguments(added)
+        return added
+
+    range_job = (_add_source, _add_target, _add_days, _add_rules)
+    command("validate", _validate, *range_job, _add_layout, _add_keep_going)
+    command("validate-database", _validate_database, _add_database, _add_days, _add_keep_going, _add_rules)
+    command("nightly", _nightly, *range_job, _add_layout)
+    steps = command("backfill", _backfill, *range_job)
+    steps.add_argument("--days-per-step", type=int, default=7, help="days between two records of progress")
+    check = command("morning-check", _morning_check, *range_job)
+    check.add_argument("--on", required=True, metavar="yyyyMMdd", help="date of the check")
+    refresh = command("refresh", _refresh, _add_source, _add_target, _add_rules)
+    refresh.add_argument("--until", type=datetime.fromisoformat, help="leave rows that arrive from then on")
+    merge = command("merge-load", _merge_load, _add_target)
+    merge.add_argument("--load", required=True, help="Parquet file or folder")
+    command("stream", _stream, _add_stream, _add_target, _add_rules)
+    command("run", _run, _add_plan, _add_source, _add_rules)
     commands.add_parser("plans", help="List the plans and what each does.")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     if args.command == "plans":
         for name, plan in PLANS.items():

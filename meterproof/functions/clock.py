@@ -24,7 +24,7 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def span(length: timedelta) -> int:
@@ -32,30 +32,35 @@ def span(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
-def moment(value: date | datetime) -> Column:
+def moment(value: date | datetime | None) -> Column:
     """A wall-clock literal; a date stands for the midnight that opens it."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr("CAST(NULL AS TIMESTAMP_NTZ)" if value is None else f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def to_micros(time: Column | str) -> Column:
+    """A wall-clock time as microseconds."""
     return F.call_function("div", _column(time) - F.expr(_ORIGIN), F.expr(_MICROSECOND))
 
 
 def to_time(micros: Column | str) -> Column:
+    """Microseconds as a wall-clock time."""
     return F.expr(_ORIGIN) + F.expr(_MICROSECOND) * _column(micros)
 
 
 def floor_to(micros: Column | str, step: Column | int) -> Column:
     """The start of the ``step``-long span that holds ``micros``."""
-    return _column(micros) - F.pmod(micros, F.lit(step))
+    micros = _column(micros)
+    return micros - F.pmod(micros, F.lit(step))
 
 
 def whole_steps(micros: Column | str, step: Column | int) -> Column:
     """Integer division that rounds down, also before 1970."""
-    return F.call_function("div", floor_to(micros, step), F.lit(step))
+    step = F.lit(step)
+    return F.call_function("div", floor_to(micros, step), step)
 
 
 def day_of(micros: Column | str) -> Column:
+    """The date on which a microsecond lies."""
     return F.date_from_unix_date(whole_steps(micros, DAY).cast("int"))
 
 

@@ -1,51 +1,57 @@
-"""Reading ``yyyyMMdd`` day keys and selecting rows by day."""
+"""Reading ``yyyyMMdd`` day keys and selecting rows by day. The functions take the names of columns."""
 
 from __future__ import annotations
 
-import operator
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, StringType
 
 from meterproof.days import ONE_DAY, Days, day_key
-from meterproof.functions.clock import moment
 
 _TEXT = StringType()
+_EIGHT_DIGITS = r"\A(?!0000)[0-9]{8}\z"
 
 
-def parse_day_key(key: Column, key_type: DataType = _TEXT) -> Column:
+def parse_day_key(key: str, key_type: DataType = _TEXT) -> Column:
     """The date that a key names, or null unless it is exactly eight digits forming a real date."""
     if isinstance(key_type, DateType):
-        return key
-    text = key.cast("string")
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
+        return F.col(key)
+    text = f"string({key})"
+    dashed = f"concat_ws('-', left({text}, 4), substr({text}, 5, 2), right({text}, 2))"
+    return F.when(F.expr(text).rlike(_EIGHT_DIGITS), F.expr(f"try_cast({dashed} AS date)"))
 
 
-def format_day_key(day: Column) -> Column:
-    return F.replace(day.cast("string"), F.lit("-"))
+def format_day_key(day: str) -> Column:
+    """A date as its ``yyyyMMdd`` key."""
+    return F.expr(f"replace(string({day}), '-')")
 
 
-def keyed_to(key: Column, key_type: DataType, days: Days) -> Column:
-    """Whether a day key names one of ``days``. The literals take the key's type, so scans can use them."""
+def _literal(day: date, key_type: DataType) -> str:
     if isinstance(key_type, DateType):
-        return key.isin(list(days))
-    if isinstance(key_type, IntegralType):
-        return key.isin([int(day_key(day)) for day in days])
-    return key.isin([day_key(day) for day in days])
+        return f"DATE '{day}'"
+    return day_key(day) if isinstance(key_type, IntegralType) else f"'{day_key(day)}'"
+
+
+def keyed_to(key: str, key_type: DataType, days: Days) -> Column:
+    """Whether a day key names one of ``days``. The literals take the key's type, so scans can use them."""
+    return F.expr(f"{key} IN ({', '.join(_literal(day, key_type) for day in days)})" if days else "false")
+
+
+def dated_on(day: str, days: Days) -> Column:
+    """Whether a date is one of ``days``."""
+    return keyed_to(day, DateType(), days)
 
 
-def timed_on(time: Column, days: Days) -> Column:
+def timed_on(time: str, days: Days) -> Column:
     """Whether a wall-clock time lies on one of ``days``, as half-open ranges on the bare column."""
 
-    def within(first: date, last: date) -> Column:
-        begun = time >= moment(first)
-        return begun if last == date.max else begun & (time < moment(last + ONE_DAY))
+    def within(first: date, last: date) -> str:
+        begun = f"{time} >= TIMESTAMP_NTZ '{first}'"
+        return begun if last == date.max else f"{begun} AND {time} < TIMESTAMP_NTZ '{last + ONE_DAY}'"
 
-    return reduce(operator.or_, (within(*stretch) for stretch in days.spans()), F.lit(False))
+    return F.expr(" OR ".join(within(*stretch) for stretch in days.spans()) or "false")
 
 
 def each_day(days: Days) -> Column:

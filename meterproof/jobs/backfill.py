@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.folders import Folder
+from meterproof.frames import small_table
 from meterproof.jobs.validation import DayReport, validate_range
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import Table
 from meterproof.sinks.targets import Target
-from meterproof.sources.tables import Sources, small_table
+from meterproof.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 

@@ -1,7 +1,8 @@
 """Keeping exact daily counts current from newly arrived rows alone.
 
 A distinct count can't be updated from the count itself, so the readings seen so far are remembered as
-words (see ``meterproof.functions.bitmaps``). No row is ever too late, and old source rows are never read again.
+bitmaps (see ``meterproof.functions.bits``). No row is ever too late, and old source rows are never read
+again.
 """
 
 from __future__ import annotations
@@ -15,52 +16,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.folders import Folder, Scratch
+from meterproof.frames import METER_DAY, run_together, small_table
 from meterproof.functions.predicates import is_flagged
-from meterproof.operators import counts, words
-from meterproof.operators.words import METER_DAY
+from meterproof.operators import bitmaps, counts
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable, Table
-from meterproof.sources.tables import Sources, small_table
+from meterproof.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
 
+def changed_counts(known: DataFrame, fresh: DataFrame, rules: Rules) -> DataFrame:
+    """The meter-days whose counts differ once ``fresh`` bitmaps join the ``known`` ones, before and after."""
+    known = known.withColumns({"old_hes_bits": F.col("hes_bits"), "old_mdm_bits": F.col("mdm_bits")})
+    return (
+        bitmaps.merge(known, fresh)
+        .groupBy(*METER_DAY)
+        .agg(
+            counts.hes_count("old_hes_bits").alias("old_hes_cnt"),
+            counts.mdm_count(rules, "old_mdm_bits").alias("old_blp_cnt"),
+            counts.hes_count().alias("hes_cnt"),
+            counts.mdm_count(rules).alias("blp_cnt"),
+        )
+        .where("hes_cnt IS DISTINCT FROM old_hes_cnt OR blp_cnt IS DISTINCT FROM old_blp_cnt")
+        .withColumn("was_flagged", is_flagged(rules, "old_hes_cnt", "old_blp_cnt"))
+        .withColumn("flagged", is_flagged(rules))
+    )
+
+
 class SeenReadings(DayTable):
-    """An append-only table of words. Taking in the same word twice is harmless, as readers merge them."""
+    """An append-only table of bitmaps. Taking in the same one twice is harmless, as readers merge them."""
 
     def __init__(self, folder: Folder) -> None:
         schema = "read_date date, mtr_number string, anchor bigint, hes_bits bigint, mdm_bits bigint"
         super().__init__(folder / "seen_readings", schema)
 
     def remember(self, fresh: DataFrame) -> None:
-        """Append words, which may have the bits of one system only."""
+        """Append bitmaps, which may have the bits of one system only."""
         absent = {name: F.lit(None) for name in self.columns if name not in fresh.columns}
         self.append(fresh.withColumns(absent) if absent else fresh)
 
     @contextmanager
     def taking_in(self, fresh: DataFrame, registry: DataFrame, rules: Rules) -> Iterator[DataFrame]:
-        """Yield the active meter-days whose counts the ``fresh`` words change, before and after.
+        """Yield the ``changed_counts`` of active meters that the ``fresh`` bitmaps bring about.
 
-        The words are remembered when the block ends without an error. A step that stops halfway is
+        The bitmaps are remembered when the block ends without an error. A step that stops halfway is
         thus offered the same changes again.
         """
         with Scratch(fresh.sparkSession) as scratch:
             fresh = scratch.keep(fresh)
             days = self.days_in(fresh)
-            known = self.read(days).withColumns({"old_hes_bits": F.col("hes_bits"), "old_mdm_bits": F.col("mdm_bits")})
-            same = F.col("hes_cnt").eqNullSafe(F.col("old_hes_cnt")) & F.col("blp_cnt").eqNullSafe(F.col("old_blp_cnt"))
-            changes = (
-                words.overlay(known, fresh)
-                .groupBy(*METER_DAY)
-                .agg(
-                    counts.hes_count("old_hes_bits").alias("old_hes_cnt"),
-                    counts.mdm_count(rules, "old_mdm_bits").alias("old_blp_cnt"),
-                    counts.hes_count().alias("hes_cnt"),
-                    counts.mdm_count(rules).alias("blp_cnt"),
-                )
-                .where(~same)
-                .withColumns({"was_flagged": is_flagged(rules, "old_hes_cnt", "old_blp_cnt"), "flagged": is_flagged(rules)})
-            )
+            changes = changed_counts(self.read(days), fresh, rules)
             yield scratch.keep(counts.only_active(changes, registry, rules))
             if days:
                 self.remember(fresh)
@@ -73,7 +79,8 @@ class CountStore:
         self.spark = folder.spark
         self.seen = SeenReadings(folder)
         self.counts = DayTable(
-            folder / "daily_counts", "read_date date, mtr_number string, hes_cnt bigint, blp_cnt bigint, flagged boolean"
+            folder / "daily_counts",
+            "read_date date, mtr_number string, hes_cnt bigint, blp_cnt bigint, flagged boolean",
         )
         self.last_changes = Table(
             folder / "last_changes",
@@ -98,9 +105,12 @@ class CountStore:
         if latest is None:
             log.info("no new rows have arrived")
             return small_table(self.spark, [], self.last_changes.schema)
-        with self.seen.taking_in(words.both_systems(new, rules), new.registry, rules) as changes:
-            self.counts.upsert(changes, METER_DAY)
-            self.last_changes.overwrite(changes)
+        with self.seen.taking_in(bitmaps.both_systems(new, rules), new.registry, rules) as changes:
+            run_together(
+                self.spark,
+                lambda: self.counts.upsert(changes, METER_DAY),
+                lambda: self.last_changes.overwrite(changes),
+            )
         covered = until or latest + timedelta(microseconds=1)
         self._coverage.append(small_table(self.spark, [(covered,)], self._coverage.schema))
         log.info("the counts now cover all rows that arrived before %s", covered)

@@ -2,44 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.folders import Folder, Scratch
-from meterproof.functions import clock
-from meterproof.functions.day_keys import each_day
-from meterproof.operators import counts, words
-from meterproof.operators.words import METER_DAY
+from meterproof.frames import METER_DAY, small_table
+from meterproof.operators import hindsight
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable, Table
-from meterproof.sources.tables import Sources, small_table
-
-CHECK_TIME = timedelta(hours=6)
-
-
-def flagged_by_checks(sources: Sources, days: Days, checks: Days, rules: Rules, at: timedelta = CHECK_TIME) -> DataFrame:
-    """The meter-days that the check on each ``check_date`` flags, all in one pass over the sources.
-
-    A check runs ``at`` a time of day. It judges the days that have ended by the rows stored before it.
-    """
-
-    def first_seen(arrival: str) -> Column:
-        return clock.day_of(clock.to_micros(arrival) - clock.span(at) + clock.DAY)
-
-    visible = sources.arrived(before=datetime.combine(checks.last, time()) + at)
-    visible.hes = visible.hes.withColumn("seen_from", first_seen("received_at"))
-    visible.mdm = visible.mdm.withColumn("seen_from", first_seen("loaded_at"))
-    per_check = (
-        words.both_systems(visible, rules, days, by=["seen_from"])
-        .withColumn("check_date", each_day(checks))
-        .where((F.col("check_date") >= F.col("seen_from")) & (F.col("check_date") > F.col("read_date")))
-        .drop("seen_from")
-    )
-    flagged = counts.tally(words.overlay(per_check), rules, "check_date").where("flagged")
-    return counts.only_active(flagged.select(*METER_DAY, "check_date"), sources.registry, rules)
+from meterproof.sources.tables import Sources
 
 
 class Ledger:
@@ -47,12 +19,14 @@ class Ledger:
 
     def __init__(self, folder: Folder) -> None:
         self.spark = folder.spark
-        self.entries = DayTable(folder / "ledger", "read_date date, mtr_number string, flagged_on array<date>")
+        self.entries = DayTable(
+            folder / "ledger", "read_date date, mtr_number string, flagged_on array<date>"
+        )
         self.checked = Table(folder / "ledger_checks", "read_date date, check_date date")
 
     def record(self, sources: Sources, days: Days, checks: Days, rules: Rules) -> None:
-        """Merge the findings of one or more morning checks of ``days``, in any order and any number of times."""
-        findings = flagged_by_checks(sources, days, checks, rules)
+        """Merge the findings of morning checks of ``days``, in any order and any number of times."""
+        findings = hindsight.flagged_by_checks(sources, days, checks, rules)
         every_date = F.array_sort(F.array_distinct(F.flatten(F.collect_list("flagged_on"))))
         with Scratch(self.spark) as scratch:
             self.entries.merge(

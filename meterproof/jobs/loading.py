@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.folders import Folder, Scratch
-from meterproof.operators import readings, words
+from meterproof.frames import run_together, union_all
+from meterproof.operators import feeds, readings
 from meterproof.operators.deliveries import FIELDS, parse_deliveries
 from meterproof.operators.registry_history import change_fault, merge_changes
 from meterproof.rules import Rules
@@ -31,12 +32,17 @@ def _check_total(what: str, read: int, stored: int) -> None:
     log.info("%s: all %d rows are accounted for", what, read)
 
 
+def _with_date(rows: DataFrame, name: str, time: str) -> DataFrame:
+    return rows.withColumn(name, F.col(time).cast("date"))
+
+
 class DeliveryStore:
     """Upstream readings from delivered CSV files, by reading date, and the lines that were unreadable."""
 
     _LINE = ["file_id", "line_no"]
 
     def __init__(self, folder: Folder) -> None:
+        self.spark = folder.spark
         self.readings = DayTable(
             folder / "delivered_readings", f"file_id bigint, line_no bigint, {HES.schema}, read_date date"
         )
@@ -54,16 +60,18 @@ class DeliveryStore:
         and adds only the lines that are still missing.
         """
         new_files = files.join(self.loaded_files.read(), "file_id", "left_anti")
-        with Scratch(files.sparkSession) as scratch:
-            lines = parse_deliveries(new_files, require_energy)
-            unreadable = F.col("verdict") != "loaded"
-            lines = scratch.keep(lines.withColumn("raw_line", F.when(unreadable, F.col("raw_line"))))
-            lines = lines.withColumns(
-                {"read_date": F.col("meter_time").cast("date"), "received_on": F.col("received_at").cast("date")}
-            )
+        unreadable = F.col("verdict") != "loaded"
+        with Scratch(self.spark) as scratch:
+            parsed = parse_deliveries(new_files, require_energy)
+            lines = scratch.keep(parsed.withColumn("raw_line", F.when(unreadable, F.col("raw_line"))))
             if count := lines.count():
-                self.readings.insert_new(lines.where(~unreadable), self._LINE)
-                self.quarantine.insert_new(lines.where(unreadable), self._LINE)
+                good = _with_date(lines.where(~unreadable), "read_date", "meter_time")
+                bad = _with_date(lines.where(unreadable), "received_on", "received_at")
+                run_together(
+                    self.spark,
+                    lambda: self.readings.insert_new(good, self._LINE),
+                    lambda: self.quarantine.insert_new(bad, self._LINE),
+                )
                 self.loaded_files.append(lines.select("file_id").distinct())
         log.info("%d new lines read from delivered files", count)
         return count
@@ -71,11 +79,11 @@ class DeliveryStore:
     def lines(self) -> DataFrame:
         """Every stored line with its verdict and, if it was loaded, its typed fields."""
         loaded = self.readings.read().withColumn("verdict", F.lit("loaded"))
-        return words.stack(loaded, self.quarantine.read()).select(*self._LINE, "verdict", *FIELDS)
+        return union_all(loaded, self.quarantine.read()).select(*self._LINE, "verdict", *FIELDS)
 
     def added_to(self, hes: DataFrame, days: Days) -> DataFrame:
         """An upstream table together with the delivered readings of ``days``."""
-        return words.stack(hes, self.readings.read(days)).select(*hes.columns)
+        return union_all(hes, self.readings.read(days)).select(*hes.columns)
 
 
 def compact_hes(hes: DataFrame, folder: Folder, rules: Rules) -> DayTable:
@@ -87,7 +95,7 @@ def compact_hes(hes: DataFrame, folder: Folder, rules: Rules) -> DayTable:
     )
     store.overwrite(readings.compact_readings(hes, rules))
     copies = store.read().agg(F.sum("copies")).first()[0] or 0
-    _check_total("compaction", words.hes_successes(hes, rules).count(), copies)
+    _check_total("compaction", feeds.hes_successes(hes, rules).count(), copies)
     return store
 
 
@@ -95,6 +103,7 @@ class IntervalStore:
     """The current version of every downstream interval, divided by the date of its time."""
 
     def __init__(self, folder: Folder) -> None:
+        self.spark = folder.spark
         self.intervals = DayTable(folder / "current_intervals", f"{MDM.schema}, time_date date", "time_date")
         self.quarantine = DayTable(
             folder / "keyless_intervals", f"{MDM.schema}, copies bigint, load_date date", "load_date"
@@ -108,17 +117,27 @@ class IntervalStore:
         """
         load = load.select(*MDM.columns)
         keyless = reduce(or_, (F.col(name).isNull() for name in readings.INTERVAL_KEY))
-        time_date, load_date = F.col("lp_time").cast("date"), F.col("loaded_at").cast("date")
-        self.intervals.merge(
-            load.where(~keyless).withColumn("time_date", time_date),
-            lambda versions: readings.current_intervals(versions).withColumn("time_date", time_date),
-        )
-        self.quarantine.merge(
-            load.where(keyless).groupBy(*MDM.columns, load_date.alias("load_date")).agg(F.count("*").alias("copies")),
-            lambda rows: rows.groupBy(*MDM.columns, "load_date").agg(F.max("copies").alias("copies")),
+        run_together(
+            self.spark,
+            lambda: self._merge_intervals(load.where(~keyless)),
+            lambda: self._set_aside(load.where(keyless)),
         )
 
+    def _merge_intervals(self, rows: DataFrame) -> None:
+        def newest(versions: DataFrame) -> DataFrame:
+            return _with_date(readings.current_intervals(versions), "time_date", "lp_time")
+
+        self.intervals.merge(_with_date(rows, "time_date", "lp_time"), newest)
+
+    def _set_aside(self, rows: DataFrame) -> None:
+        def most_copies(counted: DataFrame) -> DataFrame:
+            return counted.groupBy(*MDM.columns, "load_date").agg(F.max("copies").alias("copies"))
+
+        counted = rows.groupBy(*MDM.columns).agg(F.count("*").alias("copies"))
+        self.quarantine.merge(_with_date(counted, "load_date", "loaded_at"), most_copies)
+
     def read(self) -> DataFrame:
+        """The current intervals, in the layout of the downstream table."""
         return self.intervals.read().select(*MDM.columns)
 
 
@@ -128,15 +147,22 @@ def screen_mdm(registry: DataFrame, mdm: DataFrame, folder: Folder) -> DataFrame
     Returns the stored rows and their distinct meters for each date of loading and verdict.
     """
     clean = DayTable(folder / "clean_intervals", f"{MDM.schema}, read_date date")
-    quarantine = DayTable(folder / "faulty_intervals", f"{MDM.schema}, verdict string, load_date date", "load_date")
-    load_date = F.col("loaded_at").cast("date").alias("load_date")
-    screened = readings.screen_rows(registry, mdm.select(*MDM.columns))
-    clean.overwrite(screened.where(F.col("verdict") == "clean"))
-    quarantine.overwrite(screened.where(F.col("verdict") != "clean").select("*", load_date))
-    stored = words.stack(clean.read().withColumn("verdict", F.lit("clean")), quarantine.read())
+    faulty = DayTable(
+        folder / "faulty_intervals", f"{MDM.schema}, verdict string, load_date date", "load_date"
+    )
+    screened = _with_date(readings.screen_rows(registry, mdm.select(*MDM.columns)), "load_date", "loaded_at")
+    is_clean = F.col("verdict") == "clean"
+    run_together(
+        folder.spark,
+        lambda: clean.overwrite(screened.where(is_clean)),
+        lambda: faulty.overwrite(screened.where(~is_clean)),
+    )
+    stored = union_all(clean.read().withColumn("verdict", F.lit("clean")), faulty.read())
     _check_total("screening", mdm.count(), stored.count())
-    return stored.groupBy(load_date, "verdict").agg(
-        F.count("*").alias("row_count"), F.count_distinct("mtr_number").alias("meters")
+    return (
+        _with_date(stored, "load_date", "loaded_at")
+        .groupBy("load_date", "verdict")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("mtr_number").alias("meters"))
     )
 
 
@@ -144,7 +170,8 @@ def update_registry(registry: DataFrame, changes: DataFrame, folder: Folder) ->
     """Store the registry with all changes applied, and quarantine the changes that can't be applied."""
     merged = Table(
         folder / "current_registry",
-        "mtr_number string, record_status int, mtr_installed_date date, mtr_entry_type string, change_id bigint",
+        "mtr_number string, record_status int, mtr_installed_date date, mtr_entry_type string,"
+        " change_id bigint",
     )
     with Scratch(registry.sparkSession) as scratch:
         # Computed aside first, so that an error leaves the stored registry as it was.

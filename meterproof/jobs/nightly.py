@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from meterproof.days import Days
 from meterproof.folders import Folder
+from meterproof.frames import run_together
 from meterproof.jobs.loading import DeliveryStore, update_registry
 from meterproof.jobs.validation import DayReport, validate_range
 from meterproof.rules import Rules
@@ -14,7 +15,13 @@ from meterproof.sources.tables import Sources
 
 
 def run_night(
-    sources: Sources, files: DataFrame, changes: DataFrame, days: Days, folder: Folder, target: Target, rules: Rules
+    sources: Sources,
+    files: DataFrame,
+    changes: DataFrame,
+    days: Days,
+    folder: Folder,
+    target: Target,
+    rules: Rules,
 ) -> list[DayReport]:
     """Load new deliveries and registry changes into ``folder``, then validate ``days`` with both.
 
@@ -22,7 +29,10 @@ def run_night(
     """
     target.check(days)
     deliveries = DeliveryStore(folder)
-    deliveries.load(files, require_energy=False)
-    registry = update_registry(sources.registry, changes, folder)
+    registry, _ = run_together(
+        sources.spark,
+        lambda: update_registry(sources.registry, changes, folder),
+        lambda: deliveries.load(files, require_energy=False),
+    )
     current = Sources(registry.read(), deliveries.added_to(sources.hes, days), sources.mdm)
     return validate_range(current, days, target, rules)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.folders import Folder, Scratch
+from meterproof.frames import METER_DAY
 from meterproof.functions import clock
-from meterproof.functions.bitmaps import anchor_of, holds, without
+from meterproof.functions.bits import anchor_of, holds, without
 from meterproof.functions.day_keys import format_day_key
 from meterproof.functions.predicates import is_incomplete
-from meterproof.operators import counts, words
+from meterproof.operators import bitmaps, counts, feeds
+from meterproof.operators.bitmaps import BITMAP_KEY
 from meterproof.operators.readings import latest_energy
 from meterproof.operators.skew import lookup
-from meterproof.operators.words import METER_DAY
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable, Table
 from meterproof.sources.schemas import MDM
@@ -24,7 +25,9 @@ class RepairedCopy:
     """Downstream rows divided by booked day, to which repairs are only ever added, with ``is_repair`` set."""
 
     def __init__(self, folder: Folder) -> None:
-        self.rows = DayTable(folder / "repaired_intervals", f"{MDM.schema}, is_repair boolean, read_date date")
+        self.rows = DayTable(
+            folder / "repaired_intervals", f"{MDM.schema}, is_repair boolean, read_date date"
+        )
         self.last_report = Table(
             folder / "repair_report",
             "read_date date, mtr_number string, blp_cnt_before bigint, inserted bigint, blp_cnt_after bigint,"
@@ -33,7 +36,7 @@ class RepairedCopy:
 
     def copy_from(self, mdm: DataFrame) -> None:
         """Start over from ``mdm``. Rows with a malformed day key are kept too, under a null day."""
-        self.rows.overwrite(mdm.withColumns({"is_repair": F.lit(False), "read_date": words.booked_day(mdm)}))
+        self.rows.overwrite(mdm.withColumns({"is_repair": F.lit(False), "read_date": feeds.booked_day(mdm)}))
 
     def repair(self, registry: DataFrame, hes: DataFrame, days: Days, rules: Rules) -> DataFrame:
         """Insert the upstream readings that the flagged meter-days lack, and validate those days again.
@@ -44,13 +47,14 @@ class RepairedCopy:
             ``last_report``: one row for each meter-day that was flagged beforehand.
         """
         with Scratch(hes.sparkSession) as scratch:
-            merged = scratch.keep(
-                words.overlay(words.hes_marks(hes, rules, days), words.booked_words(self.rows.read(days), days))
-            )
-            flagged = scratch.keep(counts.only_active(counts.tally(merged, rules).where("flagged"), registry, rules))
-            lacking = merged.select(*METER_DAY, "anchor", without("hes_bits", "mdm_bits").alias("lacking_bits"))
-            lacking = scratch.keep(lookup(lacking.where(F.col("lacking_bits") != 0), flagged.select(*METER_DAY), METER_DAY))
-            self.rows.append(self._repairs(words.hes_successes(hes, rules, days), lacking))
+            upstream = bitmaps.of_hes_rows(hes, rules, days)
+            merged = scratch.keep(bitmaps.merge(upstream, bitmaps.downstream(self.rows.read(days), days)))
+            flagged = counts.per_meter_day(merged, rules).where("flagged")
+            flagged = scratch.keep(counts.only_active(flagged, registry, rules))
+
+            lacking = merged.select(*BITMAP_KEY, without("hes_bits", "mdm_bits").alias("lacking_bits"))
+            lacking = lookup(lacking.where("lacking_bits != 0"), flagged.select(*METER_DAY), METER_DAY)
+            self.rows.append(self._repairs(feeds.hes_successes(hes, rules, days), lacking))
 
             inserted = lacking.groupBy(*METER_DAY).agg(F.sum(F.bit_count("lacking_bits")).alias("inserted"))
             after = counts.mdm_daily_counts(registry, self.rows.read(days), rules, days)
@@ -65,16 +69,16 @@ class RepairedCopy:
 
     @staticmethod
     def _repairs(successes: DataFrame, lacking: DataFrame) -> DataFrame:
-        at = F.col("micros")
-        rows = successes.select("mtr_number", anchor_of(at).alias("anchor"), at, "energy_wh", "received_at")
+        """The downstream rows to insert for the upstream rows whose time is among ``lacking_bits``."""
+        rows = successes.select("mtr_number", "micros", "energy_wh", "received_at")
         return (
-            lookup(rows, lacking, ["mtr_number", "anchor"])
-            .where(holds("lacking_bits", at))
-            .groupBy(*METER_DAY, clock.to_time(at).alias("lp_time"))
+            lookup(rows.withColumn("anchor", anchor_of("micros")), lacking, ["mtr_number", "anchor"])
+            .where(holds("lacking_bits", "micros"))
+            .groupBy(*METER_DAY, clock.to_time("micros").alias("lp_time"))
             .agg(latest_energy("received_at").alias("energy_wh"))
             .withColumns(
                 {
-                    "lp_date": format_day_key(F.col("read_date")),
+                    "lp_date": format_day_key("read_date"),
                     "loaded_at": F.localtimestamp(),
                     "is_repair": F.lit(True),
                 }

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.folders import Folder, Scratch
+from meterproof.frames import small_table
 from meterproof.functions.day_keys import parse_day_key
 from meterproof.jobs.validation import validate_range
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable
 from meterproof.sinks.targets import Target
-from meterproof.sources.tables import Sources, small_table
+from meterproof.sources.tables import Sources
 
 _LONGEST_MONTH = 31
 _SIZES = ["hes_rows", "mdm_rows", "exception_rows"]
@@ -48,15 +49,17 @@ def judge_requests(requests: DataFrame) -> DataFrame:
         requests.select(
             "request_id",
             F.col("requested_at").cast("date").alias("requested_on"),
-            parse_day_key(F.col("start_date")).alias("first_day"),
-            parse_day_key(F.col("end_date")).alias("last_day"),
+            parse_day_key("start_date").alias("first_day"),
+            parse_day_key("end_date").alias("last_day"),
         )
         .withColumn("verdict", verdict)
         .withColumn("days", F.when(F.col("verdict") == "accepted", days))
     )
 
 
-def process_requests(requests: DataFrame, sources: Sources, target: Target, log: DayTable, rules: Rules) -> None:
+def process_requests(
+    requests: DataFrame, sources: Sources, target: Target, log: DayTable, rules: Rules
+) -> None:
     """Validate the accepted requests and write a row for every request to ``log``.
 
     Overlapping requests share the work: each day is computed and published once, in a single pass.

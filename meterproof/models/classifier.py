@@ -44,9 +44,11 @@ def fit_chance(training: DataFrame, features: Mapping[str, Column], outcome: str
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
     values = {name: F.zeroifnull(feature.cast("double")) for name, feature in features.items()}
-    labelled = training.select(*(v.alias(name) for name, v in values.items()), F.col(outcome).cast("double").alias("label"))
+    columns = (value.alias(name) for name, value in values.items())
+    labelled = training.select(*columns, F.col(outcome).cast("double").alias("label"))
     vectors = VectorAssembler(inputCols=list(values), outputCol="features").transform(labelled)
-    model = LogisticRegression(regParam=_PENALTY, maxIter=50, tol=1e-4).fit(vectors.select("features", "label"))
+    regression = LogisticRegression(regParam=_PENALTY, maxIter=50, tol=1e-4)
+    model = regression.fit(vectors.select("features", "label"))
     terms = (value * float(weight) for value, weight in zip(values.values(), model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

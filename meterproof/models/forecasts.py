@@ -9,16 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from meterproof.days import Days
+from meterproof.days import ONE_DAY, Days
 from meterproof.folders import Scratch
+from meterproof.frames import METER_DAY
 from meterproof.functions import clock
-from meterproof.functions.bitmaps import WORD_BITS, without
+from meterproof.functions.bits import BITMAP_WIDTH, without
+from meterproof.functions.day_keys import dated_on
 from meterproof.functions.predicates import is_flagged
 from meterproof.models.classifier import Forecast, fit_chance, measure
-from meterproof.operators import counts, words
+from meterproof.operators import bitmaps, counts, hindsight
+from meterproof.operators.bitmaps import BITMAP_KEY
 from meterproof.operators.registry import meter_profiles
 from meterproof.operators.trends import every_meter_day
-from meterproof.operators.words import METER_DAY, WORD_KEY
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
@@ -38,13 +40,16 @@ def _forecast(examples: DataFrame, features: list[str], days: Days, chance: str,
     """Train on the examples dated before ``days``, and score those of ``days``."""
     training = examples.where(F.col("read_date") < days.first)
     predicted = fit_chance(training, {name: F.col(name) for name in features}, outcome)
-    scores = examples.where(F.col("read_date").isin(list(days))).select(*METER_DAY, predicted.alias(chance), outcome)
+    scored = examples.where(dated_on("read_date", days))
+    scores = scored.select(*METER_DAY, predicted.alias(chance), outcome)
     quality = measure(scores, chance, outcome)
     log.info("%s against %s on %s: %s", chance, outcome, days, quality)
     return Forecast(scores, quality)
 
 
-def next_day_exceptions(sources: Sources, days: Days, rules: Rules, scratch: Scratch, history_days: int = 14) -> Forecast:
+def next_day_exceptions(
+    sources: Sources, days: Days, rules: Rules, scratch: Scratch, history_days: int = 14
+) -> Forecast:
     """The ``risk`` that each active meter is flagged on each of ``days``, from its earlier days alone."""
     meter_days = scratch.keep(counts.meter_day_counts(sources, rules, days.with_previous(history_days)))
     # A day on which the whole fleet has no data says nothing about any meter.
@@ -78,19 +83,11 @@ def next_day_exceptions(sources: Sources, days: Days, rules: Rules, scratch: Scr
 
 def _morning_views(sources: Sources, days: Days, rules: Rules, check_time: timedelta) -> DataFrame:
     """Each meter-day as the next morning's check saw it, and whether it is ``flagged`` in the end."""
-
-    def seen_from(arrival: str) -> Column:
-        return clock.day_of(clock.to_micros(arrival) - clock.span(check_time))
-
-    dated = Sources(
-        sources.registry,
-        sources.hes.withColumn("seen_from", seen_from("received_at")),
-        sources.mdm.withColumn("seen_from", seen_from("loaded_at")),
-    )
-    early = F.col("seen_from") <= F.col("read_date")
-    merged = words.overlay(
-        words.both_systems(dated, rules, days, by=["seen_from"]).select(
-            *WORD_KEY,
+    arrivals = hindsight.bitmaps_by_arrival(sources, rules, days, ONE_DAY, check_time)
+    early = F.col("seen_from") <= clock.midnight("read_date") + clock.span(ONE_DAY + check_time)
+    merged = bitmaps.merge(
+        arrivals.select(
+            *BITMAP_KEY,
             "hes_bits",
             "mdm_bits",
             F.when(early, F.col("hes_bits")).alias("early_hes_bits"),
@@ -98,7 +95,7 @@ def _morning_views(sources: Sources, days: Days, rules: Rules, check_time: timed
         )
     )
     afternoon = F.pmod("anchor", F.lit(clock.DAY)) >= clock.HALF_DAY
-    last_half_hour = F.shiftright("early_mdm_bits", WORD_BITS - 2) != 0
+    last_half_hour = F.shiftright("early_mdm_bits", BITMAP_WIDTH - 2) != 0
     return (
         merged.groupBy(*METER_DAY)
         .agg(
@@ -119,7 +116,7 @@ def self_clearing_exceptions(
     rules: Rules,
     scratch: Scratch,
     history_days: int = 42,
-    check_time: timedelta = timedelta(hours=6),
+    check_time: timedelta = hindsight.CHECK_TIME,
 ) -> Forecast:
     """The ``chance`` that late data clears each meter-day of ``days`` that the morning check flags.
 
@@ -128,9 +125,9 @@ def self_clearing_exceptions(
     """
     quota, hes, mdm = F.col("quota"), F.col("early_hes"), F.col("early_mdm")
     missing_hours = (quota - mdm) * F.col("slot_minutes") / 60
-    settled = F.col("read_date") < days.first
+    settled, cleared = F.col("read_date") < days.first, F.col("cleared")
     features = {
-        "clearing_odds": _log_odds(settled & F.col("cleared"), settled & ~F.col("cleared"), _days_before(history_days)),
+        "clearing_odds": _log_odds(settled & cleared, settled & ~cleared, _days_before(history_days)),
         "missing": F.log1p(F.greatest(missing_hours, F.lit(0))),
         "whole_hours_missing": (missing_hours > 0) & (missing_hours % 1 == 0),
         "whole_deliveries_missing": (missing_hours > 0) & (missing_hours % 2 == 0),

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from meterproof.days import Days
 from meterproof.folders import Scratch
 from meterproof.functions import clock
-from meterproof.functions.bitmaps import bits_in_hour, filled_slots
-from meterproof.operators import words
+from meterproof.functions.bits import bits_in_hour, filled_slots
+from meterproof.operators import bitmaps, feeds
 from meterproof.operators.registry import meter_profiles
 from meterproof.rules import Rules
 
@@ -29,7 +29,7 @@ class Clustering(NamedTuple):
 
 def gap_profiles(registry: DataFrame, hes: DataFrame, rules: Rules, days: Days) -> DataFrame:
     """For active meters with ``empty_slots`` upstream, the ``profile`` of their 24 shares by hour."""
-    quarters = words.overlay(words.marks(words.snapped(words.hes_successes(hes, rules, days)), "hes_bits"))
+    quarters = bitmaps.merge(bitmaps.of_quarter_hours(feeds.hes_successes(hes, rules, days), "hes_bits"))
     minutes = F.col("slot_minutes")
     expected = (len(days) * 60 / minutes).cast("long")
 
@@ -47,13 +47,22 @@ def gap_profiles(registry: DataFrame, hes: DataFrame, rules: Rules, days: Days)
             }
         )
         .groupBy("mtr_number", minutes)
-        .agg(F.array(*map(empty_at, _HOURS)).alias("empty"), (24 * expected - F.sum(F.bit_count("filled"))).alias("empty_slots"))
+        .agg(
+            F.array(*map(empty_at, _HOURS)).alias("empty"),
+            (24 * expected - F.sum(F.bit_count("filled"))).alias("empty_slots"),
+        )
         .where(F.col("empty_slots") > 0)
-        .select("mtr_number", "empty_slots", F.transform("empty", lambda n: n / F.col("empty_slots")).alias("profile"))
+        .select(
+            "mtr_number",
+            "empty_slots",
+            F.transform("empty", lambda n: n / F.col("empty_slots")).alias("profile"),
+        )
     )
 
 
-def cluster_profiles(profiles: DataFrame, scratch: Scratch, most_clusters: int = 5, seed: int = 1) -> Clustering:
+def cluster_profiles(
+    profiles: DataFrame, scratch: Scratch, most_clusters: int = 5, seed: int = 1
+) -> Clustering:
     """Cluster ``gap_profiles`` by k-means. Distances are to the mean of a cluster's final members."""
     profiles = scratch.keep(profiles)
     if profiles.agg(F.min("profile").eqNullSafe(F.max("profile"))).first()[0]:
@@ -61,11 +70,12 @@ def cluster_profiles(profiles: DataFrame, scratch: Scratch, most_clusters: int =
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        model = KMeans(k=most_clusters, seed=seed, maxIter=100, tol=1e-4, predictionCol="cluster_id").fit(vectors)
-        assigned = model.transform(vectors)
-    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
-    clusters = scratch.keep(assigned.groupBy("cluster_id").agg(mean.alias("mean_profile"), F.count("*").alias("size")))
+        k_means = KMeans(k=most_clusters, seed=seed, maxIter=100, tol=1e-4, predictionCol="cluster_id")
+        assigned = k_means.fit(vectors).transform(vectors)
+    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("mean_profile")
+    clusters = scratch.keep(assigned.groupBy("cluster_id").agg(mean, F.count("*").alias("size")))
     squares = F.zip_with("profile", "mean_profile", lambda own, usual: (own - usual) * (own - usual))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    members = assigned.join(F.broadcast(clusters), "cluster_id")
-    return Clustering(members.select("mtr_number", "empty_slots", "cluster_id", distance.alias("distance")), clusters)
+    # The broadcast table has at most ``most_clusters`` rows.
+    members = assigned.join(F.broadcast(clusters), "cluster_id").withColumn("distance", distance)
+    return Clustering(members.select("mtr_number", "empty_slots", "cluster_id", "distance"), clusters)

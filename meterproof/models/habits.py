@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.days import Days
-from meterproof.functions import clock
+from meterproof.frames import METER_DAY, union_all
 from meterproof.functions.predicates import is_flagged, succeeded
-from meterproof.operators import counts, words
-from meterproof.operators.words import METER_DAY, WORD_KEY
+from meterproof.operators import bitmaps, counts, feeds
+from meterproof.operators.bitmaps import BITMAP_KEY
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
@@ -43,16 +43,17 @@ def reporting_traits(sources: Sources, rules: Rules, days: Days | None = None) -
             F.sum("delay").alias(f"{system}_delay"),
         ]
 
-    attempts = words.hes_attempts(sources.hes, days).withColumn("delay", delay("meter_time", "received_at"))
+    attempts = feeds.hes_attempts(sources.hes, days).withColumn("delay", delay("meter_time", "received_at"))
     upstream = (
-        words.marks(attempts, by=["delay"], hes_bits=succeeded(rules))
-        .groupBy(*WORD_KEY)
+        bitmaps.of_timed_rows(attempts, by=["delay"], hes_bits=succeeded(rules))
+        .groupBy(*BITMAP_KEY)
         .agg(F.count("hes_bits").alias("successes"), *totals("hes"))
     )
-    loads = words.booked_marks(sources.mdm.withColumn("delay", delay("lp_time", "loaded_at")), days, by=["delay"])
-    downstream = words.with_booked_day(loads.groupBy("lp_date", "mtr_number", "anchor").agg(*totals("mdm")))
+    intervals = sources.mdm.withColumn("delay", delay("lp_time", "loaded_at"))
+    loads = bitmaps.of_booked_rows(intervals, days, by=["delay"])
+    downstream = bitmaps.with_booked_day(loads.groupBy("lp_date", "mtr_number", "anchor").agg(*totals("mdm")))
     traits = (
-        words.stack(upstream, downstream)
+        union_all(upstream, downstream)
         .groupBy(*METER_DAY)
         .agg(
             counts.hes_count().alias("hes_cnt"),

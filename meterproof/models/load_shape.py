@@ -33,7 +33,8 @@ def estimate_day(values: DataFrame, day: date) -> DataFrame:
     length = F.col("slot_minutes").cast("long") * clock.MINUTE
     earlier = F.when(F.col("micros") < opening, F.col("energy_wh"))
     seen = F.count(earlier)
-    typical = F.when(seen > 2, (F.sum(earlier) - F.max(earlier) - F.min(earlier)) / (seen - 2)).otherwise(F.avg(earlier))
+    trimmed_sum = F.sum(earlier) - F.max(earlier) - F.min(earlier)
+    typical = F.when(seen > 2, trimmed_sum / (seen - 2)).otherwise(F.avg(earlier))
     slot = F.struct("seen", "typical", "actual_wh")
     meters = (
         values.where(F.col("micros") < opening + clock.DAY)
@@ -52,7 +53,8 @@ def estimate_day(values: DataFrame, day: date) -> DataFrame:
         .where(F.col("baseline_wh").isNotNull())
     )
     nearby = F.avg("typical").over(Window.partitionBy("mtr_number").orderBy("time_of_day").rowsBetween(-1, 1))
-    blended = (F.zeroifnull("typical") * F.col("seen") + nearby * _NEIGHBOUR_DAYS) / (F.col("seen") + _NEIGHBOUR_DAYS)
+    own_share = F.col("seen") / (F.col("seen") + _NEIGHBOUR_DAYS)
+    blended = own_share * F.zeroifnull("typical") + (1 - own_share) * nearby
     return (
         meters.withColumn("time_of_day", F.explode(F.sequence(F.lit(0), clock.DAY - length, length)))
         .withColumn("slot", F.try_element_at("shape", "time_of_day"))

@@ -1,13 +1,16 @@
-"""How well readings are collected: real intervals, repeats, failures and retries."""
+"""How well readings are collected: real intervals, repeats, failures, retries and wrong clocks."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterproof.frames import union_all
 from meterproof.functions import clock
 from meterproof.functions.predicates import failed, succeeded
-from meterproof.operators import words
+from meterproof.operators import bitmaps, feeds
 from meterproof.operators.registry import meter_profiles, meter_vendors
 from meterproof.operators.skew import lookup, neighbouring_times, with_group_total
 from meterproof.rules import Rules
@@ -16,7 +19,7 @@ from meterproof.sources.tables import Sources
 
 def reading_spacings(hes: DataFrame, rules: Rules) -> DataFrame:
     """Every meter's pairs of neighbouring successful reading times, as ``earlier`` and ``later``."""
-    return neighbouring_times(words.unpack(words.overlay(words.hes_marks(hes, rules)), F.col("hes_bits")))
+    return neighbouring_times(bitmaps.unpack(bitmaps.upstream(hes, rules), F.col("hes_bits")))
 
 
 def observed_intervals(registry: DataFrame, hes: DataFrame, rules: Rules) -> DataFrame:
@@ -38,11 +41,11 @@ def observed_intervals(registry: DataFrame, hes: DataFrame, rules: Rules) -> Dat
 
 def resend_rates(sources: Sources, rules: Rules) -> DataFrame:
     """Per system, vendor and day: how many readings came more than once, and with differing energy."""
-    feeds = {"hes": words.hes_successes(sources.hes, rules), "mdm": words.mdm_by_time(sources.mdm)}
-    rows = words.stack(
+    systems = {"hes": feeds.hes_successes(sources.hes, rules), "mdm": feeds.mdm_by_time(sources.mdm)}
+    rows = union_all(
         *(
             feed.select(F.lit(name).alias("source_system"), "mtr_number", "micros", "energy_wh")
-            for name, feed in feeds.items()
+            for name, feed in systems.items()
         )
     )
     figures = {
@@ -91,7 +94,7 @@ def retry_recovery(registry: DataFrame, hes: DataFrame, rules: Rules) -> DataFra
     received = F.col("received_at")
     wait = (clock.to_micros("first_success") - clock.to_micros("first_failure")) / clock.SECOND
     return (
-        words.hes_attempts(hes)
+        feeds.hes_attempts(hes)
         .groupBy("mtr_number", "meter_time")
         .agg(
             F.min(F.when(succeeded(rules), received)).alias("first_success"),
@@ -99,7 +102,11 @@ def retry_recovery(registry: DataFrame, hes: DataFrame, rules: Rules) -> DataFra
         )
         .where(F.col("first_success").isNull() | (F.col("first_failure") < F.col("first_success")))
         .groupBy(F.col("meter_time").cast("date").alias("read_date"), "mtr_number")
-        .agg(F.count("*").alias("failed_first"), F.count("first_success").alias("recovered"), F.sum(wait).alias("waited"))
+        .agg(
+            F.count("*").alias("failed_first"),
+            F.count("first_success").alias("recovered"),
+            F.sum(wait).alias("waited"),
+        )
         .join(meter_vendors(registry, rules), "mtr_number")
         .groupBy("read_date", "hes_vendor_id")
         .agg(
@@ -108,3 +115,33 @@ def retry_recovery(registry: DataFrame, hes: DataFrame, rules: Rules) -> DataFra
             F.try_divide(F.sum("waited"), F.sum("recovered")).alias("mean_recovery_seconds"),
         )
     )
+
+
+def clock_jumps(
+    registry: DataFrame,
+    hes: DataFrame,
+    rules: Rules,
+    ahead: timedelta = timedelta(days=1),
+    behind: timedelta = timedelta(days=90),
+) -> DataFrame:
+    """Active meters whose successful rows carry a time more than ``ahead`` of or ``behind`` their arrival.
+
+    Such a clock was reset or set wrongly. Its readings count towards days that nobody validates, and
+    show only as gaps in the real ones. There is one row per meter and ``direction``.
+    """
+    lead = F.col("micros") - clock.to_micros("received_at")
+    direction = F.when(lead > clock.span(ahead), "ahead").when(lead < -clock.span(behind), "behind")
+    return (
+        feeds.hes_successes(hes, rules)
+        .withColumn("direction", direction)
+        .where(F.col("direction").isNotNull())
+        .groupBy("mtr_number", "direction")
+        .agg(
+            F.count_distinct("micros").alias("readings"),
+            F.min("meter_time").alias("earliest_meter_time"),
+            F.max("meter_time").alias("latest_meter_time"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .join(meter_vendors(registry, rules), "mtr_number")
+    )

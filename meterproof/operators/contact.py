@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.days import ONE_DAY, Days
+from meterproof.frames import METER_DAY, union_all
 from meterproof.functions.clock import moment
 from meterproof.functions.day_keys import each_day
-from meterproof.operators import words
+from meterproof.operators import bitmaps, feeds
 from meterproof.operators.registry import active_meters, meter_profiles
-from meterproof.operators.words import METER_DAY
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
 
 def silent_meter_days(sources: Sources, rules: Rules, days: Days) -> DataFrame:
     """Days on which an active, already installed meter has no row of any kind in either system."""
-    tried = words.hes_attempts(sources.hes).where(F.col("meter_time") < moment(days.last + ONE_DAY))
+    tried = feeds.hes_attempts(sources.hes).where(F.col("meter_time") < moment(days.last + ONE_DAY))
     day = F.col("read_date")
     sightings = (
         tried.select(F.col("meter_time").cast("date").alias("read_date"), "mtr_number")
-        .union(words.booked_words(sources.mdm).select(*METER_DAY))
+        .union(bitmaps.downstream(sources.mdm).select(*METER_DAY))
         .groupBy("mtr_number")
         .agg(
             F.max(F.when(day < days.first, day)).alias("seen_earlier"),
@@ -52,10 +52,10 @@ def last_contact(
     The standing is ``never`` or ``silent`` if the fault lies with the meter, ``mdm_behind`` if it lies
     with the downstream feed, and otherwise ``current``.
     """
-    upstream = words.hes_successes(sources.hes, rules).where(F.col("meter_time") < moment(cutoff))
+    upstream = feeds.hes_successes(sources.hes, rules).where(F.col("meter_time") < moment(cutoff))
     downstream = sources.mdm.where(F.col("lp_time") < moment(cutoff))
     latest = (
-        words.stack(upstream.select("mtr_number", "meter_time"), downstream.select("mtr_number", "lp_time"))
+        union_all(upstream.select("mtr_number", "meter_time"), downstream.select("mtr_number", "lp_time"))
         .groupBy("mtr_number")
         .agg(F.max("meter_time").alias("last_hes_time"), F.max("lp_time").alias("last_mdm_time"))
     )
@@ -66,4 +66,8 @@ def last_contact(
         .when(mdm.isNull() | (hes - mdm > F.lit(behind_after)), "mdm_behind")
         .otherwise("current")
     )
-    return active_meters(sources.registry, rules).join(latest, "mtr_number", "left").withColumn("standing", standing)
+    return (
+        active_meters(sources.registry, rules)
+        .join(latest, "mtr_number", "left")
+        .withColumn("standing", standing)
+    )

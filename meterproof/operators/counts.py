@@ -11,29 +11,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from meterproof.days import Days
+from meterproof.frames import METER_DAY, union_all
 from meterproof.functions.predicates import is_flagged
-from meterproof.operators import words
+from meterproof.operators import bitmaps, feeds
 from meterproof.operators.registry import active_meters
-from meterproof.operators.words import METER_DAY
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
 
 def hes_count(bits: str = "hes_bits") -> Column:
-    """Aggregate merged words to the number of upstream readings; null without any."""
+    """Aggregate merged bitmaps to the number of upstream readings; null without any."""
     return F.sum(F.bit_count(bits))
 
 
 def mdm_count(rules: Rules, bits: str = "mdm_bits") -> Column:
-    """Aggregate merged words to the number of downstream intervals; null without any row."""
+    """Aggregate merged bitmaps to the number of downstream intervals; null without any row."""
     intervals = F.bit_count(bits)
     if rules.count_null_time:
         intervals += F.col("anchor").isNull().cast("int")
     return F.sum(intervals)
 
 
-def tally(merged: DataFrame, rules: Rules, *by: str) -> DataFrame:
-    """Reduce merged words to ``hes_cnt``, ``blp_cnt`` and ``flagged`` per meter-day."""
+def per_meter_day(merged: DataFrame, rules: Rules, *by: str) -> DataFrame:
+    """Reduce merged bitmaps to ``hes_cnt``, ``blp_cnt`` and ``flagged`` per meter-day."""
     return (
         merged.groupBy(*METER_DAY, *by)
         .agg(hes_count().alias("hes_cnt"), mdm_count(rules).alias("blp_cnt"))
@@ -43,15 +43,15 @@ def tally(merged: DataFrame, rules: Rules, *by: str) -> DataFrame:
 
 def _countable_intervals(mdm: DataFrame, days: Days | None) -> DataFrame:
     if isinstance(mdm.schema["lp_time"].dataType, TimestampNTZType):
-        return words.booked_words(mdm, days)
+        return bitmaps.downstream(mdm, days)
     # Some systems label intervals ("00:15", or a number). Each distinct label counts like one bit.
     labelled = F.col("lp_time").isNotNull()
     return (
-        words.mdm_by_booking(mdm, days)
+        feeds.mdm_by_booking(mdm, days)
         .select("lp_date", "mtr_number", "lp_time")
         .distinct()
         .select(
-            words.booked_day(mdm).alias("read_date"),
+            feeds.booked_day(mdm).alias("read_date"),
             "mtr_number",
             F.when(labelled, 0).alias("anchor"),
             labelled.cast("long").alias("mdm_bits"),
@@ -60,10 +60,9 @@ def _countable_intervals(mdm: DataFrame, days: Days | None) -> DataFrame:
     )
 
 
-def countable_words(sources: Sources, rules: Rules, days: Days | None = None) -> DataFrame:
-    """The merged words of each system, one below the other."""
-    upstream = words.overlay(words.hes_marks(sources.hes, rules, days))
-    return words.stack(upstream, _countable_intervals(sources.mdm, days))
+def countable_bitmaps(sources: Sources, rules: Rules, days: Days | None = None) -> DataFrame:
+    """Like ``bitmaps.both_systems``, but also for intervals that are labels. These can only be counted."""
+    return union_all(bitmaps.upstream(sources.hes, rules, days), _countable_intervals(sources.mdm, days))
 
 
 def only_active(meter_days: DataFrame, registry: DataFrame, rules: Rules) -> DataFrame:
@@ -71,16 +70,20 @@ def only_active(meter_days: DataFrame, registry: DataFrame, rules: Rules) -> Dat
     return meter_days.join(active_meters(registry, rules), "mtr_number").select(*meter_days.columns)
 
 
-def hes_daily_counts(registry: DataFrame, hes: DataFrame, rules: Rules, days: Days | None = None) -> DataFrame:
+def hes_daily_counts(
+    registry: DataFrame, hes: DataFrame, rules: Rules, days: Days | None = None
+) -> DataFrame:
     """``hes_cnt``: each active meter's distinct successful reading times, by the date of the time."""
-    merged = words.overlay(words.hes_marks(hes, rules, days))
-    return only_active(merged.groupBy(*METER_DAY).agg(hes_count().alias("hes_cnt")), registry, rules)
+    counted = bitmaps.upstream(hes, rules, days).groupBy(*METER_DAY).agg(hes_count().alias("hes_cnt"))
+    return only_active(counted, registry, rules)
 
 
-def mdm_daily_counts(registry: DataFrame, mdm: DataFrame, rules: Rules, days: Days | None = None) -> DataFrame:
+def mdm_daily_counts(
+    registry: DataFrame, mdm: DataFrame, rules: Rules, days: Days | None = None
+) -> DataFrame:
     """``blp_cnt``: each active meter's distinct interval times, by the day that they are booked to."""
-    merged = _countable_intervals(mdm, days)
-    return only_active(merged.groupBy(*METER_DAY).agg(mdm_count(rules).alias("blp_cnt")), registry, rules)
+    counted = _countable_intervals(mdm, days).groupBy(*METER_DAY).agg(mdm_count(rules).alias("blp_cnt"))
+    return only_active(counted, registry, rules)
 
 
 def meter_day_counts(sources: Sources, rules: Rules, days: Days | None = None) -> DataFrame:
@@ -89,4 +92,5 @@ def meter_day_counts(sources: Sources, rules: Rules, days: Days | None = None) -
     A count is null where its system has no row. Each source is scanned once, however many days are
     asked for; without ``days`` the whole history is counted.
     """
-    return only_active(tally(countable_words(sources, rules, days), rules), sources.registry, rules)
+    counted = per_meter_day(countable_bitmaps(sources, rules, days), rules)
+    return only_active(counted, sources.registry, rules)

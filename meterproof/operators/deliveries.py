@@ -1,55 +1,95 @@
-"""Reading the CSV files that head ends deliver."""
+"""Reading the CSV files that head ends deliver, and judging how usable they are."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A delivery's fields, in order. They are split at every comma, without quoting or trimming.
-FIELDS = ["meter_number", "meter_time", "energy_wh", "status", "status_message"]
+from meterproof.frames import union_all
+
+# The schema of a delivered line. It is split at every comma, without quoting or trimming.
+FIELDS = {
+    "meter_number": "string",
+    "meter_time": "timestamp_ntz",
+    "energy_wh": "int",
+    "status": "string",
+    "status_message": "string",
+}
 HEADER = ",".join(FIELDS)
 
-_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-_INTEGER = r"\A-?[0-9]+\z"
+# The only spellings that are accepted. A cast alone would take many more, such as " 5" or "2026-5-1".
+_SPELLINGS = {
+    "timestamp_ntz": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z",
+    "int": r"\A-?[0-9]+\z",
+}
+
+
+def _typed(text: Column, kind: str) -> Column:
+    """A field's value; null if it is empty or unreadable."""
+    return F.when(text.rlike(_SPELLINGS[kind]), text.try_cast(kind)) if kind in _SPELLINGS else text
 
 
 def parse_deliveries(files: DataFrame, require_energy: bool = True) -> DataFrame:
     """One row per line of each file's ``body``, other than headers and empty lines.
 
-    A row has ``file_id``, ``received_at``, ``line_no`` (from 1), ``raw_line``, a ``verdict`` and the
-    typed ``FIELDS``, which are null unless the verdict is ``loaded``. The other verdicts are
-    ``field_count``, ``no_meter``, ``bad_time`` and ``bad_energy``. Without ``require_energy`` a line
-    with unreadable energy is loaded with a null one, since it still proves that the reading was taken.
+    A row has the file's other columns, ``line_no`` (from 1), ``raw_line``, a ``verdict`` and the typed
+    ``FIELDS``, which are null unless the verdict is ``loaded``. The other verdicts are ``field_count``,
+    ``no_meter``, ``bad_time`` and ``bad_energy``. Without ``require_energy`` a line with unreadable
+    energy is loaded with a null one, since it still proves that the reading was taken.
 
     No line can make the query fail, and ``files`` may be a stream.
     """
+    file_columns = [name for name in files.columns if name != "body"]
     lines = (
-        files.select("file_id", "received_at", F.posexplode(F.split("body", r"\r?\n")).alias("at", "raw_line"))
+        files.select(*file_columns, F.posexplode(F.split("body", r"\r?\n")).alias("at", "raw_line"))
         .where(~F.col("raw_line").isin("", HEADER))
         .withColumn("cells", F.split("raw_line", ","))
     )
     text = {name: F.nullif(F.get("cells", at), F.lit("")) for at, name in enumerate(FIELDS)}
-    typed = {
-        **text,
-        "meter_time": F.when(text["meter_time"].rlike(_TIME), text["meter_time"].try_cast("timestamp_ntz")),
-        "energy_wh": F.when(text["energy_wh"].rlike(_INTEGER), text["energy_wh"].try_cast("int")),
-    }
+    bad_energy = F.lit(require_energy) & text["energy_wh"].isNotNull() & F.col("energy_wh").isNull()
     verdict = (
         F.when(F.size("cells") != len(FIELDS), "field_count")
         .when(F.col("meter_number").isNull(), "no_meter")
         .when(F.col("meter_time").isNull(), "bad_time")
-        .when(F.lit(require_energy) & text["energy_wh"].isNotNull() & F.col("energy_wh").isNull(), "bad_energy")
+        .when(bad_energy, "bad_energy")
         .otherwise("loaded")
     )
+    loaded = F.col("verdict") == "loaded"
     return (
-        lines.withColumns(typed)
+        lines.withColumns({name: _typed(text[name], kind) for name, kind in FIELDS.items()})
         .withColumn("verdict", verdict)
         .select(
-            "file_id",
-            "received_at",
+            *file_columns,
             (F.col("at").cast("long") + 1).alias("line_no"),
             "raw_line",
             "verdict",
-            *(F.when(F.col("verdict") == "loaded", F.col(name)).alias(name) for name in FIELDS),
+            *(F.when(loaded, F.col(name)).alias(name) for name in FIELDS),
+        )
+    )
+
+
+def delivery_quality(files: DataFrame) -> DataFrame:
+    """Per vendor and day of arrival: how many files were empty or repeated, and how many lines unreadable.
+
+    A file is repeated if an earlier one, from any vendor, had the same text. Only digests of the texts
+    are shuffled, and the copies of one text are reduced to the earliest before that.
+    """
+    has_text = F.length("body") > 0
+    first = F.min(F.struct("received_at", "file_id", "hes_vendor_id")).alias("first")
+    originals = files.where(has_text).groupBy(F.sha2("body", 256)).agg(first).select("first.*")
+    sender = ["received_at", "hes_vendor_id"]
+    return (
+        union_all(
+            files.select(*sender, has_text.eqNullSafe(True).alias("has_text")),
+            originals.select(*sender, F.lit(True).alias("original")),
+            parse_deliveries(files).select(*sender, "verdict"),
+        )
+        .groupBy(F.col("received_at").cast("date").alias("received_on"), "hes_vendor_id")
+        .agg(
+            F.count("has_text").alias("files"),
+            F.count_if(~F.col("has_text")).alias("empty_files"),
+            (F.count_if("has_text") - F.count("original")).alias("repeated_files"),
+            F.count("verdict").alias("lines"),
+            F.count_if(F.col("verdict") != "loaded").alias("unreadable_lines"),
         )
     )

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterproof.days import Days
+from meterproof.frames import METER_DAY
 from meterproof.functions.day_keys import each_day, format_day_key
 from meterproof.functions.predicates import is_flagged, is_incomplete
 from meterproof.operators import counts
 from meterproof.operators.skew import number_rows
-from meterproof.operators.words import METER_DAY
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
@@ -23,9 +23,13 @@ def flagged_meter_days(hes_counts: DataFrame, mdm_counts: DataFrame, rules: Rule
     return incomplete.join(hes_counts, METER_DAY, "left_semi").select(*METER_DAY)
 
 
-def numbered(flagged: DataFrame) -> DataFrame:
-    """Add ``rn`` to a stored table of meter-days: each day's meters from 1, in code point order."""
-    return number_rows(flagged, "read_date", "mtr_number", "rn")
+def numbered(flagged: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Add ``rn`` to a stored table of meter-days: each day's meters from 1, in code point order.
+
+    The table's size decides over how many tasks a day is sorted. Give ``row_count`` if it is known.
+    """
+    row_count = flagged.count() if row_count is None else row_count
+    return number_rows(flagged, "read_date", "mtr_number", "rn", row_count)
 
 
 def incomplete_meter_days(mdm_counts: DataFrame, rules: Rules) -> DataFrame:
@@ -45,7 +49,7 @@ def null_time_differences(sources: Sources, rules: Rules, days: Days | None = No
     """The meter-days whose flag depends on whether rows without a time count as a reading."""
     ignored, counted = is_flagged(rules), is_flagged(rules, mdm_count="blp_cnt_with_null")
     differing = (
-        counts.countable_words(sources, rules, days)
+        counts.countable_bitmaps(sources, rules, days)
         .groupBy(*METER_DAY)
         .agg(
             counts.hes_count().alias("hes_cnt"),
@@ -64,7 +68,7 @@ def run_calendar(spark: SparkSession, days: Days) -> DataFrame:
     calendar = spark.range(1, numPartitions=1).select(each_day(days).alias("read_date"))
     return calendar.select(
         "read_date",
-        format_day_key(F.col("read_date")).alias("day_key"),
+        format_day_key("read_date").alias("day_key"),
         F.dayofmonth("read_date").alias("slot_number"),
     )
 

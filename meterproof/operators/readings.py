@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.functions import clock
-from meterproof.operators import words
+from meterproof.operators import feeds
 from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
 
@@ -21,7 +21,7 @@ def latest_energy(arrival: str) -> Column:
 def compact_readings(hes: DataFrame, rules: Rules) -> DataFrame:
     """One row per successful upstream reading: its latest energy, first arrival and number of copies."""
     return (
-        words.hes_successes(hes, rules)
+        feeds.hes_successes(hes, rules)
         .groupBy(F.col("mtr_number").alias("meter_number"), "meter_time")
         .agg(
             latest_energy("received_at").alias("energy_wh"),
@@ -57,6 +57,6 @@ def screen_rows(registry: DataFrame, mdm: DataFrame) -> DataFrame:
     )
     return (
         lookup(mdm, registered, ["mtr_number"], "left")
-        .withColumns({"read_date": words.booked_day(mdm), "micros": clock.to_micros("lp_time")})
+        .withColumns({"read_date": feeds.booked_day(mdm), "micros": clock.to_micros("lp_time")})
         .select(*mdm.columns, "read_date", verdict.alias("verdict"))
     )

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.days import Days
+from meterproof.frames import METER_DAY, union_all
 from meterproof.functions import clock
-from meterproof.functions.bitmaps import or_none, without
-from meterproof.functions.predicates import failed, succeeded
-from meterproof.operators import words
-from meterproof.operators.counts import only_active
+from meterproof.functions.bits import or_empty, without
+from meterproof.functions.predicates import failed, is_flagged, is_incomplete, succeeded
+from meterproof.operators import bitmaps, counts, feeds
 from meterproof.operators.readings import latest_energy
 from meterproof.operators.registry import active_meters, meter_vendors
 from meterproof.operators.skew import lookup
-from meterproof.operators.words import METER_DAY
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
@@ -46,16 +45,33 @@ def count_pair_histogram(meter_days: DataFrame) -> DataFrame:
     return pairs.withColumn("share", F.col("meter_days") / F.sum("meter_days").over(Window.partitionBy()))
 
 
-def matched_words(sources: Sources, rules: Rules) -> DataFrame:
-    """``hes_bits`` beside ``mdm_bits`` for all meters, matched by time whatever day is booked."""
-    downstream = words.marks(words.mdm_by_time(sources.mdm), "mdm_bits")
-    return words.overlay(words.hes_marks(sources.hes, rules), downstream)
+def misbooked_exceptions(sources: Sources, rules: Rules, days: Days) -> DataFrame:
+    """Flagged meter-days that have another downstream count, ``timed_cnt``, by the date of the times.
+
+    A meter that books midnight to the day before, or a mangled day key, makes a day look incomplete
+    although nothing was lost. If the day is complete by its times it is ``explained``, and needs its keys
+    corrected rather than a resend.
+    """
+    by_time = bitmaps.merge(bitmaps.of_timed_rows(feeds.mdm_by_time(sources.mdm, days), "timed_bits"))
+    timed = F.col("timed_cnt")
+    differing = (
+        union_all(bitmaps.both_systems(sources, rules, days), by_time)
+        .groupBy(*METER_DAY)
+        .agg(
+            counts.hes_count().alias("hes_cnt"),
+            counts.mdm_count(rules).alias("blp_cnt"),
+            F.zeroifnull(F.sum(F.bit_count("timed_bits"))).alias("timed_cnt"),
+        )
+        .where(is_flagged(rules) & (timed != F.col("blp_cnt")))
+        .select(*METER_DAY, "blp_cnt", timed, (~is_incomplete(timed, rules)).alias("explained"))
+    )
+    return counts.only_active(differing, sources.registry, rules)
 
 
 def first_arrivals(hes_rows: DataFrame, mdm_rows: DataFrame) -> DataFrame:
     """One row per meter and time, with the moment that each system first stored it, if it did."""
     return (
-        words.stack(
+        union_all(
             hes_rows.select("mtr_number", "micros", "received_at"),
             mdm_rows.select("mtr_number", "micros", "loaded_at"),
         )
@@ -66,9 +82,9 @@ def first_arrivals(hes_rows: DataFrame, mdm_rows: DataFrame) -> DataFrame:
 
 def readings_to_resend(sources: Sources, rules: Rules, days: Days) -> DataFrame:
     """Active meters' upstream readings that the downstream system lacks under the day of their time."""
-    booked = words.mdm_by_time(words.mdm_by_booking(sources.mdm, days), days)
-    booked = booked.where(words.booked_day(sources.mdm) == clock.day_of("micros"))
-    arrivals = first_arrivals(words.hes_successes(sources.hes, rules, days), booked)
+    booked = feeds.mdm_by_time(feeds.mdm_by_booking(sources.mdm, days), days)
+    booked = booked.where(feeds.booked_day(sources.mdm) == clock.day_of("micros"))
+    arrivals = first_arrivals(feeds.hes_successes(sources.hes, rules, days), booked)
     missing = arrivals.where(F.col("first_loaded_at").isNull())
     return lookup(missing, meter_vendors(sources.registry, rules), ["mtr_number"]).select(
         "mtr_number",
@@ -81,14 +97,14 @@ def readings_to_resend(sources: Sources, rules: Rules, days: Days) -> DataFrame:
 
 def unsourced_intervals(sources: Sources, rules: Rules) -> DataFrame:
     """Active meters' downstream intervals that no successful upstream reading backs."""
-    attempts = words.hes_attempts(sources.hes).select(
+    attempts = feeds.hes_attempts(sources.hes).select(
         "mtr_number",
         F.col("meter_time").alias("lp_time"),
         succeeded(rules).alias("succeeded"),
         failed(rules).alias("failed"),
     )
     unsourced = (
-        words.stack(attempts, words.mdm_by_time(sources.mdm).select("mtr_number", "lp_time", "loaded_at"))
+        union_all(attempts, feeds.mdm_by_time(sources.mdm).select("mtr_number", "lp_time", "loaded_at"))
         .groupBy("mtr_number", "lp_time")
         .agg(
             F.count_if("succeeded").alias("successes"),
@@ -102,10 +118,11 @@ def unsourced_intervals(sources: Sources, rules: Rules) -> DataFrame:
 
 def energy_differences(sources: Sources, rules: Rules) -> DataFrame:
     """Meter-days on which the latest energy of some reading differs between the two systems."""
-    upstream = words.hes_successes(sources.hes, rules).select("mtr_number", "micros", "energy_wh", "received_at")
-    downstream = words.mdm_by_time(sources.mdm).select("mtr_number", "micros", "energy_wh", "loaded_at")
+    reading = ["mtr_number", "micros", "energy_wh"]
+    upstream = feeds.hes_successes(sources.hes, rules).select(*reading, "received_at")
+    downstream = feeds.mdm_by_time(sources.mdm).select(*reading, "loaded_at")
     pairs = (
-        words.stack(upstream, downstream)
+        union_all(upstream, downstream)
         .where(F.col("energy_wh").isNotNull())
         .groupBy("mtr_number", "micros")
         .agg(
@@ -122,7 +139,7 @@ def energy_differences(sources: Sources, rules: Rules) -> DataFrame:
         F.sum("mdm_wh").alias("mdm_wh"),
         F.max("apart").alias("largest_difference_wh"),
     )
-    return only_active(meter_days.where(F.col("differing") > 0), sources.registry, rules)
+    return counts.only_active(meter_days.where(F.col("differing") > 0), sources.registry, rules)
 
 
 def _nearest_offsets(readings: DataFrame, intervals: DataFrame, reach: int) -> DataFrame:
@@ -133,7 +150,7 @@ def _nearest_offsets(readings: DataFrame, intervals: DataFrame, reach: int) -> D
     """
     at, width = F.col("micros"), 2 * reach
     served = F.array(clock.floor_to(at - reach, width), clock.floor_to(at + reach, width))
-    rows = words.stack(
+    rows = union_all(
         readings.select("mtr_number", at, clock.floor_to(at, width).alias("span")),
         intervals.select("mtr_number", at, F.explode(served).alias("span"), at.alias("interval_at")),
     )
@@ -145,7 +162,11 @@ def _nearest_offsets(readings: DataFrame, intervals: DataFrame, reach: int) -> D
     return (
         rows.withColumns({"behind": behind, "ahead": ahead})
         .where(F.col("interval_at").isNull())
-        .select(clock.day_of(at).alias("read_date"), "mtr_number", F.when(nearest <= reach, offset).alias("offset"))
+        .select(
+            clock.day_of(at).alias("read_date"),
+            "mtr_number",
+            F.when(nearest <= reach, offset).alias("offset"),
+        )
     )
 
 
@@ -153,19 +174,19 @@ def clock_offsets(sources: Sources, rules: Rules, reach: timedelta = timedelta(s
     """Meter-days with readings that reached the downstream system under a slightly different time.
 
     Such ``shifted`` readings point to a drifting clock, and ``unmatched`` ones to a real loss. Exact
-    matches are counted on the words; only the rest are searched for.
+    matches are counted on the bitmaps; only the rest are searched for.
     """
-    matched = matched_words(sources, rules)
+    matched = bitmaps.matched_by_time(sources, rules)
     exact = matched.select(
-        *METER_DAY, F.bit_count(or_none("hes_bits").bitwiseAND(or_none("mdm_bits"))).alias("exact")
+        *METER_DAY, F.bit_count(or_empty("hes_bits").bitwiseAND(or_empty("mdm_bits"))).alias("exact")
     )
     inexact = _nearest_offsets(
-        words.unpack(matched, without("hes_bits", "mdm_bits")),
-        words.unpack(matched, F.col("mdm_bits")),
+        bitmaps.unpack(matched, without("hes_bits", "mdm_bits")),
+        bitmaps.unpack(matched, F.col("mdm_bits")),
         clock.span(reach),
     )
     meter_days = (
-        words.stack(exact, inexact)
+        union_all(exact, inexact)
         .groupBy(*METER_DAY)
         .agg(
             F.sum("exact").alias("same_time"),
@@ -174,4 +195,4 @@ def clock_offsets(sources: Sources, rules: Rules, reach: timedelta = timedelta(s
             (F.avg("offset") / clock.SECOND).alias("mean_offset_seconds"),
         )
     )
-    return only_active(meter_days.where(F.col("shifted") > 0), sources.registry, rules)
+    return counts.only_active(meter_days.where(F.col("shifted") > 0), sources.registry, rules)

@@ -7,8 +7,8 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterproof.frames import union_all
 from meterproof.functions.predicates import is_installed, is_live, qualifies
-from meterproof.operators.words import stack
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
@@ -70,7 +70,7 @@ def ineligible_reporters(sources: Sources, rules: Rules) -> DataFrame:
     in the case of ASCII letters.
     """
     senders = (
-        stack(
+        union_all(
             sources.hes.select(F.col("meter_number").alias("mtr_number"), F.lit(True).alias("upstream")),
             sources.mdm.select("mtr_number", F.lit(False).alias("upstream")),
         )

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.days import Days
+from meterproof.frames import union_all
 from meterproof.functions import clock
 from meterproof.functions.predicates import qualifies
 from meterproof.operators import counts
 from meterproof.operators.registry import active_meters
-from meterproof.operators.words import stack
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
@@ -34,7 +34,7 @@ def _last_changes(changes: DataFrame, *by: Column | str) -> DataFrame:
 def _states(registry: DataFrame, changes: DataFrame, since: Column, rules: Rules) -> DataFrame:
     """Whether a meter is ``active`` from each value of ``since`` on; null stands for the snapshot."""
     activates = ((F.col("change_type") == "upsert") & qualifies(rules)).eqNullSafe(True)
-    return stack(
+    return union_all(
         _last_changes(changes, since.alias("since")).select("mtr_number", "since", activates.alias("active")),
         active_meters(registry, rules).withColumn("active", F.lit(True)),
     )
@@ -45,7 +45,7 @@ def merge_changes(registry: DataFrame, changes: DataFrame) -> DataFrame:
     last = _last_changes(changes)
     snapshot = registry.where(F.col("mtr_number").isNotNull()).select("mtr_number", *ENTRY_COLUMNS).distinct()
     upserted = last.where(F.col("change_type") == "upsert").select("mtr_number", *ENTRY_COLUMNS, "change_id")
-    return stack(upserted, snapshot.join(last, "mtr_number", "left_anti"))
+    return union_all(upserted, snapshot.join(last, "mtr_number", "left_anti"))
 
 
 def active_periods(registry: DataFrame, changes: DataFrame, rules: Rules) -> DataFrame:
@@ -93,11 +93,11 @@ def flagged_as_of_day(sources: Sources, changes: DataFrame, rules: Rules, days:
     first_midnight = clock.day_of(clock.to_micros("changed_at") + (clock.DAY - 1))
     in_time = changes.where(F.col("changed_at") <= clock.moment(days.last))
     states = _states(sources.registry, in_time, F.greatest(first_midnight, F.lit(days.first)), rules)
-    candidates = counts.tally(counts.countable_words(sources, rules, days), rules).where("flagged")
+    candidates = counts.per_meter_day(counts.countable_bitmaps(sources, rules, days), rules).where("flagged")
     # A meter has at most one state and one count for each day, and the state sorts first.
     so_far = Window.partitionBy("mtr_number").orderBy("read_date", "flagged")
     return (
-        stack(candidates, states.withColumnRenamed("since", "read_date"))
+        union_all(candidates, states.withColumnRenamed("since", "read_date"))
         .withColumn("active", F.last("active", ignorenulls=True).over(so_far))
         .where(F.col("flagged") & F.col("active"))
         .select("read_date", "mtr_number", "blp_cnt")

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.folders import Scratch
+from meterproof.frames import METER_DAY, union_all
 from meterproof.functions import clock
 from meterproof.functions.predicates import is_incomplete
-from meterproof.operators import counts, words
+from meterproof.operators import bitmaps, counts
 from meterproof.operators.collection import reading_spacings
 from meterproof.operators.graphs import connected_components, trace_roots
 from meterproof.operators.skew import lookup, with_group_total
-from meterproof.operators.words import METER_DAY
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
@@ -28,7 +28,7 @@ def replacement_chains(registry: DataFrame, scratch: Scratch) -> DataFrame:
     meters = entries.select(F.col("mtr_number").alias("node"))
     claims = entries.select(F.col("mtr_number").alias("node"), F.col("replaces_mtr_number").alias("parent"))
     registered = lookup(claims.dropna().distinct(), meters.distinct().toDF("parent"), ["parent"])
-    parents = words.stack(registered, meters).groupBy("node").agg(F.min("parent").alias("parent"))
+    parents = union_all(registered, meters).groupBy("node").agg(F.min("parent").alias("parent"))
     return trace_roots(parents, scratch).select(
         F.col("node").alias("mtr_number"),
         F.col("root").alias("first_meter"),
@@ -44,15 +44,17 @@ def exceptions_explained_by_swaps(sources: Sources, rules: Rules, scratch: Scrat
     """
     links = sources.registry.select("mtr_number", "replaces_mtr_number")
     sites = connected_components(links, scratch).toDF("mtr_number", "site")
-    at_sites = scratch.keep(lookup(words.both_systems(sources, rules), sites, ["mtr_number"]))
+    at_sites = scratch.keep(lookup(bitmaps.both_systems(sources, rules), sites, ["mtr_number"]))
     pooled = (
-        words.overlay(at_sites.select("read_date", "site", "anchor", "mdm_bits"))
+        bitmaps.merge(at_sites.select("read_date", "site", "anchor", "mdm_bits"))
         .groupBy("read_date", "site")
         .agg(counts.mdm_count(rules).alias("site_cnt"))
     )
-    flagged = counts.only_active(counts.tally(at_sites, rules, "site").where("flagged"), sources.registry, rules)
-    return lookup(flagged, pooled, ["read_date", "site"]).select(
-        *METER_DAY, "site", "blp_cnt", "site_cnt", (~is_incomplete(F.col("site_cnt"), rules)).alias("explained")
+    flagged = counts.per_meter_day(at_sites, rules, "site").where("flagged")
+    return (
+        lookup(counts.only_active(flagged, sources.registry, rules), pooled, ["read_date", "site"])
+        .withColumn("explained", ~is_incomplete(F.col("site_cnt"), rules))
+        .select(*METER_DAY, "site", "blp_cnt", "site_cnt", "explained")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.functions import clock
-from meterproof.operators import words
+from meterproof.operators import feeds
 from meterproof.operators.registry import meter_vendors
 from meterproof.operators.vendors import VENDOR_DAY, at_every_grain
 from meterproof.rules import Rules
@@ -27,7 +27,7 @@ _COUNTERS_PER_SENDER = 40
 def meter_sketches(registry: DataFrame, hes: DataFrame, rules: Rules, days: Days | None = None) -> DataFrame:
     """One HyperLogLog ``sketch`` of the reporting active meters for each vendor and day."""
     return (
-        words.hes_successes(hes, rules, days)
+        feeds.hes_successes(hes, rules, days)
         .select(F.col("meter_time").cast("date").alias("read_date"), "mtr_number")
         .distinct()
         .join(meter_vendors(registry, rules), "mtr_number")
@@ -41,7 +41,9 @@ def reporting_meters(sketches: DataFrame) -> DataFrame:
     return at_every_grain(sketches, F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("meters"))
 
 
-def arrival_delay_quantiles(hes: DataFrame, mdm: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def arrival_delay_quantiles(
+    hes: DataFrame, mdm: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Estimate how long after its reading time a row is stored, per system and hour of that time."""
 
     def delays(name: str, rows: DataFrame, time: str, arrival: str) -> DataFrame:
@@ -73,7 +75,7 @@ def heavy_senders(hes: DataFrame, share: float = 0.01) -> DataFrame:
     Every number with at least that share is reported, and none with less than half of it.
     """
     most = math.ceil(1 / share)
-    top = F.call_function("approx_top_k", F.col("meter_number"), F.lit(2 * most), F.lit(_COUNTERS_PER_SENDER * most))
+    top = F.expr(f"approx_top_k(meter_number, {2 * most}, {_COUNTERS_PER_SENDER * most})")
     return (
         hes.where(F.col("meter_number").isNotNull())
         .groupBy(F.col("received_at").cast("date").alias("arrival_date"))

@@ -12,11 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterproof.frames import join_null_safe
 from meterproof.functions.clock import MINUTE, floor_to
 
 _LOOKUP_COPIES = 16
 _TOTAL_SHARDS = 1024
-_RANGES_PER_PARTITION = 4
+_ROWS_PER_RANGE = 250_000
 _BYTES_PER_FIELD = 16
 
 
@@ -39,8 +40,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join ``rows``, in which any key may be hot, to a ``table`` that has one row per key.
 
     The table is measured first, and broadcast only if it fits the session's broadcast threshold.
-    Otherwise the join is salted: the table is repeated and each input partition picks one copy.
-    Adaptive execution splits whatever is still too large. ``how`` is ``inner`` or a ``left`` join.
+    Otherwise the join is salted: the table is repeated and each input partition picks one copy, which
+    spreads even identical rows and gives a repeated task the same salt. Adaptive execution splits
+    whatever is still too large. ``how`` is ``inner`` or a ``left`` join.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
@@ -49,13 +51,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def join_alike(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A join in which null keys match each other, for groups such as "no known vendor"."""
-    other = table.withColumnsRenamed({key: f"other_{key}" for key in keys})
-    alike = [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]
-    return rows.join(other, alike, how).drop(*(f"other_{key}" for key in keys))
-
-
 def with_group_total(
     rows: DataFrame,
     group: Sequence[str],
@@ -75,13 +70,11 @@ def with_group_total(
         .agg(combine(value).alias(name))
         .withColumn(name, combine(F.col(name)).over(Window.partitionBy(*group)))
     )
-    return join_alike(sharded, totals, [*group, "shard"]).drop("shard")
+    return join_null_safe(sharded, totals, [*group, "shard"]).drop("shard")
 
 
 def _range_of(key: Column, bounds: list) -> Column:
     """How many of the ascending ``bounds`` are at most ``key``, found by bisection."""
-    if not bounds:
-        return F.lit(0)
     table = F.lit(bounds)
     strides = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
 
@@ -91,15 +84,20 @@ def _range_of(key: Column, bounds: list) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
-def number_rows(rows: DataFrame, group: str, key: str, name: str) -> DataFrame:
-    """Number each group's rows from 1 by ascending ``key``, without sorting a group in one task.
+def number_rows(
+    rows: DataFrame, group: str, key: str, name: str, row_count: int, rows_per_range: int = _ROWS_PER_RANGE
+) -> DataFrame:
+    """Number each group's rows from 1 by ascending ``key``, without sorting a large group in one task.
 
-    Sampled keys cut the groups into ranges. Ranges are numbered in parallel and then shifted by the
-    size of those before them. The sample decides only the balance, never the result. ``rows`` is read
-    three times, so pass a stored table. Groups and keys must not be null.
+    Sampled keys cut the table, which has ``row_count`` rows, into ranges of about ``rows_per_range``.
+    Ranges are numbered in parallel and then shifted by the size of those before them. The sample decides
+    only the balance, never the result. ``rows`` is read up to three times, so pass a stored table.
+    Groups and keys must not be null.
     """
-    wanted = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(group, key).orderBy(F.xxhash64(group, key)).limit(wanted).collect()
+    cuts = row_count // rows_per_range
+    if not cuts:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(key)).cast("long"))
+    sample = rows.select(group, key).orderBy(F.xxhash64(group, key)).limit(cuts).collect()
     ranged = rows.withColumn("key_range", _range_of(F.col(key), sorted({row[key] for row in sample})))
     so_far = F.sum("count").over(Window.partitionBy(group).orderBy("key_range"))
     offsets = (

@@ -8,27 +8,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.days import Days
+from meterproof.frames import METER_DAY, union_all
 from meterproof.functions import clock
-from meterproof.functions.bitmaps import all_slots, filled_slots, holds, without
+from meterproof.functions.bits import all_slots, filled_slots, holds, without
 from meterproof.functions.day_keys import each_day
 from meterproof.functions.predicates import is_flagged, succeeded
-from meterproof.operators import counts, words
-from meterproof.operators.readings import latest_energy
+from meterproof.operators import bitmaps, counts, feeds
+from meterproof.operators.bitmaps import BITMAP_KEY
 from meterproof.operators.registry import meter_profiles
-from meterproof.operators.words import METER_DAY, WORD_KEY
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
-# The energy that an interval can plausibly have, in watt-hours. Anything else is an error code.
-USABLE_ENERGY = (0, 100_000)
-
 _HALVES = {"am": 0, "pm": clock.HALF_DAY}
 
 
 def _slotted_meter_days(merged: DataFrame, registry: DataFrame, rules: Rules, *bits: str) -> DataFrame:
     """Active meter-days with both counts, and the filled slots of each of ``bits`` per half day."""
     start = clock.floor_to("anchor", clock.HALF_DAY) - clock.midnight("read_date")
-    halves = {f"{name}_{half}": F.when(start == at, F.col(name)) for name in bits for half, at in _HALVES.items()}
+    halves = {
+        f"{name}_{half}": F.when(start == at, F.col(name)) for name in bits for half, at in _HALVES.items()
+    }
     return (
         merged.groupBy(*METER_DAY)
         .agg(
@@ -50,8 +49,9 @@ def _slots_filled_by(*bits: str) -> Column:
 
 def exception_causes(sources: Sources, rules: Rules, days: Days) -> DataFrame:
     """Divide each flagged meter-day's slots by how far their reading got."""
-    upstream = words.marks(words.hes_attempts(sources.hes, days), "tried_bits", hes_bits=succeeded(rules))
-    merged = words.stack(words.overlay(upstream), words.booked_words(sources.mdm, days))
+    attempts = feeds.hes_attempts(sources.hes, days)
+    upstream = bitmaps.of_timed_rows(attempts, "tried_bits", hes_bits=succeeded(rules))
+    merged = union_all(bitmaps.merge(upstream), bitmaps.downstream(sources.mdm, days))
     loaded = _slots_filled_by("mdm_bits")
     collected = _slots_filled_by("mdm_bits", "hes_bits")
     tried = _slots_filled_by("mdm_bits", "tried_bits")
@@ -70,7 +70,7 @@ def exception_causes(sources: Sources, rules: Rules, days: Days) -> DataFrame:
 
 def interval_aware_exceptions(sources: Sources, rules: Rules, days: Days | None = None) -> DataFrame:
     """Meter-days on which the fixed rule has ``missed`` an empty slot or raised a ``false_alarm``."""
-    merged = words.both_systems(sources, rules, days)
+    merged = bitmaps.both_systems(sources, rules, days)
     filled = _slots_filled_by("mdm_bits")
     return (
         _slotted_meter_days(merged, sources.registry, rules, "mdm_bits")
@@ -87,24 +87,25 @@ def interval_aware_exceptions(sources: Sources, rules: Rules, days: Days | None
 
 def gap_windows(sources: Sources, rules: Rules, days: Days) -> DataFrame:
     """Each active meter's unbroken runs of slots without a downstream time, across midnight too."""
-    quarters = words.overlay(
-        words.marks(words.snapped(words.hes_successes(sources.hes, rules, days)), "hes_bits"),
-        words.marks(words.snapped(words.mdm_by_time(sources.mdm, days)), "mdm_bits"),
+    quarters = bitmaps.merge(
+        bitmaps.of_quarter_hours(feeds.hes_successes(sources.hes, rules, days), "hes_bits"),
+        bitmaps.of_quarter_hours(feeds.mdm_by_time(sources.mdm, days), "mdm_bits"),
     )
+    anchors = F.array(*(clock.midnight("read_date") + at for at in _HALVES.values()))
     half_days = (
         meter_profiles(sources.registry, rules)
         .select("mtr_number", "slot_minutes", each_day(days).alias("read_date"))
-        .withColumn("anchor", F.explode(F.array(*(clock.midnight("read_date") + at for at in _HALVES.values()))))
+        .withColumn("anchor", F.explode(anchors))
+        .join(quarters, BITMAP_KEY, "left")
     )
     minutes, start = F.col("slot_minutes"), F.col("micros")
     length = minutes.cast("long") * clock.MINUTE
-    empty = words.unpack(
-        half_days.join(quarters, WORD_KEY, "left"), without(all_slots(minutes), filled_slots("mdm_bits", minutes))
-    )
+    empty = bitmaps.unpack(half_days, without(all_slots(minutes), filled_slots("mdm_bits", minutes)))
+    in_hes = holds(filled_slots("hes_bits", minutes), "micros")
     # The slots of one run lie equally far behind their place among the meter's empty slots.
     run = start - F.row_number().over(Window.partitionBy("mtr_number").orderBy(start)) * length
     return (
-        empty.select("mtr_number", minutes, start, holds(filled_slots("hes_bits", minutes), start).alias("in_hes"))
+        empty.select("mtr_number", minutes, start, in_hes.alias("in_hes"))
         .withColumn("run", run)
         .groupBy("mtr_number", "run")
         .agg(
@@ -123,7 +124,7 @@ def availability_by_deadline(
     """Per day and vendor, the slots expected and those loaded within each deadline from their start.
 
     A row's wait depends on its meter's slot length. Both lengths are worked out, so that the rows can
-    be reduced to words before the registry is consulted.
+    be reduced to bitmaps before the registry is consulted.
     """
 
     def within(hours: int) -> Callable[[int], Column]:
@@ -132,64 +133,24 @@ def availability_by_deadline(
 
     tests = {f"within_{hours}h": within(hours) for hours in deadline_hours}
     tests["ever_loaded"] = lambda minutes: F.lit(True)
-    rows = words.snapped(words.mdm_by_time(mdm, days)).withColumn("loaded_micros", clock.to_micros("loaded_at"))
-    variants = {f"{name}_{minutes}_bits": test(minutes) for name, test in tests.items() for minutes in (15, 30)}
+    rows = feeds.mdm_by_time(mdm, days).withColumn("loaded_micros", clock.to_micros("loaded_at"))
+    variants = {
+        f"{name}_{minutes}_bits": test(minutes) for name, test in tests.items() for minutes in (15, 30)
+    }
     profiles = meter_profiles(registry, rules)
 
     def slots_passing(name: str) -> Column:
-        own = F.when(F.col("slot_minutes") == 15, F.col(f"{name}_15_bits")).otherwise(F.col(f"{name}_30_bits"))
-        return F.bit_count(filled_slots(own, F.col("slot_minutes"))).alias(name)
+        minutes = F.col("slot_minutes")
+        own = F.when(minutes == 15, F.col(f"{name}_15_bits")).otherwise(F.col(f"{name}_30_bits"))
+        return F.bit_count(filled_slots(own, minutes)).alias(name)
 
-    loaded = words.overlay(words.marks(rows, **variants)).join(profiles, "mtr_number")
+    loaded = bitmaps.merge(bitmaps.of_quarter_hours(rows, **variants)).join(profiles, "mtr_number")
     expected = profiles.groupBy("hes_vendor_id").agg(F.sum("quota").alias("expected_slots"))
     return (
-        words.stack(
+        union_all(
             expected.withColumn("read_date", each_day(days)),
             loaded.select("read_date", "hes_vendor_id", *map(slots_passing, tests)),
         )
         .groupBy("read_date", "hes_vendor_id")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ["expected_slots", *tests]))
     )
-
-
-def slot_values(registry: DataFrame, mdm: DataFrame, rules: Rules) -> DataFrame:
-    """The latest usable ``energy_wh`` of each active meter's slots, by their start in ``micros``.
-
-    Rows are first reduced to quarter hours. A meter then has at most 96 a day, however many rows it
-    sent, so the result can be, and is, partitioned by meter.
-    """
-    quarters = (
-        words.snapped(words.mdm_by_time(mdm.where(F.col("energy_wh").between(*USABLE_ENERGY))))
-        .groupBy("mtr_number", "micros")
-        .agg(latest_energy("loaded_at").alias("energy_wh"), F.max("loaded_at").alias("loaded_at"))
-    )
-    start = clock.floor_to("micros", F.col("slot_minutes").cast("long") * clock.MINUTE)
-    return (
-        quarters.repartition("mtr_number")
-        .join(meter_profiles(registry, rules), "mtr_number")
-        .groupBy("mtr_number", "slot_minutes", start.alias("micros"))
-        .agg(latest_energy("loaded_at").alias("energy_wh"))
-    )
-
-
-def fill_short_gaps(values: DataFrame, longest_gap: int = 4) -> DataFrame:
-    """Interpolate ``slot_values`` linearly across runs of at most ``longest_gap`` slots without one."""
-    in_order = Window.partitionBy("mtr_number").orderBy("micros")
-    length = F.col("slot_minutes").cast("long") * clock.MINUTE
-    gap, step = F.col("gap_slots"), F.col("step")
-    return (
-        values.withColumns(
-            {
-                "gap_slots": clock.whole_steps(F.lead("micros").over(in_order) - F.col("micros"), length) - 1,
-                "rise": F.lead("energy_wh").over(in_order) - F.col("energy_wh"),
-            }
-        )
-        .where(gap.between(1, longest_gap))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), gap)))
-        .select(
-            "mtr_number",
-            clock.to_time(F.col("micros") + step * length).alias("slot_start"),
-            gap.cast("int").alias("gap_slots"),
-            (F.col("energy_wh") + F.col("rise") * step / (gap + 1)).alias("estimate_wh"),
-        )
-    )

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterproof.frames import METER_DAY, join_null_safe
 from meterproof.functions import clock
-from meterproof.functions.bitmaps import bits_in_hour, without
-from meterproof.operators import words
+from meterproof.functions.bits import bits_in_hour, without
+from meterproof.operators import bitmaps, feeds
 from meterproof.operators.counts import only_active
-from meterproof.operators.reconciliation import first_arrivals, matched_words
+from meterproof.operators.reconciliation import first_arrivals
 from meterproof.operators.registry import meter_vendors
-from meterproof.operators.skew import join_alike, lookup
-from meterproof.operators.words import METER_DAY
+from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
@@ -28,7 +28,7 @@ def lag_percentiles(sources: Sources, rules: Rules, percents: Sequence[int] = (5
     group = ["read_date", "hes_vendor_id"]
     lag = clock.to_micros("first_loaded_at") - clock.to_micros("first_received_at")
     lags = (
-        first_arrivals(words.hes_successes(sources.hes, rules), words.mdm_by_time(sources.mdm))
+        first_arrivals(feeds.hes_successes(sources.hes, rules), feeds.mdm_by_time(sources.mdm))
         .where(F.col("first_received_at").isNotNull() & F.col("first_loaded_at").isNotNull())
         .select(clock.day_of("micros").alias("read_date"), "mtr_number", lag.alias("lag"))
     )
@@ -55,7 +55,7 @@ def lag_percentiles(sources: Sources, rules: Rules, percents: Sequence[int] = (5
         return F.min(F.when(F.col("rank") * 100 >= F.col("readings") * percent, F.col("lag"))) / clock.SECOND
 
     return (
-        join_alike(histogram, minutes, [*group, "minute"])
+        join_null_safe(histogram, minutes, [*group, "minute"])
         .withColumn("rank", rank)
         .groupBy(*group, "readings")
         .agg(
@@ -65,8 +65,8 @@ def lag_percentiles(sources: Sources, rules: Rules, percents: Sequence[int] = (5
     )
 
 
-def _transferred_words(sources: Sources, rules: Rules) -> DataFrame:
-    sent = matched_words(sources, rules).where(F.col("hes_bits").isNotNull())
+def _sent_and_lost(sources: Sources, rules: Rules) -> DataFrame:
+    sent = bitmaps.matched_by_time(sources, rules).where(F.col("hes_bits").isNotNull())
     return sent.withColumn("lost_bits", without("hes_bits", "mdm_bits"))
 
 
@@ -75,7 +75,7 @@ def loss_by_hour(sources: Sources, rules: Rules) -> DataFrame:
     hour = F.col("hour")
     start = clock.floor_to("anchor", clock.HALF_DAY) + hour * clock.HOUR
     return (
-        lookup(_transferred_words(sources, rules), meter_vendors(sources.registry, rules), ["mtr_number"])
+        lookup(_sent_and_lost(sources, rules), meter_vendors(sources.registry, rules), ["mtr_number"])
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .where(bits_in_hour(F.col("hes_bits"), hour) > 0)
         .groupBy("hes_vendor_id", start.alias("hour_start"))
@@ -83,7 +83,8 @@ def loss_by_hour(sources: Sources, rules: Rules) -> DataFrame:
             F.sum(bits_in_hour(F.col("hes_bits"), hour)).alias("readings"),
             F.sum(bits_in_hour(F.col("lost_bits"), hour)).alias("lost"),
         )
-        .withColumns({"hour_start": clock.to_time("hour_start"), "loss_share": F.col("lost") / F.col("readings")})
+        .withColumn("hour_start", clock.to_time("hour_start"))
+        .withColumn("loss_share", F.col("lost") / F.col("readings"))
         .withColumn("usual_share", F.median("loss_share").over(Window.partitionBy("hes_vendor_id")))
     )
 
@@ -91,11 +92,11 @@ def loss_by_hour(sources: Sources, rules: Rules) -> DataFrame:
 def lost_readings(sources: Sources, rules: Rules) -> DataFrame:
     """``lost_found``: each active meter-day's upstream readings whose time appears nowhere downstream.
 
-    Only words are shuffled, about two for each meter-day and system, so the whole history can be
+    Only bitmaps are shuffled, about two for each meter-day and system, so the whole history can be
     screened cheaply and without the misses of a probabilistic filter.
     """
     lost = (
-        _transferred_words(sources, rules)
+        _sent_and_lost(sources, rules)
         .where(F.col("lost_bits") != 0)
         .groupBy(*METER_DAY)
         .agg(F.sum(F.bit_count("lost_bits")).alias("lost_found"))

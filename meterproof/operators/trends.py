@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.days import Days
-from meterproof.functions.day_keys import each_day
+from meterproof.frames import METER_DAY
+from meterproof.functions.day_keys import dated_on, each_day
 from meterproof.operators.exceptions import run_calendar
-from meterproof.operators.words import METER_DAY
 
 
 def exception_streaks(meter_days: DataFrame, shortest: int = 2) -> DataFrame:
@@ -52,7 +52,8 @@ def exception_turnover(meter_days: DataFrame, days: Days) -> DataFrame:
         F.count_if(before & ~now & F.col("is_counted")).alias("recovered"),
         F.count_if(before & ~F.col("is_counted")).alias("vanished"),
     )
-    return run_calendar(meter_days.sparkSession, days).select("read_date").join(moves, "read_date", "left").fillna(0)
+    calendar = run_calendar(meter_days.sparkSession, days).select("read_date")
+    return calendar.join(moves, "read_date", "left").fillna(0)
 
 
 def count_matrix(meter_days: DataFrame, days: Days) -> DataFrame:
@@ -62,7 +63,10 @@ def count_matrix(meter_days: DataFrame, days: Days) -> DataFrame:
         raise ValueError(f"{days} repeats a day of the month")
     return (
         meter_days.groupBy("mtr_number")
-        .agg(*(F.max(count).alias(name) for name, count in columns.items()), F.count_if("flagged").alias("flagged_days"))
+        .agg(
+            *(F.max(count).alias(name) for name, count in columns.items()),
+            F.count_if("flagged").alias("flagged_days"),
+        )
         .where(F.col("flagged_days") > 0)
     )
 
@@ -72,19 +76,21 @@ def every_meter_day(profiles: DataFrame, counts: DataFrame, days: Days) -> DataF
     return profiles.withColumn("read_date", each_day(days)).join(counts, METER_DAY, "left")
 
 
-def rolling_completeness(profiles: DataFrame, mdm_counts: DataFrame, days: Days, window_days: int = 7) -> DataFrame:
+def rolling_completeness(
+    profiles: DataFrame, mdm_counts: DataFrame, days: Days, window_days: int = 7
+) -> DataFrame:
     """The share of its quota that each active meter filled in the ``window_days`` up to each day.
 
     ``mdm_counts`` must cover ``days.with_previous(window_days - 1)``. A day without a count is empty.
     """
     credit = F.least(F.zeroifnull("blp_cnt"), F.col("quota"))
-    window = Window.partitionBy("mtr_number").orderBy(F.unix_date("read_date")).rangeBetween(1 - window_days, 0)
+    by_day = Window.partitionBy("mtr_number").orderBy(F.unix_date("read_date"))
+    window = by_day.rangeBetween(1 - window_days, 0)
     return (
         every_meter_day(profiles, mdm_counts, days.with_previous(window_days - 1))
-        .withColumns(
-            {"intervals": F.sum(credit).over(window), "full_days": F.count_if(credit == F.col("quota")).over(window)}
-        )
-        .where(F.col("read_date").isin(list(days)))
+        .withColumn("intervals", F.sum(credit).over(window))
+        .withColumn("full_days", F.count_if(credit == F.col("quota")).over(window))
+        .where(dated_on("read_date", days))
         .select(
             *METER_DAY,
             "intervals",

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.days import Days
+from meterproof.frames import METER_DAY, join_null_safe
 from meterproof.functions.day_keys import format_day_key
-from meterproof.operators.skew import join_alike
 from meterproof.operators.trends import every_meter_day
-from meterproof.operators.words import METER_DAY
 
 VENDOR_DAY = ["hes_vendor_id", "read_date"]
 
@@ -42,7 +41,8 @@ def worst_meters(profiles: DataFrame, mdm_counts: DataFrame, days: Days, places:
     meters never gather in one.
     """
     count, quota = F.zeroifnull("blp_cnt"), F.col("quota")
-    place = F.row_number().over(Window.partitionBy("hes_vendor_id").orderBy(F.desc("missing_intervals"), "mtr_number"))
+    worst_first = Window.partitionBy("hes_vendor_id").orderBy(F.desc("missing_intervals"), "mtr_number")
+    place = F.row_number().over(worst_first)
     return (
         profiles.join(mdm_counts, "mtr_number", "left")
         .groupBy("mtr_number", "hes_vendor_id", "quota")
@@ -63,9 +63,9 @@ def audit_sample(profiles: DataFrame, meter_days: DataFrame, per_stratum: int =
     the draw. As in ``worst_meters``, the cut is made before the shuffle.
     """
     flagged = meter_days.where("flagged").join(profiles, "mtr_number").select(*METER_DAY, "hes_vendor_id")
-    lot = F.sha2(F.concat_ws(":", format_day_key(F.col("read_date")), "mtr_number"), 256)
+    lot = F.sha2(F.concat_ws(":", format_day_key("read_date"), "mtr_number"), 256)
     place = F.row_number().over(Window.partitionBy(*VENDOR_DAY).orderBy(lot))
     drawn = flagged.withColumn("place", place).where(F.col("place") <= per_stratum).drop("place")
-    size = F.col("stratum_size")
     sizes = flagged.groupBy(*VENDOR_DAY).agg(F.count("*").alias("stratum_size"))
-    return join_alike(drawn, sizes, VENDOR_DAY).withColumn("weight", size / F.least(size, F.lit(per_stratum)))
+    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
+    return join_null_safe(drawn, sizes, VENDOR_DAY).withColumn("weight", weight)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.days import Days
 from meterproof.folders import Scratch
-from meterproof.operators import contact, reconciliation, registry, sites, slots
+from meterproof.operators import collection, contact, energy, reconciliation, registry, sites, slots
 from meterproof.operators.counts import meter_day_counts
 from meterproof.operators.exceptions import numbered
 from meterproof.operators.registry_history import flagged_as_of_day
@@ -29,7 +29,12 @@ def count_reconciliation(
 
 
 def missing_interval_resend_list(
-    spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Days = USUAL_RUN,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Export, per vendor and day, the readings that arrived upstream but not downstream."""
     export = ResendExport(output_folder(spark, out_dir))
@@ -52,6 +57,19 @@ def clock_offset_match(spark: SparkSession, data_dir: str, *, rules: Rules = DEF
     return reconciliation.clock_offsets(Sources.from_folder(spark, data_dir), rules)
 
 
+def clock_jumps(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Find meters whose clock jumped so far that their readings fall on days that nobody validates."""
+    meters, hes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, HES)
+    return collection.clock_jumps(meters, hes, rules)
+
+
+def misbooked_exceptions(
+    spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Tell which flagged meter-days lack nothing and only have intervals booked to the wrong day."""
+    return reconciliation.misbooked_exceptions(Sources.from_folder(spark, data_dir), rules, days)
+
+
 def gap_windows(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -76,7 +94,13 @@ def interval_aware_exceptions(
 def fill_short_gaps(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimate the energy of short downstream gaps from the intervals on either side."""
     meters, mdm = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, MDM)
-    return slots.fill_short_gaps(slots.slot_values(meters, mdm, rules))
+    return energy.fill_short_gaps(energy.slot_values(meters, mdm, rules))
+
+
+def energy_spikes(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Find single downstream intervals whose energy is far above both neighbours, before they are billed."""
+    meters, mdm = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, MDM)
+    return energy.energy_spikes(energy.slot_values(meters, mdm, rules))
 
 
 def exceptions_as_of_day(
@@ -101,7 +125,9 @@ def meter_last_contact(
     return contact.last_contact(Sources.from_folder(spark, data_dir), rules, cutoff)
 
 
-def ineligible_reporting_meters(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def ineligible_reporting_meters(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Show the meter numbers whose readings validation drops, and why."""
     return registry.ineligible_reporters(Sources.from_folder(spark, data_dir), rules)
 
@@ -116,7 +142,9 @@ def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.replacement_chains(read_table(spark, data_dir, REGISTRY), Scratch(spark))
 
 
-def exceptions_explained_by_swaps(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def exceptions_explained_by_swaps(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Tell which flagged meter-days are complete once old and new meters are pooled."""
     return sites.exceptions_explained_by_swaps(Sources.from_folder(spark, data_dir), rules, Scratch(spark))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterproof.days import Days, parse_day
 from meterproof.folders import Scratch
 from meterproof.models import forecasts, gap_profiles, habits, load_shape
-from meterproof.operators.slots import slot_values
+from meterproof.operators.energy import slot_values
 from meterproof.plans.defaults import USUAL_RUN, output_folder
 from meterproof.rules import DEFAULT_RULES, Rules
 from meterproof.sinks.parquet import DayTable, Table
@@ -28,7 +28,8 @@ def predict_next_day_exceptions(
     spark: SparkSession, data_dir: str, *, days: Days = _DAYS_AT_RISK, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Learn which meters are likely to be flagged next, so that they can be polled early."""
-    return forecasts.next_day_exceptions(Sources.from_folder(spark, data_dir), days, rules, Scratch(spark)).scores
+    sources = Sources.from_folder(spark, data_dir)
+    return forecasts.next_day_exceptions(sources, days, rules, Scratch(spark)).scores
 
 
 def predict_self_clearing_exceptions(
@@ -40,18 +41,29 @@ def predict_self_clearing_exceptions(
 
 
 def cluster_gap_profiles(
-    spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Days = USUAL_RUN,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Group meters by when in the day their readings go missing, and store each group's profile."""
     registry, hes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, HES)
-    found = gap_profiles.cluster_profiles(gap_profiles.gap_profiles(registry, hes, rules, days), Scratch(spark))
+    profiles = gap_profiles.gap_profiles(registry, hes, rules, days)
+    found = gap_profiles.cluster_profiles(profiles, Scratch(spark))
     schema = "cluster_id int, mean_profile array<double>, size bigint"
     Table(output_folder(spark, out_dir) / "gap_clusters", schema).overwrite(found.clusters)
     return found.members
 
 
 def estimate_missing_day_energy(
-    spark: SparkSession, data_dir: str, *, day: str | date = USUAL_RUN.last, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: str | date = USUAL_RUN.last,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Estimate a day's intervals from earlier days, and store the estimates for those without a value."""
     day = parse_day(day)
@@ -59,7 +71,8 @@ def estimate_missing_day_energy(
     estimates = Scratch(spark).keep(load_shape.estimate_day(slot_values(registry, mdm, rules), day))
     store = DayTable(
         output_folder(spark, out_dir) / "estimated_intervals",
-        "mtr_number string, slot_start timestamp_ntz, estimate_wh double, is_estimate boolean, read_date date",
+        "mtr_number string, slot_start timestamp_ntz, estimate_wh double, is_estimate boolean,"
+        " read_date date",
     )
     needed = estimates.where(F.col("actual_wh").isNull())
     store.replace(needed.withColumns({"is_estimate": F.lit(True), "read_date": F.lit(day)}), Days([day]))
@@ -71,4 +84,5 @@ def detect_unusual_reporting(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Score meter-days whose counts, delays, failures or resends depart from the meter's habits."""
-    return habits.score_against_habits(habits.reporting_traits(Sources.from_folder(spark, data_dir), rules, days))
+    traits = habits.reporting_traits(Sources.from_folder(spark, data_dir), rules, days)
+    return habits.score_against_habits(traits)

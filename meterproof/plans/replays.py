@@ -45,7 +45,9 @@ def stream_day_completion(spark: SparkSession, data_dir: str, *, rules: Rules =
     return _replay(DayCompletion, spark, data_dir, rules)
 
 
-def stream_overdue_transfers(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stream_overdue_transfers(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Raise an alert for each reading that isn't downstream within six hours."""
     return _replay(OverdueTransfers, spark, data_dir, rules)
 
@@ -55,6 +57,8 @@ def stream_meter_silences(spark: SparkSession, data_dir: str, *, rules: Rules =
     return _replay(MeterSilences, spark, data_dir, rules)
 
 
-def stream_failure_rate_windows(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stream_failure_rate_windows(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Watch each vendor's share of failed upstream rows over a sliding hour."""
     return _replay(FailureRates, spark, data_dir, rules)

@@ -5,13 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.days import Days
-from meterproof.operators import collection, reconciliation, sketches, slots, transfer, trends, vendors
+from meterproof.operators import (
+    collection,
+    deliveries,
+    hindsight,
+    reconciliation,
+    sketches,
+    slots,
+    transfer,
+    trends,
+    vendors,
+)
 from meterproof.operators.counts import mdm_daily_counts, meter_day_counts
 from meterproof.operators.registry import meter_profiles
 from meterproof.plans.defaults import USUAL_RUN, output_folder
 from meterproof.rules import DEFAULT_RULES, Rules
 from meterproof.sinks.parquet import DayTable
-from meterproof.sources.schemas import HES, MDM, REGISTRY, VENDORS
+from meterproof.sources.schemas import FILES, HES, MDM, REGISTRY, VENDORS
 from meterproof.sources.tables import Sources, read_table
 
 _WEEK_ENDS = Days.between("20260520", "20260525")
@@ -31,7 +41,8 @@ def worst_meters_per_vendor(
 ) -> DataFrame:
     """Rank each vendor's twenty meters with the most missing intervals, as a list for field crews."""
     registry, mdm = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, MDM)
-    return vendors.worst_meters(meter_profiles(registry, rules), mdm_daily_counts(registry, mdm, rules, days), days)
+    counts = mdm_daily_counts(registry, mdm, rules, days)
+    return vendors.worst_meters(meter_profiles(registry, rules), counts, days)
 
 
 def exception_audit_sample(
@@ -39,7 +50,8 @@ def exception_audit_sample(
 ) -> DataFrame:
     """Draw a reproducible sample of flagged meters per vendor and day."""
     sources = Sources.from_folder(spark, data_dir)
-    return vendors.audit_sample(meter_profiles(sources.registry, rules), meter_day_counts(sources, rules, days))
+    counts = meter_day_counts(sources, rules, days)
+    return vendors.audit_sample(meter_profiles(sources.registry, rules), counts)
 
 
 def exception_streaks(
@@ -61,7 +73,8 @@ def count_pair_histogram(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Tabulate meter-days by their two counts, to check that the thresholds are the right ones."""
-    return reconciliation.count_pair_histogram(meter_day_counts(Sources.from_folder(spark, data_dir), rules, days))
+    counts = meter_day_counts(Sources.from_folder(spark, data_dir), rules, days)
+    return reconciliation.count_pair_histogram(counts)
 
 
 def meter_count_matrix(
@@ -72,7 +85,12 @@ def meter_count_matrix(
 
 
 def rolling_completeness(
-    spark: SparkSession, data_dir: str, *, days: Days = _WEEK_ENDS, window_days: int = 7, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Days = _WEEK_ENDS,
+    window_days: int = 7,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Track each meter's downstream completeness over a moving week."""
     registry, mdm = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, MDM)
@@ -88,6 +106,18 @@ def availability_by_deadline(
     return slots.availability_by_deadline(registry, mdm, rules, days)
 
 
+def flags_by_wait(
+    spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Count false and missed flags by how long a run waits after the day's end, to choose when to run."""
+    return hindsight.flags_by_wait(Sources.from_folder(spark, data_dir), rules, days)
+
+
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each vendor's empty and repeated files and unreadable lines, to take up with the vendor."""
+    return deliveries.delivery_quality(read_table(spark, data_dir, FILES))
+
+
 def observed_interval(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Infer each meter's real reading interval and compare it with the registry's."""
     registry, hes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, HES)
@@ -111,7 +141,9 @@ def retry_recovery(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT
     return collection.retry_recovery(registry, hes, rules)
 
 
-def transfer_lag_percentiles(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def transfer_lag_percentiles(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Give exact percentiles of the time that a reading takes from one system to the other."""
     return transfer.lag_percentiles(Sources.from_folder(spark, data_dir), rules)
 
@@ -130,7 +162,10 @@ def approx_reporting_meters(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch per vendor and day, and estimate distinct reporting meters from those alone."""
-    store = DayTable(output_folder(spark, out_dir) / "meter_sketches", "hes_vendor_id bigint, read_date date, sketch binary")
+    store = DayTable(
+        output_folder(spark, out_dir) / "meter_sketches",
+        "hes_vendor_id bigint, read_date date, sketch binary",
+    )
     registry, hes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, HES)
     store.overwrite(sketches.meter_sketches(registry, hes, rules))
     return sketches.reporting_meters(store.read())
@@ -138,7 +173,8 @@ def approx_reporting_meters(
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how late rows arrive in each system, to choose when a day can be validated."""
-    return sketches.arrival_delay_quantiles(read_table(spark, data_dir, HES), read_table(spark, data_dir, MDM))
+    hes, mdm = read_table(spark, data_dir, HES), read_table(spark, data_dir, MDM)
+    return sketches.arrival_delay_quantiles(hes, mdm)
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ def _text(name: str) -> str:
 
 def names() -> list[str]:
     """The plans that have a statement."""
-    stems = (entry.name.removesuffix(".sql") for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
-    return sorted(stem for stem in stems if stem != _DEFINITIONS)
+    found = (entry.name for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+    return sorted({name.removesuffix(".sql") for name in found} - {_DEFINITIONS})
 
 
 def with_definitions(query: str) -> str:
@@ -27,4 +27,5 @@ def with_definitions(query: str) -> str:
 
 
 def statement(name: str) -> str:
+    """The complete statement of one plan."""
     return with_definitions(_text(name))

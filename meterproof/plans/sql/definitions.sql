@@ -118,6 +118,16 @@ file_lines AS (
         WHERE line NOT IN ('', 'meter_number,meter_time,energy_wh,status,status_message')
     )
 ),
+judged_lines AS (
+    SELECT *,
+           CASE WHEN len(cells) <> 5 THEN 'field_count'
+                WHEN cells[1] = '' THEN 'no_meter'
+                WHEN line_time IS NULL THEN 'bad_time'
+                WHEN cells[3] <> '' AND NOT (regexp_full_match(cells[3], '-?[0-9]+')
+                                             AND try_cast(cells[3] AS INT) IS NOT NULL) THEN 'bad_energy'
+                ELSE 'loaded' END AS verdict
+    FROM file_lines
+),
 delivered_readings AS (
     SELECT cells[1] AS meter_number, line_time AS meter_time, min(received_at) AS first_received_at
     FROM file_lines

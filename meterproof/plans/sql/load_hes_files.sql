@@ -1,15 +1,6 @@
-WITH judged AS (
-    SELECT *,
-           CASE WHEN len(cells) <> 5 THEN 'field_count'
-                WHEN cells[1] = '' THEN 'no_meter'
-                WHEN line_time IS NULL THEN 'bad_time'
-                WHEN cells[3] <> '' AND NOT (regexp_full_match(cells[3], '-?[0-9]+')
-                                             AND try_cast(cells[3] AS INT) IS NOT NULL) THEN 'bad_energy'
-                ELSE 'loaded' END AS verdict
-    FROM file_lines
-)
 SELECT file_id, line_no, verdict, cells[1] AS meter_number, line_time AS meter_time,
-       try_cast(cells[3] AS INT) AS energy_wh, nullif(cells[4], '') AS status, nullif(cells[5], '') AS status_message
-FROM judged WHERE verdict = 'loaded'
+       try_cast(cells[3] AS INT) AS energy_wh,
+       nullif(cells[4], '') AS status, nullif(cells[5], '') AS status_message
+FROM judged_lines WHERE verdict = 'loaded'
 UNION ALL
-SELECT file_id, line_no, verdict, NULL, NULL, NULL, NULL, NULL FROM judged WHERE verdict <> 'loaded'
+SELECT file_id, line_no, verdict, NULL, NULL, NULL, NULL, NULL FROM judged_lines WHERE verdict <> 'loaded'

@@ -27,7 +27,12 @@ _MORNING_CHECKS = (Days.between("20260518", "20260526"), Days(["20260527"]))
 
 
 def nightly_load_and_validate(
-    spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Days = USUAL_RUN,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Load deliveries, apply registry changes and validate; return the published flagged meter-days."""
     folder = output_folder(spark, out_dir)
@@ -77,7 +82,12 @@ def meter_active_periods(
 
 
 def refresh_touched_meter_days(
-    spark: SparkSession, data_dir: str, *, since: datetime = _FIRST_COUNT, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime = _FIRST_COUNT,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Bring stored counts up to date, and return the meter-days changed by rows that arrived ``since``."""
     sources, store = Sources.from_folder(spark, data_dir), CountStore(output_folder(spark, out_dir))
@@ -86,7 +96,13 @@ def refresh_touched_meter_days(
 
 
 def exception_ledger(
-    spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, checks: Sequence[Days] = _MORNING_CHECKS, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Days = USUAL_RUN,
+    checks: Sequence[Days] = _MORNING_CHECKS,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Merge morning checks into the ledger, one group of check dates at a time, and return the ledger."""
     sources, ledger = Sources.from_folder(spark, data_dir), Ledger(output_folder(spark, out_dir))
@@ -96,7 +112,12 @@ def exception_ledger(
 
 
 def repair_mdm_from_hes(
-    spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Days = USUAL_RUN,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Mend a copy of the downstream table from upstream, and report on each flagged meter-day."""
     sources, copy = Sources.from_folder(spark, data_dir), RepairedCopy(output_folder(spark, out_dir))

@@ -25,7 +25,12 @@ _DAILY_RULES = Rules(count_null_time=True)
 
 
 def validate_date_range(
-    spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Days = USUAL_RUN,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Validate a range into three dated tables, and return what they hold side by side."""
     target = DatedTables(output_folder(spark, out_dir))
@@ -34,7 +39,12 @@ def validate_date_range(
 
 
 def validate_single_day(
-    spark: SparkSession, data_dir: str, *, day: str | date = USUAL_RUN.first, rules: Rules = _DAILY_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: str | date = USUAL_RUN.first,
+    rules: Rules = _DAILY_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Refill one day's three slot tables, by default counting rows without a time as one reading."""
     target = SlotFolders(output_folder(spark, out_dir))
@@ -43,7 +53,12 @@ def validate_single_day(
 
 
 def publish_day_slots(
-    spark: SparkSession, data_dir: str, *, runs: Sequence[Days] = _MONTHLY_RUNS, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    runs: Sequence[Days] = _MONTHLY_RUNS,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Publish several ranges in turn to the day-of-month slots, and return what the slots end up with."""
     sources, target = Sources.from_folder(spark, data_dir), SlotFolders(output_folder(spark, out_dir))
@@ -73,7 +88,12 @@ def active_meters(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_
 
 
 def hes_daily_counts(
-    spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Days = USUAL_RUN,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Store and return each active meter's distinct successful upstream readings per day."""
     target = DatedTables(output_folder(spark, out_dir))
@@ -83,7 +103,12 @@ def hes_daily_counts(
 
 
 def mdm_daily_counts(
-    spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Days = USUAL_RUN,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Store and return each active meter's distinct downstream intervals per day."""
     target = DatedTables(output_folder(spark, out_dir))
@@ -93,7 +118,12 @@ def mdm_daily_counts(
 
 
 def exception_list(
-    spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Days = USUAL_RUN,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Store both counts, then derive from them alone the numbered list of flagged meters."""
     target = DatedTables(output_folder(spark, out_dir))

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from meterproof.days import Days
 from meterproof.folders import Folder
-from meterproof.operators.skew import join_alike
-from meterproof.sources.tables import small_table
+from meterproof.frames import join_null_safe, small_table
+from meterproof.functions.day_keys import dated_on
 
 
 class Table:
@@ -34,9 +34,11 @@ class Table:
         return self._fields.names
 
     def read(self) -> DataFrame:
+        """The rows stored at the time of the call."""
         return self._read([self.folder] if self.folder.exists() else [])
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. Here as in every write, they are cast to the schema and other columns dropped."""
         self._writer(rows).mode("append").parquet(self.folder.path)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -81,13 +83,14 @@ class DayTable(Table):
         return Days(rows.agg(F.collect_set(self.day_column)).first()[0])
 
     def read(self, days: Days | None = None) -> DataFrame:
+        """The rows of ``days``, or all rows. The folders of other days are not even listed."""
         if days is None:
             return super().read()
         return self._read([self._day_folder(day) for day in days & self.stored_days()])
 
     def replace(self, rows: DataFrame, days: Days) -> None:
         """Make ``rows`` the whole contents of ``days``. A day without rows ends empty; others stay."""
-        rows = rows.where(F.col(self.day_column).isin(list(days)))
+        rows = rows.where(dated_on(self.day_column, days))
         stored = days & self.stored_days()
         emptied = stored - self.days_in(rows) if stored else Days()
         self._overwrite_days_of(rows)
@@ -105,16 +108,20 @@ class DayTable(Table):
         days = self.days_in(rows)
         if not days:
             return
-        untouched = join_alike(self.read(days), rows.select(*keys), keys, "left_anti")
+        untouched = join_null_safe(self.read(days), rows.select(*keys), keys, "left_anti")
         if keep is None:
             self._overwrite_days_of(untouched.unionByName(self._typed(rows)))
         else:
             self.replace(untouched.unionByName(self._typed(rows.where(keep))), days)
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append those of ``rows`` whose key isn't stored yet. Existing files are not touched."""
-        if days := self.days_in(rows):
-            self.append(join_alike(rows, self.read(days).select(*keys), keys, "left_anti"))
+    def insert_new(self, rows: DataFrame, keys: Sequence[str], days: Days | None = None) -> None:
+        """Append those of ``rows`` whose key isn't stored yet. Existing files are not touched.
+
+        If ``days`` are known that cover all of ``rows``, giving them saves the first look.
+        """
+        days = self.days_in(rows) if days is None else days
+        if days:
+            self.append(join_null_safe(rows, self.read(days).select(*keys), keys, "left_anti"))
 
     def _day_folder(self, day: date) -> Folder:
         return self.folder / f"{self.day_column}={day.isoformat()}"

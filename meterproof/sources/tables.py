@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterproof.functions.clock import moment
 from meterproof.sources.schemas import HES, MDM, REGISTRY, Layout
@@ -20,14 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return layout.conform(spark.read.parquet(f"{data_dir}/{layout.name}.parquet"))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a few values, such as a run's log lines, into a table without starting Python workers."""
-    fields = StructType.fromDDL(schema)
-    rows = list(rows)
-    columns = {name: [row[at] for row in rows] for at, name in enumerate(fields.names)}
-    return spark.createDataFrame(pa.table(columns), fields)
-
-
 @dataclass
 class Sources:
     """The three tables that validation reads. Their columns and types are checked on construction."""
@@ -43,12 +32,14 @@ class Sources:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Sources:
+        """Read the tables from ``<data_dir>/<table name>.parquet``."""
         return cls(*(read_table(spark, data_dir, layout) for layout in (REGISTRY, HES, MDM)))
 
     @classmethod
     def from_catalog(
         cls, spark: SparkSession, registry: str = REGISTRY.name, hes: str = HES.name, mdm: str = MDM.name
     ) -> Sources:
+        """Read the named tables or views of the session's catalog."""
         return cls(spark.table(registry), spark.table(hes), spark.table(mdm))
 
     @property

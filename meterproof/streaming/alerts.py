@@ -4,29 +4,27 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterproof.days import Days
 from meterproof.folders import Folder, Scratch
+from meterproof.frames import METER_DAY, run_together, union_all
 from meterproof.functions import clock
-from meterproof.functions.bitmaps import anchor_of, holds
+from meterproof.functions.bits import anchor_of, holds
 from meterproof.functions.predicates import failed, succeeded
 from meterproof.jobs.incremental import SeenReadings
-from meterproof.operators import words
+from meterproof.operators import bitmaps, feeds
+from meterproof.operators.bitmaps import BITMAP_KEY
 from meterproof.operators.counts import only_active
 from meterproof.operators.registry import active_meters, meter_vendors
 from meterproof.operators.skew import lookup
-from meterproof.operators.words import WORD_KEY
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable
 from meterproof.sources.schemas import HES, MDM
 from meterproof.streaming.base import CarriedState, StreamJob, latest_arrival
 
 
-def _moment_or_null(value: datetime | None) -> Column:
-    return F.lit(None).cast("timestamp_ntz") if value is None else clock.moment(value)
-
-
 class OverdueTransfers(StreamJob):
     """Appends an alert for each active meter's reading that isn't downstream ``within`` a time of arriving.
 
@@ -36,7 +34,6 @@ class OverdueTransfers(StreamJob):
     """
 
     feeds = (HES, MDM)
-    _ARRIVALS = ["received_at", "loaded_at"]
 
     def __init__(
         self, folder: Folder, registry: DataFrame, rules: Rules, within: timedelta = timedelta(hours=6)
@@ -45,7 +42,9 @@ class OverdueTransfers(StreamJob):
         self.registry, self.rules, self.within = registry, rules, within
         self.decided = SeenReadings(folder)
         self.undecided = CarriedState(
-            folder / "undecided", "mtr_number string, micros bigint, received_at timestamp_ntz, loaded_at timestamp_ntz"
+            folder / "undecided",
+            "read_date date, mtr_number string, micros bigint, received_at timestamp_ntz,"
+            " loaded_at timestamp_ntz",
         )
         self.alerts = DayTable(
             folder / "alerts",
@@ -53,46 +52,58 @@ class OverdueTransfers(StreamJob):
         )
 
     def prepare(self, hes: DataFrame, mdm: DataFrame) -> DataFrame:
-        return words.stack(
-            words.hes_successes(hes, self.rules).select("mtr_number", "micros", "received_at"),
-            words.mdm_by_time(mdm).select("mtr_number", "micros", "loaded_at"),
+        return union_all(
+            feeds.hes_successes(hes, self.rules).select("mtr_number", "micros", "received_at"),
+            feeds.mdm_by_time(mdm).select("mtr_number", "micros", "loaded_at"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hes_now, mdm_now = map(_moment_or_null, batch.agg(*map(F.max, self._ARRIVALS)).first())
-        received, loaded, within = F.col("received_at"), F.col("loaded_at"), F.lit(self.within)
-        # A reading that upstream has yet to report can't be received before the time its feed has reached.
-        in_time = loaded <= F.coalesce(received, hes_now) + within
-        overdue = F.coalesce(loaded, mdm_now) > received + within
-        verdict = F.when(in_time, "in_time").when(overdue, "overdue").otherwise("open")
+        hes_now, mdm_now, dates = batch.agg(
+            F.max("received_at"), F.max("loaded_at"), F.collect_set(clock.day_of("micros"))
+        ).first()
+        waiting = self.undecided.before(batch_id)
+        days = Days([*dates, *self.alerts.days_in(waiting)])
+        verdict = F.col("verdict")
         with Scratch(self.spark) as scratch:
-            readings = scratch.keep(
-                batch.unionByName(self.undecided.before(batch_id))
-                .groupBy("mtr_number", "micros")
-                .agg(*(F.min(name).alias(name) for name in self._ARRIVALS))
-                .withColumns({"read_date": clock.day_of("micros"), "verdict": verdict})
+            readings = scratch.keep(self._judged(union_all(batch, waiting), hes_now, mdm_now))
+            doubtful = scratch.keep(self._not_yet_decided(readings.where(verdict != "in_time"), days))
+            run_together(
+                self.spark,
+                lambda: self.undecided.save(doubtful.where(verdict == "open"), batch_id),
+                lambda: self._alert(doubtful.where(verdict == "overdue"), days),
             )
-            doubtful = scratch.keep(self._not_yet_decided(readings.where(F.col("verdict") != "in_time")))
-            self.undecided.save(doubtful.where(F.col("verdict") == "open"), batch_id)
-            self._alert(doubtful.where(F.col("verdict") == "overdue"))
-            self.decided.remember(words.overlay(words.marks(readings.where(F.col("verdict") != "open"), "hes_bits")))
+            decided = bitmaps.of_timed_rows(readings.where(verdict != "open"), "hes_bits")
+            self.decided.remember(bitmaps.merge(decided))
 
     def finish(self) -> None:
-        self._alert(self.undecided.latest().where(F.col("received_at").isNotNull()))
+        waiting = self.undecided.latest().where(F.col("received_at").isNotNull())
+        self._alert(waiting, self.alerts.days_in(waiting))
+
+    def _judged(self, rows: DataFrame, hes_now: datetime | None, mdm_now: datetime | None) -> DataFrame:
+        """One row per reading, with its first arrivals and a verdict, given how far each feed has come."""
+        received, loaded, within = F.col("received_at"), F.col("loaded_at"), F.lit(self.within)
+        # A reading that upstream has yet to report can't be received before the time its feed has reached.
+        in_time = loaded <= F.coalesce(received, clock.moment(hes_now)) + within
+        overdue = F.coalesce(loaded, clock.moment(mdm_now)) > received + within
+        return (
+            rows.groupBy("mtr_number", "micros")
+            .agg(F.min(received).alias("received_at"), F.min(loaded).alias("loaded_at"))
+            .withColumn("read_date", clock.day_of("micros"))
+            .withColumn("verdict", F.when(in_time, "in_time").when(overdue, "overdue").otherwise("open"))
+        )
 
-    def _not_yet_decided(self, readings: DataFrame) -> DataFrame:
-        decided = words.overlay(self.decided.read(self.decided.days_in(readings)))
-        placed = readings.withColumn("anchor", anchor_of(F.col("micros"))).join(decided, WORD_KEY, "left")
-        return placed.where(~holds("hes_bits", F.col("micros"))).select(*readings.columns)
+    def _not_yet_decided(self, readings: DataFrame, days: Days) -> DataFrame:
+        decided = bitmaps.merge(self.decided.read(days))
+        placed = readings.withColumn("anchor", anchor_of("micros")).join(decided, BITMAP_KEY, "left")
+        return placed.where(~holds("hes_bits", "micros")).select(*readings.columns)
 
-    def _alert(self, overdue: DataFrame) -> None:
+    def _alert(self, overdue: DataFrame, days: Days) -> None:
         alerts = lookup(overdue, active_meters(self.registry, self.rules), ["mtr_number"]).select(
-            "mtr_number",
+            *METER_DAY,
             clock.to_time("micros").alias("meter_time"),
             F.col("received_at").alias("first_received_at"),
-            clock.day_of("micros").alias("read_date"),
         )
-        self.alerts.insert_new(alerts, ["mtr_number", "meter_time"])
+        self.alerts.insert_new(alerts, ["mtr_number", "meter_time"], days)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("read_date")
@@ -118,32 +129,35 @@ class MeterSilences(StreamJob):
 
     def prepare(self, hes: DataFrame) -> DataFrame:
         # Unsuccessful rows are no contact, but they do move time on.
-        return hes.select(F.when(succeeded(self.rules), F.col("meter_number")).alias("mtr_number"), "received_at")
+        contact = F.when(succeeded(self.rules), F.col("meter_number"))
+        return hes.select(contact.alias("mtr_number"), "received_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # No silence fits inside a period as long as the limit, so its first and last contact will do.
         period = clock.whole_steps(clock.to_micros("received_at"), clock.span(self.limit))
+        contacts = batch.groupBy("mtr_number", period.alias("period")).agg(
+            F.min("received_at").alias("first_contact"), F.max("received_at").alias("silent_from")
+        )
         with Scratch(self.spark) as scratch:
-            contacts = scratch.keep(
-                batch.groupBy("mtr_number", period.alias("period")).agg(
-                    F.min("received_at").alias("first_contact"), F.max("received_at").alias("silent_from")
-                )
-            )
-            now = _moment_or_null(latest_arrival(contacts, "silent_from"))
-            ongoing = self.pauses.before(batch_id).where(F.col("resumed_at").isNull())
-            ongoing = ongoing.select("mtr_number", "silent_from", F.col("too_long").alias("alerted"))
-            in_order = Window.partitionBy("mtr_number").orderBy(F.asc_nulls_first("period"))
-            ended = F.col("resumed_at").isNotNull()
-            pauses = self.pauses.save(
-                words.stack(ongoing, only_active(contacts, self.registry, self.rules))
-                .withColumn("resumed_at", F.lead("first_contact").over(in_order))
-                .withColumn("too_long", F.coalesce("resumed_at", now) - F.col("silent_from") > F.lit(self.limit))
-                .withColumn("is_news", F.col("too_long") & (ended | ~F.col("alerted").eqNullSafe(True)))
-                .where(F.col("too_long") | ~ended),
-                batch_id,
-            )
-        news = pauses.where("is_news").withColumn("silent_on", F.col("silent_from").cast("date"))
-        self.alerts.upsert(news, ["mtr_number", "silent_from"])
+            pauses = self._pauses(self.pauses.before(batch_id), scratch.keep(contacts))
+            news = self.pauses.save(pauses, batch_id).where("is_news")
+        self.alerts.upsert(
+            news.withColumn("silent_on", F.col("silent_from").cast("date")), ["mtr_number", "silent_from"]
+        )
+
+    def _pauses(self, earlier: DataFrame, contacts: DataFrame) -> DataFrame:
+        """Each meter's ongoing pause, and those that ``contacts`` show to have ended after too long."""
+        now = clock.moment(latest_arrival(contacts, "silent_from"))
+        ended = F.col("resumed_at").isNotNull()
+        ongoing = earlier.where(~ended).selectExpr("mtr_number", "silent_from", "too_long AS alerted")
+        in_order = Window.partitionBy("mtr_number").orderBy(F.asc_nulls_first("period"))
+        return (
+            union_all(ongoing, only_active(contacts, self.registry, self.rules))
+            .withColumn("resumed_at", F.lead("first_contact").over(in_order))
+            .withColumn("too_long", F.coalesce("resumed_at", now) - F.col("silent_from") > F.lit(self.limit))
+            .withColumn("is_news", F.col("too_long") & (ended | ~F.col("alerted").eqNullSafe(True)))
+            .where(F.col("too_long") | ~ended)
+        )
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("silent_on")

@@ -82,15 +82,18 @@ class CarriedState:
         self._turns = [Table(folder / name, schema) for name in ("even", "odd")]
 
     def before(self, batch_id: int) -> DataFrame:
+        """The state that a batch starts from."""
         return self._turns[(batch_id - 1) % 2].read()
 
     def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the state that a batch ends with, and return the stored table."""
         table = self._turns[batch_id % 2]
         table.overwrite(rows)
         (table.folder / f"{self._MARK}{batch_id}").create()
         return table.read()
 
     def latest(self) -> DataFrame:
+        """The state that was last saved in full."""
         names = (name for table in self._turns for name in table.folder.names())
         saved = [int(name.removeprefix(self._MARK)) for name in names if name.startswith(self._MARK)]
         return self.before(max(saved, default=-1) + 1)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.folders import Folder
+from meterproof.frames import METER_DAY, union_all
 from meterproof.jobs.incremental import SeenReadings
-from meterproof.operators import words
-from meterproof.operators.words import METER_DAY
+from meterproof.operators import bitmaps
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable
 from meterproof.sources.schemas import HES, MDM
@@ -27,10 +27,10 @@ class LiveHesCounts(StreamJob):
         self.counts = DayTable(folder / "hes_counts", "read_date date, mtr_number string, hes_cnt bigint")
 
     def prepare(self, hes: DataFrame) -> DataFrame:
-        return words.hes_marks(hes, self.rules)
+        return bitmaps.of_hes_rows(hes, self.rules)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self.seen.taking_in(words.overlay(batch), self.registry, self.rules) as changes:
+        with self.seen.taking_in(bitmaps.merge(batch), self.registry, self.rules) as changes:
             self.counts.upsert(changes, METER_DAY)
 
     def read(self) -> DataFrame:
@@ -54,10 +54,11 @@ class LiveExceptions(StreamJob):
         )
 
     def prepare(self, hes: DataFrame, mdm: DataFrame) -> DataFrame:
-        return words.stack(words.hes_marks(hes, self.rules), words.booked_marks(mdm))
+        return union_all(bitmaps.of_hes_rows(hes, self.rules), bitmaps.of_booked_rows(mdm))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self.seen.taking_in(words.with_booked_day(words.overlay(batch)), self.registry, self.rules) as changes:
+        fresh = bitmaps.with_booked_day(bitmaps.merge(batch))
+        with self.seen.taking_in(fresh, self.registry, self.rules) as changes:
             listed = changes.where(F.col("flagged") | F.col("was_flagged"))
             self.exceptions.upsert(listed, METER_DAY, keep=F.col("flagged"))
 

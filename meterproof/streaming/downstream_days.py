@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from meterproof.days import ONE_DAY, Days
 from meterproof.folders import Folder, Scratch
+from meterproof.frames import METER_DAY, run_together, union_all
 from meterproof.functions import clock
-from meterproof.functions.bitmaps import holds
+from meterproof.functions.bits import holds
 from meterproof.jobs.incremental import SeenReadings
-from meterproof.operators import counts, words
+from meterproof.operators import bitmaps, counts, feeds
+from meterproof.operators.bitmaps import BITMAP_KEY
 from meterproof.operators.registry import active_meters, meter_profiles
 from meterproof.operators.skew import lookup
-from meterproof.operators.words import METER_DAY, WORD_KEY
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable, Table
 from meterproof.sources.schemas import MDM
@@ -38,22 +39,24 @@ class DayCompletion(StreamJob):
         )
 
     def prepare(self, mdm: DataFrame) -> DataFrame:
-        return words.booked_marks(mdm.where(F.col("lp_time").isNotNull()), by=["loaded_at"])
+        return bitmaps.of_booked_rows(mdm.where(F.col("lp_time").isNotNull()), by=["loaded_at"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            loads = scratch.keep(words.with_booked_day(words.overlay(batch)))
-            known = words.overlay(self.seen.read(self.seen.days_in(loads)).select(*WORD_KEY, "mdm_bits"))
-            self.notices.insert_new(scratch.keep(self._completions(loads, known)), METER_DAY)
-            self.seen.remember(words.overlay(loads.drop("loaded_at")))
+            loads = scratch.keep(bitmaps.with_booked_day(bitmaps.merge(batch)))
+            days = self.seen.days_in(loads)
+            known = bitmaps.merge(self.seen.read(days).select(*BITMAP_KEY, "mdm_bits"))
+            self.notices.insert_new(self._completions(loads, known), METER_DAY, days)
+            self.seen.remember(bitmaps.merge(loads.drop("loaded_at")))
 
     def _completions(self, loads: DataFrame, known: DataFrame) -> DataFrame:
+        """The meter-days that ``loads`` bring up to their quota, and the load with which they did."""
         new_intervals = (
-            words.unpack(loads, F.col("mdm_bits"))
-            .groupBy(*WORD_KEY, "micros")
+            bitmaps.unpack(loads, F.col("mdm_bits"))
+            .groupBy(*BITMAP_KEY, "micros")
             .agg(F.min("loaded_at").alias("completed_at"))
-            .join(known, WORD_KEY, "left")
-            .where(~holds("mdm_bits", F.col("micros")))
+            .join(known, BITMAP_KEY, "left")
+            .where(~holds("mdm_bits", "micros"))
         )
         # The cut at the largest quota is made before the shuffle, so a flooding meter-day stays small.
         place = F.row_number().over(Window.partitionBy(*METER_DAY).orderBy("completed_at"))
@@ -93,18 +96,19 @@ class DayClosing(StreamJob):
 
     def prepare(self, mdm: DataFrame) -> DataFrame:
         closing = clock.to_time(clock.midnight("read_date") + clock.span(self.open_for))
-        return (
-            lookup(mdm, active_meters(self.registry, self.rules), ["mtr_number"])
-            .withColumn("read_date", words.booked_day(mdm))
-            .withColumn("late", F.col("loaded_at") >= closing)
-        )
+        booked = mdm.withColumn("read_date", feeds.booked_day(mdm))
+        return booked.withColumn("late", F.col("loaded_at") >= closing)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.spark) as scratch:
-            rows = scratch.keep(batch)
-            Table(self.late_rows.folder / f"batch={batch_id}", self.late_rows.schema).overwrite(rows.where("late"))
-            self.seen.remember(words.booked_words(rows.where(~F.col("late"))))
-            now = latest_arrival(rows, "loaded_at")
+        late = lookup(batch.where("late"), active_meters(self.registry, self.rules), ["mtr_number"])
+        # Each batch has a folder of its own for late rows, which a repeat of the batch replaces.
+        diverted = Table(self.late_rows.folder / f"batch={batch_id}", self.late_rows.schema)
+        now, *_ = run_together(
+            self.spark,
+            lambda: latest_arrival(batch, "loaded_at"),
+            lambda: diverted.overwrite(late),
+            lambda: self.seen.remember(bitmaps.downstream(batch.where("NOT late"))),
+        )
         if now is not None:
             self._close(Days(day for day in self._open_days() if day <= (now - self.open_for).date()))
 
@@ -116,14 +120,14 @@ class DayClosing(StreamJob):
 
     def _close(self, days: Days) -> None:
         if days:
-            merged = words.overlay(self.seen.read(days))
-            self.closed.replace(merged.groupBy(*METER_DAY).agg(counts.mdm_count(self.rules).alias("blp_cnt")), days)
+            counted = counts.per_meter_day(bitmaps.merge(self.seen.read(days)), self.rules)
+            self.closed.replace(counts.only_active(counted, self.registry, self.rules), days)
 
     def read(self) -> DataFrame:
         """Each closed meter-day's frozen count, and how many of its rows came too late for it."""
         late = self.late_rows.read().select(*METER_DAY, F.lit(True).alias("late"))
         return (
-            words.stack(self.closed.read(), late)
+            union_all(self.closed.read(), late)
             .groupBy(*METER_DAY)
             .agg(F.zeroifnull(F.max("blp_cnt")).alias("blp_cnt"), F.count("late").alias("late_rows"))
         )

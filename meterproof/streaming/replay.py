@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterproof.folders import Scratch
+from meterproof.folders import Folder, Scratch
+from meterproof.frames import run_together
 from meterproof.functions import clock
+from meterproof.sources.schemas import Layout
 from meterproof.streaming.base import StreamJob
 
 
 def _even_cuts(table: DataFrame, arrival: str, batches: int) -> list[int]:
     """Arrival times, as whole minutes in microseconds, that cut a table into batches of similar size."""
-    minutes = table.groupBy(clock.whole_steps(clock.to_micros(arrival), clock.MINUTE).alias("minute")).count()
+    minute = clock.whole_steps(clock.to_micros(arrival), clock.MINUTE)
     shares = [done / batches for done in range(1, batches + 1)]
-    cuts = minutes.agg(F.percentile("minute", shares, F.col("count"))).first()[0] or []
+    per_minute = table.groupBy(minute.alias("minute")).count()
+    cuts = per_minute.agg(F.percentile("minute", shares, F.col("count"))).first()[0] or []
     return [int(cut) * clock.MINUTE for cut in cuts[:-1]]
 
 
+def _write_batches(table: DataFrame, layout: Layout, folder: Folder, cuts: list[int]) -> None:
+    """Write a table's rows to the subfolders ``batch=0``, ``batch=1`` and so on, by their arrival."""
+    passed = ((F.col(layout.arrival) >= clock.to_time(F.lit(cut))).cast("int") for cut in cuts)
+    typed = (F.col(name).cast(kind) for name, kind in layout.columns.items() if name in table.columns)
+    table.select(*typed, sum(passed, F.lit(0)).alias("batch")).write.partitionBy("batch").parquet(folder.path)
+
+
 def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
     """Feed a new ``job`` one table for each of its feeds, in order of arrival, and return its results.
 
@@ -28,13 +40,11 @@ def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
     with Scratch(job.spark) as scratch:
         held = [scratch.folder / "held" / layout.name for layout in job.feeds]
         landing = [scratch.folder / "landing" / layout.name for layout in job.feeds]
-        for layout, table, waiting, landed in zip(job.feeds, tables, held, landing, strict=True):
-            passed = ((F.col(layout.arrival) >= clock.to_time(F.lit(cut))).cast("int") for cut in cuts)
-            typed = (F.col(name).cast(kind) for name, kind in layout.columns.items() if name in table.columns)
-            table.select(*typed, sum(passed, F.lit(0)).alias("batch")).write.partitionBy("batch").parquet(waiting.path)
-            landed.create()
+        copies = zip(tables, job.feeds, held, strict=True)
+        run_together(job.spark, *(partial(_write_batches, *copy, cuts) for copy in copies))
         for number in range(batches):
             for waiting, landed in zip(held, landing):
+                landed.create()
                 if (waiting / f"batch={number}").exists():
                     (waiting / f"batch={number}").move_to(landed / f"batch-{number}")
             job.start(*(landed.path for landed in landing)).awaitTermination()

@@ -28,8 +28,12 @@ DAYS += Days.between("20260515", "20260525")
 
 TICK = timedelta(microseconds=1)
 DRIFTS = [timedelta(seconds=s) for s in (0, 0, 0, 0, 0, 0, 1, -1, 30, 450, -450, 451, 0.25)]
-HES_DELAYS = [timedelta(hours=h) for h in (0, 0, 0, 0, 0, 0, 2, 2, 6, 14, 30, 200)] + [timedelta(hours=6) - TICK]
-MDM_DELAYS = [timedelta(hours=h) for h in (-1, 0, 0, 0.5, 0.5, 0.5, 4, 6, 20, 68)] + [timedelta(hours=6) + TICK]
+JUST_UNDER_SIX_HOURS, JUST_OVER_SIX_HOURS = timedelta(hours=6) - TICK, timedelta(hours=6) + TICK
+HES_DELAYS = [*(timedelta(hours=h) for h in (0, 0, 0, 0, 0, 0, 2, 2, 6, 14, 30, 200)), JUST_UNDER_SIX_HOURS]
+MDM_DELAYS = [*(timedelta(hours=h) for h in (-1, 0, 0, 0.5, 0.5, 0.5, 4, 6, 20, 68)), JUST_OVER_SIX_HOURS]
+CLOCK_ERRORS = [
+    timedelta(days=days) + ticks * TICK for days in (-9_000, -90, 1, 3_500) for ticks in (-1, 0, 1)
+]
 ENERGIES = [None, -1, 0, 100_000, 100_001, 2**31 - 1, -(2**31)]
 FAILURES = [
     ("Failed", "No answer after 30 s, attempt 2"),
@@ -44,8 +48,15 @@ FAILURES = [
     (None, None),
     ("Timeout", ""),
 ]
-BAD_KEYS = [None, "", "20260517 ", " 20260517", "20260517\n", "2026517", "202605170", "2026-05-17", "20260532"]
-BAD_KEYS += ["20260229", "00000101", "+2026051", "２０２６0517"]
+BAD_KEYS = [
+    *(None, "", "20260517 ", " 20260517", "20260517\n", "2026517", "202605170", "2026-05-17"),
+    *("20260532", "20260229", "00000101", "+2026051", "２０２６0517"),
+]
+LINE_TIMES = [
+    *("", "2026-05-18 24:00:00", "2026-02-29 00:00:00", "2026-05-18T01:00:00", "2026-5-18 01:00:00"),
+    *("2026-05-18 01:00:60", "2026-05-18 01:00:00.5", " 2026-05-18 01:00:00", "2026-03-08 02:30:00"),
+]
+LINE_ENERGIES = ["-0", "+5", " 5", "1.0", "-", "2147483648", "-2147483648", "0" * 30 + "7", "٣"]
 BAD_LINES = [
     "",
     HEADER,
@@ -57,14 +68,10 @@ BAD_LINES = [
     "P02,2026-05-18 00:07:00,,,",
     '"P02",2026-05-18 00:07:00,5,Success,Successfully Completed',
     "P02,2026-05-18 00:08:00,5,Success,Successfully Completed\r",
-    *(
-        f"P03,{moment},5,Success,Successfully Completed"
-        for moment in ("", "2026-05-18 24:00:00", "2026-02-29 00:00:00", "2026-05-18T01:00:00", "2026-5-18 01:00:00")
-        + ("2026-05-18 01:00:60", "2026-05-18 01:00:00.5", " 2026-05-18 01:00:00", "2026-03-08 02:30:00")
-    ),
+    *(f"P03,{moment},5,Success,Successfully Completed" for moment in LINE_TIMES),
     *(
         f"P04,2026-05-19 00:0{minute}:01,{energy},Success,Successfully Completed"
-        for minute, energy in enumerate(["-0", "+5", " 5", "1.0", "-", "2147483648", "-2147483648", "0" * 30 + "7", "٣"])
+        for minute, energy in enumerate(LINE_ENERGIES)
     ),
 ]
 
@@ -72,12 +79,16 @@ BAD_LINES = [
 def _registry(dice: random.Random) -> list[tuple]:
     rows = []
     for place, number in enumerate(NUMBERS):
-        replaces = dice.choice([None, None, NUMBERS[place - 1], NUMBERS[place - 1], number, "ghost", dice.choice(NUMBERS)])
+        replaces = dice.choice(
+            [None, None, NUMBERS[place - 1], NUMBERS[place - 1], number, "ghost", dice.choice(NUMBERS)]
+        )
         installed = dice.choice([INSTALLED, INSTALLED, date(2026, 5, 20), date(2030, 1, 1)])
         vendor, interval = dice.choice([1, 1, 1, 2, 9, None]), dice.choice([15, 30, 30, 0, 60, None])
         rows.append(meter(number, installed=installed, vendor=vendor, interval=interval, replaces=replaces))
         if dice.random() < 0.3:
-            rows.append(dice.choice([rows[-1], meter(number, vendor=2, interval=15), meter(number, status=None)]))
+            rows.append(
+                dice.choice([rows[-1], meter(number, vendor=2, interval=15), meter(number, status=None)])
+            )
     return rows + [
         meter(None, replaces="P01"),
         meter("retired", status=0, replaces="P05"),
@@ -88,7 +99,9 @@ def _registry(dice: random.Random) -> list[tuple]:
     ]
 
 
-def _meter_day(dice: random.Random, number: str | None, day: date, minutes: int, hes: list, mdm: list) -> None:
+def _meter_day(
+    dice: random.Random, number: str | None, day: date, minutes: int, hes: list, mdm: list
+) -> None:
     drift, snaps = dice.choice(DRIFTS), dice.random() < 0.5
     trouble = dice.choice([0, 0, 0.01, 0.03, 0.3])
     outage = dice.choice([(), (), (), (), range(120, 300), range(600, 690), range(1200, 1440)])
@@ -108,7 +121,8 @@ def _meter_day(dice: random.Random, number: str | None, day: date, minutes: int,
             if upstream and dice.random() >= trouble:
                 hes.append((number, moment, *SUCCESS, energy, received))
                 if dice.random() < 0.04:
-                    hes.append((number, moment, *SUCCESS, dice.choice([energy, None, 7]), received + dice.choice(HES_DELAYS)))
+                    resent_energy = dice.choice([energy, None, 7])
+                    hes.append((number, moment, *SUCCESS, resent_energy, received + dice.choice(HES_DELAYS)))
             if downstream and dice.random() >= trouble:
                 booked = day_key(day - timedelta(days=minute == 0 and dice.random() < 0.1))
                 row = (number, booked, moment - drift if snaps else moment, energy, stored)
@@ -119,7 +133,9 @@ def _meter_day(dice: random.Random, number: str | None, day: date, minutes: int,
         mdm += [(number, day_key(day), None, 5, at(day, 30))] * 2
         hes.append((number, None, *dice.choice([SUCCESS, FAILURES[0]]), 5, at(day, 12)))
     if dice.random() < 0.15:
-        mdm.append((number, dice.choice(BAD_KEYS), at(day, minutes=dice.randrange(0, 1440, 5)), 5, at(day, 20)))
+        mdm.append(
+            (number, dice.choice(BAD_KEYS), at(day, minutes=dice.randrange(0, 1440, 5)), 5, at(day, 20))
+        )
 
 
 def _readings(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
@@ -135,6 +151,9 @@ def _readings(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
         hes.append(("P00", moment, *SUCCESS, dice.randrange(3), moment + dice.choice(HES_DELAYS)))
     dice.shuffle(hes)
     dice.shuffle(mdm)
+    arrived = at(date(2026, 5, 21), 7)
+    for number in ("P13", "P13", "M1 ", "retired"):
+        hes += [(number, arrived + error, *SUCCESS, 5, arrived) for error in CLOCK_ERRORS]
     return hes, mdm
 
 
@@ -142,7 +161,9 @@ def _files(dice: random.Random) -> list[tuple]:
     bodies = [None, "", "\n", HEADER, "\n".join(BAD_LINES), "\r\n".join(BAD_LINES) + "\r\nP05,2026-05-2"]
     for _ in range(8):
         moments = (at(dice.choice(DAYS[-6:]), minutes=dice.randrange(0, 240, 20)) for _ in range(60))
-        lines = [f"{dice.choice(PLAIN_NUMBERS)},{moment},12,Success,Successfully Completed" for moment in moments]
+        lines = [
+            f"{dice.choice(PLAIN_NUMBERS)},{moment},12,Success,Successfully Completed" for moment in moments
+        ]
         bodies.append(dice.choice(["\n", "\r\n"]).join([HEADER, *lines]) + dice.choice(["", "\n", "\r"]))
     bodies.append(bodies[-1])
     return [(place, datetime(2026, 5, 27, dice.randrange(6)), 1, body) for place, body in enumerate(bodies)]
@@ -152,16 +173,31 @@ def _changes(dice: random.Random) -> list[tuple]:
     rows = []
     for change_id in range(160):
         number = dice.choice([dice.choice(NUMBERS + STRANGERS), "P07", "P08"])
-        moment = at(dice.choice(DAYS[-11:]), minutes=dice.choice([0, 0, 1, 2, 59, 60])) + dice.choice([0, 0, 1]) * TICK
+        moment = at(dice.choice(DAYS[-11:]), minutes=dice.choice([0, 0, 1, 2, 59, 60]))
+        moment += dice.choice([0, 0, 1]) * TICK
         kind = dice.choice(["upsert"] * 6 + ["delete", "delete", "UPSERT", None])
-        entry = (dice.choice([1, 1, 1, 0, None]), dice.choice([INSTALLED] * 5 + [None]), dice.choice(["smart"] * 5 + [None]))
+        entry = (
+            dice.choice([1, 1, 1, 0, None]),
+            dice.choice([INSTALLED] * 5 + [None]),
+            dice.choice(["smart"] * 5 + [None]),
+        )
         rows += [(change_id, moment, kind, number, *entry)] * dice.choice([1, 1, 2])
     return rows
 
 
 def _requests() -> list[tuple]:
-    bounds = [("20260517", "20260519"), ("20260518", "20260518"), ("20260131", "20260228"), ("20260201", "20260301")]
-    bounds += [("20260501", "20260531"), ("20260416", "20260516"), ("20000101", "20991231"), ("20260520", "20260519")]
+    bounds = [
+        ("20260517", "20260519"),
+        ("20260518", "20260518"),
+        ("20260131", "20260228"),
+        ("20260201", "20260301"),
+    ]
+    bounds += [
+        ("20260501", "20260531"),
+        ("20260416", "20260516"),
+        ("20000101", "20991231"),
+        ("20260520", "20260519"),
+    ]
     bounds += [("99991231", "99991231"), ("20260517", None), *((key, "20260520") for key in BAD_KEYS)]
     return [(place, datetime(2026, 6, 1 + place % 3), *pair) for place, pair in enumerate(bounds)]
 

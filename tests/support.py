@@ -15,8 +15,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.days import day_key
+from meterproof.frames import small_table
 from meterproof.sources.schemas import CHANGES, FILES, HES, MDM, REGISTRY, REQUESTS, VENDORS, Layout
-from meterproof.sources.tables import Sources, small_table
+from meterproof.sources.tables import Sources
 
 LAYOUTS = (REGISTRY, HES, MDM, FILES, CHANGES, VENDORS, REQUESTS)
 SUCCESS = ("Success", "Successfully Completed")
@@ -116,7 +117,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     """Require the same columns, types and rows in any order, and return the number of rows."""
     got, wanted = result.toArrow(), run_sql(statement, data_dir)
-    assert list(zip(got.schema.names, got.schema.types)) == list(zip(wanted.schema.names, wanted.schema.types))
+    assert (got.schema.names, got.schema.types) == (wanted.schema.names, wanted.schema.types)
     assert got.num_rows == wanted.num_rows
     inexact = [column.name for column in got.schema if pa.types.is_floating(column.type)]
     order = [(name, "ascending") for name in got.schema.names if name not in inexact]
@@ -126,5 +127,6 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
             np.testing.assert_allclose(got[name].to_numpy(), wanted[name].to_numpy(), rtol=1e-9, atol=1e-9)
         elif not got[name].equals(wanted[name]):
             pairs = zip(got.to_pylist(), wanted.to_pylist())
-            raise AssertionError(next(f"{ours} != {theirs}" for ours, theirs in pairs if ours[name] != theirs[name]))
+            ours, theirs = next(pair for pair in pairs if pair[0][name] != pair[1][name])
+            raise AssertionError(f"{ours} != {theirs}")
     return got.num_rows

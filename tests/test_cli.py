@@ -30,7 +30,8 @@ def source(tmp_path_factory) -> str:
 
 @pytest.fixture
 def run(spark, source, folder):
-    return lambda command: main(f"{command} --source {source} --target {folder.path} --entry-type ours".split())
+    common = f"--source {source} --target {folder.path} --entry-type ours"
+    return lambda command: main(f"{command} {common}".split())
 
 
 @pytest.mark.parametrize("command", ["validate", "nightly"])
@@ -90,6 +91,6 @@ def test_a_stream_takes_in_what_has_landed(spark, source, folder, tmp_path):
 def test_any_plan_can_be_listed_and_run(spark, source, tmp_path, capsys):
     assert main(["plans"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(PLANS)
-    command = f"run count_reconciliation --source {source} --start 20260704 --entry-type ours --save {tmp_path}/saved"
-    assert main(command.split()) == 0
+    command = f"run count_reconciliation --source {source} --start 20260704 --entry-type ours"
+    assert main(f"{command} --save {tmp_path}/saved".split()) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/saved")) == [(DAY, "A", 48, 47, "mdm_short", 1, True)]

@@ -11,7 +11,9 @@ def test_a_range_includes_both_ends_and_crosses_months():
     assert list(days) == [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)]
 
 
-@pytest.mark.parametrize("key", ["2026-05-17", "2026517", "20260517 ", "20260517\n", "20260229", "00000101", "", None])
+@pytest.mark.parametrize(
+    "key", ["2026-05-17", "2026517", "20260517 ", "20260517\n", "20260229", "00000101", "", None]
+)
 def test_malformed_bounds_are_rejected(key):
     with pytest.raises(ValueError):
         Days.between(key, "20261231")

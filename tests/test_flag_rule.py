@@ -79,8 +79,13 @@ def cases(spark) -> Sources:
 
 def judge(given: Sources, scratch, rules: Rules = DEFAULT_RULES) -> dict:
     meter_days = scratch.keep(counts.meter_day_counts(given, rules, BOTH_DAYS))
-    numbers = {(row.read_date, row.mtr_number): row.rn for row in exceptions.numbered(meter_days.where("flagged")).collect()}
-    return {(day, name): (hes, mdm, numbers.get((day, name))) for day, name, hes, mdm, _ in meter_days.collect()}
+    numbers = {
+        (row.read_date, row.mtr_number): row.rn
+        for row in exceptions.numbered(meter_days.where("flagged")).collect()
+    }
+    return {
+        (day, name): (hes, mdm, numbers.get((day, name))) for day, name, hes, mdm, _ in meter_days.collect()
+    }
 
 
 def test_every_case(cases, scratch):

@@ -7,9 +7,9 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from meterproof.frames import small_table
 from meterproof.operators import graphs, sites
 from meterproof.rules import DEFAULT_RULES
-from meterproof.sources.tables import small_table
 from tests.support import at, meter, rows_of, sent, sources
 
 
@@ -25,10 +25,18 @@ def components(links) -> dict:
 def test_chains_of_any_depth_and_loops_of_any_length(spark, scratch):
     parents = {0: None, **{node: node - 1 for node in range(1, 140)}}
     parents |= {fork: 70 for fork in range(200, 260)}
-    parents |= {300: 300, 301: 300, 310: 311, 311: 310, 400: 463, **{node: node - 1 for node in range(401, 480)}}
+    parents |= {
+        300: 300,
+        301: 300,
+        310: 311,
+        311: 310,
+        400: 463,
+        **{node: node - 1 for node in range(401, 480)},
+    }
     wanted = [(node, 0, node) for node in range(140)] + [(fork, 0, 71) for fork in range(200, 260)]
     wanted += [(node, None, None) for node in sorted(parents) if node >= 300]
-    assert rows_of(graphs.trace_roots(small_table(spark, parents.items(), "node int, parent int"), scratch)) == wanted
+    links = small_table(spark, parents.items(), "node int, parent int")
+    assert rows_of(graphs.trace_roots(links, scratch)) == wanted
 
 
 def test_components_of_long_paths_hubs_and_tangles(spark, scratch):
@@ -42,17 +50,21 @@ def test_components_of_long_paths_hubs_and_tangles(spark, scratch):
 
 
 @pytest.mark.parametrize("meters, silences, most_each", [(60, 14, 3), (9, 60, 12)])
-def test_outage_groups_whether_meters_or_silences_are_the_busier_side(spark, scratch, meters, silences, most_each):
+def test_outage_groups_whether_meters_or_silences_are_the_busier_side(
+    spark, scratch, meters, silences, most_each
+):
     dice = random.Random(meters)
-    had = {f"M{number}": set(dice.sample(range(1, silences), dice.randint(1, most_each))) for number in range(meters)}
+    had = {
+        f"M{number}": set(dice.sample(range(1, silences), dice.randint(1, most_each)))
+        for number in range(meters)
+    }
     # One outage hits a third of the fleet, and on its own links nobody.
     for number in list(had)[::3]:
         had[number].add(0)
-    hes = [
-        row
-        for number, missed in had.items()
-        for row in sent(number, (at(date(2026, 5, 1), hour) for hour in range(3 * silences) if hour % 3 != 1 or hour // 3 not in missed))
-    ]
+    hes = []
+    for number, missed in had.items():
+        hours = set(range(3 * silences)) - {3 * silence + 1 for silence in missed}
+        hes += sent(number, (at(date(2026, 5, 1), hour) for hour in hours))
     groups = components(pair for pair in combinations(had, 2) if len(had[pair[0]] & had[pair[1]]) >= 2)
     sizes = Counter(groups.values())
     assert 0 < len(groups) < meters

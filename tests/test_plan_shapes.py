@@ -5,7 +5,7 @@ import re
 import pytest
 
 from meterproof.days import Days
-from meterproof.operators import words
+from meterproof.operators import bitmaps
 from meterproof.operators.counts import meter_day_counts
 from meterproof.plans.catalog import PLANS
 from meterproof.plans.defaults import USUAL_RUN
@@ -13,8 +13,18 @@ from meterproof.rules import DEFAULT_RULES as RULES
 from meterproof.sources.tables import Sources
 from tests.support import physical_plan, settings
 
+TABLES = ["meter_master", "hes_readings", "mdm_readings"]
 REPORTS = [name for name, plan in PLANS.items() if plan.__module__.endswith(".reports")]
-REPORTS += ["clock_offset_match", "gap_windows", "silent_meter_days", "unsourced_mdm_intervals", "run_summary"]
+REPORTS += [
+    "clock_offset_match",
+    "gap_windows",
+    "silent_meter_days",
+    "unsourced_mdm_intervals",
+    "run_summary",
+    "misbooked_exceptions",
+    "clock_jumps",
+    "energy_spikes",
+]
 
 
 def scans(plan: str, table: str) -> list[str]:
@@ -24,21 +34,25 @@ def scans(plan: str, table: str) -> list[str]:
 @pytest.mark.parametrize("days", [Days(["20260517"]), Days.between("20260101", "20261231")])
 def test_each_source_is_scanned_once_however_long_the_range(spark, fleet_dir, days):
     plan = physical_plan(meter_day_counts(Sources.from_folder(spark, fleet_dir), RULES, days))
-    assert [len(scans(plan, table)) for table in ("meter_master", "hes_readings", "mdm_readings")] == [1, 1, 1]
+    assert [len(scans(plan, table)) for table in TABLES] == [1, 1, 1]
 
 
 def test_filters_and_columns_reach_the_scans(spark, fleet_dir):
     plan = physical_plan(meter_day_counts(Sources.from_folder(spark, fleet_dir), RULES, USUAL_RUN))
-    (hes,), (mdm,), (registry,) = (scans(plan, table) for table in ("hes_readings", "mdm_readings", "meter_master"))
-    for pushed in ("EqualTo(status,Success)", "GreaterThanOrEqual(meter_time,2026-05-17", "LessThan(meter_time,2026-05-25"):
+    (registry,), (hes,), (mdm,) = (scans(plan, table) for table in TABLES)
+    for pushed in (
+        "EqualTo(status,Success)",
+        "GreaterThanOrEqual(meter_time,2026-05-17",
+        "LessThan(meter_time,2026-05-25",
+    ):
         assert pushed in hes
     assert "In(lp_date, [20260517," in mdm and "EqualTo(mtr_entry_type,smart)" in registry
     assert not re.search("energy_wh|received_at|loaded_at|hes_vendor_id", plan)
 
 
-def test_readings_shrink_to_few_words_before_the_shuffle(spark, fleet_dir):
+def test_readings_shrink_to_few_bitmaps_before_the_shuffle(spark, fleet_dir):
     mdm = Sources.from_folder(spark, fleet_dir).mdm
-    assert words.booked_words(mdm).count() < mdm.count() / 20
+    assert bitmaps.downstream(mdm).count() < mdm.count() / 20
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterproof.days import Days, day_key
 from meterproof.functions import clock
-from meterproof.operators import counts, words
+from meterproof.operators import bitmaps, counts
 from meterproof.rules import DEFAULT_RULES, Rules
 from meterproof.sources.schemas import HES
 from tests.support import SUCCESS, at, meter, rows_of, sent, sources, table
@@ -26,7 +26,9 @@ moments = st.none() | st.builds(
 )
 outcomes = st.sampled_from([SUCCESS, SUCCESS, SUCCESS, ("Success", None), ("Failed", SUCCESS[1])])
 keys = st.sampled_from([*map(day_key, DAYS), "19700103", "1970011", None])
-hes_rows = st.lists(st.builds(lambda n, t, o: (n, t, *o, 1, ARRIVED), numbers, moments, outcomes), min_size=20)
+hes_rows = st.lists(
+    st.builds(lambda n, t, o: (n, t, *o, 1, ARRIVED), numbers, moments, outcomes), min_size=20
+)
 mdm_rows = st.lists(st.tuples(numbers, keys, moments, st.just(1), st.just(ARRIVED)), min_size=20)
 
 
@@ -51,7 +53,8 @@ def brute_force(active: set, hes: list, mdm: list, rules: Rules) -> list[tuple]:
 def test_counts_equal_brute_force_however_rows_repeat(spark, hes, mdm, count_null_time):
     rules = Rules(complete_counts=(2, 4), count_null_time=count_null_time)
     repeated = sources(spark, map(meter, ["A", "a", "", "A", None]), hes + hes[::-2], mdm[::-1] + mdm[:9])
-    assert rows_of(counts.meter_day_counts(repeated, rules, DAYS)) == brute_force({"A", "a", ""}, hes, mdm, rules)
+    wanted = brute_force({"A", "a", ""}, hes, mdm, rules)
+    assert rows_of(counts.meter_day_counts(repeated, rules, DAYS)) == wanted
 
 
 @settings(examples, max_examples=3)
@@ -59,15 +62,18 @@ def test_counts_equal_brute_force_however_rows_repeat(spark, hes, mdm, count_nul
 def test_a_range_equals_the_union_of_its_parts(spark, hes, mdm):
     tables = sources(spark, map(meter, ["A", "a", ""]), hes, mdm)
     middle = Days([date(1970, 1, 1)])
-    whole, *parts = (rows_of(counts.meter_day_counts(tables, DEFAULT_RULES, days)) for days in (DAYS, middle, DAYS - middle))
+    whole, *parts = (
+        rows_of(counts.meter_day_counts(tables, DEFAULT_RULES, days))
+        for days in (DAYS, middle, DAYS - middle)
+    )
     assert whole == sorted(parts[0] + parts[1], key=lambda row: row[:2])
 
 
 @examples
 @given(moments=st.lists(st.datetimes(), min_size=30))
-def test_any_times_survive_being_packed_into_words(spark, moments):
-    packed = words.overlay(words.hes_marks(table(spark, HES, sent("A", moments, arrived=ARRIVED)), DEFAULT_RULES))
-    unpacked = words.unpack(packed, F.col("hes_bits")).select(clock.to_time("micros").alias("time"), "read_date")
+def test_any_times_survive_being_packed_into_bitmaps(spark, moments):
+    packed = bitmaps.upstream(table(spark, HES, sent("A", moments, arrived=ARRIVED)), DEFAULT_RULES)
+    unpacked = bitmaps.unpack(packed, F.col("hes_bits")).select(clock.to_time("micros"), "read_date")
     assert sorted(tuple(row.values()) for row in unpacked.toArrow().to_pylist()) == [
         (moment, moment.date()) for moment in sorted(set(moments))
     ]

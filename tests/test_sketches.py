@@ -36,10 +36,22 @@ def test_reporting_meters_at_every_grain(spark, data_dir):
 
 def test_a_sketch_stays_small_and_close_for_a_large_fleet(spark):
     numbers = spark.range(200_000).select(F.col("id").cast("string").alias("mtr_number"))
-    entry = {"record_status": 1, "mtr_installed_date": INSTALLED, "mtr_entry_type": "smart", "hes_vendor_id": 1, "interval_minutes": 30}
-    reading = {"meter_time": moment(date(2026, 5, 1)), "status": F.lit(SUCCESS[0]), "status_message": F.lit(SUCCESS[1])}
+    entry = {
+        "record_status": 1,
+        "mtr_installed_date": INSTALLED,
+        "mtr_entry_type": "smart",
+        "hes_vendor_id": 1,
+        "interval_minutes": 30,
+    }
+    reading = {
+        "meter_time": moment(date(2026, 5, 1)),
+        "status": F.lit(SUCCESS[0]),
+        "status_message": F.lit(SUCCESS[1]),
+    }
     registry = numbers.withColumns({name: F.lit(value) for name, value in entry.items()})
-    stored = sketches.meter_sketches(registry, numbers.toDF("meter_number").withColumns(reading), DEFAULT_RULES)
+    stored = sketches.meter_sketches(
+        registry, numbers.toDF("meter_number").withColumns(reading), DEFAULT_RULES
+    )
     assert len(stored.first().sketch) < 17_000
     twice = sketches.reporting_meters(stored.union(stored)).where("grain = 'total'")
     assert twice.first().meters == pytest.approx(200_000, rel=0.03)
@@ -54,7 +66,9 @@ def test_delay_quantiles_are_within_a_fifth_of_a_percentile(spark, data_dir):
         data_dir,
     )
     found = rows_of(reports.approx_arrival_delay_quantiles(spark, data_dir))
-    assert [row[:3] for row in found] == [(*group, percent) for group in sorted(truth) for percent in (50, 90, 99)]
+    assert [row[:3] for row in found] == [
+        (*group, percent) for group in sorted(truth) for percent in (50, 90, 99)
+    ]
     for system, hour, percent, rows, estimate in found:
         delays = truth[system, hour]
         assert rows == len(delays)
@@ -63,7 +77,10 @@ def test_delay_quantiles_are_within_a_fifth_of_a_percentile(spark, data_dir):
 
 
 def test_heavy_senders_of_every_day(spark, data_dir):
-    truth = exact("SELECT received_at::DATE, mtr_number, count(*) FROM hes WHERE mtr_number IS NOT NULL GROUP BY ALL", data_dir)
+    truth = exact(
+        "SELECT received_at::DATE, mtr_number, count(*) FROM hes WHERE mtr_number IS NOT NULL GROUP BY ALL",
+        data_dir,
+    )
     totals = exact("SELECT received_at::DATE, count(mtr_number) FROM hes GROUP BY ALL", data_dir)
     found = {row[:2]: row[2:] for row in rows_of(reports.approx_heavy_senders(spark, data_dir))}
     assert {key for key, rows in truth.items() if rows >= 0.01 * totals[key[:1]]} <= found.keys()
@@ -75,6 +92,9 @@ def test_heavy_senders_of_every_day(spark, data_dir):
 def test_a_heavy_sender_stands_out_among_more_meters_than_counters(spark):
     lot = F.col("id") % 1_000
     number = F.when(lot < 10, "heavy").when(lot < 14, "light").otherwise(F.col("id").cast("string"))
-    hes = spark.range(400_000, numPartitions=8).select(number.alias("meter_number"), moment(date(2026, 5, 1)).alias("received_at"))
+    hes = (
+        spark.range(400_000, numPartitions=8)
+        .select(number.alias("meter_number"), moment(date(2026, 5, 1)).alias("received_at"))
+    )
     ((_, name, estimate, day_rows),) = rows_of(sketches.heavy_senders(hes))
     assert (name, day_rows) == ("heavy", 400_000) and estimate == pytest.approx(4_000, abs=400)

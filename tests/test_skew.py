@@ -7,28 +7,34 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from meterproof.frames import small_table
 from meterproof.operators import skew
 from meterproof.plans import sql
 from meterproof.plans.catalog import PLANS
-from meterproof.sources.tables import small_table
 from tests.support import assert_matches_sql, physical_plan, rows_of, settings
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
-def test_rows_are_numbered_in_code_point_order_across_ranges(spark):
+@pytest.mark.parametrize("rows_per_range", [7, 500, 1_000_000])
+def test_rows_are_numbered_in_code_point_order_across_ranges(spark, rows_per_range):
     dice = random.Random(3)
     keys = {"".join(dice.choices("01Mm é～\U0001f50c", k=dice.randrange(7))) for _ in range(3_000)}
     groups = {1: sorted(keys), 2: sorted(keys)[::50], 3: ["alone"]}
-    wanted = [(group, key, place) for group, members in groups.items() for place, key in enumerate(members, 1)]
+    wanted = [
+        (group, key, place) for group, members in groups.items() for place, key in enumerate(members, 1)
+    ]
     rows = small_table(spark, dice.sample(wanted, len(wanted)), "day int, key string")
-    assert rows_of(skew.number_rows(rows, "day", "key", "place")) == wanted
+    assert rows_of(skew.number_rows(rows, "day", "key", "place", len(wanted), rows_per_range)) == wanted
 
 
 @pytest.mark.parametrize("limit, strategy", [("1m", "BroadcastHashJoin"), ("100b", "salt"), ("-1", "salt")])
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_lookup_broadcasts_only_what_fits(spark, limit, strategy, how):
-    rows = spark.range(600, numPartitions=20).select("id", F.when(F.col("id") > 0, F.greatest(F.col("id") - 400, F.lit(0))).alias("key"))
+    rows = (
+        spark.range(600, numPartitions=20)
+        .select("id", F.when(F.col("id") > 0, F.greatest(F.col("id") - 400, F.lit(0))).alias("key"))
+    )
     table = spark.range(100).select(F.col("id").alias("key"), F.lit("some text").alias("value"))
     with settings(spark, {BROADCAST_LIMIT: limit}):
         joined = skew.lookup(rows, table, ["key"], how)
@@ -39,13 +45,20 @@ def test_a_lookup_broadcasts_only_what_fits(spark, limit, strategy, how):
 def test_a_salted_lookup_spreads_one_key_over_all_tasks(spark):
     rows = spark.range(32_000, numPartitions=32).select((F.col("id") * 0).alias("key"))
     with settings(spark, {BROADCAST_LIMIT: "-1", "spark.sql.adaptive.enabled": "false"}):
-        sizes = skew.lookup(rows, spark.range(5).toDF("key"), ["key"]).groupBy(F.spark_partition_id()).count().collect()
+        sizes = (
+            skew.lookup(rows, spark.range(5).toDF("key"), ["key"])
+            .groupBy(F.spark_partition_id())
+            .count()
+            .collect()
+        )
     assert len(sizes) == 4 and max(size for _, size in sizes) <= 16_000
 
 
 def test_group_totals_cover_the_null_group_too(spark):
     rows = [(group, member) for group, size in [("big", 5_000), (None, 3), ("", 1)] for member in range(size)]
-    totalled = skew.with_group_total(small_table(spark, rows, "name string, member int"), ["name"], ["member"], "size", F.lit(1))
+    totalled = skew.with_group_total(
+        small_table(spark, rows, "name string, member int"), ["name"], ["member"], "size", F.lit(1)
+    )
     assert Counter(rows_of(totalled, "name", "size")) == {("big", 5_000): 5_000, (None, 3): 3, ("", 1): 1}
 
 
@@ -56,12 +69,23 @@ def test_neighbours_are_found_within_and_across_minutes(spark):
         "steady": [step * 900_000_000 for step in range(-3, 9)],
         "single": [7],
     }
-    rows = small_table(spark, [(name, at) for name in series for at in series[name]], "mtr_number string, micros bigint")
-    assert rows_of(skew.neighbouring_times(rows)) == sorted((name, *pair) for name in series for pair in pairwise(series[name]))
+    rows = small_table(
+        spark, [(name, at) for name in series for at in series[name]], "mtr_number string, micros bigint"
+    )
+    assert rows_of(skew.neighbouring_times(rows)) == sorted(
+        (name, *pair) for name in series for pair in pairwise(series[name])
+    )
 
 
 @pytest.mark.parametrize(
-    "name", ["validate_date_range", "failure_reasons", "repair_mdm_from_hes", "screen_mdm_rows", "stream_failure_rate_windows"]
+    "name",
+    [
+        "validate_date_range",
+        "failure_reasons",
+        "repair_mdm_from_hes",
+        "screen_mdm_rows",
+        "stream_failure_rate_windows",
+    ],
 )
 def test_results_hold_when_nothing_may_be_broadcast(spark, odd_dir, name):
     with settings(spark, {BROADCAST_LIMIT: "-1"}):

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -27,13 +28,17 @@ def test_all_faults_of_a_table_are_named(given):
 
 
 def test_validation_needs_only_the_required_columns(given):
-    bare = Sources(given.registry.select(REGISTRY.required), given.hes.select(HES.required), given.mdm.select(MDM.required))
+    bare = Sources(
+        given.registry.select(REGISTRY.required),
+        given.hes.select(HES.required),
+        given.mdm.select(MDM.required),
+    )
     assert rows_of(counts.meter_day_counts(bare, DEFAULT_RULES)) == COUNTED
 
 
 def test_zoned_timestamps_are_read_on_the_wall_clock_of_the_session(given):
     zoned = given.hes.withColumn("meter_time", F.col("meter_time").cast("timestamp"))
-    assert rows_of(counts.meter_day_counts(Sources(given.registry, zoned, given.mdm), DEFAULT_RULES)) == COUNTED
+    assert rows_of(counts.meter_day_counts(replace(given, hes=zoned), DEFAULT_RULES)) == COUNTED
 
 
 def test_sources_can_come_from_the_catalog(spark, given):
@@ -50,13 +55,15 @@ def test_arrival_bounds_are_half_open(given):
 
 
 def test_other_days_of_a_partitioned_source_are_not_opened(spark, given, tmp_path):
-    given.hes.withColumn("read_date", F.lit(DAY)).write.partitionBy("read_date").parquet(str(tmp_path / "hes"))
+    dated = given.hes.withColumn("read_date", F.lit(DAY))
+    dated.write.partitionBy("read_date").parquet(str(tmp_path / "hes"))
     other_day = tmp_path / "hes" / f"read_date={DAY + ONE_DAY}"
     other_day.mkdir()
     # Made up for the test: reading this file would fail.
     (other_day / "part-0.parquet").write_text("not a Parquet file")
     hes = spark.read.schema(f"{HES.schema}, read_date date").parquet(str(tmp_path / "hes"))
-    assert rows_of(counts.hes_daily_counts(given.registry, hes, DEFAULT_RULES, Days([DAY]))) == [(DAY, "A", 48)]
+    counted = counts.hes_daily_counts(given.registry, hes, DEFAULT_RULES, Days([DAY]))
+    assert rows_of(counted) == [(DAY, "A", 48)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):

@@ -72,8 +72,12 @@ def test_a_delivered_reading_is_stored_once(rig):
     first, second = (f"A,{DAY} 02:{minute}:00,?,Success,Successfully Completed" for minute in (15, 30))
     intake = rig(FileIntake)
     stored = [("A", at(DAY, 2.25), at(NEXT))]
-    assert intake.feed([(1, at(NEXT), 1, f"garbage\n{first}\n{first}"), (2, at(NEXT), 1, None)], crash=True) == stored
-    assert intake.feed([(3, at(NEXT, 999), 1, f"{first}\r\n{second}")]) == [*stored, ("A", at(DAY, 2.5), at(NEXT, 999))]
+    files = [(1, at(NEXT), 1, f"garbage\n{first}\n{first}"), (2, at(NEXT), 1, None)]
+    assert intake.feed(files, crash=True) == stored
+    assert intake.feed([(3, at(NEXT, 999), 1, f"{first}\r\n{second}")]) == [
+        *stored,
+        ("A", at(DAY, 2.5), at(NEXT, 999)),
+    ]
 
 
 def test_a_clock_in_the_future_makes_no_reading_late(rig):
@@ -81,7 +85,10 @@ def test_a_clock_in_the_future_makes_no_reading_late(rig):
     counts = rig(LiveHesCounts)
     early = sent("A", [*times(DAY, 2), at(future)], arrived=at(DAY, 1)) + sent("off", [at(DAY)])
     assert counts.feed(early) == [(DAY, "A", 2), (future, "A", 1)]
-    assert counts.feed(sent("A", times(DAY, 3), arrived=at(DAY, 999)), crash=True) == [(DAY, "A", 3), (future, "A", 1)]
+    assert counts.feed(sent("A", times(DAY, 3), arrived=at(DAY, 999)), crash=True) == [
+        (DAY, "A", 3),
+        (future, "A", 1),
+    ]
 
 
 def test_a_job_can_keep_running_between_batches(rig):
@@ -107,7 +114,9 @@ def test_an_exception_is_listed_withdrawn_and_listed_again(rig):
 def test_a_complete_day_is_announced_once_in_the_batch_that_completes_it(rig):
     notices, moments = rig(DayCompletion), times(DAY, 96)
     assert notices.feed(loaded("A", DAY, [*moments[:46], None], arrived=at(NEXT))) == []
-    rest = [row for hour in (1, 2, 3, 4) for row in loaded("A", DAY, moments[: 45 + hour], arrived=at(NEXT, hour))]
+    rest = [
+        row for hour in (1, 2, 3, 4) for row in loaded("A", DAY, moments[: 45 + hour], arrived=at(NEXT, hour))
+    ]
     assert notices.feed(rest, crash=True) == [(DAY, "A", 48, at(NEXT, 3))]
     assert notices.feed(loaded("A", DAY, moments, arrived=at(NEXT, 9))) == [(DAY, "A", 48, at(NEXT, 3))]
 
@@ -117,7 +126,8 @@ def test_a_closed_day_is_never_revised(rig):
     assert closing.feed(loaded("A", DAY, times(DAY, 2), arrived=at(NEXT, 6, microseconds=-1))) == []
     assert closing.feed(loaded("A", NEXT, [at(NEXT)], arrived=at(NEXT, 6))) == [(DAY, "A", 2, 0)]
     frozen = files_under(closing.new_job().closed.folder.path)
-    late = loaded("A", DAY, times(DAY, 3), arrived=at(NEXT, 6)) + loaded("B", DAY, [None], arrived=at(NEXT, 7))
+    late = loaded("A", DAY, times(DAY, 3), arrived=at(NEXT, 6))
+    late += loaded("B", DAY, [None], arrived=at(NEXT, 7))
     assert closing.feed(late, crash=True) == [(DAY, "A", 2, 3), (DAY, "B", 0, 1)]
     assert closing.finish() == [(DAY, "A", 2, 3), (DAY, "B", 0, 1), (NEXT, "A", 1, 0)]
     assert frozen and frozen.items() <= files_under(closing.new_job().closed.folder.path).items()
@@ -130,7 +140,8 @@ def test_an_overdue_reading_raises_one_alert_after_its_deadline(rig):
     def load(moment, hour):
         return loaded("A", DAY, [moment], arrived=at(DAY, hour))
 
-    upstream = sent("A", [just_in_time, too_late], arrived=at(DAY, 1)) + sent("off", [early], arrived=at(DAY, 1))
+    upstream = sent("A", [just_in_time, too_late], arrived=at(DAY, 1))
+    upstream += sent("off", [early], arrived=at(DAY, 1))
     assert overdue.feed(upstream, load(early, 0) + load(unrelated, 7)) == []
     alerts = [("A", too_late, at(DAY, 1))]
     assert overdue.feed([], load(just_in_time, 7) + load(unrelated, 8), crash=True) == alerts
@@ -153,7 +164,8 @@ def test_a_silence_is_reported_before_the_meter_returns(rig):
         return sent(number, [at(DAY)], *outcome, arrived=moment)
 
     assert silences.feed(heard("A", at(DAY)) + heard("off", at(DAY, 18))) == []
-    assert silences.feed(heard("A", at(DAY, 18, microseconds=1), FAILURE), crash=True) == [("A", at(DAY), None)]
+    no_contact = heard("A", at(DAY, 18, microseconds=1), FAILURE)
+    assert silences.feed(no_contact, crash=True) == [("A", at(DAY), None)]
     back = heard("A", at(DAY, 30)) + heard("A", at(DAY, 48))
     assert silences.feed(back, crash=True) == [("A", at(DAY), at(DAY, 30))]
 
@@ -161,7 +173,9 @@ def test_a_silence_is_reported_before_the_meter_returns(rig):
 def test_a_window_is_stored_early_and_updated_as_it_fills(rig):
     rates = rig(FailureRates)
     starts = [at(DAY, 1.75 + quarter / 4) for quarter in range(5)]
-    assert rates.feed(sent("B", [at(DAY)], FAILURE, arrived=at(DAY, 2.5))) == [(None, start, 1, 1, 1.0) for start in starts[:4]]
+    assert rates.feed(sent("B", [at(DAY)], FAILURE, arrived=at(DAY, 2.5))) == [
+        (None, start, 1, 1, 1.0) for start in starts[:4]
+    ]
     assert rates.feed(sent("B", [at(DAY)], arrived=at(DAY, 2.75)), crash=True) == [
         (None, starts[0], 1, 1, 1.0),
         *((None, start, 2, 1, 0.5) for start in starts[1:4]),

@@ -22,7 +22,13 @@ from tests.support import INSTALLED, at, files_under, loaded, meter, rows_of, se
 DAY = date(2026, 5, 17)
 NEXT = DAY + ONE_DAY
 # A delivery made up for the tests, with one good line, one bad energy value and one cut-off line.
-BODY = f"{HEADER}\r\nA,{DAY} 00:00:00,5,Success,Successfully Completed\r\n\r\nA,{DAY} 00:30:00,x,Success,Successfully Completed\nA,20"
+BODY = (
+    f"{HEADER}\r\n"
+    f"A,{DAY} 00:00:00,5,Success,Successfully Completed\r\n"
+    "\r\n"
+    f"A,{DAY} 00:30:00,x,Success,Successfully Completed\n"
+    "A,20"
+)
 
 
 def stop(*_):
@@ -36,7 +42,9 @@ def test_a_file_is_loaded_once_and_its_unreadable_lines_are_kept(spark, folder):
     assert store.load(table(spark, FILES, [(1, at(NEXT), 1, BODY)])) == 0
     assert files_under(folder.path) == before
     assert store.load(table(spark, FILES, [(1, at(NEXT), 1, BODY), (2, at(NEXT), 1, BODY)])) == 3
-    assert rows_of(store.readings.read(Days([DAY])), "file_id", "line_no", "energy_wh") == [(1, 2, 5), (2, 2, 5)]
+    assert rows_of(
+        store.readings.read(Days([DAY])), "file_id", "line_no", "energy_wh"
+    ) == [(1, 2, 5), (2, 2, 5)]
     assert rows_of(store.quarantine.read().where("file_id = 1"), "line_no", "verdict", "raw_line") == [
         (4, "bad_energy", f"A,{DAY} 00:30:00,x,Success,Successfully Completed"),
         (5, "field_count", "A,20"),
@@ -50,13 +58,21 @@ def test_a_load_that_stopped_halfway_is_completed_without_doubles(spark, folder,
         stopping.load(files)
     store = loading.DeliveryStore(folder)
     store.load(files)
-    assert rows_of(store.lines(), "line_no", "verdict") == [(2, "loaded"), (4, "bad_energy"), (5, "field_count")]
+    assert rows_of(store.lines(), "line_no", "verdict") == [
+        (2, "loaded"),
+        (4, "bad_energy"),
+        (5, "field_count"),
+    ]
 
 
 def test_compaction_can_be_repeated_and_checks_its_total(spark, folder, monkeypatch):
-    hes = table(spark, HES, sent("A", [at(DAY)] * 2, energy=9) + sent("A", [at(DAY)], energy=None, arrived=at(NEXT)))
+    hes = table(
+        spark, HES, sent("A", [at(DAY)] * 2, energy=9) + sent("A", [at(DAY)], energy=None, arrived=at(NEXT))
+    )
     for _ in range(2):
-        assert rows_of(loading.compact_hes(hes, folder, RULES).read()) == [("A", at(DAY), DAY, None, at(DAY, 1), 3)]
+        assert rows_of(loading.compact_hes(hes, folder, RULES).read()) == [
+            ("A", at(DAY), DAY, None, at(DAY, 1), 3)
+        ]
     compact = readings.compact_readings
     monkeypatch.setattr(readings, "compact_readings", lambda rows, rules: compact(rows.distinct(), rules))
     with pytest.raises(loading.RowsUnaccountedFor):
@@ -64,7 +80,9 @@ def test_compaction_can_be_repeated_and_checks_its_total(spark, folder, monkeypa
 
 
 def test_an_older_or_replayed_load_overwrites_nothing(spark, folder):
-    newer = loaded("A", DAY, [at(DAY), None, None], energy=1, arrived=at(NEXT, 9)) + loaded("A", NEXT, [at(NEXT)])
+    newer = loaded(
+        "A", DAY, [at(DAY), None, None], energy=1, arrived=at(NEXT, 9)
+    ) + loaded("A", NEXT, [at(NEXT)])
     older = loaded("A", DAY, [at(DAY), at(DAY, 1)], energy=2, arrived=at(NEXT, 3))
     store = loading.IntervalStore(folder)
     for _ in range(2):
@@ -82,7 +100,10 @@ def test_screening_quarantines_rows_unchanged(spark, folder):
     loading.screen_mdm(table(spark, REGISTRY, [meter("A"), meter("A", status=0)]), mdm, folder)
     assert spark.read.parquet(f"{folder.path}/clean_intervals/read_date={DAY}").count() == 2
     stored = spark.read.parquet(f"{folder.path}/faulty_intervals")
-    assert rows_of(stored, *MDM.columns, "verdict") == [(*faulty[1], "bad_day_key"), (*faulty[0], "unknown_meter")]
+    assert rows_of(stored, *MDM.columns, "verdict") == [
+        (*faulty[1], "bad_day_key"),
+        (*faulty[0], "unknown_meter"),
+    ]
 
 
 def test_applying_the_change_feed_to_its_own_result_changes_nothing(spark, folder):
@@ -129,7 +150,11 @@ def test_a_refresh_writes_only_what_new_rows_change(spark, folder, monkeypatch):
         patched.setattr(store.seen, "append", stop)
         store.refresh(given, RULES)
     assert rows_of(store.refresh(given, RULES)) == [(DAY, "A", 48, 47, True, 48, 48, False)]
-    assert rows_of(store.counts.read()) == [(DAY, "A", 48, 48, False), (DAY, "B", 48, None, False), (NEXT, "A", 3, None, False)]
+    assert rows_of(store.counts.read()) == [
+        (DAY, "A", 48, 48, False),
+        (DAY, "B", 48, None, False),
+        (NEXT, "A", 3, None, False),
+    ]
     refreshed = files_under(folder.path)
     assert next_day and next_day.items() <= refreshed.items()
     assert store.refresh(given, RULES).isEmpty() and files_under(folder.path) == refreshed
@@ -146,12 +171,16 @@ def test_the_ledger_takes_checks_in_any_order_and_more_than_once(spark, folder):
     ledger = Ledger(folder)
     for check in (checks[2], checks[0], checks[1], checks[0]):
         ledger.record(given, Days([DAY]), Days([check]), RULES)
-    assert rows_of(ledger.read()) == [(DAY, "A", checks[0], checks[2], 2, True), (DAY, "B", checks[0], checks[0], 1, False)]
+    assert rows_of(ledger.read()) == [
+        (DAY, "A", checks[0], checks[2], 2, True),
+        (DAY, "B", checks[0], checks[0], 1, False),
+    ]
 
 
 def test_repairs_are_marked_and_inserted_once(spark, folder):
     hes = sent("A", times(DAY, 48), energy=7) + sent("B", times(DAY, 5), energy=8) + sent("C", times(DAY, 96))
-    mdm = loaded("A", DAY, times(DAY, 47)) + loaded("B", DAY, times(DAY, 4)) + loaded("C", DAY, times(DAY, 48))
+    mdm = loaded("A", DAY, times(DAY, 47)) + loaded("B", DAY, times(DAY, 4))
+    mdm += loaded("C", DAY, times(DAY, 48))
     given = sources(spark, map(meter, "ABC"), hes, [*mdm, ("A", "17.5.", None, None, at(NEXT))])
     copy = RepairedCopy(folder)
     copy.copy_from(given.mdm)
