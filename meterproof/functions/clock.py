@@ -19,8 +19,10 @@ HOUR = 60 * MINUTE
 HALF_DAY = 12 * HOUR
 DAY = 24 * HOUR
 
-_ORIGIN = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
+# Given a format, ``to_timestamp_ltz`` and ``to_timestamp_ntz`` change a timestamp's type and keep its
+# stored value. A cast would shift it by the session's zone, and interval arithmetic would double the
+# cost of a scan. The format itself is never applied.
+_ANY_FORMAT = "yyyy"
 
 
 def _column(value: Column | str) -> Column:
@@ -39,12 +41,12 @@ def moment(value: date | datetime | None) -> Column:
 
 def to_micros(time: Column | str) -> Column:
     """A wall-clock time as microseconds."""
-    return F.call_function("div", _column(time) - F.expr(_ORIGIN), F.expr(_MICROSECOND))
+    return F.unix_micros(F.to_timestamp_ltz(_column(time), F.lit(_ANY_FORMAT)))
 
 
 def to_time(micros: Column | str) -> Column:
     """Microseconds as a wall-clock time."""
-    return F.expr(_ORIGIN) + F.expr(_MICROSECOND) * _column(micros)
+    return F.to_timestamp_ntz(F.timestamp_micros(_column(micros)), F.lit(_ANY_FORMAT))
 
 
 def floor_to(micros: Column | str, step: Column | int) -> Column:
