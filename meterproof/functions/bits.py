@@ -52,6 +52,11 @@ def without(bits: Column | str, other: Column | str) -> Column:
     return or_empty(bits).bitwiseAND(F.bitwise_not(or_empty(other)))
 
 
+def in_both(bits: Column | str, other: Column | str) -> Column:
+    """The bits that ``other`` has too."""
+    return or_empty(bits).bitwiseAND(or_empty(other))
+
+
 def holds(bits: Column | str, micros: str) -> Column:
     """Whether the bitmap at a time's anchor contains that time."""
     return or_empty(bits).bitwiseAND(bit_of(micros)) != 0

@@ -39,6 +39,12 @@ def keyed_to(key: str, key_type: DataType, days: Days) -> Column:
     return F.expr(f"{key} IN ({', '.join(_literal(day, key_type) for day in days)})" if days else "false")
 
 
+def day_among(key: str, key_type: DataType, days: Days) -> Column:
+    """The one of ``days`` that a key names, or null. For a run's few days this is cheaper than parsing."""
+    cases = " ".join(f"WHEN {_literal(day, key_type)} THEN DATE '{day}'" for day in days)
+    return F.expr(f"CASE {key} {cases} END" if days else "CAST(NULL AS DATE)")
+
+
 def dated_on(day: str, days: Days) -> Column:
     """Whether a date is one of ``days``."""
     return keyed_to(day, DateType(), days)

@@ -38,10 +38,12 @@ def is_incomplete(count: Column, rules: Rules) -> Column:
     return (count < max(rules.complete_counts)) & ~count.isin(list(rules.complete_counts))
 
 
-def is_flagged(rules: Rules, hes_count: str = "hes_cnt", mdm_count: str = "blp_cnt") -> Column:
+def is_flagged(
+    rules: Rules, hes_count: Column | str = "hes_cnt", mdm_count: Column | str = "blp_cnt"
+) -> Column:
     """Whether a meter-day has both counts and the downstream one is incomplete; never null.
 
     The two counts are not compared with each other.
     """
-    counted = F.col(hes_count).isNotNull() & F.col(mdm_count).isNotNull()
-    return counted & is_incomplete(F.col(mdm_count), rules)
+    downstream = F.col(mdm_count) if isinstance(mdm_count, str) else mdm_count
+    return F.isnotnull(hes_count) & F.isnotnull(downstream) & is_incomplete(downstream, rules)

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.folders import Folder, Scratch
-from meterproof.frames import METER_DAY, small_table
+from meterproof.frames import METER_DAY, small_table, union_all
 from meterproof.operators import hindsight
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable, Table
 from meterproof.sources.tables import Sources
 
+# Each check adds two columns to a pass over the sources, and very wide rows lose code generation.
+_CHECKS_PER_PASS = 31
+
 
 class Ledger:
     """Holds, for every meter-day that was ever flagged, the dates of the checks that flagged it."""
@@ -26,11 +29,12 @@ class Ledger:
 
     def record(self, sources: Sources, days: Days, checks: Days, rules: Rules) -> None:
         """Merge the findings of morning checks of ``days``, in any order and any number of times."""
-        findings = hindsight.flagged_by_checks(sources, days, checks, rules)
+        passes = checks.chunks(_CHECKS_PER_PASS)
+        findings = union_all(*(hindsight.flagged_by_checks(sources, days, part, rules) for part in passes))
         every_date = F.array_sort(F.array_distinct(F.flatten(F.collect_list("flagged_on"))))
         with Scratch(self.spark) as scratch:
             self.entries.merge(
-                scratch.keep(findings.select(*METER_DAY, F.array("check_date").alias("flagged_on"))),
+                scratch.keep(findings),
                 lambda rows: rows.groupBy(*METER_DAY).agg(every_date.alias("flagged_on")),
             )
         judged = small_table(self.spark, [(day, checks.last) for day in days], self.checked.schema)

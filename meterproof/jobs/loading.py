@@ -144,21 +144,21 @@ class IntervalStore:
 def screen_mdm(registry: DataFrame, mdm: DataFrame, folder: Folder) -> DataFrame:
     """Store clean downstream rows by day and quarantine the rest unchanged, with their verdict.
 
+    One pass fills both outputs: ``screened_intervals/lot=clean`` is divided by the day that rows are booked
+    to, and ``lot=quarantine`` by the day of loading, since its day keys may be unreadable.
+
     Returns the stored rows and their distinct meters for each date of loading and verdict.
     """
-    clean = DayTable(folder / "clean_intervals", f"{MDM.schema}, read_date date")
-    faulty = DayTable(
-        folder / "faulty_intervals", f"{MDM.schema}, verdict string, load_date date", "load_date"
-    )
-    screened = _with_date(readings.screen_rows(registry, mdm.select(*MDM.columns)), "load_date", "loaded_at")
+    schema = f"{MDM.schema}, verdict string, lot string, day date"
+    store = Table(folder / "screened_intervals", schema, partition_by=["lot", "day"])
     is_clean = F.col("verdict") == "clean"
-    run_together(
-        folder.spark,
-        lambda: clean.overwrite(screened.where(is_clean)),
-        lambda: faulty.overwrite(screened.where(~is_clean)),
-    )
-    stored = union_all(clean.read().withColumn("verdict", F.lit("clean")), faulty.read())
-    _check_total("screening", mdm.count(), stored.count())
+    places = {
+        "lot": F.when(is_clean, "clean").otherwise("quarantine"),
+        "day": F.when(is_clean, F.col("read_date")).otherwise(F.col("loaded_at").cast("date")),
+    }
+    store.overwrite(readings.screen_rows(registry, mdm.select(*MDM.columns)).withColumns(places))
+    stored = store.read()
+    _check_total("screening", *run_together(folder.spark, mdm.count, stored.count))
     return (
         _with_date(stored, "load_date", "loaded_at")
         .groupBy("load_date", "verdict")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from meterproof.days import ONE_DAY, Days
+from meterproof.days import Days
 from meterproof.folders import Scratch
 from meterproof.frames import METER_DAY
 from meterproof.functions import clock
@@ -18,7 +18,6 @@ from meterproof.functions.day_keys import dated_on
 from meterproof.functions.predicates import is_flagged
 from meterproof.models.classifier import Forecast, fit_chance, measure
 from meterproof.operators import bitmaps, counts, hindsight
-from meterproof.operators.bitmaps import BITMAP_KEY
 from meterproof.operators.registry import meter_profiles
 from meterproof.operators.trends import every_meter_day
 from meterproof.rules import Rules
@@ -83,17 +82,8 @@ def next_day_exceptions(
 
 def _morning_views(sources: Sources, days: Days, rules: Rules, check_time: timedelta) -> DataFrame:
     """Each meter-day as the next morning's check saw it, and whether it is ``flagged`` in the end."""
-    arrivals = hindsight.bitmaps_by_arrival(sources, rules, days, ONE_DAY, check_time)
-    early = F.col("seen_from") <= clock.midnight("read_date") + clock.span(ONE_DAY + check_time)
-    merged = bitmaps.merge(
-        arrivals.select(
-            *BITMAP_KEY,
-            "hes_bits",
-            "mdm_bits",
-            F.when(early, F.col("hes_bits")).alias("early_hes_bits"),
-            F.when(early, F.col("mdm_bits")).alias("early_mdm_bits"),
-        )
-    )
+    morning = {"early": hindsight.after_day_end(check_time)}
+    merged = bitmaps.merge(hindsight.bitmaps_as_of(sources, rules, days, morning))
     afternoon = F.pmod("anchor", F.lit(clock.DAY)) >= clock.HALF_DAY
     last_half_hour = F.shiftright("early_mdm_bits", BITMAP_WIDTH - 2) != 0
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.frames import METER_DAY, union_all
-from meterproof.functions.bits import BITMAP_WIDTH, anchor_of, bit_of, or_empty
+from meterproof.functions.bits import BITMAP_WIDTH, anchor_of, bit_of, or_empty, without
 from meterproof.functions.clock import QUARTER_HOUR, day_of, to_micros
 from meterproof.operators import feeds
 from meterproof.rules import Rules
@@ -62,12 +62,16 @@ def of_booked_rows(mdm: DataFrame, days: Days | None = None, by: Sequence[str] =
     return rows.select("lp_date", "mtr_number", anchor, *by, bit)
 
 
+def _bit_columns(bitmaps: DataFrame) -> list[str]:
+    return [name for name in bitmaps.columns if name.endswith("_bits")]
+
+
 def merge(*bitmaps: DataFrame) -> DataFrame:
     """Reduce tables of bitmaps to one row per key. Columns not named ``*_bits`` extend the key."""
     rows = union_all(*bitmaps)
-    bits = [name for name in rows.columns if name.endswith("_bits")]
+    bits = _bit_columns(rows)
     key = [name for name in rows.columns if name not in bits]
-    return rows.groupBy(*key).agg(*(F.bit_or(name).alias(name) for name in bits))
+    return rows.groupBy(*key).agg(*(F.expr(f"bit_or({name}) AS {name}") for name in bits))
 
 
 def with_booked_day(merged: DataFrame) -> DataFrame:
@@ -112,3 +116,15 @@ def unpack(bitmaps: DataFrame, bits: Column) -> DataFrame:
         .withColumn("micros", F.col("anchor") + F.col("position").cast("long") * QUARTER_HOUR)
         .drop("chosen", "position")
     )
+
+
+def times_not_in(deliveries: DataFrame, known: DataFrame) -> DataFrame:
+    """Unpack the times of ``deliveries`` that the merged bitmaps ``known`` lack.
+
+    Both have one column of bits. ``deliveries`` may have many rows per key, typically one for each moment
+    of arrival; adaptive execution splits a key that has too many. Only the times that are left over
+    become rows again, so the readings that both tables hold are never shuffled one by one.
+    """
+    (sent,), (held,) = _bit_columns(deliveries), _bit_columns(known)
+    compared = deliveries.join(known.withColumnRenamed(held, "known_bits"), BITMAP_KEY, "left")
+    return unpack(compared, without(sent, "known_bits")).drop("anchor", sent, "known_bits")

@@ -1,32 +1,27 @@
-"""How well readings are collected: real intervals, repeats, failures, retries and wrong clocks."""
+"""How well readings are collected: real intervals, repeats, failures and retries."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterproof.frames import union_all
+from meterproof.frames import METER_DAY, union_all
 from meterproof.functions import clock
+from meterproof.functions.bits import holds, in_both
 from meterproof.functions.predicates import failed, succeeded
 from meterproof.operators import bitmaps, feeds
+from meterproof.operators.bitmaps import BITMAP_KEY
 from meterproof.operators.registry import meter_profiles, meter_vendors
 from meterproof.operators.skew import lookup, neighbouring_times, with_group_total
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
 
-def reading_spacings(hes: DataFrame, rules: Rules) -> DataFrame:
-    """Every meter's pairs of neighbouring successful reading times, as ``earlier`` and ``later``."""
-    return neighbouring_times(bitmaps.unpack(bitmaps.upstream(hes, rules), F.col("hes_bits")))
-
-
 def observed_intervals(registry: DataFrame, hes: DataFrame, rules: Rules) -> DataFrame:
     """Each active meter's most frequent spacing, in whole minutes, beside the interval it declares."""
     minutes = clock.whole_steps(F.col("later") - F.col("earlier") + clock.MINUTE // 2, clock.MINUTE)
     return (
-        reading_spacings(hes, rules)
+        neighbouring_times(bitmaps.unpack(bitmaps.upstream(hes, rules), F.col("hes_bits")))
         .groupBy("mtr_number", minutes.alias("minutes"))
         .count()
         .groupBy("mtr_number")
@@ -89,19 +84,33 @@ def failure_reasons(registry: DataFrame, hes: DataFrame, rules: Rules) -> DataFr
     )
 
 
-def retry_recovery(registry: DataFrame, hes: DataFrame, rules: Rules) -> DataFrame:
-    """Per day and vendor: readings whose first attempt failed, how many came later, and how much later."""
-    received = F.col("received_at")
-    wait = (clock.to_micros("first_success") - clock.to_micros("first_failure")) / clock.SECOND
+def _troubled_readings(hes: DataFrame, rules: Rules) -> DataFrame:
+    """The readings with a failed attempt, and when their ``first_failure`` and ``first_success`` arrived.
+
+    Few readings ever fail. They are marked first, so that the rest can stay packed in bitmaps.
+    """
+    attempts = feeds.hes_attempts(hes)
+    troubled = bitmaps.merge(bitmaps.of_timed_rows(attempts.where(failed(rules)), "troubled_bits"))
+    outcomes = {"success_bits": succeeded(rules), "failure_bits": failed(rules)}
+    deliveries = bitmaps.merge(bitmaps.of_timed_rows(attempts, "tried_bits", by=["received_at"], **outcomes))
+    received = clock.to_micros("received_at")
     return (
-        feeds.hes_attempts(hes)
-        .groupBy("mtr_number", "meter_time")
+        bitmaps.unpack(deliveries.join(troubled, BITMAP_KEY), in_both("tried_bits", "troubled_bits"))
+        .groupBy(*METER_DAY, "micros")
         .agg(
-            F.min(F.when(succeeded(rules), received)).alias("first_success"),
-            F.min(F.when(failed(rules), received)).alias("first_failure"),
+            F.min(F.when(holds("success_bits", "micros"), received)).alias("first_success"),
+            F.min(F.when(holds("failure_bits", "micros"), received)).alias("first_failure"),
         )
-        .where(F.col("first_success").isNull() | (F.col("first_failure") < F.col("first_success")))
-        .groupBy(F.col("meter_time").cast("date").alias("read_date"), "mtr_number")
+    )
+
+
+def retry_recovery(registry: DataFrame, hes: DataFrame, rules: Rules) -> DataFrame:
+    """Per day and vendor: readings whose first attempt failed, how many came later, and how much later."""
+    wait = (F.col("first_success") - F.col("first_failure")) / clock.SECOND
+    return (
+        _troubled_readings(hes, rules)
+        .where(wait.isNull() | (wait > 0))
+        .groupBy(*METER_DAY)
         .agg(
             F.count("*").alias("failed_first"),
             F.count("first_success").alias("recovered"),
@@ -115,33 +124,3 @@ def retry_recovery(registry: DataFrame, hes: DataFrame, rules: Rules) -> DataFra
             F.try_divide(F.sum("waited"), F.sum("recovered")).alias("mean_recovery_seconds"),
         )
     )
-
-
-def clock_jumps(
-    registry: DataFrame,
-    hes: DataFrame,
-    rules: Rules,
-    ahead: timedelta = timedelta(days=1),
-    behind: timedelta = timedelta(days=90),
-) -> DataFrame:
-    """Active meters whose successful rows carry a time more than ``ahead`` of or ``behind`` their arrival.
-
-    Such a clock was reset or set wrongly. Its readings count towards days that nobody validates, and
-    show only as gaps in the real ones. There is one row per meter and ``direction``.
-    """
-    lead = F.col("micros") - clock.to_micros("received_at")
-    direction = F.when(lead > clock.span(ahead), "ahead").when(lead < -clock.span(behind), "behind")
-    return (
-        feeds.hes_successes(hes, rules)
-        .withColumn("direction", direction)
-        .where(F.col("direction").isNotNull())
-        .groupBy("mtr_number", "direction")
-        .agg(
-            F.count_distinct("micros").alias("readings"),
-            F.min("meter_time").alias("earliest_meter_time"),
-            F.max("meter_time").alias("latest_meter_time"),
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        .join(meter_vendors(registry, rules), "mtr_number")
-    )

@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 
 from meterproof.days import Days
 from meterproof.functions.clock import QUARTER_HOUR, floor_to, to_micros
-from meterproof.functions.day_keys import dated_on, keyed_to, parse_day_key, timed_on
+from meterproof.functions.day_keys import dated_on, day_among, keyed_to, parse_day_key, timed_on
 from meterproof.functions.predicates import succeeded
 from meterproof.rules import Rules
 
+# Up to this many days, comparing a key with each is faster than parsing it.
+_FEW_DAYS = 62
+
 
 def _timed(rows: DataFrame, time: str, days: Days | None) -> DataFrame:
     rows = rows.where(f"mtr_number IS NOT NULL AND {time} IS NOT NULL")
@@ -55,9 +58,15 @@ def mdm_by_booking(mdm: DataFrame, days: Days | None = None) -> DataFrame:
     return rows.where(keyed_to("lp_date", mdm.schema["lp_date"].dataType, days))
 
 
-def booked_day(mdm: DataFrame) -> Column:
-    """The day that a downstream row is booked to; null if its key is malformed."""
-    return parse_day_key("lp_date", mdm.schema["lp_date"].dataType)
+def booked_day(mdm: DataFrame, among: Days | None = None) -> Column:
+    """The day that a downstream row is booked to; null if its key is malformed.
+
+    Give ``among`` for rows that ``mdm_by_booking`` selected for those days.
+    """
+    key_type = mdm.schema["lp_date"].dataType
+    if among is not None and len(among) <= _FEW_DAYS:
+        return day_among("lp_date", key_type, among)
+    return parse_day_key("lp_date", key_type)
 
 
 def on_quarter_hours(rows: DataFrame) -> DataFrame:

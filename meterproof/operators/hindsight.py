@@ -1,14 +1,13 @@
 """What a run at an earlier moment would have seen, worked out from the times at which rows arrived.
 
-Any number of such moments costs one pass over the sources. Rows are merged by the period in which they
-arrived, and only the merged bitmaps are repeated for each moment.
+Each moment gets its own columns of bits, so several moments cost one pass and no more shuffles than one.
+A moment is an expression in microseconds and may refer to ``read_date``. A row that arrives at the very
+moment of a run is too late for it.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +16,10 @@ from pyspark.sql import functions as F
 from meterproof.days import ONE_DAY, Days
 from meterproof.frames import METER_DAY, union_all
 from meterproof.functions import clock
-from meterproof.functions.day_keys import each_day
-from meterproof.operators import bitmaps, counts
+from meterproof.functions.predicates import is_flagged
+from meterproof.operators import bitmaps, counts, feeds
+from meterproof.operators.bitmaps import BITMAP_KEY
+from meterproof.operators.exceptions import run_calendar
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
@@ -26,46 +27,60 @@ from meterproof.sources.tables import Sources
 CHECK_TIME = timedelta(hours=6)
 
 
-def bitmaps_by_arrival(
-    sources: Sources, rules: Rules, days: Days, every: timedelta, offset: timedelta = timedelta()
-) -> DataFrame:
-    """Both systems' bitmaps, kept apart by ``seen_from``: the first run after their rows arrived.
+def after_day_end(wait: timedelta) -> Column:
+    """The moment that lies ``wait`` after the end of ``read_date``."""
+    return clock.midnight("read_date") + clock.span(ONE_DAY + wait)
 
-    Runs take place at intervals of ``every``, one of them ``offset`` after midnight. ``seen_from`` is in
-    microseconds. A row that arrives at the very moment of a run is too late for it.
-    """
-    step, shift = clock.span(every), clock.span(offset)
 
-    def stamped(rows: DataFrame, arrival: str) -> DataFrame:
-        last_run = clock.floor_to(clock.to_micros(arrival) - shift, step) + shift
-        return rows.withColumn("seen_from", last_run + step)
+def bitmaps_as_of(sources: Sources, rules: Rules, days: Days, moments: Mapping[str, Column]) -> DataFrame:
+    """``bitmaps.both_systems`` and, for each named moment, ``<name>_hes_bits`` and ``<name>_mdm_bits``."""
+
+    def merged(rows: DataFrame, bits: str, arrival: str) -> DataFrame:
+        stored, bit = clock.to_micros(arrival), F.col(bits)
+        seen = (F.when(stored < moment, bit).alias(f"{name}_{bits}") for name, moment in moments.items())
+        return bitmaps.merge(rows.select(*BITMAP_KEY, bits, *seen))
+
+    upstream = bitmaps.of_hes_rows(sources.hes, rules, days, by=["received_at"])
+    booked = bitmaps.of_booked_rows(sources.mdm, days, by=["loaded_at"])
+    downstream = booked.withColumn("read_date", feeds.booked_day(booked, days))
+    return union_all(merged(upstream, "hes_bits", "received_at"), merged(downstream, "mdm_bits", "loaded_at"))
 
-    dated = replace(sources, hes=stamped(sources.hes, "received_at"), mdm=stamped(sources.mdm, "loaded_at"))
-    return bitmaps.both_systems(dated, rules, days, by=["seen_from"])
 
+def _flags_as_of(sources: Sources, rules: Rules, days: Days, runs: Mapping[object, Column]) -> DataFrame:
+    """The active meter-days that are ever flagged: ``flagged_by`` which of the runs, and ``in_the_end``.
+
+    ``runs`` maps a label to its moment, and ``flagged_by`` is an array of labels.
+    """
+    names = {label: f"run{place}" for place, label in enumerate(runs)}
+
+    def flagged(view: str = "") -> Column:
+        upstream, downstream = counts.hes_count(f"{view}hes_bits"), counts.mdm_count(rules, f"{view}mdm_bits")
+        return is_flagged(rules, upstream, downstream)
 
-def _counts_seen(arrivals: DataFrame, rules: Rules, run: str, run_time: Column) -> DataFrame:
-    """Count each meter-day once for every value of ``run``, from the bitmaps seen by ``run_time``."""
-    seen = arrivals.where(F.col("seen_from") <= run_time).drop("seen_from")
-    return counts.per_meter_day(bitmaps.merge(seen), rules, run)
+    labels = F.array(*(F.when(flagged(f"{name}_"), F.lit(label)) for label, name in names.items()))
+    ever_flagged = (
+        bitmaps_as_of(sources, rules, days, {names[label]: moment for label, moment in runs.items()})
+        .groupBy(*METER_DAY)
+        .agg(F.array_compact(labels).alias("flagged_by"), flagged().alias("in_the_end"))
+        .where("size(flagged_by) > 0 OR in_the_end")
+    )
+    return counts.only_active(ever_flagged, sources.registry, rules)
 
 
 def flagged_by_checks(
     sources: Sources, days: Days, checks: Days, rules: Rules, at: timedelta = CHECK_TIME
 ) -> DataFrame:
-    """The meter-days that the check on each ``check_date`` flags.
+    """The meter-days that any of the ``checks`` flags, with the dates of those checks as ``flagged_on``.
 
     A check runs ``at`` a time of day. It judges the days that have ended by the rows stored before it.
     """
-    visible = sources.arrived(before=datetime.combine(checks.last, time()) + at)
-    arrivals = (
-        bitmaps_by_arrival(visible, rules, days, ONE_DAY, at)
-        .withColumn("check_date", each_day(checks))
-        .where(F.col("check_date") > F.col("read_date"))
+    runs = {check: clock.to_micros(clock.moment(datetime.combine(check, time()) + at)) for check in checks}
+    once_ended = F.filter("flagged_by", lambda check: check > F.col("read_date"))
+    return (
+        _flags_as_of(sources, rules, days, runs)
+        .select(*METER_DAY, once_ended.alias("flagged_on"))
+        .where(F.size("flagged_on") > 0)
     )
-    judged = _counts_seen(arrivals, rules, "check_date", clock.midnight("check_date") + clock.span(at))
-    flagged = judged.where("flagged").select(*METER_DAY, "check_date")
-    return counts.only_active(flagged, sources.registry, rules)
 
 
 def flags_by_wait(
@@ -79,23 +94,12 @@ def flags_by_wait(
     """
     if not wait_hours or min(wait_hours) < 0:
         raise ValueError(f"waits must be whole hours from 0 up, got {wait_hours!r}")
-    waits = F.lit(sorted(set(wait_hours)))
-    wait = F.col("wait_hours")
-    # A null wait stands for the final state, which sees every row.
-    arrivals = bitmaps_by_arrival(sources, rules, days, timedelta(hours=math.gcd(24, *wait_hours)))
-    arrivals = arrivals.withColumn("wait_hours", F.explode(F.array_append(waits, None)))
-    run_time = clock.midnight("read_date") + (wait.cast("long") + 24) * clock.HOUR
-    ever_flagged = (
-        _counts_seen(arrivals, rules, "wait_hours", F.coalesce(run_time, "seen_from"))
-        .where("flagged")
-        .groupBy(*METER_DAY)
-        .agg(F.collect_set(wait).alias("flagging_waits"), F.bool_or(wait.isNull()).alias("in_the_end"))
-    )
-    calendar = sources.spark.range(1, numPartitions=1).select(each_day(days).alias("read_date"))
-    then, in_the_end = F.array_contains("flagging_waits", wait), F.col("in_the_end")
+    runs = {hours: after_day_end(timedelta(hours=hours)) for hours in wait_hours}
+    calendar = run_calendar(sources.spark, days).select("read_date")
+    then, in_the_end = F.array_contains("flagged_by", F.col("wait_hours")), F.col("in_the_end")
     return (
-        union_all(counts.only_active(ever_flagged, sources.registry, rules), calendar)
-        .withColumn("wait_hours", F.explode(waits))
+        union_all(_flags_as_of(sources, rules, days, runs), calendar)
+        .withColumn("wait_hours", F.explode(F.lit(list(runs))))
         .groupBy("read_date", "wait_hours")
         .agg(
             F.count_if(then).alias("flagged"),

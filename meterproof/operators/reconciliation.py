@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.frames import METER_DAY, union_all
 from meterproof.functions import clock
-from meterproof.functions.bits import or_empty, without
-from meterproof.functions.predicates import failed, is_flagged, is_incomplete, succeeded
+from meterproof.functions.predicates import failed, is_flagged, is_incomplete
 from meterproof.operators import bitmaps, counts, feeds
 from meterproof.operators.readings import latest_energy
 from meterproof.operators.registry import active_meters, meter_vendors
@@ -68,28 +65,18 @@ def misbooked_exceptions(sources: Sources, rules: Rules, days: Days) -> DataFram
     return counts.only_active(differing, sources.registry, rules)
 
 
-def first_arrivals(hes_rows: DataFrame, mdm_rows: DataFrame) -> DataFrame:
-    """One row per meter and time, with the moment that each system first stored it, if it did."""
-    return (
-        union_all(
-            hes_rows.select("mtr_number", "micros", "received_at"),
-            mdm_rows.select("mtr_number", "micros", "loaded_at"),
-        )
-        .groupBy("mtr_number", "micros")
-        .agg(F.min("received_at").alias("first_received_at"), F.min("loaded_at").alias("first_loaded_at"))
-    )
-
-
 def readings_to_resend(sources: Sources, rules: Rules, days: Days) -> DataFrame:
     """Active meters' upstream readings that the downstream system lacks under the day of their time."""
-    booked = feeds.mdm_by_time(feeds.mdm_by_booking(sources.mdm, days), days)
-    booked = booked.where(feeds.booked_day(sources.mdm) == clock.day_of("micros"))
-    arrivals = first_arrivals(feeds.hes_successes(sources.hes, rules, days), booked)
-    missing = arrivals.where(F.col("first_loaded_at").isNull())
+    deliveries = bitmaps.upstream(sources.hes, rules, days, by=["received_at"])
+    missing = (
+        bitmaps.times_not_in(deliveries, bitmaps.downstream(sources.mdm, days))
+        .groupBy(*METER_DAY, "micros")
+        .agg(F.min("received_at").alias("first_received_at"))
+    )
     return lookup(missing, meter_vendors(sources.registry, rules), ["mtr_number"]).select(
         "mtr_number",
         clock.to_time("micros").alias("meter_time"),
-        clock.day_of("micros").alias("read_date"),
+        "read_date",
         "hes_vendor_id",
         "first_received_at",
     )
@@ -97,23 +84,16 @@ def readings_to_resend(sources: Sources, rules: Rules, days: Days) -> DataFrame:
 
 def unsourced_intervals(sources: Sources, rules: Rules) -> DataFrame:
     """Active meters' downstream intervals that no successful upstream reading backs."""
-    attempts = feeds.hes_attempts(sources.hes).select(
-        "mtr_number",
-        F.col("meter_time").alias("lp_time"),
-        succeeded(rules).alias("succeeded"),
-        failed(rules).alias("failed"),
-    )
+    loads = bitmaps.merge(bitmaps.of_timed_rows(feeds.mdm_by_time(sources.mdm), "mdm_bits", by=["loaded_at"]))
+    unbacked = bitmaps.times_not_in(loads, bitmaps.upstream(sources.hes, rules))
+    failures = feeds.hes_attempts(sources.hes.where(failed(rules))).select("mtr_number", "micros")
     unsourced = (
-        union_all(attempts, feeds.mdm_by_time(sources.mdm).select("mtr_number", "lp_time", "loaded_at"))
-        .groupBy("mtr_number", "lp_time")
-        .agg(
-            F.count_if("succeeded").alias("successes"),
-            F.count_if("failed").alias("failed_rows"),
-            F.min("loaded_at").alias("first_loaded_at"),
-        )
-        .where((F.col("successes") == 0) & F.col("first_loaded_at").isNotNull())
+        union_all(unbacked, failures.withColumn("failure", F.lit(True)))
+        .groupBy("mtr_number", clock.to_time("micros").alias("lp_time"))
+        .agg(F.count("failure").alias("failed_rows"), F.min("loaded_at").alias("first_loaded_at"))
+        .where(F.col("first_loaded_at").isNotNull())
     )
-    return lookup(unsourced.drop("successes"), active_meters(sources.registry, rules), ["mtr_number"])
+    return lookup(unsourced, active_meters(sources.registry, rules), ["mtr_number"])
 
 
 def energy_differences(sources: Sources, rules: Rules) -> DataFrame:
@@ -140,59 +120,3 @@ def energy_differences(sources: Sources, rules: Rules) -> DataFrame:
         F.max("apart").alias("largest_difference_wh"),
     )
     return counts.only_active(meter_days.where(F.col("differing") > 0), sources.registry, rules)
-
-
-def _nearest_offsets(readings: DataFrame, intervals: DataFrame, reach: int) -> DataFrame:
-    """Give each reading its ``offset`` from the meter's nearest interval within ``reach``, or null.
-
-    Time is cut into spans of twice the reach, and an interval is offered to the two spans that it can
-    serve. Each span is sorted on its own, so no pairs are formed and no meter is sorted as a whole.
-    """
-    at, width = F.col("micros"), 2 * reach
-    served = F.array(clock.floor_to(at - reach, width), clock.floor_to(at + reach, width))
-    rows = union_all(
-        readings.select("mtr_number", at, clock.floor_to(at, width).alias("span")),
-        intervals.select("mtr_number", at, F.explode(served).alias("span"), at.alias("interval_at")),
-    )
-    in_span = Window.partitionBy("mtr_number", "span")
-    behind = at - F.max("interval_at").over(in_span.orderBy(at))
-    ahead = F.min("interval_at").over(in_span.orderBy(at.desc())) - at
-    nearest = F.least("behind", "ahead")
-    offset = F.when(nearest == F.col("behind"), nearest).otherwise(-nearest)
-    return (
-        rows.withColumns({"behind": behind, "ahead": ahead})
-        .where(F.col("interval_at").isNull())
-        .select(
-            clock.day_of(at).alias("read_date"),
-            "mtr_number",
-            F.when(nearest <= reach, offset).alias("offset"),
-        )
-    )
-
-
-def clock_offsets(sources: Sources, rules: Rules, reach: timedelta = timedelta(seconds=450)) -> DataFrame:
-    """Meter-days with readings that reached the downstream system under a slightly different time.
-
-    Such ``shifted`` readings point to a drifting clock, and ``unmatched`` ones to a real loss. Exact
-    matches are counted on the bitmaps; only the rest are searched for.
-    """
-    matched = bitmaps.matched_by_time(sources, rules)
-    exact = matched.select(
-        *METER_DAY, F.bit_count(or_empty("hes_bits").bitwiseAND(or_empty("mdm_bits"))).alias("exact")
-    )
-    inexact = _nearest_offsets(
-        bitmaps.unpack(matched, without("hes_bits", "mdm_bits")),
-        bitmaps.unpack(matched, F.col("mdm_bits")),
-        clock.span(reach),
-    )
-    meter_days = (
-        union_all(exact, inexact)
-        .groupBy(*METER_DAY)
-        .agg(
-            F.sum("exact").alias("same_time"),
-            F.count("offset").alias("shifted"),
-            F.count_if(F.col("exact").isNull() & F.col("offset").isNull()).alias("unmatched"),
-            (F.avg("offset") / clock.SECOND).alias("mean_offset_seconds"),
-        )
-    )
-    return counts.only_active(meter_days.where(F.col("shifted") > 0), sources.registry, rules)

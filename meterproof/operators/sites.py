@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.folders import Scratch
 from meterproof.frames import METER_DAY, union_all
 from meterproof.functions import clock
 from meterproof.functions.predicates import is_incomplete
-from meterproof.operators import bitmaps, counts
-from meterproof.operators.collection import reading_spacings
+from meterproof.operators import bitmaps, counts, feeds
 from meterproof.operators.graphs import connected_components, trace_roots
 from meterproof.operators.skew import lookup, with_group_total
 from meterproof.rules import Rules
@@ -58,6 +57,21 @@ def exceptions_explained_by_swaps(sources: Sources, rules: Rules, scratch: Scrat
     )
 
 
+def _silences(hes: DataFrame, rules: Rules, shortest: int, longest: int) -> DataFrame:
+    """Neighbouring successful times, ``earlier`` and ``later``, from ``shortest`` to ``longest`` apart.
+
+    No silence fits inside a period as long as the shortest, so each period's first and last time will do.
+    """
+    return (
+        feeds.hes_successes(hes, rules)
+        .groupBy("mtr_number", clock.floor_to("micros", shortest))
+        .agg(F.min("micros").alias("later"), F.max("micros").alias("last"))
+        .withColumn("earlier", F.lag("last").over(Window.partitionBy("mtr_number").orderBy("later")))
+        .where((F.col("later") - F.col("earlier")).between(shortest, longest))
+        .select("mtr_number", "earlier", "later")
+    )
+
+
 def _links_by_two_silences(silences: DataFrame, scratch: Scratch) -> DataFrame:
     """Enough links to connect all meters that share two silences, without pairing a silence's meters.
 
@@ -106,8 +120,7 @@ def shared_outage_groups(
     longest: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """Group active meters that fell silent and came back at the very same times at least twice."""
-    length = F.col("later") - F.col("earlier")
-    silences = reading_spacings(hes, rules).where(length.between(clock.span(shortest), clock.span(longest)))
+    silences = _silences(hes, rules, clock.span(shortest), clock.span(longest))
     links = _links_by_two_silences(scratch.keep(counts.only_active(silences, registry, rules)), scratch)
     groups = connected_components(links, scratch).toDF("mtr_number", "group_name")
     return with_group_total(groups, ["group_name"], ["mtr_number"], "group_size", F.lit(1))

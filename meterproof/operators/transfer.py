@@ -7,18 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterproof.frames import METER_DAY, join_null_safe
+from meterproof.frames import METER_DAY, join_null_safe, union_all
 from meterproof.functions import clock
 from meterproof.functions.bits import bits_in_hour, without
 from meterproof.operators import bitmaps, feeds
 from meterproof.operators.counts import only_active
-from meterproof.operators.reconciliation import first_arrivals
 from meterproof.operators.registry import meter_vendors
 from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
 
+def _lags(sources: Sources, rules: Rules) -> DataFrame:
+    """For each reading that both systems hold, the ``lag`` in microseconds between their first copies."""
+    first_received, first_loaded = (F.min(clock.to_micros(name)) for name in ("received_at", "loaded_at"))
+    return (
+        union_all(
+            feeds.hes_successes(sources.hes, rules).select("mtr_number", "micros", "received_at"),
+            feeds.mdm_by_time(sources.mdm).select("mtr_number", "micros", "loaded_at"),
+        )
+        .groupBy("mtr_number", "micros")
+        .agg((first_loaded - first_received).alias("lag"))
+        .where(F.col("lag").isNotNull())
+        .select(clock.day_of("micros").alias("read_date"), "mtr_number", "lag")
+    )
+
+
 def lag_percentiles(sources: Sources, rules: Rules, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Exact nearest-rank percentiles, per day and vendor, of the time from one system to the other.
 
@@ -26,14 +40,8 @@ def lag_percentiles(sources: Sources, rules: Rules, percents: Sequence[int] = (5
     lie before each minute, and each minute is then ranked on its own.
     """
     group = ["read_date", "hes_vendor_id"]
-    lag = clock.to_micros("first_loaded_at") - clock.to_micros("first_received_at")
-    lags = (
-        first_arrivals(feeds.hes_successes(sources.hes, rules), feeds.mdm_by_time(sources.mdm))
-        .where(F.col("first_received_at").isNotNull() & F.col("first_loaded_at").isNotNull())
-        .select(clock.day_of("micros").alias("read_date"), "mtr_number", lag.alias("lag"))
-    )
     histogram = (
-        lookup(lags, meter_vendors(sources.registry, rules), ["mtr_number"])
+        lookup(_lags(sources, rules), meter_vendors(sources.registry, rules), ["mtr_number"])
         .groupBy(*group, "lag")
         .count()
         .withColumn("minute", clock.whole_steps("lag", clock.MINUTE))

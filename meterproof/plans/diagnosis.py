@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.days import Days
 from meterproof.folders import Scratch
-from meterproof.operators import collection, contact, energy, reconciliation, registry, sites, slots
+from meterproof.operators import clocks, contact, energy, reconciliation, registry, sites, slots
 from meterproof.operators.counts import meter_day_counts
 from meterproof.operators.exceptions import numbered
 from meterproof.operators.registry_history import flagged_as_of_day
@@ -54,13 +54,13 @@ def energy_reconciliation(spark: SparkSession, data_dir: str, *, rules: Rules =
 
 def clock_offset_match(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Tell drifting meter clocks from real losses, by matching readings to the nearest interval."""
-    return reconciliation.clock_offsets(Sources.from_folder(spark, data_dir), rules)
+    return clocks.clock_offsets(Sources.from_folder(spark, data_dir), rules, Scratch(spark))
 
 
 def clock_jumps(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Find meters whose clock jumped so far that their readings fall on days that nobody validates."""
     meters, hes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, HES)
-    return collection.clock_jumps(meters, hes, rules)
+    return clocks.clock_jumps(meters, hes, rules)
 
 
 def misbooked_exceptions(

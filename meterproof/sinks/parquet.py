@@ -24,9 +24,10 @@ from meterproof.functions.day_keys import dated_on
 class Table:
     """A Parquet table that reads as empty until it is first written."""
 
-    def __init__(self, folder: Folder, schema: str) -> None:
+    def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = ()) -> None:
         self.folder = folder
         self.schema = schema
+        self.partition_by = tuple(partition_by)
         self._fields = StructType.fromDDL(schema)
 
     @property
@@ -58,7 +59,11 @@ class Table:
         return rows.selectExpr(*casts).toDF(*self.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._typed(rows).write
+        rows = self._typed(rows)
+        if not self.partition_by:
+            return rows.write
+        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+        return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
 
 
 class DayTable(Table):
@@ -69,7 +74,7 @@ class DayTable(Table):
     """
 
     def __init__(self, folder: Folder, schema: str, day_column: str = "read_date") -> None:
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, [day_column])
         self.day_column = day_column
 
     def stored_days(self) -> Days:
@@ -129,7 +134,3 @@ class DayTable(Table):
     def _overwrite_days_of(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        return self._typed(rows).hint("rebalance", self.day_column).write.partitionBy(self.day_column)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterproof.frames import run_together
 from meterproof.functions.clock import moment
 from meterproof.sources.schemas import HES, MDM, REGISTRY, Layout
 
@@ -33,7 +35,8 @@ class Sources:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Sources:
         """Read the tables from ``<data_dir>/<table name>.parquet``."""
-        return cls(*(read_table(spark, data_dir, layout) for layout in (REGISTRY, HES, MDM)))
+        reads = (partial(read_table, spark, data_dir, layout) for layout in (REGISTRY, HES, MDM))
+        return cls(*run_together(spark, *reads))
 
     @classmethod
     def from_catalog(

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from meterproof.days import ONE_DAY, Days
-from meterproof.operators import collection, deliveries, energy, hindsight, reconciliation
+from meterproof.operators import clocks, deliveries, energy, hindsight, reconciliation
 from meterproof.rules import DEFAULT_RULES as RULES
 from meterproof.sources.schemas import FILES
 from tests.support import at, loaded, meter, rows_of, sent, sources, table, times
@@ -53,7 +53,7 @@ def test_a_clock_has_jumped_only_beyond_the_limits(spark):
     hes = sent("A", [reset, reset, *within_limits], arrived=now) + sent("A", [reset], arrived=at(NEXT))
     hes += sent("A", [at(NEXT, 1)], ("Failed", None), arrived=now) + sent("unknown", [reset], arrived=now)
     given = sources(spark, [meter("A", vendor=7)], hes)
-    assert rows_of(collection.clock_jumps(given.registry, given.hes, RULES)) == [
+    assert rows_of(clocks.clock_jumps(given.registry, given.hes, RULES)) == [
         ("A", "behind", 1, reset, reset, now, at(NEXT), 7)
     ]
 

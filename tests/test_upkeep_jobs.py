@@ -98,8 +98,8 @@ def test_screening_quarantines_rows_unchanged(spark, folder):
     faulty = [("A ", "20260517", at(DAY), -1, at(NEXT)), ("A", "20260517 ", None, None, at(NEXT))]
     mdm = table(spark, MDM, loaded("A", DAY, [at(DAY)] * 2) + faulty)
     loading.screen_mdm(table(spark, REGISTRY, [meter("A"), meter("A", status=0)]), mdm, folder)
-    assert spark.read.parquet(f"{folder.path}/clean_intervals/read_date={DAY}").count() == 2
-    stored = spark.read.parquet(f"{folder.path}/faulty_intervals")
+    assert spark.read.parquet(f"{folder.path}/screened_intervals/lot=clean/day={DAY}").count() == 2
+    stored = spark.read.parquet(f"{folder.path}/screened_intervals/lot=quarantine")
     assert rows_of(stored, *MDM.columns, "verdict") == [
         (*faulty[1], "bad_day_key"),
         (*faulty[0], "unknown_meter"),
