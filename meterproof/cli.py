@@ -20,7 +20,7 @@ from meterproof.jobs import validation
 from meterproof.jobs.backfill import Progress, backfill
 from meterproof.jobs.incremental import CountStore
 from meterproof.jobs.ledger import Ledger
-from meterproof.jobs.loading import IntervalStore
+from meterproof.jobs.loading import DeliveryStore, IntervalStore
 from meterproof.jobs.nightly import run_night
 from meterproof.plans.catalog import PLANS
 from meterproof.rules import DEFAULT_RULES, Rules
@@ -28,12 +28,13 @@ from meterproof.session import build_session
 from meterproof.sinks.jdbc import SlotDatabase
 from meterproof.sinks.targets import DatedTables, SlotFolders, Target
 from meterproof.sources import jdbc
+from meterproof.sources.csv_files import read_deliveries
 from meterproof.sources.schemas import CHANGES, FILES, HES, MDM, REGISTRY
 from meterproof.sources.tables import Sources, read_table
 from meterproof.streaming.alerts import FailureRates, MeterSilences, OverdueTransfers
 from meterproof.streaming.counts import LiveExceptions, LiveHesCounts
 from meterproof.streaming.downstream_days import DayClosing, DayCompletion
-from meterproof.streaming.intake import FileIntake
+from meterproof.streaming.intake import FileIntake, PlainFileIntake
 
 log = logging.getLogger("meterproof")
 
@@ -47,7 +48,7 @@ _METER_STREAMS = {
     "silences": MeterSilences,
     "failure-rates": FailureRates,
 }
-_FILE_STREAM = "file-intake"
+_FILE_STREAMS = {"file-intake": FileIntake, "csv-intake": PlainFileIntake}
 
 
 def _rules(args: Namespace, usual: Rules = DEFAULT_RULES) -> Rules:
@@ -114,6 +115,11 @@ def _morning_check(spark: SparkSession, args: Namespace) -> None:
     Ledger(Folder(spark, args.target)).record(sources, _days(args), Days([args.on]), _rules(args))
 
 
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load the CSV files in a folder that aren't loaded yet, and quarantine their unreadable lines."""
+    DeliveryStore(Folder(spark, args.target)).load(read_deliveries(spark.read, args.landing))
+
+
 def _merge_load(spark: SparkSession, args: Namespace) -> None:
     """Merge one load of downstream rows into the table of current intervals."""
     IntervalStore(Folder(spark, args.target)).merge(MDM.conform(spark.read.parquet(args.load)))
@@ -122,8 +128,8 @@ def _merge_load(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the folders in which its feeds land."""
     folder = Folder(spark, args.target)
-    if args.job == _FILE_STREAM:
-        job = FileIntake(folder, _rules(args))
+    if args.job in _FILE_STREAMS:
+        job = _FILE_STREAMS[args.job](folder, _rules(args))
     elif args.registry:
         registry = REGISTRY.conform(spark.read.parquet(args.registry))
         job = _METER_STREAMS[args.job](folder, registry, _rules(args))
@@ -206,7 +212,7 @@ def _add_database(parser: ArgumentParser) -> None:
 
 
 def _add_stream(parser: ArgumentParser) -> None:
-    parser.add_argument("job", choices=[_FILE_STREAM, *_METER_STREAMS])
+    parser.add_argument("job", choices=[*_FILE_STREAMS, *_METER_STREAMS])
     parser.add_argument("--landing", nargs="+", required=True, help="one folder per feed, upstream first")
     parser.add_argument("--registry", help="Parquet file or folder of the meter registry")
     pace = parser.add_mutually_exclusive_group()
@@ -242,6 +248,8 @@ def _parser() -> ArgumentParser:
     check.add_argument("--on", required=True, metavar="yyyyMMdd", help="date of the check")
     refresh = command("refresh", _refresh, _add_source, _add_target, _add_rules)
     refresh.add_argument("--until", type=datetime.fromisoformat, help="leave rows that arrive from then on")
+    load = command("load-csv", _load_csv, _add_target)
+    load.add_argument("--landing", required=True, help="folder into which head ends drop their files")
     merge = command("merge-load", _merge_load, _add_target)
     merge.add_argument("--load", required=True, help="Parquet file or folder")
     command("stream", _stream, _add_stream, _add_target, _add_rules)

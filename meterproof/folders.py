@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -74,14 +75,13 @@ class Scratch:
         self.folder.create()
         self._file_system, self._location = self.folder._resolve()
         self._file_system.deleteOnExit(self._location)
-        self._tables = 0
+        self._numbers = itertools.count(1)
 
-    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return the written table."""
-        self._tables += 1
-        path = (self.folder / f"table-{self._tables}").path
-        rows.write.partitionBy(*partition_by).parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        path = (self.folder / f"table-{next(self._numbers)}").path
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
         return self

@@ -15,8 +15,6 @@ from pyspark.sql.types import StructType
 # The key of every daily result.
 METER_DAY = ["read_date", "mtr_number"]
 
-JOBS_AT_ONCE = 8
-
 
 def union_all(*tables: DataFrame) -> DataFrame:
     """Put tables below one another, with nulls in the columns that one of them lacks."""
@@ -38,7 +36,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), fields)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: int = JOBS_AT_ONCE) -> list:
+def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: int = 8) -> list:
     """Submit independent Spark actions side by side, so that none leaves the cluster idle for the next.
 
     Returns their results in order. All actions end before the first error, if any, is raised.

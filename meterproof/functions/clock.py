@@ -66,6 +66,16 @@ def day_of(micros: Column | str) -> Column:
     return F.date_from_unix_date(whole_steps(micros, DAY).cast("int"))
 
 
+def date_of(time: Column | str) -> Column:
+    """The date of a wall-clock time."""
+    return day_of(to_micros(time))
+
+
+def elapsed(start: Column | str, end: Column | str) -> Column:
+    """The microseconds from one wall-clock time to another."""
+    return to_micros(end) - to_micros(start)
+
+
 def midnight(day: Column | str) -> Column:
     """The microsecond at which a date begins."""
     return F.unix_date(day).cast("long") * DAY

@@ -45,16 +45,22 @@ def changed_counts(known: DataFrame, fresh: DataFrame, rules: Rules) -> DataFram
 
 
 class SeenReadings(DayTable):
-    """An append-only table of bitmaps. Taking in the same one twice is harmless, as readers merge them."""
+    """The bitmaps taken in so far. Taking in the same one twice is harmless, as readers merge them.
 
-    def __init__(self, folder: Folder) -> None:
+    A day is merged for good after ``most_appends``, so reading it costs no more however often it is added to.
+    """
+
+    def __init__(self, folder: Folder, most_appends: int = 12) -> None:
         schema = "read_date date, mtr_number string, anchor bigint, hes_bits bigint, mdm_bits bigint"
         super().__init__(folder / "seen_readings", schema)
+        self.most_appends = most_appends
 
-    def remember(self, fresh: DataFrame) -> None:
-        """Append bitmaps, which may have the bits of one system only."""
-        absent = {name: F.lit(None) for name in self.columns if name not in fresh.columns}
-        self.append(fresh.withColumns(absent) if absent else fresh)
+    def remember(self, fresh: DataFrame, days: Days) -> None:
+        """Add bitmaps that lie within ``days``. They may have the bits of one system only."""
+        if days:
+            absent = {name: F.lit(None) for name in self.columns if name not in fresh.columns}
+            self.append(fresh.withColumns(absent) if absent else fresh)
+            self.compact(days, bitmaps.merge, self.most_appends)
 
     @contextmanager
     def taking_in(self, fresh: DataFrame, registry: DataFrame, rules: Rules) -> Iterator[DataFrame]:
@@ -68,8 +74,7 @@ class SeenReadings(DayTable):
             days = self.days_in(fresh)
             changes = changed_counts(self.read(days), fresh, rules)
             yield scratch.keep(counts.only_active(changes, registry, rules))
-            if days:
-                self.remember(fresh)
+            self.remember(fresh, days)
 
 
 class CountStore:

@@ -9,6 +9,7 @@ from meterproof.days import Days
 from meterproof.folders import Folder, Scratch
 from meterproof.frames import METER_DAY, small_table, union_all
 from meterproof.operators import hindsight
+from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable, Table
 from meterproof.sources.tables import Sources
@@ -43,14 +44,10 @@ class Ledger:
     def read(self) -> DataFrame:
         """One row per entry. It is ``still_open`` if the latest check of its day flagged it."""
         latest = self.checked.read().groupBy("read_date").agg(F.max("check_date").alias("latest_check"))
-        return (
-            self.entries.read()
-            .join(latest, "read_date")
-            .select(
-                *METER_DAY,
-                F.array_min("flagged_on").alias("first_flagged_on"),
-                F.array_max("flagged_on").alias("last_flagged_on"),
-                F.size("flagged_on").cast("long").alias("times_flagged"),
-                (F.array_max("flagged_on") >= F.col("latest_check")).alias("still_open"),
-            )
+        return lookup(self.entries.read(), latest, ["read_date"]).select(
+            *METER_DAY,
+            F.array_min("flagged_on").alias("first_flagged_on"),
+            F.array_max("flagged_on").alias("last_flagged_on"),
+            F.size("flagged_on").cast("long").alias("times_flagged"),
+            (F.array_max("flagged_on") >= F.col("latest_check")).alias("still_open"),
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterproof.days import Days
 from meterproof.folders import Folder, Scratch
 from meterproof.frames import run_together, union_all
+from meterproof.functions.clock import date_of
 from meterproof.operators import feeds, readings
 from meterproof.operators.deliveries import FIELDS, parse_deliveries
 from meterproof.operators.registry_history import change_fault, merge_changes
@@ -21,6 +22,8 @@ from meterproof.sources.schemas import CHANGES, HES, MDM
 
 log = logging.getLogger(__name__)
 
+_LINE = ["file_id", "line_no"]
+
 
 class RowsUnaccountedFor(RuntimeError):
     """What a job stored doesn't add up to what it read."""
@@ -33,14 +36,12 @@ def _check_total(what: str, read: int, stored: int) -> None:
 
 
 def _with_date(rows: DataFrame, name: str, time: str) -> DataFrame:
-    return rows.withColumn(name, F.col(time).cast("date"))
+    return rows.withColumn(name, date_of(time))
 
 
 class DeliveryStore:
     """Upstream readings from delivered CSV files, by reading date, and the lines that were unreadable."""
 
-    _LINE = ["file_id", "line_no"]
-
     def __init__(self, folder: Folder) -> None:
         self.spark = folder.spark
         self.readings = DayTable(
@@ -59,18 +60,24 @@ class DeliveryStore:
         Files are recorded as loaded last of all. If a load stops early, the next one reads them again
         and adds only the lines that are still missing.
         """
-        new_files = files.join(self.loaded_files.read(), "file_id", "left_anti")
+        # Text is stored compressed and is costly to parse, so it is spread by its real size first.
+        new_files = files.join(self.loaded_files.read(), "file_id", "left_anti").hint("rebalance")
         unreadable = F.col("verdict") != "loaded"
+        for_storage = {
+            "raw_line": F.when(unreadable, F.col("raw_line")),
+            "read_date": date_of("meter_time"),
+            "received_on": F.when(unreadable, date_of("received_at")),
+        }
         with Scratch(self.spark) as scratch:
-            parsed = parse_deliveries(new_files, require_energy)
-            lines = scratch.keep(parsed.withColumn("raw_line", F.when(unreadable, F.col("raw_line"))))
-            if count := lines.count():
-                good = _with_date(lines.where(~unreadable), "read_date", "meter_time")
-                bad = _with_date(lines.where(unreadable), "received_on", "received_at")
+            lines = scratch.keep(parse_deliveries(new_files, require_energy).withColumns(for_storage))
+            count, read_on, received_on = lines.agg(
+                F.count("*"), F.collect_set("read_date"), F.collect_set("received_on")
+            ).first()
+            if count:
                 run_together(
                     self.spark,
-                    lambda: self.readings.insert_new(good, self._LINE),
-                    lambda: self.quarantine.insert_new(bad, self._LINE),
+                    partial(self.readings.insert_new, lines.where(~unreadable), _LINE, Days(read_on)),
+                    partial(self.quarantine.insert_new, lines.where(unreadable), _LINE, Days(received_on)),
                 )
                 self.loaded_files.append(lines.select("file_id").distinct())
         log.info("%d new lines read from delivered files", count)
@@ -79,7 +86,7 @@ class DeliveryStore:
     def lines(self) -> DataFrame:
         """Every stored line with its verdict and, if it was loaded, its typed fields."""
         loaded = self.readings.read().withColumn("verdict", F.lit("loaded"))
-        return union_all(loaded, self.quarantine.read()).select(*self._LINE, "verdict", *FIELDS)
+        return union_all(loaded, self.quarantine.read()).select(*_LINE, "verdict", *FIELDS)
 
     def added_to(self, hes: DataFrame, days: Days) -> DataFrame:
         """An upstream table together with the delivered readings of ``days``."""
@@ -154,7 +161,7 @@ def screen_mdm(registry: DataFrame, mdm: DataFrame, folder: Folder) -> DataFrame
     is_clean = F.col("verdict") == "clean"
     places = {
         "lot": F.when(is_clean, "clean").otherwise("quarantine"),
-        "day": F.when(is_clean, F.col("read_date")).otherwise(F.col("loaded_at").cast("date")),
+        "day": F.when(is_clean, F.col("read_date")).otherwise(date_of("loaded_at")),
     }
     store.overwrite(readings.screen_rows(registry, mdm.select(*MDM.columns)).withColumns(places))
     stored = store.read()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.frames import METER_DAY, union_all
+from meterproof.functions import clock
 from meterproof.functions.predicates import is_flagged, succeeded
 from meterproof.operators import bitmaps, counts, feeds
 from meterproof.operators.bitmaps import BITMAP_KEY
@@ -34,7 +35,7 @@ def reporting_traits(sources: Sources, rules: Rules, days: Days | None = None) -
     """
 
     def delay(time: str, arrival: str) -> Column:
-        return (F.col(arrival) - F.col(time)).cast("long") / 3600
+        return clock.elapsed(time, arrival) / clock.HOUR
 
     def totals(system: str) -> list[Column]:
         return [

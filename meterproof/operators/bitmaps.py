@@ -19,6 +19,7 @@ from meterproof.frames import METER_DAY, union_all
 from meterproof.functions.bits import BITMAP_WIDTH, anchor_of, bit_of, or_empty, without
 from meterproof.functions.clock import QUARTER_HOUR, day_of, to_micros
 from meterproof.operators import feeds
+from meterproof.operators.skew import splittable_join
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
@@ -122,9 +123,9 @@ def times_not_in(deliveries: DataFrame, known: DataFrame) -> DataFrame:
     """Unpack the times of ``deliveries`` that the merged bitmaps ``known`` lack.
 
     Both have one column of bits. ``deliveries`` may have many rows per key, typically one for each moment
-    of arrival; adaptive execution splits a key that has too many. Only the times that are left over
-    become rows again, so the readings that both tables hold are never shuffled one by one.
+    of arrival. Only the times that are left over become rows again, so the readings that both tables hold
+    are never shuffled one by one.
     """
     (sent,), (held,) = _bit_columns(deliveries), _bit_columns(known)
-    compared = deliveries.join(known.withColumnRenamed(held, "known_bits"), BITMAP_KEY, "left")
+    compared = splittable_join(deliveries, known.withColumnRenamed(held, "known_bits"), BITMAP_KEY, "left")
     return unpack(compared, without(sent, "known_bits")).drop("anchor", sent, "known_bits")

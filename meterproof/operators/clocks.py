@@ -13,6 +13,7 @@ from meterproof.functions import clock
 from meterproof.functions.bits import in_both, without
 from meterproof.operators import bitmaps, counts, feeds
 from meterproof.operators.registry import meter_vendors
+from meterproof.operators.skew import splittable_join
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
@@ -22,13 +23,10 @@ def _intervals_near(readings: DataFrame, matched: DataFrame, reach: int) -> Data
     at, quarter = F.col("micros"), clock.QUARTER_HOUR
     reached = F.sequence(clock.floor_to(at - reach, quarter), at + reach, F.lit(quarter))
     quarters = readings.select("mtr_number", F.explode(reached).alias("micros"))
-    near = bitmaps.merge(bitmaps.of_timed_rows(quarters, "near_bits"))
-    loaded = (
-        matched.where(F.col("mdm_bits").isNotNull())
-        .withColumn("half_day", clock.floor_to("anchor", clock.HALF_DAY))
-        .join(near.selectExpr("mtr_number", "anchor AS half_day", "near_bits"), ["mtr_number", "half_day"])
-    )
-    return bitmaps.unpack(loaded, in_both("mdm_bits", "near_bits"))
+    near = bitmaps.merge(bitmaps.of_timed_rows(quarters, "near_bits")).withColumnRenamed("anchor", "half_day")
+    loaded = matched.where("mdm_bits != 0").withColumn("half_day", clock.floor_to("anchor", clock.HALF_DAY))
+    marked = splittable_join(loaded, near, [*METER_DAY, "half_day"])
+    return bitmaps.unpack(marked, in_both("mdm_bits", "near_bits"))
 
 
 def _nearest_offsets(readings: DataFrame, intervals: DataFrame, reach: int) -> DataFrame:

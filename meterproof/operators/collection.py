@@ -12,7 +12,7 @@ from meterproof.functions.predicates import failed, succeeded
 from meterproof.operators import bitmaps, feeds
 from meterproof.operators.bitmaps import BITMAP_KEY
 from meterproof.operators.registry import meter_profiles, meter_vendors
-from meterproof.operators.skew import lookup, neighbouring_times, with_group_total
+from meterproof.operators.skew import lookup, neighbouring_times, splittable_join, with_group_total
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
@@ -93,9 +93,9 @@ def _troubled_readings(hes: DataFrame, rules: Rules) -> DataFrame:
     troubled = bitmaps.merge(bitmaps.of_timed_rows(attempts.where(failed(rules)), "troubled_bits"))
     outcomes = {"success_bits": succeeded(rules), "failure_bits": failed(rules)}
     deliveries = bitmaps.merge(bitmaps.of_timed_rows(attempts, "tried_bits", by=["received_at"], **outcomes))
-    received = clock.to_micros("received_at")
+    marked, received = splittable_join(deliveries, troubled, BITMAP_KEY), clock.to_micros("received_at")
     return (
-        bitmaps.unpack(deliveries.join(troubled, BITMAP_KEY), in_both("tried_bits", "troubled_bits"))
+        bitmaps.unpack(marked, in_both("tried_bits", "troubled_bits"))
         .groupBy(*METER_DAY, "micros")
         .agg(
             F.min(F.when(holds("success_bits", "micros"), received)).alias("first_success"),

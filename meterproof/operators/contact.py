@@ -1,16 +1,16 @@
-"""Meters that have gone quiet. Having no counts, they are invisible to the flag rule."""
+"""Meters that have gone quiet or never spoke. Having no counts, they are invisible to the flag rule."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.days import ONE_DAY, Days
 from meterproof.frames import METER_DAY, union_all
-from meterproof.functions.clock import moment
-from meterproof.functions.day_keys import each_day
+from meterproof.functions.clock import day_of, moment
+from meterproof.functions.day_keys import dated_on, each_day
 from meterproof.operators import bitmaps, feeds
 from meterproof.operators.registry import active_meters, meter_profiles
 from meterproof.rules import Rules
@@ -22,7 +22,7 @@ def silent_meter_days(sources: Sources, rules: Rules, days: Days) -> DataFrame:
     tried = feeds.hes_attempts(sources.hes).where(F.col("meter_time") < moment(days.last + ONE_DAY))
     day = F.col("read_date")
     sightings = (
-        tried.select(F.col("meter_time").cast("date").alias("read_date"), "mtr_number")
+        tried.select(day_of("micros").alias("read_date"), "mtr_number")
         .union(bitmaps.downstream(sources.mdm).select(*METER_DAY))
         .groupBy("mtr_number")
         .agg(
@@ -71,3 +71,30 @@ def last_contact(
         .join(latest, "mtr_number", "left")
         .withColumn("standing", standing)
     )
+
+
+def commissioning_progress(profiles: DataFrame, meter_days: DataFrame, days: Days) -> DataFrame:
+    """How far each active meter that was installed on one of ``days`` has come towards a complete day.
+
+    The ``stage`` reached is ``complete``, ``downstream``, ``upstream`` or ``silent``. Readings dated before
+    the installation, such as those from a test bench, don't count.
+    """
+
+    def first_day(condition: Column) -> Column:
+        return F.min(F.when(condition & (F.col("read_date") >= F.col("installed_on")), F.col("read_date")))
+
+    milestones = {
+        "upstream": first_day(F.col("hes_cnt") > 0),
+        "downstream": first_day(F.col("blp_cnt") > 0),
+        "complete": first_day(F.col("blp_cnt") >= F.col("quota")),
+    }
+    reached = (F.when(day.isNotNull(), name) for name, day in reversed(milestones.items()))
+    return (
+        profiles.where(dated_on("installed_on", days))
+        .join(meter_days, "mtr_number", "left")
+        .groupBy("mtr_number", "hes_vendor_id", "installed_on")
+        .agg(
+            *(day.alias(f"first_{name}_on") for name, day in milestones.items()),
+            F.coalesce(*reached, F.lit("silent")).alias("stage"),
+        )
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterproof.days import Days
 from meterproof.functions import clock
 from meterproof.operators import feeds
 from meterproof.operators.readings import latest_energy
@@ -15,14 +16,19 @@ from meterproof.rules import Rules
 USABLE_ENERGY = (0, 100_000)
 
 
-def slot_values(registry: DataFrame, mdm: DataFrame, rules: Rules) -> DataFrame:
+def with_usable_energy(rows: DataFrame) -> DataFrame:
+    """The rows whose energy is a measurement."""
+    return rows.where(F.col("energy_wh").between(*USABLE_ENERGY))
+
+
+def slot_values(registry: DataFrame, mdm: DataFrame, rules: Rules, days: Days | None = None) -> DataFrame:
     """The latest usable ``energy_wh`` of each active meter's slots, by their start in ``micros``.
 
     Rows are first reduced to quarter hours. A meter then has at most 96 a day, however many rows it
     sent, so the result can be, and is, partitioned by meter.
     """
     quarters = (
-        feeds.on_quarter_hours(feeds.mdm_by_time(mdm.where(F.col("energy_wh").between(*USABLE_ENERGY))))
+        feeds.on_quarter_hours(feeds.mdm_by_time(with_usable_energy(mdm), days))
         .groupBy("mtr_number", "micros")
         .agg(latest_energy("loaded_at").alias("energy_wh"), F.max("loaded_at").alias("loaded_at"))
     )
@@ -35,29 +41,35 @@ def slot_values(registry: DataFrame, mdm: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def fill_short_gaps(values: DataFrame, longest_gap: int = 4) -> DataFrame:
-    """Interpolate ``slot_values`` linearly across runs of at most ``longest_gap`` slots without one."""
+def bridged_values(values: DataFrame, longest_gap: int = 4) -> DataFrame:
+    """``slot_values`` by ``slot_start``, and the slots of each gap between them of at most ``longest_gap``.
+
+    A slot in a gap has no ``energy_wh``. Its ``estimate_wh`` lies on the line between the values beside the
+    gap, which is ``gap_slots`` long.
+    """
     in_order = Window.partitionBy("mtr_number").orderBy("micros")
     length = F.col("slot_minutes").cast("long") * clock.MINUTE
-    gap, step = F.col("gap_slots"), F.col("step")
+    energy, gap, step = F.col("energy_wh"), F.col("gap_slots"), F.col("step")
+    to_next = clock.whole_steps(F.lead("micros").over(in_order) - F.col("micros"), length)
     return (
-        values.withColumns(
-            {
-                "gap_slots": clock.whole_steps(F.lead("micros").over(in_order) - F.col("micros"), length) - 1,
-                "rise": F.lead("energy_wh").over(in_order) - F.col("energy_wh"),
-            }
-        )
-        .where(gap.between(1, longest_gap))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), gap)))
+        values.withColumns({"gap_slots": to_next - 1, "rise": F.lead(energy).over(in_order) - energy})
+        .withColumn("gap_slots", F.when(gap <= longest_gap, gap).otherwise(0).cast("int"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), gap)))
         .select(
             "mtr_number",
             clock.to_time(F.col("micros") + step * length).alias("slot_start"),
-            gap.cast("int").alias("gap_slots"),
-            (F.col("energy_wh") + F.col("rise") * step / (gap + 1)).alias("estimate_wh"),
+            F.when(step == 0, energy).alias("energy_wh"),
+            F.when(step > 0, gap).alias("gap_slots"),
+            F.when(step > 0, energy + F.col("rise") * step / (gap + 1)).alias("estimate_wh"),
         )
     )
 
 
+def fill_short_gaps(values: DataFrame, longest_gap: int = 4) -> DataFrame:
+    """Interpolate ``slot_values`` linearly across runs of at most ``longest_gap`` slots without one."""
+    return bridged_values(values, longest_gap).where(F.col("energy_wh").isNull()).drop("energy_wh")
+
+
 def energy_spikes(values: DataFrame, factor: int = 5, least_rise_wh: int = 100) -> DataFrame:
     """The ``slot_values`` that tower over both slots beside them, as a misplaced decimal point does.
 

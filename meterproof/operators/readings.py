@@ -28,7 +28,7 @@ def compact_readings(hes: DataFrame, rules: Rules) -> DataFrame:
             F.min("received_at").alias("first_received_at"),
             F.count("*").alias("copies"),
         )
-        .withColumn("read_date", F.col("meter_time").cast("date"))
+        .withColumn("read_date", clock.date_of("meter_time"))
     )
 
 

@@ -28,7 +28,7 @@ def meter_sketches(registry: DataFrame, hes: DataFrame, rules: Rules, days: Days
     """One HyperLogLog ``sketch`` of the reporting active meters for each vendor and day."""
     return (
         feeds.hes_successes(hes, rules, days)
-        .select(F.col("meter_time").cast("date").alias("read_date"), "mtr_number")
+        .select(clock.day_of("micros").alias("read_date"), "mtr_number")
         .distinct()
         .join(meter_vendors(registry, rules), "mtr_number")
         .groupBy(*VENDOR_DAY)
@@ -78,7 +78,7 @@ def heavy_senders(hes: DataFrame, share: float = 0.01) -> DataFrame:
     top = F.expr(f"approx_top_k(meter_number, {2 * most}, {_COUNTERS_PER_SENDER * most})")
     return (
         hes.where(F.col("meter_number").isNotNull())
-        .groupBy(F.col("received_at").cast("date").alias("arrival_date"))
+        .groupBy(clock.date_of("received_at").alias("arrival_date"))
         .agg(top.alias("top"), F.count("*").alias("day_rows"))
         .select("arrival_date", F.inline("top").alias("meter_number", "estimated_rows"), "day_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("day_rows"))

@@ -51,6 +51,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``lookup``, for a ``table`` that is too large to repeat. Adaptive execution splits hot keys.
+
+    Spark splits a join only if both sides come straight from a shuffle and no later step relies on its
+    partitioning. A table that was just aggregated by ``keys`` would thus prevent it. Joining on a hash of
+    the keys as well gives the join a partitioning of its own.
+    """
+    hashed_rows, hashed_table = (side.withColumn("key_hash", F.hash(*keys)) for side in (rows, table))
+    return hashed_rows.join(hashed_table, ["key_hash", *keys], how).drop("key_hash")
+
+
 def with_group_total(
     rows: DataFrame,
     group: Sequence[str],

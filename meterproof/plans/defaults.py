@@ -8,6 +8,7 @@ from meterproof.days import Days
 from meterproof.folders import Folder, new_shared_folder
 
 USUAL_RUN = Days.between("20260517", "20260524")
+USUAL_MONTH = Days.between("20260501", "20260531")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.days import Days
 from meterproof.folders import Scratch
-from meterproof.operators import clocks, contact, energy, reconciliation, registry, sites, slots
+from meterproof.operators import billing, clocks, contact, energy, reconciliation, registry, sites, slots
 from meterproof.operators.counts import meter_day_counts
 from meterproof.operators.exceptions import numbered
 from meterproof.operators.registry_history import flagged_as_of_day
@@ -103,6 +103,20 @@ def energy_spikes(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_
     return energy.energy_spikes(energy.slot_values(meters, mdm, rules))
 
 
+def late_corrections(
+    spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """List the meter-days whose energy changed after the day closed, so that their bills can be adjusted."""
+    meters, mdm = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, MDM)
+    return billing.late_corrections(meters, mdm, rules, days)
+
+
+def swap_overlaps(spark: SparkSession, data_dir: str, *, days: Days | None = None) -> DataFrame:
+    """Find days on which a meter and the one it replaced both report, so that a site may be billed twice."""
+    meters, mdm = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, MDM)
+    return billing.swap_overlaps(meters, mdm, days)
+
+
 def exceptions_as_of_day(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.days import Days
 from meterproof.operators import (
+    billing,
     collection,
+    contact,
     deliveries,
     hindsight,
     reconciliation,
@@ -18,7 +20,7 @@ from meterproof.operators import (
 )
 from meterproof.operators.counts import mdm_daily_counts, meter_day_counts
 from meterproof.operators.registry import meter_profiles
-from meterproof.plans.defaults import USUAL_RUN, output_folder
+from meterproof.plans.defaults import USUAL_MONTH, USUAL_RUN, output_folder
 from meterproof.rules import DEFAULT_RULES, Rules
 from meterproof.sinks.parquet import DayTable
 from meterproof.sources.schemas import FILES, HES, MDM, REGISTRY, VENDORS
@@ -106,6 +108,23 @@ def availability_by_deadline(
     return slots.availability_by_deadline(registry, mdm, rules, days)
 
 
+def daily_energy_totals(
+    spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Total each meter-day's energy, and grade it for billing as measured, estimated or incomplete."""
+    registry, mdm = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, MDM)
+    return billing.daily_totals(registry, mdm, rules, days)
+
+
+def commissioning_progress(
+    spark: SparkSession, data_dir: str, *, days: Days = USUAL_MONTH, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Follow newly installed meters to their first complete day, to find installations that got stuck."""
+    sources = Sources.from_folder(spark, data_dir)
+    profiles, counts = meter_profiles(sources.registry, rules), meter_day_counts(sources, rules, days)
+    return contact.commissioning_progress(profiles, counts, days)
+
+
 def flags_by_wait(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterproof.days import Days
 from meterproof.jobs import run_requests, validation
 from meterproof.operators import counts, exceptions, registry
-from meterproof.plans.defaults import USUAL_RUN, output_folder
+from meterproof.plans.defaults import USUAL_MONTH, USUAL_RUN, output_folder
 from meterproof.rules import DEFAULT_RULES, Rules
 from meterproof.sinks.targets import EXCEPTIONS, HES_COUNTS, MDM_COUNTS, DatedTables, SlotFolders
 from meterproof.sources.schemas import HES, MDM, REGISTRY, REQUESTS
@@ -19,7 +19,6 @@ from meterproof.sources.tables import Sources, read_table
 
 log = logging.getLogger(__name__)
 
-_WHOLE_MONTH = Days.between("20260501", "20260531")
 _MONTHLY_RUNS = (Days.between("20260416", "20260418"), USUAL_RUN, Days(["20260623"]))
 _DAILY_RULES = Rules(count_null_time=True)
 
@@ -141,7 +140,7 @@ def incomplete_meter_days(
 
 
 def run_summary(
-    spark: SparkSession, data_dir: str, *, days: Days = _WHOLE_MONTH, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, *, days: Days = USUAL_MONTH, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Report the size of each output on every day, empty days included."""
     sources = Sources.from_folder(spark, data_dir)

@@ -20,6 +20,9 @@ from meterproof.folders import Folder
 from meterproof.frames import join_null_safe, small_table
 from meterproof.functions.day_keys import dated_on
 
+# Spark names a data file after its task and after the write that it belongs to.
+_DATA_FILE = re.compile(r"part-[0-9]+-(?P<write>[0-9a-f-]{36})")
+
 
 class Table:
     """A Parquet table that reads as empty until it is first written."""
@@ -119,15 +122,20 @@ class DayTable(Table):
         else:
             self.replace(untouched.unionByName(self._typed(rows.where(keep))), days)
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str], days: Days | None = None) -> None:
-        """Append those of ``rows`` whose key isn't stored yet. Existing files are not touched.
-
-        If ``days`` are known that cover all of ``rows``, giving them saves the first look.
-        """
-        days = self.days_in(rows) if days is None else days
+    def insert_new(self, rows: DataFrame, keys: Sequence[str], days: Days) -> None:
+        """Append those of ``rows``, all within ``days``, whose key isn't stored yet. No file is rewritten."""
         if days:
             self.append(join_null_safe(rows, self.read(days).select(*keys), keys, "left_anti"))
 
+    def compact(self, days: Days, combine: Callable[[DataFrame], DataFrame], most_writes: int) -> None:
+        """Rewrite with ``combine`` those of ``days`` whose files stem from over ``most_writes`` writes."""
+        if crowded := Days(day for day in days if self._writes_to(day) > most_writes):
+            self._overwrite_days_of(combine(self.read(crowded)))
+
+    def _writes_to(self, day: date) -> int:
+        matches = (_DATA_FILE.match(name) for name in self._day_folder(day).names())
+        return len({match["write"] for match in matches if match})
+
     def _day_folder(self, day: date) -> Folder:
         return self.folder / f"{self.day_column}={day.isoformat()}"
 

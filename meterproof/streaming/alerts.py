@@ -11,7 +11,7 @@ from meterproof.days import Days
 from meterproof.folders import Folder, Scratch
 from meterproof.frames import METER_DAY, run_together, union_all
 from meterproof.functions import clock
-from meterproof.functions.bits import anchor_of, holds
+from meterproof.functions.bits import anchor_of, holds, without
 from meterproof.functions.predicates import failed, succeeded
 from meterproof.jobs.incremental import SeenReadings
 from meterproof.operators import bitmaps, feeds
@@ -22,7 +22,7 @@ from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable
 from meterproof.sources.schemas import HES, MDM
-from meterproof.streaming.base import CarriedState, StreamJob, latest_arrival
+from meterproof.streaming.base import CarriedState, StreamJob
 
 
 class OverdueTransfers(StreamJob):
@@ -58,22 +58,21 @@ class OverdueTransfers(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hes_now, mdm_now, dates = batch.agg(
+        rows = union_all(batch, self.undecided.before(batch_id))
+        hes_now, mdm_now, dates = rows.agg(
             F.max("received_at"), F.max("loaded_at"), F.collect_set(clock.day_of("micros"))
         ).first()
-        waiting = self.undecided.before(batch_id)
-        days = Days([*dates, *self.alerts.days_in(waiting)])
-        verdict = F.col("verdict")
+        days, verdict = Days(dates), F.col("verdict")
         with Scratch(self.spark) as scratch:
-            readings = scratch.keep(self._judged(union_all(batch, waiting), hes_now, mdm_now))
-            doubtful = scratch.keep(self._not_yet_decided(readings.where(verdict != "in_time"), days))
+            doubtful = self._judged(rows, hes_now, mdm_now).where(verdict != "in_time")
+            doubtful = scratch.keep(self._not_yet_decided(doubtful, days))
+            still_open = doubtful.where(verdict == "open")
             run_together(
                 self.spark,
-                lambda: self.undecided.save(doubtful.where(verdict == "open"), batch_id),
+                lambda: self.undecided.save(still_open, batch_id),
                 lambda: self._alert(doubtful.where(verdict == "overdue"), days),
             )
-            decided = bitmaps.of_timed_rows(readings.where(verdict != "open"), "hes_bits")
-            self.decided.remember(bitmaps.merge(decided))
+            self.decided.remember(self._all_but(rows, still_open), days)
 
     def finish(self) -> None:
         waiting = self.undecided.latest().where(F.col("received_at").isNotNull())
@@ -81,10 +80,10 @@ class OverdueTransfers(StreamJob):
 
     def _judged(self, rows: DataFrame, hes_now: datetime | None, mdm_now: datetime | None) -> DataFrame:
         """One row per reading, with its first arrivals and a verdict, given how far each feed has come."""
-        received, loaded, within = F.col("received_at"), F.col("loaded_at"), F.lit(self.within)
+        received, loaded, within = F.col("received_at"), F.col("loaded_at"), clock.span(self.within)
         # A reading that upstream has yet to report can't be received before the time its feed has reached.
-        in_time = loaded <= F.coalesce(received, clock.moment(hes_now)) + within
-        overdue = F.coalesce(loaded, clock.moment(mdm_now)) > received + within
+        in_time = clock.elapsed(F.coalesce(received, clock.moment(hes_now)), loaded) <= within
+        overdue = clock.elapsed(received, F.coalesce(loaded, clock.moment(mdm_now))) > within
         return (
             rows.groupBy("mtr_number", "micros")
             .agg(F.min(received).alias("received_at"), F.min(loaded).alias("loaded_at"))
@@ -97,6 +96,13 @@ class OverdueTransfers(StreamJob):
         placed = readings.withColumn("anchor", anchor_of("micros")).join(decided, BITMAP_KEY, "left")
         return placed.where(~holds("hes_bits", "micros")).select(*readings.columns)
 
+    @staticmethod
+    def _all_but(rows: DataFrame, still_open: DataFrame) -> DataFrame:
+        """The readings among ``rows`` that are no longer open, as bitmaps."""
+        every = bitmaps.of_timed_rows(rows, "all_bits")
+        undecided = bitmaps.of_timed_rows(still_open, "open_bits")
+        return bitmaps.merge(every, undecided).withColumn("hes_bits", without("all_bits", "open_bits"))
+
     def _alert(self, overdue: DataFrame, days: Days) -> None:
         alerts = lookup(overdue, active_meters(self.registry, self.rules), ["mtr_number"]).select(
             *METER_DAY,
@@ -147,7 +153,7 @@ class MeterSilences(StreamJob):
 
     def _pauses(self, earlier: DataFrame, contacts: DataFrame) -> DataFrame:
         """Each meter's ongoing pause, and those that ``contacts`` show to have ended after too long."""
-        now = clock.moment(latest_arrival(contacts, "silent_from"))
+        now = clock.moment(contacts.agg(F.max("silent_from")).first()[0])
         ended = F.col("resumed_at").isNotNull()
         ongoing = earlier.where(~ended).selectExpr("mtr_number", "silent_from", "too_long AS alerted")
         in_order = Window.partitionBy("mtr_number").orderBy(F.asc_nulls_first("period"))

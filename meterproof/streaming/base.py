@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterproof.folders import Folder
@@ -43,6 +41,11 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Settle whatever is still waiting. Call this only once the feeds have ended for good."""
 
+    def follow(self, feed: Layout, landing_dir: str) -> DataFrame:
+        """The stream of the rows that land in a folder, read with the feed's declared schema."""
+        reader = self.spark.readStream.schema(feed.schema)
+        return reader.option("recursiveFileLookup", "true").parquet(landing_dir)
+
     def start(self, *landing_dirs: str, every: str | None = None) -> StreamingQuery:
         """Start or resume, with one landing folder for each of ``feeds``.
 
@@ -51,12 +54,8 @@ class StreamJob(ABC):
         """
         if len(landing_dirs) != len(self.feeds):
             raise ValueError(f"give one landing folder for each of {[layout.name for layout in self.feeds]}")
-        streams = (
-            self.spark.readStream.schema(layout.schema).option("recursiveFileLookup", "true").parquet(path)
-            for layout, path in zip(self.feeds, landing_dirs)
-        )
         return (
-            self.prepare(*streams)
+            self.prepare(*map(self.follow, self.feeds, landing_dirs))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.process)
             .option("checkpointLocation", (self.folder / "progress").path)
@@ -65,11 +64,6 @@ class StreamJob(ABC):
         )
 
 
-def latest_arrival(rows: DataFrame, column: str) -> datetime | None:
-    """How far a feed has come. More rows may follow with this very time, but none with an earlier one."""
-    return rows.agg(F.max(column)).first()[0]
-
-
 class CarriedState:
     """A table that each batch derives from that of the batch before.
 

@@ -11,7 +11,6 @@ from meterproof.days import ONE_DAY, Days
 from meterproof.folders import Folder, Scratch
 from meterproof.frames import METER_DAY, run_together, union_all
 from meterproof.functions import clock
-from meterproof.functions.bits import holds
 from meterproof.jobs.incremental import SeenReadings
 from meterproof.operators import bitmaps, counts, feeds
 from meterproof.operators.bitmaps import BITMAP_KEY
@@ -20,7 +19,7 @@ from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable, Table
 from meterproof.sources.schemas import MDM
-from meterproof.streaming.base import StreamJob, latest_arrival
+from meterproof.streaming.base import StreamJob
 
 _LARGEST_QUOTA = clock.DAY // clock.QUARTER_HOUR
 
@@ -47,27 +46,29 @@ class DayCompletion(StreamJob):
             days = self.seen.days_in(loads)
             known = bitmaps.merge(self.seen.read(days).select(*BITMAP_KEY, "mdm_bits"))
             self.notices.insert_new(self._completions(loads, known), METER_DAY, days)
-            self.seen.remember(bitmaps.merge(loads.drop("loaded_at")))
+            self.seen.remember(bitmaps.merge(loads.drop("loaded_at")), days)
 
     def _completions(self, loads: DataFrame, known: DataFrame) -> DataFrame:
         """The meter-days that ``loads`` bring up to their quota, and the load with which they did."""
-        new_intervals = (
-            bitmaps.unpack(loads, F.col("mdm_bits"))
-            .groupBy(*BITMAP_KEY, "micros")
+        gains = (
+            bitmaps.times_not_in(loads, known)
+            .groupBy(*METER_DAY, "micros")
             .agg(F.min("loaded_at").alias("completed_at"))
-            .join(known, BITMAP_KEY, "left")
-            .where(~holds("mdm_bits", "micros"))
+            .groupBy(*METER_DAY, "completed_at")
+            .agg(F.count("*").alias("gained"))
         )
-        # The cut at the largest quota is made before the shuffle, so a flooding meter-day stays small.
-        place = F.row_number().over(Window.partitionBy(*METER_DAY).orderBy("completed_at"))
         held = known.groupBy(*METER_DAY).agg(F.sum(F.bit_count("mdm_bits")).alias("held"))
+        in_order = Window.partitionBy(*METER_DAY).orderBy("completed_at")
+        reached, quota = F.zeroifnull("held") + F.col("gained_so_far"), F.col("quota")
+        # Each of these loads gains an interval, so none beyond the largest quota can complete a day.
+        # Spark makes that cut before the shuffle, which keeps a flooding meter-day small.
         return (
-            new_intervals.select(*METER_DAY, "completed_at", place.alias("place"))
+            gains.withColumn("place", F.row_number().over(in_order))
             .where(F.col("place") <= _LARGEST_QUOTA)
+            .withColumn("gained_so_far", F.sum("gained").over(in_order))
             .join(held, METER_DAY, "left")
-            .withColumn("quota", F.zeroifnull("held") + F.col("place"))
-            .where(F.col("quota").isin(_LARGEST_QUOTA // 2, _LARGEST_QUOTA))
-            .join(self.quotas, ["mtr_number", "quota"])
+            .join(self.quotas, "mtr_number")
+            .where((reached >= quota) & (reached - F.col("gained") < quota))
             .select(*self.notices.columns)
         )
 
@@ -103,12 +104,13 @@ class DayClosing(StreamJob):
         late = lookup(batch.where("late"), active_meters(self.registry, self.rules), ["mtr_number"])
         # Each batch has a folder of its own for late rows, which a repeat of the batch replaces.
         diverted = Table(self.late_rows.folder / f"batch={batch_id}", self.late_rows.schema)
-        now, *_ = run_together(
-            self.spark,
-            lambda: latest_arrival(batch, "loaded_at"),
-            lambda: diverted.overwrite(late),
-            lambda: self.seen.remember(bitmaps.downstream(batch.where("NOT late"))),
-        )
+        run_together(self.spark, lambda: diverted.overwrite(late), lambda: self._count(batch))
+
+    def _count(self, batch: DataFrame) -> None:
+        """Take in the rows that came in time, and close the days that the feed has now left behind."""
+        open_day = F.when(~F.col("late"), F.col("read_date"))
+        now, dates = batch.agg(F.max("loaded_at"), F.collect_set(open_day)).first()
+        self.seen.remember(bitmaps.downstream(batch.where("NOT late")), Days(dates))
         if now is not None:
             self._close(Days(day for day in self._open_days() if day <= (now - self.open_for).date()))
 

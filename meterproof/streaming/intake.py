@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.folders import Folder, Scratch
-from meterproof.functions.predicates import succeeded
+from meterproof.functions import clock
+from meterproof.operators import bitmaps, feeds
 from meterproof.operators.deliveries import parse_deliveries
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable
-from meterproof.sources.schemas import FILES
+from meterproof.sources.csv_files import read_deliveries
+from meterproof.sources.schemas import FILES, Layout
 from meterproof.streaming.base import StreamJob
 
 
 class FileIntake(StreamJob):
-    """Stores each successful reading once, however often and however late it is delivered again."""
+    """Stores each successful reading once, however often and however late it is delivered again.
+
+    The stored readings are the job's only memory, so a repeated batch finds nothing left to add.
+    """
 
     feeds = (FILES,)
-    _READING = ["meter_number", "meter_time"]
 
     def __init__(self, folder: Folder, rules: Rules) -> None:
         super().__init__(folder)
@@ -30,13 +34,26 @@ class FileIntake(StreamJob):
 
     def prepare(self, files: DataFrame) -> DataFrame:
         lines = parse_deliveries(files, require_energy=False)
-        return lines.where(succeeded(self.rules)).select(*self._READING, "received_at")
+        return lines.select("meter_number", "meter_time", "status", "status_message", "received_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*self._READING).agg(F.min("received_at").alias("first_received_at"))
+        reading = F.col("mtr_number").alias("meter_number"), clock.to_time("micros").alias("meter_time")
         with Scratch(self.spark) as scratch:
-            dated = scratch.keep(firsts.withColumn("read_date", F.col("meter_time").cast("date")))
-            self.readings.insert_new(dated, self._READING)
+            delivered = scratch.keep(bitmaps.upstream(batch, self.rules, by=["received_at"]))
+            days = self.readings.days_in(delivered)
+            stored = bitmaps.of_timed_rows(feeds.hes_attempts(self.readings.read(days)), "hes_bits")
+            self.readings.append(
+                bitmaps.times_not_in(delivered, bitmaps.merge(stored))
+                .groupBy("read_date", *reading)
+                .agg(F.min("received_at").alias("first_received_at"))
+            )
 
     def read(self) -> DataFrame:
         return self.readings.read().drop("read_date")
+
+
+class PlainFileIntake(FileIntake):
+    """``FileIntake`` for a folder into which head ends drop the CSV files themselves."""
+
+    def follow(self, feed: Layout, landing_dir: str) -> DataFrame:
+        return read_deliveries(self.spark.readStream, landing_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +14,23 @@ from meterproof.functions import clock
 from meterproof.sources.schemas import Layout
 from meterproof.streaming.base import StreamJob
 
+_FOREVER = 2**62
 
-def _even_cuts(table: DataFrame, arrival: str, batches: int) -> list[int]:
-    """Arrival times, as whole minutes in microseconds, that cut a table into batches of similar size."""
+
+def _periods(table: DataFrame, arrival: str, count: int) -> list[tuple[int, int]]:
+    """Half-open spans of arrival time, in microseconds, that hold similar shares of a table's rows."""
     minute = clock.whole_steps(clock.to_micros(arrival), clock.MINUTE)
-    shares = [done / batches for done in range(1, batches + 1)]
+    shares = [done / count for done in range(1, count + 1)]
     per_minute = table.groupBy(minute.alias("minute")).count()
     cuts = per_minute.agg(F.percentile("minute", shares, F.col("count"))).first()[0] or []
-    return [int(cut) * clock.MINUTE for cut in cuts[:-1]]
+    return list(pairwise([-_FOREVER, *(int(cut) * clock.MINUTE for cut in cuts[:-1]), _FOREVER]))
 
 
-def _write_batches(table: DataFrame, layout: Layout, folder: Folder, cuts: list[int]) -> None:
-    """Write a table's rows to the subfolders ``batch=0``, ``batch=1`` and so on, by their arrival."""
-    passed = ((F.col(layout.arrival) >= clock.to_time(F.lit(cut))).cast("int") for cut in cuts)
-    typed = (F.col(name).cast(kind) for name, kind in layout.columns.items() if name in table.columns)
-    table.select(*typed, sum(passed, F.lit(0)).alias("batch")).write.partitionBy("batch").parquet(folder.path)
+def _write_instalment(table: DataFrame, feed: Layout, period: tuple[int, int], folder: Folder) -> None:
+    start, end = period
+    typed = (F.col(name).cast(kind) for name, kind in feed.columns.items() if name in table.columns)
+    arrived = table.where(clock.to_micros(feed.arrival).between(start, end - 1))
+    arrived.select(*typed).write.parquet(folder.path)
 
 
 def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
@@ -36,17 +39,19 @@ def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
     The rows land unchanged, in ``batches`` instalments. The job stops after each instalment and resumes
     from its saved progress for the next, as it does under a scheduler.
     """
-    cuts = _even_cuts(tables[0], job.feeds[0].arrival, batches)
+    periods = _periods(tables[0], job.feeds[0].arrival, batches)
     with Scratch(job.spark) as scratch:
-        held = [scratch.folder / "held" / layout.name for layout in job.feeds]
-        landing = [scratch.folder / "landing" / layout.name for layout in job.feeds]
-        copies = zip(tables, job.feeds, held, strict=True)
-        run_together(job.spark, *(partial(_write_batches, *copy, cuts) for copy in copies))
-        for number in range(batches):
-            for waiting, landed in zip(held, landing):
-                landed.create()
-                if (waiting / f"batch={number}").exists():
-                    (waiting / f"batch={number}").move_to(landed / f"batch-{number}")
-            job.start(*(landed.path for landed in landing)).awaitTermination()
+        held, landing = scratch.folder / "held", scratch.folder / "landing"
+        writes = (
+            partial(_write_instalment, table, feed, period, held / feed.name / str(number))
+            for table, feed in zip(tables, job.feeds, strict=True)
+            for number, period in enumerate(periods)
+        )
+        run_together(job.spark, *writes)
+        for number in range(len(periods)):
+            for feed in job.feeds:
+                (landing / feed.name).create()
+                (held / feed.name / str(number)).move_to(landing / feed.name / str(number))
+            job.start(*((landing / feed.name).path for feed in job.feeds)).awaitTermination()
     job.finish()
     return job.read()

@@ -7,7 +7,7 @@ from meterproof.days import Days
 from meterproof.jobs.backfill import Progress
 from meterproof.jobs.incremental import CountStore
 from meterproof.jobs.ledger import Ledger
-from meterproof.jobs.loading import IntervalStore
+from meterproof.jobs.loading import DeliveryStore, IntervalStore
 from meterproof.jobs.validation import run_log
 from meterproof.plans.catalog import PLANS
 from meterproof.sinks.targets import DatedTables, SlotFolders
@@ -79,6 +79,16 @@ def test_maintenance_commands(run, source, folder):
     assert IntervalStore(folder).read().count() == 47
 
 
+def test_a_folder_of_csv_files_is_loaded_once(spark, folder, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name in ("1.csv", "2.csv"):
+        # A delivery made up for the test, with one good and one cut-off line.
+        (tmp_path / "landing" / name).write_text(f"A,{DAY} 00:00:00,5,Failed,\nA,20")
+        assert main(f"load-csv --landing {tmp_path}/landing --target {folder.path}".split()) == 0
+    lines = rows_of(DeliveryStore(folder).lines(), "line_no", "verdict")
+    assert lines == [(1, "loaded")] * 2 + [(2, "field_count")] * 2
+
+
 def test_a_stream_takes_in_what_has_landed(spark, source, folder, tmp_path):
     (tmp_path / "landing").mkdir()
     write_rows(tmp_path / "landing" / "1.parquet", HES, UPSTREAM)

@@ -30,9 +30,8 @@ def test_a_day_booked_wrongly_is_told_from_one_that_lacks_intervals(spark):
 
 def test_waiting_longer_clears_false_flags_and_reveals_missed_ones(spark):
     *most, last = HALF_HOURS
-    mdm = loaded("clears", DAY, most, arrived=at(DAY, 23)) + loaded(
-        "clears", DAY, [last], arrived=at(NEXT, 3)
-    )
+    mdm = loaded("clears", DAY, most, arrived=at(DAY, 23))
+    mdm += loaded("clears", DAY, [last], arrived=at(NEXT, 3))
     mdm += loaded("late and short", DAY, most, arrived=at(NEXT, 5))
     hes = sent("clears", HALF_HOURS) + sent("late and short", HALF_HOURS)
     given = sources(spark, map(meter, ["clears", "late and short"]), hes, mdm)

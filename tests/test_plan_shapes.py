@@ -24,6 +24,8 @@ REPORTS += [
     "misbooked_exceptions",
     "clock_jumps",
     "energy_spikes",
+    "late_corrections",
+    "swap_overlaps",
 ]
 
 

@@ -54,6 +54,28 @@ def test_a_salted_lookup_spreads_one_key_over_all_tasks(spark):
     assert len(sizes) == 4 and max(size for _, size in sizes) <= 16_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1_000).alias("key")
+    rows = spark.range(90_000, numPartitions=12).select("id", key)
+    table = rows.where("key < 900").groupBy("key").agg(F.min("id").alias("least"))
+    small_scale = {
+        BROADCAST_LIMIT: "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+
+    def per_key(joined):
+        return joined.groupBy("key").agg(F.sum(F.col("id") - F.col("least")))
+
+    with settings(spark, small_scale):
+        plain = per_key(rows.join(table, "key", how))
+        split = per_key(skew.splittable_join(rows, table, ["key"], how))
+        assert rows_of(split) == rows_of(plain)
+        assert "skew=true" in physical_plan(split) and "skew=true" not in physical_plan(plain)
+
+
 def test_group_totals_cover_the_null_group_too(spark):
     rows = [(group, member) for group, size in [("big", 5_000), (None, 3), ("", 1)] for member in range(size)]
     totalled = skew.with_group_total(

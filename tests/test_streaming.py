@@ -12,7 +12,7 @@ from meterproof.sources.schemas import REGISTRY
 from meterproof.streaming.alerts import FailureRates, MeterSilences, OverdueTransfers
 from meterproof.streaming.counts import LiveExceptions, LiveHesCounts
 from meterproof.streaming.downstream_days import DayClosing, DayCompletion
-from meterproof.streaming.intake import FileIntake
+from meterproof.streaming.intake import FileIntake, PlainFileIntake
 from tests.support import at, files_under, loaded, meter, rows_of, sent, table, times, write_rows
 
 DAY = date(2026, 3, 8)
@@ -80,6 +80,19 @@ def test_a_delivered_reading_is_stored_once(rig):
     ]
 
 
+def test_plain_csv_files_are_picked_up_as_they_land(spark, folder, tmp_path):
+    landing = tmp_path / "landing"
+    (landing / "vendor").mkdir(parents=True)
+    # Deliveries made up for the test; the second is corrupted on purpose.
+    first, second = (f"A,{DAY} 02:{minute}:00,5,Success,Successfully Completed\n" for minute in (15, 30))
+    deliveries = {"1.csv": first.encode(), "vendor/2.csv": b"\xff\x00\n" + (first + second).encode()}
+    for landed, (name, body) in enumerate(deliveries.items(), 1):
+        (landing / name).write_bytes(body)
+        job = PlainFileIntake(folder, RULES)
+        job.start(str(landing)).awaitTermination()
+        assert rows_of(job.read(), "meter_time") == [(at(DAY, 2.25),), (at(DAY, 2.5),)][:landed]
+
+
 def test_a_clock_in_the_future_makes_no_reading_late(rig):
     future = date(2036, 1, 1)
     counts = rig(LiveHesCounts)

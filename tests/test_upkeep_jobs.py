@@ -7,11 +7,11 @@ import pytest
 
 from meterproof.days import ONE_DAY, Days
 from meterproof.jobs import loading
-from meterproof.jobs.incremental import CountStore
+from meterproof.jobs.incremental import CountStore, SeenReadings
 from meterproof.jobs.ledger import Ledger
 from meterproof.jobs.nightly import run_night
 from meterproof.jobs.repair import RepairedCopy
-from meterproof.operators import readings, reconciliation
+from meterproof.operators import bitmaps, readings, reconciliation
 from meterproof.operators.deliveries import HEADER
 from meterproof.rules import DEFAULT_RULES as RULES
 from meterproof.sinks.resend_export import ResendExport
@@ -42,9 +42,8 @@ def test_a_file_is_loaded_once_and_its_unreadable_lines_are_kept(spark, folder):
     assert store.load(table(spark, FILES, [(1, at(NEXT), 1, BODY)])) == 0
     assert files_under(folder.path) == before
     assert store.load(table(spark, FILES, [(1, at(NEXT), 1, BODY), (2, at(NEXT), 1, BODY)])) == 3
-    assert rows_of(
-        store.readings.read(Days([DAY])), "file_id", "line_no", "energy_wh"
-    ) == [(1, 2, 5), (2, 2, 5)]
+    stored = store.readings.read(Days([DAY]))
+    assert rows_of(stored, "file_id", "line_no", "energy_wh") == [(1, 2, 5), (2, 2, 5)]
     assert rows_of(store.quarantine.read().where("file_id = 1"), "line_no", "verdict", "raw_line") == [
         (4, "bad_energy", f"A,{DAY} 00:30:00,x,Success,Successfully Completed"),
         (5, "field_count", "A,20"),
@@ -80,9 +79,8 @@ def test_compaction_can_be_repeated_and_checks_its_total(spark, folder, monkeypa
 
 
 def test_an_older_or_replayed_load_overwrites_nothing(spark, folder):
-    newer = loaded(
-        "A", DAY, [at(DAY), None, None], energy=1, arrived=at(NEXT, 9)
-    ) + loaded("A", NEXT, [at(NEXT)])
+    newer = loaded("A", DAY, [at(DAY), None, None], energy=1, arrived=at(NEXT, 9))
+    newer += loaded("A", NEXT, [at(NEXT)])
     older = loaded("A", DAY, [at(DAY), at(DAY, 1)], energy=2, arrived=at(NEXT, 3))
     store = loading.IntervalStore(folder)
     for _ in range(2):
@@ -160,6 +158,30 @@ def test_a_refresh_writes_only_what_new_rows_change(spark, folder, monkeypatch):
     assert store.refresh(given, RULES).isEmpty() and files_under(folder.path) == refreshed
 
 
+def test_remembered_readings_take_no_more_room_however_often_they_are_added_to(spark, folder):
+    seen, moments = SeenReadings(folder, most_appends=2), times(DAY, 5, 30)
+
+    def packed(some):
+        return bitmaps.upstream(table(spark, HES, sent("A", some)), RULES)
+
+    seen.remember(packed([at(NEXT)]), Days([NEXT]))
+    next_day = files_under(seen.folder.path)
+    for moment in moments:
+        seen.remember(packed([moment]), Days([DAY, NEXT]))
+        assert seen.read(Days([DAY])).count() <= 2
+    assert rows_of(seen.read().drop("mdm_bits")) == rows_of(packed([*moments, at(NEXT)]))
+    assert next_day.items() <= files_under(seen.folder.path).items()
+
+
+def test_the_ledger_takes_more_checks_than_fit_into_one_pass(spark, folder):
+    checks = Days.between(DAY, DAY + 40 * ONE_DAY)
+    hes, mdm = sent("A", [at(DAY)]), loaded("A", DAY, [at(DAY)], arrived=at(DAY, 2))
+    given = sources(spark, [meter("A")], hes, mdm)
+    ledger = Ledger(folder)
+    ledger.record(given, Days([DAY]), checks, RULES)
+    assert rows_of(ledger.read()) == [(DAY, "A", NEXT, checks.last, 40, True)]
+
+
 def test_the_ledger_takes_checks_in_any_order_and_more_than_once(spark, folder):
     checks = list(Days.between(NEXT, NEXT + 2 * ONE_DAY))
     moments = times(DAY, 49)
