@@ -68,6 +68,10 @@ class Days:
         """Return these days and the ``count`` days before each of them."""
         return Days(day - back * ONE_DAY for day in self._dates for back in range(count + 1))
 
+    def with_neighbours(self) -> Days:
+        """Return these days and the day before and after each of them."""
+        return Days(day + step * ONE_DAY for day in self._dates for step in (-1, 0, 1))
+
     def __iter__(self) -> Iterator[date]:
         return iter(self._dates)
 

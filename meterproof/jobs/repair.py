@@ -14,7 +14,7 @@ from meterproof.functions.day_keys import format_day_key
 from meterproof.functions.predicates import is_incomplete
 from meterproof.operators import bitmaps, counts, feeds
 from meterproof.operators.bitmaps import BITMAP_KEY
-from meterproof.operators.readings import latest_energy
+from meterproof.operators.readings import version
 from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable, Table
@@ -75,7 +75,7 @@ class RepairedCopy:
             lookup(rows.withColumn("anchor", anchor_of("micros")), lacking, ["mtr_number", "anchor"])
             .where(holds("lacking_bits", "micros"))
             .groupBy(*METER_DAY, clock.to_time("micros").alias("lp_time"))
-            .agg(latest_energy("received_at").alias("energy_wh"))
+            .agg(F.max_by("energy_wh", version("received_at")).alias("energy_wh"))
             .withColumns(
                 {
                     "lp_date": format_day_key("read_date"),

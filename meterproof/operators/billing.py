@@ -7,13 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterproof.days import ONE_DAY, Days
+from meterproof.days import Days
 from meterproof.frames import METER_DAY
 from meterproof.functions import clock
 from meterproof.functions.bits import in_both
 from meterproof.operators import bitmaps, energy, feeds, hindsight
+from meterproof.operators.blocks import per_reading
 from meterproof.operators.counts import only_active
-from meterproof.operators.readings import latest_energy
+from meterproof.operators.readings import LATEST_ENERGY, version
 from meterproof.operators.registry import meter_profiles
 from meterproof.operators.skew import splittable_join
 from meterproof.operators.trends import every_meter_day
@@ -27,9 +28,8 @@ def daily_totals(registry: DataFrame, mdm: DataFrame, rules: Rules, days: Days)
     ``energy.fill_short_gaps``) completes the day, and otherwise ``incomplete``.
     """
     # A gap at midnight is bridged from the day on the other side.
-    around = Days(day + step * ONE_DAY for day in days for step in (-1, 0, 1))
     totals = (
-        energy.bridged_values(energy.slot_values(registry, mdm, rules, around))
+        energy.bridged_values(energy.slot_values(registry, mdm, rules, days.with_neighbours()))
         .groupBy(clock.date_of("slot_start").alias("read_date"), "mtr_number")
         .agg(
             F.count("energy_wh").alias("measured_slots"),
@@ -57,15 +57,11 @@ def late_corrections(
     """
     rows = feeds.mdm_by_time(feeds.mdm_by_booking(energy.with_usable_energy(mdm), days))
     in_time = clock.to_micros("loaded_at") < hindsight.after_day_end(closes_at)
+    versions = rows.withColumns({"read_date": feeds.booked_day(mdm, days), "version": version("loaded_at")})
+    versions = versions.withColumn("timely", F.when(in_time, F.col("version")))
     then, now = F.col("closed_wh"), F.col("current_wh")
     meter_days = (
-        rows.withColumn("read_date", feeds.booked_day(mdm, days))
-        .withColumn("loaded_in_time", F.when(in_time, F.col("loaded_at")))
-        .groupBy("mtr_number", "micros", "read_date")
-        .agg(
-            latest_energy("loaded_in_time").alias("closed_wh"),
-            latest_energy("loaded_at").alias("current_wh"),
-        )
+        per_reading(versions, "read_date", closed_wh="max_by(energy_wh, timely)", current_wh=LATEST_ENERGY)
         .where(~then.eqNullSafe(now))
         .groupBy(*METER_DAY)
         .agg(

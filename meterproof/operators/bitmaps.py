@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.frames import METER_DAY, union_all
 from meterproof.functions.bits import BITMAP_WIDTH, anchor_of, bit_of, or_empty, without
-from meterproof.functions.clock import QUARTER_HOUR, day_of, to_micros
+from meterproof.functions.clock import MINUTE, QUARTER_HOUR, day_of, floor_to, to_micros
 from meterproof.operators import feeds
 from meterproof.operators.skew import splittable_join
 from meterproof.rules import Rules
@@ -102,9 +102,10 @@ def both_systems(
     return union_all(upstream(sources.hes, rules, days, by), downstream(sources.mdm, days, by))
 
 
-def matched_by_time(sources: Sources, rules: Rules) -> DataFrame:
+def matched_by_time(sources: Sources, rules: Rules, days: Days | None = None) -> DataFrame:
     """``hes_bits`` beside ``mdm_bits`` by the date of their times, whatever day is booked."""
-    return merge(of_hes_rows(sources.hes, rules), of_timed_rows(feeds.mdm_by_time(sources.mdm), "mdm_bits"))
+    intervals = of_timed_rows(feeds.mdm_by_time(sources.mdm, days), "mdm_bits")
+    return merge(of_hes_rows(sources.hes, rules, days), intervals)
 
 
 def unpack(bitmaps: DataFrame, bits: Column) -> DataFrame:
@@ -129,3 +130,26 @@ def times_not_in(deliveries: DataFrame, known: DataFrame) -> DataFrame:
     (sent,), (held,) = _bit_columns(deliveries), _bit_columns(known)
     compared = splittable_join(deliveries, known.withColumnRenamed(held, "known_bits"), BITMAP_KEY, "left")
     return unpack(compared, without(sent, "known_bits")).drop("anchor", sent, "known_bits")
+
+
+def neighbouring_times(merged: DataFrame) -> DataFrame:
+    """Pair each time in a stored table of bitmaps with the meter's next one, as ``earlier`` and ``later``.
+
+    Times between two whole minutes are paired within their minute, and then stand in the meter's sequence
+    as one stretch. No meter therefore brings more than two rows a minute to one task, however many times
+    it reports. Times on whole minutes, which most are, stay packed until they reach that task.
+    """
+    (bits,) = _bit_columns(merged)
+    at, on_minute = F.col("micros"), F.col("anchor") % MINUTE == 0
+    strays = unpack(merged.where(~on_minute), F.col(bits)).withColumn("minute", floor_to(at, MINUTE))
+    stretches = strays.groupBy("mtr_number", "minute").agg(
+        F.min(at).alias("anchor"), F.lit(1).alias(bits), (F.max(at) - F.min(at)).alias("length")
+    )
+    sequences = unpack(union_all(merged.where(on_minute), stretches).repartition("mtr_number"), F.col(bits))
+
+    def pairs(rows: DataFrame, end: Column, *within: str) -> DataFrame:
+        earlier = F.lag(end).over(Window.partitionBy(*within).orderBy(at))
+        return rows.select("mtr_number", earlier.alias("earlier"), at.alias("later")).dropna()
+
+    across_minutes = pairs(sequences, at + F.zeroifnull("length"), "mtr_number")
+    return across_minutes.union(pairs(strays, at, "minute", "mtr_number"))

@@ -5,23 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterproof.days import Days
+from meterproof.folders import Scratch
 from meterproof.frames import METER_DAY, union_all
 from meterproof.functions import clock
 from meterproof.functions.bits import holds, in_both
 from meterproof.functions.predicates import failed, succeeded
 from meterproof.operators import bitmaps, feeds
 from meterproof.operators.bitmaps import BITMAP_KEY
+from meterproof.operators.blocks import per_reading
 from meterproof.operators.registry import meter_profiles, meter_vendors
-from meterproof.operators.skew import lookup, neighbouring_times, splittable_join, with_group_total
+from meterproof.operators.skew import lookup, splittable_join, with_group_total
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
 
-def observed_intervals(registry: DataFrame, hes: DataFrame, rules: Rules) -> DataFrame:
+def observed_intervals(
+    registry: DataFrame, hes: DataFrame, rules: Rules, scratch: Scratch, days: Days | None = None
+) -> DataFrame:
     """Each active meter's most frequent spacing, in whole minutes, beside the interval it declares."""
     minutes = clock.whole_steps(F.col("later") - F.col("earlier") + clock.MINUTE // 2, clock.MINUTE)
     return (
-        neighbouring_times(bitmaps.unpack(bitmaps.upstream(hes, rules), F.col("hes_bits")))
+        bitmaps.neighbouring_times(scratch.keep(bitmaps.upstream(hes, rules, days)))
         .groupBy("mtr_number", minutes.alias("minutes"))
         .count()
         .groupBy("mtr_number")
@@ -34,24 +39,21 @@ def observed_intervals(registry: DataFrame, hes: DataFrame, rules: Rules) -> Dat
     )
 
 
-def resend_rates(sources: Sources, rules: Rules) -> DataFrame:
+def resend_rates(sources: Sources, rules: Rules, days: Days | None = None) -> DataFrame:
     """Per system, vendor and day: how many readings came more than once, and with differing energy."""
-    systems = {"hes": feeds.hes_successes(sources.hes, rules), "mdm": feeds.mdm_by_time(sources.mdm)}
+    reading = ["mtr_number", "micros", "energy_wh"]
     rows = union_all(
-        *(
-            feed.select(F.lit(name).alias("source_system"), "mtr_number", "micros", "energy_wh")
-            for name, feed in systems.items()
-        )
+        feeds.hes_successes(sources.hes, rules, days).selectExpr("'hes' AS source_system", *reading),
+        feeds.mdm_by_time(sources.mdm, days).selectExpr("'mdm' AS source_system", *reading),
     )
     figures = {
         "row_count": F.sum("copies"),
         "readings": F.count("*"),
         "repeated": F.count_if(F.col("copies") > 1),
-        "conflicting": F.count_if("differ"),
+        "conflicting": F.count_if(F.col("low") < F.col("high")),
     }
     return (
-        rows.groupBy("source_system", "mtr_number", "micros")
-        .agg(F.count("*").alias("copies"), (F.min("energy_wh") < F.max("energy_wh")).alias("differ"))
+        per_reading(rows, "source_system", copies="count(*)", low="min(energy_wh)", high="max(energy_wh)")
         .groupBy("source_system", "mtr_number", clock.day_of("micros").alias("read_date"))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .join(meter_vendors(sources.registry, rules), "mtr_number")
@@ -84,12 +86,11 @@ def failure_reasons(registry: DataFrame, hes: DataFrame, rules: Rules) -> DataFr
     )
 
 
-def _troubled_readings(hes: DataFrame, rules: Rules) -> DataFrame:
+def _troubled_readings(attempts: DataFrame, rules: Rules) -> DataFrame:
     """The readings with a failed attempt, and when their ``first_failure`` and ``first_success`` arrived.
 
     Few readings ever fail. They are marked first, so that the rest can stay packed in bitmaps.
     """
-    attempts = feeds.hes_attempts(hes)
     troubled = bitmaps.merge(bitmaps.of_timed_rows(attempts.where(failed(rules)), "troubled_bits"))
     outcomes = {"success_bits": succeeded(rules), "failure_bits": failed(rules)}
     deliveries = bitmaps.merge(bitmaps.of_timed_rows(attempts, "tried_bits", by=["received_at"], **outcomes))
@@ -104,11 +105,11 @@ def _troubled_readings(hes: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def retry_recovery(registry: DataFrame, hes: DataFrame, rules: Rules) -> DataFrame:
+def retry_recovery(registry: DataFrame, hes: DataFrame, rules: Rules, days: Days | None = None) -> DataFrame:
     """Per day and vendor: readings whose first attempt failed, how many came later, and how much later."""
     wait = (F.col("first_success") - F.col("first_failure")) / clock.SECOND
     return (
-        _troubled_readings(hes, rules)
+        _troubled_readings(feeds.hes_attempts(hes, days), rules)
         .where(wait.isNull() | (wait > 0))
         .groupBy(*METER_DAY)
         .agg(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from meterproof.days import Days
 from meterproof.functions import clock
 from meterproof.operators import feeds
-from meterproof.operators.readings import latest_energy
+from meterproof.operators.blocks import BLOCK_WIDTH, per_block
+from meterproof.operators.readings import LATEST_ENERGY, version
 from meterproof.operators.registry import meter_profiles
 from meterproof.rules import Rules
 
@@ -24,20 +25,21 @@ def with_usable_energy(rows: DataFrame) -> DataFrame:
 def slot_values(registry: DataFrame, mdm: DataFrame, rules: Rules, days: Days | None = None) -> DataFrame:
     """The latest usable ``energy_wh`` of each active meter's slots, by their start in ``micros``.
 
-    Rows are first reduced to quarter hours. A meter then has at most 96 a day, however many rows it
-    sent, so the result can be, and is, partitioned by meter.
+    Rows are first reduced to blocks of quarter hours. A meter then has at most twelve a day, however many
+    rows it sent, so the result can be, and is, partitioned by meter.
     """
-    quarters = (
-        feeds.on_quarter_hours(feeds.mdm_by_time(with_usable_energy(mdm), days))
-        .groupBy("mtr_number", "micros")
-        .agg(latest_energy("loaded_at").alias("energy_wh"), F.max("loaded_at").alias("loaded_at"))
-    )
-    start = clock.floor_to("micros", F.col("slot_minutes").cast("long") * clock.MINUTE)
+    rows = feeds.on_quarter_hours(feeds.mdm_by_time(with_usable_energy(mdm), days))
+    versions = rows.withColumn("version", version("loaded_at"))
+    first, quarters = F.col("first_quarter"), (F.col("slot_minutes") / 15).cast("int")
+    newest = F.greatest(F.get("cells", first), F.get("cells", first + quarters - 1))
+    start = F.col("anchor") + first.cast("long") * clock.QUARTER_HOUR
     return (
-        quarters.repartition("mtr_number")
+        per_block(versions, loaded_at="max(loaded_at)", energy_wh=LATEST_ENERGY)
+        .repartition("mtr_number")
         .join(meter_profiles(registry, rules), "mtr_number")
-        .groupBy("mtr_number", "slot_minutes", start.alias("micros"))
-        .agg(latest_energy("loaded_at").alias("energy_wh"))
+        .withColumn("first_quarter", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_WIDTH - 1), quarters)))
+        .select("mtr_number", "slot_minutes", start.alias("micros"), newest["energy_wh"].alias("energy_wh"))
+        .where(F.col("energy_wh").isNotNull())
     )
 
 

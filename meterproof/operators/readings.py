@@ -7,36 +7,40 @@ from pyspark.sql import functions as F
 
 from meterproof.functions import clock
 from meterproof.operators import feeds
+from meterproof.operators.blocks import per_reading
 from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
 
 INTERVAL_KEY = ["mtr_number", "lp_date", "lp_time"]
+# Aggregates rows that have a ``version`` to the energy that counts.
+LATEST_ENERGY = "max_by(energy_wh, version)"
 
 
-def latest_energy(arrival: str) -> Column:
-    """Aggregate to the energy of the row that arrived last: the greatest among ties, with null lowest."""
-    return F.max(F.when(F.col(arrival).isNotNull(), F.struct(arrival, "energy_wh")))["energy_wh"]
+def version(arrival: Column | str) -> Column:
+    """Orders a reading's rows by their arrival, then by energy with null lowest; null without an arrival.
+
+    It is one wide number, because Spark would have to sort the rows to aggregate by a struct.
+    """
+    return clock.to_micros(arrival).cast("decimal(19, 0)") * 2**33 + F.coalesce("energy_wh", F.lit(-(2**32)))
 
 
 def compact_readings(hes: DataFrame, rules: Rules) -> DataFrame:
     """One row per successful upstream reading: its latest energy, first arrival and number of copies."""
-    return (
-        feeds.hes_successes(hes, rules)
-        .groupBy(F.col("mtr_number").alias("meter_number"), "meter_time")
-        .agg(
-            latest_energy("received_at").alias("energy_wh"),
-            F.min("received_at").alias("first_received_at"),
-            F.count("*").alias("copies"),
-        )
-        .withColumn("read_date", clock.date_of("meter_time"))
+    figures = {"energy_wh": LATEST_ENERGY, "first_received_at": "min(received_at)", "copies": "count(*)"}
+    successes = feeds.hes_successes(hes, rules).withColumn("version", version("received_at"))
+    return per_reading(successes, **figures).select(
+        F.col("mtr_number").alias("meter_number"),
+        clock.to_time("micros").alias("meter_time"),
+        clock.day_of("micros").alias("read_date"),
+        *figures,
     )
 
 
 def current_intervals(mdm: DataFrame) -> DataFrame:
-    """The newest version of each downstream interval. The order of the rows doesn't matter."""
-    return mdm.groupBy(*INTERVAL_KEY).agg(
-        latest_energy("loaded_at").alias("energy_wh"), F.max("loaded_at").alias("loaded_at")
-    )
+    """The newest version of each timed downstream interval. The order of the rows doesn't matter."""
+    versions = feeds.mdm_by_time(mdm).withColumn("version", version("loaded_at"))
+    newest = per_reading(versions, "lp_date", energy_wh=LATEST_ENERGY, loaded_at="max(loaded_at)")
+    return newest.withColumn("micros", clock.to_time("micros")).withColumnRenamed("micros", "lp_time")
 
 
 def screen_rows(registry: DataFrame, mdm: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from meterproof.frames import METER_DAY, union_all
 from meterproof.functions import clock
 from meterproof.functions.predicates import failed, is_flagged, is_incomplete
 from meterproof.operators import bitmaps, counts, feeds
-from meterproof.operators.readings import latest_energy
+from meterproof.operators.blocks import per_reading
+from meterproof.operators.readings import version
 from meterproof.operators.registry import active_meters, meter_vendors
 from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
@@ -82,11 +83,11 @@ def readings_to_resend(sources: Sources, rules: Rules, days: Days) -> DataFrame:
     )
 
 
-def unsourced_intervals(sources: Sources, rules: Rules) -> DataFrame:
+def unsourced_intervals(sources: Sources, rules: Rules, days: Days | None = None) -> DataFrame:
     """Active meters' downstream intervals that no successful upstream reading backs."""
-    loads = bitmaps.merge(bitmaps.of_timed_rows(feeds.mdm_by_time(sources.mdm), "mdm_bits", by=["loaded_at"]))
-    unbacked = bitmaps.times_not_in(loads, bitmaps.upstream(sources.hes, rules))
-    failures = feeds.hes_attempts(sources.hes.where(failed(rules))).select("mtr_number", "micros")
+    loads = bitmaps.of_timed_rows(feeds.mdm_by_time(sources.mdm, days), "mdm_bits", by=["loaded_at"])
+    unbacked = bitmaps.times_not_in(bitmaps.merge(loads), bitmaps.upstream(sources.hes, rules, days))
+    failures = feeds.hes_attempts(sources.hes.where(failed(rules)), days).select("mtr_number", "micros")
     unsourced = (
         union_all(unbacked, failures.withColumn("failure", F.lit(True)))
         .groupBy("mtr_number", clock.to_time("micros").alias("lp_time"))
@@ -96,27 +97,24 @@ def unsourced_intervals(sources: Sources, rules: Rules) -> DataFrame:
     return lookup(unsourced, active_meters(sources.registry, rules), ["mtr_number"])
 
 
-def energy_differences(sources: Sources, rules: Rules) -> DataFrame:
+def energy_differences(sources: Sources, rules: Rules, days: Days | None = None) -> DataFrame:
     """Meter-days on which the latest energy of some reading differs between the two systems."""
     reading = ["mtr_number", "micros", "energy_wh"]
-    upstream = feeds.hes_successes(sources.hes, rules).select(*reading, "received_at")
-    downstream = feeds.mdm_by_time(sources.mdm).select(*reading, "loaded_at")
-    pairs = (
-        union_all(upstream, downstream)
-        .where(F.col("energy_wh").isNotNull())
-        .groupBy("mtr_number", "micros")
+    rows = union_all(
+        feeds.hes_successes(sources.hes, rules, days).select(*reading, version("received_at").alias("sent")),
+        feeds.mdm_by_time(sources.mdm, days).select(*reading, version("loaded_at").alias("loaded")),
+    ).where(F.col("energy_wh").isNotNull())
+    meter_days = (
+        per_reading(rows, hes_wh="max_by(energy_wh, sent)", mdm_wh="max_by(energy_wh, loaded)")
+        .withColumn("apart", F.abs(F.col("hes_wh").cast("long") - F.col("mdm_wh")))
+        .where(F.col("apart").isNotNull())
+        .groupBy(clock.day_of("micros").alias("read_date"), "mtr_number")
         .agg(
-            latest_energy("received_at").cast("long").alias("hes_wh"),
-            latest_energy("loaded_at").cast("long").alias("mdm_wh"),
+            F.count("*").alias("pairs"),
+            F.count_if(F.col("apart") > 0).alias("differing"),
+            F.sum("hes_wh").alias("hes_wh"),
+            F.sum("mdm_wh").alias("mdm_wh"),
+            F.max("apart").alias("largest_difference_wh"),
         )
-        .withColumn("apart", F.abs(F.col("hes_wh") - F.col("mdm_wh")))
-        .where(F.col("apart").isNotNull())
-    )
-    meter_days = pairs.groupBy(clock.day_of("micros").alias("read_date"), "mtr_number").agg(
-        F.count("*").alias("pairs"),
-        F.count_if(F.col("apart") > 0).alias("differing"),
-        F.sum("hes_wh").alias("hes_wh"),
-        F.sum("mdm_wh").alias("mdm_wh"),
-        F.max("apart").alias("largest_difference_wh"),
     )
     return counts.only_active(meter_days.where(F.col("differing") > 0), sources.registry, rules)

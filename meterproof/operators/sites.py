@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterproof.days import Days
 from meterproof.folders import Scratch
 from meterproof.frames import METER_DAY, union_all
 from meterproof.functions import clock
@@ -36,14 +37,16 @@ def replacement_chains(registry: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def exceptions_explained_by_swaps(sources: Sources, rules: Rules, scratch: Scratch) -> DataFrame:
+def exceptions_explained_by_swaps(
+    sources: Sources, rules: Rules, scratch: Scratch, days: Days | None = None
+) -> DataFrame:
     """For flagged meters that share a site with others, whether the site's pooled day is complete.
 
     A site is a set of numbers linked by replacements, registered or not, and takes the least as its name.
     """
     links = sources.registry.select("mtr_number", "replaces_mtr_number")
     sites = connected_components(links, scratch).toDF("mtr_number", "site")
-    at_sites = scratch.keep(lookup(bitmaps.both_systems(sources, rules), sites, ["mtr_number"]))
+    at_sites = scratch.keep(lookup(bitmaps.both_systems(sources, rules, days), sites, ["mtr_number"]))
     pooled = (
         bitmaps.merge(at_sites.select("read_date", "site", "anchor", "mdm_bits"))
         .groupBy("read_date", "site")
@@ -57,14 +60,13 @@ def exceptions_explained_by_swaps(sources: Sources, rules: Rules, scratch: Scrat
     )
 
 
-def _silences(hes: DataFrame, rules: Rules, shortest: int, longest: int) -> DataFrame:
-    """Neighbouring successful times, ``earlier`` and ``later``, from ``shortest`` to ``longest`` apart.
+def _silences(readings: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """A meter's neighbouring times, ``earlier`` and ``later``, from ``shortest`` to ``longest`` apart.
 
     No silence fits inside a period as long as the shortest, so each period's first and last time will do.
     """
     return (
-        feeds.hes_successes(hes, rules)
-        .groupBy("mtr_number", clock.floor_to("micros", shortest))
+        readings.groupBy("mtr_number", clock.floor_to("micros", shortest))
         .agg(F.min("micros").alias("later"), F.max("micros").alias("last"))
         .withColumn("earlier", F.lag("last").over(Window.partitionBy("mtr_number").orderBy("later")))
         .where((F.col("later") - F.col("earlier")).between(shortest, longest))
@@ -116,11 +118,12 @@ def shared_outage_groups(
     hes: DataFrame,
     rules: Rules,
     scratch: Scratch,
+    days: Days | None = None,
     shortest: timedelta = timedelta(hours=2),
     longest: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """Group active meters that fell silent and came back at the very same times at least twice."""
-    silences = _silences(hes, rules, clock.span(shortest), clock.span(longest))
+    silences = _silences(feeds.hes_successes(hes, rules, days), clock.span(shortest), clock.span(longest))
     links = _links_by_two_silences(scratch.keep(counts.only_active(silences, registry, rules)), scratch)
     groups = connected_components(links, scratch).toDF("mtr_number", "group_name")
     return with_group_total(groups, ["group_name"], ["mtr_number"], "group_size", F.lit(1))

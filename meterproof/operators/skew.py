@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterproof.frames import join_null_safe
-from meterproof.functions.clock import MINUTE, floor_to
 
 _LOOKUP_COPIES = 16
 _TOTAL_SHARDS = 1024
@@ -119,32 +118,3 @@ def number_rows(
     within = F.row_number().over(Window.partitionBy(group, "key_range").orderBy(key))
     numbered = ranged.join(offsets, [group, "key_range"]).withColumn(name, F.col("rows_before") + within)
     return numbered.select(*rows.columns, name)
-
-
-def neighbouring_times(readings: DataFrame) -> DataFrame:
-    """Pair each of a meter's distinct times (``micros``) with the next, as ``earlier`` and ``later``.
-
-    Times between two whole minutes are paired within their minute, and then stand in the meter's
-    sequence as one stretch. No meter therefore brings more than two rows a minute to one task,
-    however many times it reports.
-    """
-    rows = readings.select("mtr_number", "micros", floor_to("micros", MINUTE).alias("minute"))
-    on_minute = rows.where(F.col("micros") == F.col("minute"))
-    in_minute = rows.where(F.col("micros") != F.col("minute"))
-    inside = in_minute.select(
-        "mtr_number",
-        F.lag("micros").over(Window.partitionBy("mtr_number", "minute").orderBy("micros")).alias("earlier"),
-        F.col("micros").alias("later"),
-    )
-    stretches = (
-        in_minute.groupBy("mtr_number", "minute")
-        .agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
-        .drop("minute")
-        .union(on_minute.select("mtr_number", "micros", "minute"))
-    )
-    across = stretches.select(
-        "mtr_number",
-        F.lag("last").over(Window.partitionBy("mtr_number").orderBy("first")).alias("earlier"),
-        F.col("first").alias("later"),
-    )
-    return inside.union(across).where(F.col("earlier").isNotNull())

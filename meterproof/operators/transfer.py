@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterproof.days import Days
 from meterproof.frames import METER_DAY, join_null_safe, union_all
 from meterproof.functions import clock
 from meterproof.functions.bits import bits_in_hour, without
 from meterproof.operators import bitmaps, feeds
+from meterproof.operators.blocks import per_reading
 from meterproof.operators.counts import only_active
 from meterproof.operators.registry import meter_vendors
 from meterproof.operators.skew import lookup
@@ -18,22 +20,22 @@ from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
 
-def _lags(sources: Sources, rules: Rules) -> DataFrame:
+def _lags(sources: Sources, rules: Rules, days: Days | None) -> DataFrame:
     """For each reading that both systems hold, the ``lag`` in microseconds between their first copies."""
-    first_received, first_loaded = (F.min(clock.to_micros(name)) for name in ("received_at", "loaded_at"))
+    rows = union_all(
+        feeds.hes_successes(sources.hes, rules, days).select("mtr_number", "micros", "received_at"),
+        feeds.mdm_by_time(sources.mdm, days).select("mtr_number", "micros", "loaded_at"),
+    )
     return (
-        union_all(
-            feeds.hes_successes(sources.hes, rules).select("mtr_number", "micros", "received_at"),
-            feeds.mdm_by_time(sources.mdm).select("mtr_number", "micros", "loaded_at"),
-        )
-        .groupBy("mtr_number", "micros")
-        .agg((first_loaded - first_received).alias("lag"))
+        per_reading(rows, received="min(received_at)", loaded="min(loaded_at)")
+        .withColumns({"read_date": clock.day_of("micros"), "lag": clock.elapsed("received", "loaded")})
         .where(F.col("lag").isNotNull())
-        .select(clock.day_of("micros").alias("read_date"), "mtr_number", "lag")
     )
 
 
-def lag_percentiles(sources: Sources, rules: Rules, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+def lag_percentiles(
+    sources: Sources, rules: Rules, days: Days | None = None, percents: Sequence[int] = (50, 95, 99)
+) -> DataFrame:
     """Exact nearest-rank percentiles, per day and vendor, of the time from one system to the other.
 
     A vendor's day is never sorted in one task. Its lags are counted per minute, which tells how many
@@ -41,7 +43,7 @@ def lag_percentiles(sources: Sources, rules: Rules, percents: Sequence[int] = (5
     """
     group = ["read_date", "hes_vendor_id"]
     histogram = (
-        lookup(_lags(sources, rules), meter_vendors(sources.registry, rules), ["mtr_number"])
+        lookup(_lags(sources, rules, days), meter_vendors(sources.registry, rules), ["mtr_number"])
         .groupBy(*group, "lag")
         .count()
         .withColumn("minute", clock.whole_steps("lag", clock.MINUTE))
@@ -73,17 +75,17 @@ def lag_percentiles(sources: Sources, rules: Rules, percents: Sequence[int] = (5
     )
 
 
-def _sent_and_lost(sources: Sources, rules: Rules) -> DataFrame:
-    sent = bitmaps.matched_by_time(sources, rules).where(F.col("hes_bits").isNotNull())
+def _sent_and_lost(sources: Sources, rules: Rules, days: Days | None) -> DataFrame:
+    sent = bitmaps.matched_by_time(sources, rules, days).where(F.col("hes_bits").isNotNull())
     return sent.withColumn("lost_bits", without("hes_bits", "mdm_bits"))
 
 
-def loss_by_hour(sources: Sources, rules: Rules) -> DataFrame:
+def loss_by_hour(sources: Sources, rules: Rules, days: Days | None = None) -> DataFrame:
     """Each vendor's share of readings lost in every hour, beside its median share over all hours."""
     hour = F.col("hour")
     start = clock.floor_to("anchor", clock.HALF_DAY) + hour * clock.HOUR
     return (
-        lookup(_sent_and_lost(sources, rules), meter_vendors(sources.registry, rules), ["mtr_number"])
+        lookup(_sent_and_lost(sources, rules, days), meter_vendors(sources.registry, rules), ["mtr_number"])
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .where(bits_in_hour(F.col("hes_bits"), hour) > 0)
         .groupBy("hes_vendor_id", start.alias("hour_start"))
@@ -97,14 +99,14 @@ def loss_by_hour(sources: Sources, rules: Rules) -> DataFrame:
     )
 
 
-def lost_readings(sources: Sources, rules: Rules) -> DataFrame:
+def lost_readings(sources: Sources, rules: Rules, days: Days | None = None) -> DataFrame:
     """``lost_found``: each active meter-day's upstream readings whose time appears nowhere downstream.
 
     Only bitmaps are shuffled, about two for each meter-day and system, so the whole history can be
     screened cheaply and without the misses of a probabilistic filter.
     """
     lost = (
-        _sent_and_lost(sources, rules)
+        _sent_and_lost(sources, rules, days)
         .where(F.col("lost_bits") != 0)
         .groupBy(*METER_DAY)
         .agg(F.sum(F.bit_count("lost_bits")).alias("lost_found"))

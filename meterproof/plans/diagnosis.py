@@ -42,14 +42,18 @@ def missing_interval_resend_list(
     return export.read()
 
 
-def unsourced_mdm_intervals(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def unsourced_mdm_intervals(
+    spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Find downstream intervals without an upstream reading, such as estimates and manual uploads."""
-    return reconciliation.unsourced_intervals(Sources.from_folder(spark, data_dir), rules)
+    return reconciliation.unsourced_intervals(Sources.from_folder(spark, data_dir), rules, days)
 
 
-def energy_reconciliation(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def energy_reconciliation(
+    spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Find meter-days whose energy values differ between the two systems."""
-    return reconciliation.energy_differences(Sources.from_folder(spark, data_dir), rules)
+    return reconciliation.energy_differences(Sources.from_folder(spark, data_dir), rules, days)
 
 
 def clock_offset_match(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -157,13 +161,16 @@ def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exceptions_explained_by_swaps(
-    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Tell which flagged meter-days are complete once old and new meters are pooled."""
-    return sites.exceptions_explained_by_swaps(Sources.from_folder(spark, data_dir), rules, Scratch(spark))
+    sources = Sources.from_folder(spark, data_dir)
+    return sites.exceptions_explained_by_swaps(sources, rules, Scratch(spark), days)
 
 
-def shared_outage_groups(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def shared_outage_groups(
+    spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Group meters that repeatedly fall silent together, which points to a shared link."""
     meters, hes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, HES)
-    return sites.shared_outage_groups(meters, hes, rules, Scratch(spark))
+    return sites.shared_outage_groups(meters, hes, rules, Scratch(spark), days)

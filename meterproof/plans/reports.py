@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.days import Days
+from meterproof.folders import Scratch
 from meterproof.operators import (
     billing,
     collection,
@@ -137,15 +138,19 @@ def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_quality(read_table(spark, data_dir, FILES))
 
 
-def observed_interval(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def observed_interval(
+    spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Infer each meter's real reading interval and compare it with the registry's."""
     registry, hes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, HES)
-    return collection.observed_intervals(registry, hes, rules)
+    return collection.observed_intervals(registry, hes, rules, Scratch(spark), days)
 
 
-def resend_rates(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def resend_rates(
+    spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Measure how often readings are repeated, and how often the copies disagree."""
-    return collection.resend_rates(Sources.from_folder(spark, data_dir), rules)
+    return collection.resend_rates(Sources.from_folder(spark, data_dir), rules, days)
 
 
 def failure_reasons(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -154,27 +159,33 @@ def failure_reasons(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAUL
     return collection.failure_reasons(registry, hes, rules)
 
 
-def retry_recovery(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def retry_recovery(
+    spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Measure how many readings that first failed were collected later, and how long that took."""
     registry, hes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, HES)
-    return collection.retry_recovery(registry, hes, rules)
+    return collection.retry_recovery(registry, hes, rules, days)
 
 
 def transfer_lag_percentiles(
-    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Give exact percentiles of the time that a reading takes from one system to the other."""
-    return transfer.lag_percentiles(Sources.from_folder(spark, data_dir), rules)
+    return transfer.lag_percentiles(Sources.from_folder(spark, data_dir), rules, days)
 
 
-def transfer_loss_by_hour(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def transfer_loss_by_hour(
+    spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Locate vendor-wide incidents by each hour's share of lost readings."""
-    return transfer.loss_by_hour(Sources.from_folder(spark, data_dir), rules)
+    return transfer.loss_by_hour(Sources.from_folder(spark, data_dir), rules, days)
 
 
-def lost_reading_screen(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def lost_reading_screen(
+    spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Screen the whole history for meter-days with readings lost in transfer."""
-    return transfer.lost_readings(Sources.from_folder(spark, data_dir), rules)
+    return transfer.lost_readings(Sources.from_folder(spark, data_dir), rules, days)
 
 
 def approx_reporting_meters(

@@ -16,6 +16,7 @@ from meterproof.functions.predicates import failed, succeeded
 from meterproof.jobs.incremental import SeenReadings
 from meterproof.operators import bitmaps, feeds
 from meterproof.operators.bitmaps import BITMAP_KEY
+from meterproof.operators.blocks import per_reading
 from meterproof.operators.counts import only_active
 from meterproof.operators.registry import active_meters, meter_vendors
 from meterproof.operators.skew import lookup
@@ -85,8 +86,7 @@ class OverdueTransfers(StreamJob):
         in_time = clock.elapsed(F.coalesce(received, clock.moment(hes_now)), loaded) <= within
         overdue = clock.elapsed(received, F.coalesce(loaded, clock.moment(mdm_now))) > within
         return (
-            rows.groupBy("mtr_number", "micros")
-            .agg(F.min(received).alias("received_at"), F.min(loaded).alias("loaded_at"))
+            per_reading(rows, received_at="min(received_at)", loaded_at="min(loaded_at)")
             .withColumn("read_date", clock.day_of("micros"))
             .withColumn("verdict", F.when(in_time, "in_time").when(overdue, "overdue").otherwise("open"))
         )

@@ -14,6 +14,7 @@ from meterproof.functions import clock
 from meterproof.jobs.incremental import SeenReadings
 from meterproof.operators import bitmaps, counts, feeds
 from meterproof.operators.bitmaps import BITMAP_KEY
+from meterproof.operators.blocks import per_reading
 from meterproof.operators.registry import active_meters, meter_profiles
 from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
@@ -51,9 +52,7 @@ class DayCompletion(StreamJob):
     def _completions(self, loads: DataFrame, known: DataFrame) -> DataFrame:
         """The meter-days that ``loads`` bring up to their quota, and the load with which they did."""
         gains = (
-            bitmaps.times_not_in(loads, known)
-            .groupBy(*METER_DAY, "micros")
-            .agg(F.min("loaded_at").alias("completed_at"))
+            per_reading(bitmaps.times_not_in(loads, known), "read_date", completed_at="min(loaded_at)")
             .groupBy(*METER_DAY, "completed_at")
             .agg(F.count("*").alias("gained"))
         )

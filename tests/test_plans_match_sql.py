@@ -1,51 +1,89 @@
 """Every plan with a fixed result, against its statement in plain SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
+from meterproof.days import Days
 from meterproof.plans import sql
 from meterproof.plans.catalog import PLANS
 from tests.support import assert_matches_sql
 
+ON_A_REALISTIC_FLEET = [
+    "validate_date_range",
+    "nightly_load_and_validate",
+    "clock_offset_match",
+    "gap_windows",
+    "replacement_chains",
+    "shared_outage_groups",
+    "transfer_lag_percentiles",
+    "worst_meters_per_vendor",
+]
+WITHOUT_ANY_ROWS = [
+    "validate_date_range",
+    "process_run_requests",
+    "run_summary",
+    "load_hes_files",
+    "compact_hes_readings",
+    "screen_mdm_rows",
+    "refresh_touched_meter_days",
+    "repair_mdm_from_hes",
+    "missing_interval_resend_list",
+    "exception_turnover",
+    "vendor_scorecard",
+    "shared_outage_groups",
+    "stream_overdue_transfers",
+]
+# Plans that cover the whole history unless they are given days, and the day of a row of their result.
+FOR_SOME_DAYS = {
+    "count_reconciliation": "read_date",
+    "energy_reconciliation": "read_date",
+    "lost_reading_screen": "read_date",
+    "resend_rates": "read_date",
+    "retry_recovery": "read_date",
+    "swap_overlaps": "read_date",
+    "transfer_lag_percentiles": "read_date",
+    "unsourced_mdm_intervals": "lp_time::DATE",
+}
+SOME_DAYS = Days(["20260417", "20260518", "20260519"])
+
+
+class Case(NamedTuple):
+    plan: str
+    tables: str
+    some_days: bool = False
+
+    def __str__(self) -> str:
+        return f"{self.plan}-{self.tables}{'-some_days' * self.some_days}"
+
+
+CASES = [
+    *(Case(name, "odd_dir") for name in sql.names()),
+    *(Case(name, "fleet_dir") for name in ON_A_REALISTIC_FLEET),
+    *(Case(name, "empty_dir") for name in WITHOUT_ANY_ROWS),
+    *(Case(name, "odd_dir", some_days=True) for name in FOR_SOME_DAYS),
+]
+
+
+def compare(spark, case: Case, data_dir: str) -> int:
+    statement, options = sql.statement(case.plan), {}
+    if case.some_days:
+        dates = ", ".join(f"DATE '{day}'" for day in SOME_DAYS)
+        statement, options = f"{statement} WHERE {FOR_SOME_DAYS[case.plan]} IN ({dates})", {"days": SOME_DAYS}
+    return assert_matches_sql(PLANS[case.plan](spark, data_dir, **options), statement, data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Runs the selected cases side by side, since a plan on tiny tables keeps barely one core busy."""
+    selected = (item.callspec.params["case"] for item in request.session.items if item.parent is request.node)
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, spark, case, request.getfixturevalue(case.tables)) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("name", sql.names())
-def test_plan_matches_its_statement_on_odd_rows(spark, odd_dir, name):
-    assert assert_matches_sql(PLANS[name](spark, odd_dir), sql.statement(name), odd_dir) > 0
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "validate_date_range",
-        "nightly_load_and_validate",
-        "clock_offset_match",
-        "gap_windows",
-        "replacement_chains",
-        "shared_outage_groups",
-        "transfer_lag_percentiles",
-        "worst_meters_per_vendor",
-    ],
-)
-def test_plan_matches_its_statement_on_a_realistic_fleet(spark, fleet_dir, name):
-    assert assert_matches_sql(PLANS[name](spark, fleet_dir), sql.statement(name), fleet_dir) > 0
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "validate_date_range",
-        "process_run_requests",
-        "run_summary",
-        "load_hes_files",
-        "compact_hes_readings",
-        "screen_mdm_rows",
-        "refresh_touched_meter_days",
-        "repair_mdm_from_hes",
-        "missing_interval_resend_list",
-        "exception_turnover",
-        "vendor_scorecard",
-        "shared_outage_groups",
-        "stream_overdue_transfers",
-    ],
-)
-def test_plan_matches_its_statement_without_any_rows(spark, empty_dir, name):
-    assert_matches_sql(PLANS[name](spark, empty_dir), sql.statement(name), empty_dir)
+@pytest.mark.parametrize("case", CASES, ids=str)
+def test_plan_matches_its_statement(comparisons, case):
+    rows = comparisons[case].result()
+    assert rows > 0 or case.tables == "empty_dir"

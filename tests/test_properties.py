@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterproof.days import Days, day_key
 from meterproof.functions import clock
-from meterproof.operators import bitmaps, counts
+from meterproof.operators import bitmaps, counts, readings
 from meterproof.rules import DEFAULT_RULES, Rules
 from meterproof.sources.schemas import HES
 from tests.support import SUCCESS, at, meter, rows_of, sent, sources, table
@@ -19,11 +19,12 @@ ARRIVED = datetime(2026, 1, 1)
 examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
 numbers = st.sampled_from(["A", "a", "", "unknown", None])
-moments = st.none() | st.builds(
+real_moments = st.builds(
     lambda quarter, micros: at(DAYS.first) + timedelta(minutes=15 * quarter, microseconds=micros),
     st.sampled_from([0, 1, 47, 48, 95, 96, 97, 191, 192, 288]),
     st.sampled_from([0, 0, 1, -1]),
 )
+moments = st.none() | real_moments
 outcomes = st.sampled_from([SUCCESS, SUCCESS, SUCCESS, ("Success", None), ("Failed", SUCCESS[1])])
 keys = st.sampled_from([*map(day_key, DAYS), "19700103", "1970011", None])
 hes_rows = st.lists(
@@ -77,3 +78,26 @@ def test_any_times_survive_being_packed_into_bitmaps(spark, moments):
     assert sorted(tuple(row.values()) for row in unpacked.toArrow().to_pylist()) == [
         (moment, moment.date()) for moment in sorted(set(moments))
     ]
+
+
+@examples
+@given(
+    copies=st.lists(
+        st.tuples(
+            real_moments,
+            st.sampled_from([datetime.min, ARRIVED, ARRIVED + timedelta(microseconds=1), datetime.max]),
+            st.sampled_from([None, -(2**31), -1, 0, 2**31 - 1]),
+        ),
+        min_size=60,
+    )
+)
+def test_readings_aggregated_in_blocks_equal_brute_force(spark, copies):
+    versions = defaultdict(list)
+    for moment, arrived, energy in copies:
+        versions[moment].append((arrived, energy is not None, energy))
+    hes = table(spark, HES, [("A", moment, *SUCCESS, energy, arrived) for moment, arrived, energy in copies])
+    compact = readings.compact_readings(hes, DEFAULT_RULES).toArrow().to_pylist()
+    assert sorted(tuple(row.values()) for row in compact) == [
+        ("A", moment, moment.date(), max(found)[2], min(found)[0], len(found))
+        for moment, found in sorted(versions.items())
+    ]

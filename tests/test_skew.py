@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterproof.frames import small_table
-from meterproof.operators import skew
+from meterproof.operators import bitmaps, skew
 from meterproof.plans import sql
 from meterproof.plans.catalog import PLANS
 from tests.support import assert_matches_sql, physical_plan, rows_of, settings
@@ -31,10 +31,8 @@ def test_rows_are_numbered_in_code_point_order_across_ranges(spark, rows_per_ran
 @pytest.mark.parametrize("limit, strategy", [("1m", "BroadcastHashJoin"), ("100b", "salt"), ("-1", "salt")])
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_lookup_broadcasts_only_what_fits(spark, limit, strategy, how):
-    rows = (
-        spark.range(600, numPartitions=20)
-        .select("id", F.when(F.col("id") > 0, F.greatest(F.col("id") - 400, F.lit(0))).alias("key"))
-    )
+    key = F.when(F.col("id") > 0, F.greatest(F.col("id") - 400, F.lit(0)))
+    rows = spark.range(600, numPartitions=20).select("id", key.alias("key"))
     table = spark.range(100).select(F.col("id").alias("key"), F.lit("some text").alias("value"))
     with settings(spark, {BROADCAST_LIMIT: limit}):
         joined = skew.lookup(rows, table, ["key"], how)
@@ -94,7 +92,8 @@ def test_neighbours_are_found_within_and_across_minutes(spark):
     rows = small_table(
         spark, [(name, at) for name in series for at in series[name]], "mtr_number string, micros bigint"
     )
-    assert rows_of(skew.neighbouring_times(rows)) == sorted(
+    packed = bitmaps.merge(bitmaps.of_timed_rows(rows, "hes_bits"))
+    assert rows_of(bitmaps.neighbouring_times(packed)) == sorted(
         (name, *pair) for name in series for pair in pairwise(series[name])
     )
 
