@@ -19,6 +19,7 @@ from meterproof.folders import Folder, Scratch
 from meterproof.frames import METER_DAY, run_together, small_table
 from meterproof.functions.predicates import is_flagged
 from meterproof.operators import bitmaps, counts
+from meterproof.operators.skew import splittable_join
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable, Table
 from meterproof.sources.tables import Sources
@@ -62,6 +63,13 @@ class SeenReadings(DayTable):
             self.append(fresh.withColumns(absent) if absent else fresh)
             self.compact(days, bitmaps.merge, self.most_appends)
 
+    def touched_by(self, fresh: DataFrame, days: Days) -> DataFrame:
+        """The remembered bitmaps of the meter-days in the stored table ``fresh``, which lie within ``days``.
+
+        A late row brings its whole day into play, and this keeps the day's other meters out of the work.
+        """
+        return splittable_join(self.read(days), fresh.select(*METER_DAY).distinct(), METER_DAY, "left_semi")
+
     @contextmanager
     def taking_in(self, fresh: DataFrame, registry: DataFrame, rules: Rules) -> Iterator[DataFrame]:
         """Yield the ``changed_counts`` of active meters that the ``fresh`` bitmaps bring about.
@@ -72,7 +80,7 @@ class SeenReadings(DayTable):
         with Scratch(fresh.sparkSession) as scratch:
             fresh = scratch.keep(fresh)
             days = self.days_in(fresh)
-            changes = changed_counts(self.read(days), fresh, rules)
+            changes = changed_counts(self.touched_by(fresh, days), fresh, rules)
             yield scratch.keep(counts.only_active(changes, registry, rules))
             self.remember(fresh, days)
 
@@ -102,7 +110,8 @@ class CountStore:
         """Take in the rows that arrived since the last refresh, and return the meter-days they changed.
 
         Only those meter-days are upserted, and nothing is written if no row is new. If the sources are
-        still being written, set ``until`` to a moment before which they are complete.
+        still being written, set ``until`` to a moment before which they are complete. A change to the
+        registry or the rules doesn't reach back to meter-days that were counted before it.
         """
         new = sources.arrived(since=self.covered_until(), before=until)
         arrivals = new.hes.select("received_at").union(new.mdm.select("loaded_at"))

@@ -45,7 +45,7 @@ class DayCompletion(StreamJob):
         with Scratch(self.spark) as scratch:
             loads = scratch.keep(bitmaps.with_booked_day(bitmaps.merge(batch)))
             days = self.seen.days_in(loads)
-            known = bitmaps.merge(self.seen.read(days).select(*BITMAP_KEY, "mdm_bits"))
+            known = bitmaps.merge(self.seen.touched_by(loads, days).select(*BITMAP_KEY, "mdm_bits"))
             self.notices.insert_new(self._completions(loads, known), METER_DAY, days)
             self.seen.remember(bitmaps.merge(loads.drop("loaded_at")), days)
 
