@@ -163,7 +163,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _add_source(parser: ArgumentParser) -> None:
-    parser.add_argument("--source", required=True, help="folder that holds the source tables as NAME.parquet")
+    parser.add_argument("--source", required=True, help="folder of NAME.parquet tables, or catalog:SCHEMA")
 
 
 def _add_target(parser: ArgumentParser) -> None:

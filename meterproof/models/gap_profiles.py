@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.folders import Scratch
+from meterproof.frames import run_together
 from meterproof.functions import clock
 from meterproof.functions.bits import bits_in_hour, filled_slots
 from meterproof.operators import bitmaps, feeds
@@ -60,8 +62,18 @@ def gap_profiles(registry: DataFrame, hes: DataFrame, rules: Rules, days: Days)
     )
 
 
+def _tightest_fit(vectors: DataFrame, clusters: int, starts: int) -> KMeansModel:
+    """Fit k-means from several random starts, as one alone often spends a cluster on a single odd meter."""
+    tries = (
+        KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4, predictionCol="cluster_id")
+        for seed in range(1, starts + 1)
+    )
+    models = run_together(vectors.sparkSession, *(partial(k_means.fit, vectors) for k_means in tries))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def cluster_profiles(
-    profiles: DataFrame, scratch: Scratch, most_clusters: int = 5, seed: int = 1
+    profiles: DataFrame, scratch: Scratch, most_clusters: int = 5, starts: int = 8
 ) -> Clustering:
     """Cluster ``gap_profiles`` by k-means. Distances are to the mean of a cluster's final members."""
     profiles = scratch.keep(profiles)
@@ -70,8 +82,7 @@ def cluster_profiles(
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        k_means = KMeans(k=most_clusters, seed=seed, maxIter=100, tol=1e-4, predictionCol="cluster_id")
-        assigned = k_means.fit(vectors).transform(vectors)
+        assigned = _tightest_fit(vectors, most_clusters, starts).transform(vectors)
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("mean_profile")
     clusters = scratch.keep(assigned.groupBy("cluster_id").agg(mean, F.count("*").alias("size")))
     squares = F.zip_with("profile", "mean_profile", lambda own, usual: (own - usual) * (own - usual))

@@ -13,9 +13,16 @@ from meterproof.frames import run_together
 from meterproof.functions.clock import moment
 from meterproof.sources.schemas import HES, MDM, REGISTRY, Layout
 
+_IN_CATALOG = "catalog:"
+
 
 def read_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """Read and check ``<data_dir>/<table name>.parquet``, a file or a folder."""
+    """Read and check ``<data_dir>/<table name>.parquet``, a file or a folder.
+
+    In place of a folder, ``catalog:<schema>`` names a schema of the session's catalog, in any table format.
+    """
+    if data_dir.startswith(_IN_CATALOG):
+        return layout.conform(spark.table(f"{data_dir.removeprefix(_IN_CATALOG)}.{layout.name}"))
     return layout.conform(spark.read.parquet(f"{data_dir}/{layout.name}.parquet"))
 
 
@@ -34,7 +41,7 @@ class Sources:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Sources:
-        """Read the tables from ``<data_dir>/<table name>.parquet``."""
+        """Read the tables under their usual names, as ``read_table`` does."""
         reads = (partial(read_table, spark, data_dir, layout) for layout in (REGISTRY, HES, MDM))
         return cls(*run_together(spark, *reads))
 

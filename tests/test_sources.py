@@ -48,6 +48,13 @@ def test_sources_can_come_from_the_catalog(spark, given):
     assert rows_of(counts.meter_day_counts(listed, DEFAULT_RULES)) == COUNTED
 
 
+def test_a_schema_of_the_catalog_can_stand_in_for_a_folder(spark, given):
+    for layout, rows in [(REGISTRY, given.registry), (HES, given.hes), (MDM, given.mdm)]:
+        rows.createOrReplaceGlobalTempView(layout.name)
+    listed = Sources.from_folder(spark, "catalog:global_temp")
+    assert rows_of(counts.meter_day_counts(listed, DEFAULT_RULES)) == COUNTED
+
+
 def test_arrival_bounds_are_half_open(given):
     assert given.arrived(since=at(DAY, 1), before=at(DAY, 3)).hes.count() == 4
     assert given.arrived(before=at(DAY, 26)).mdm.count() == 0
