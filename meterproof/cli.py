@@ -1,4 +1,8 @@
-"""The command line. It exits with 0 on success, 1 if some days failed and 2 on unusable arguments."""
+"""The command line.
+
+It exits with 0 on success, 1 if some days failed while the others were published, 2 if the arguments or
+the source tables are unusable, and 3 if the run broke off.
+"""
 
 from __future__ import annotations
 
@@ -65,6 +69,14 @@ def _days(args: Namespace) -> Days:
     return Days.between(args.start, args.start if args.end is None else args.end)
 
 
+def _check_arguments(args: Namespace) -> None:
+    """Reject unusable days and rules before a cluster is asked for."""
+    if "start" in args and (args.start, args.end) != (None, None):
+        _days(args)
+    if "entry_type" in args:
+        _rules(args)
+
+
 def _publish(args: Namespace, sources: Sources, target: Target, log_dir: str | None) -> None:
     if args.keep_going:
         outcomes = validation.run_log(Folder(sources.spark, log_dir)) if log_dir else None
@@ -268,6 +280,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
+        _check_arguments(args)
         args.action(SparkSession.getActiveSession() or build_session(), args)
     except validation.DaysFailed as error:
         log.error("%s", error)
@@ -275,4 +288,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ValueError as error:
         log.error("%s", error)
         return 2
+    except Exception:
+        log.exception("%s broke off", args.command)
+        return 3
     return 0

@@ -12,7 +12,7 @@ from meterproof.functions.day_keys import parse_day_key
 from meterproof.jobs.validation import validate_range
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable
-from meterproof.sinks.targets import Target
+from meterproof.sinks.targets import DatedTables
 from meterproof.sources.tables import Sources
 
 _LONGEST_MONTH = 31
@@ -58,11 +58,12 @@ def judge_requests(requests: DataFrame) -> DataFrame:
 
 
 def process_requests(
-    requests: DataFrame, sources: Sources, target: Target, log: DayTable, rules: Rules
+    requests: DataFrame, sources: Sources, target: DatedTables, log: DayTable, rules: Rules
 ) -> None:
     """Validate the accepted requests and write a row for every request to ``log``.
 
-    Overlapping requests share the work: each day is computed and published once, in a single pass.
+    Overlapping requests share the work: each day is computed and published once, in a single pass. The
+    target keeps days by date, because requests for different months may share day-of-month slots.
     """
     with Scratch(sources.spark) as scratch:
         judged = scratch.keep(judge_requests(requests).withColumn("read_date", F.explode_outer("days")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.days import Days
@@ -39,8 +39,7 @@ def count_pair_histogram(meter_days: DataFrame) -> DataFrame:
     pairs = meter_days.groupBy("hes_cnt", "blp_cnt").agg(
         F.count("*").alias("meter_days"), F.count_distinct("mtr_number").alias("meters")
     )
-    # The window sees only the finished histogram, whose size doesn't depend on the number of meters.
-    return pairs.withColumn("share", F.col("meter_days") / F.sum("meter_days").over(Window.partitionBy()))
+    return pairs.withColumn("share", F.col("meter_days") / pairs.agg(F.sum("meter_days")).scalar())
 
 
 def misbooked_exceptions(sources: Sources, rules: Rules, days: Days) -> DataFrame:

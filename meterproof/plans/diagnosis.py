@@ -24,7 +24,11 @@ _END_OF_RUN = datetime(2026, 5, 25)
 def count_reconciliation(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Compare the two counts of every meter-day, including those present in one system only."""
+    """Compare the two counts of every meter-day, including those present in one system only.
+
+    The flag rule passes a day whose readings were all lost, or exactly half of 96. The ``verdict`` here
+    shows both.
+    """
     return reconciliation.compare_counts(meter_day_counts(Sources.from_folder(spark, data_dir), rules, days))
 
 
@@ -36,7 +40,10 @@ def missing_interval_resend_list(
     rules: Rules = DEFAULT_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Export, per vendor and day, the readings that arrived upstream but not downstream."""
+    """Export, per vendor and day, the readings that arrived upstream but not downstream.
+
+    The export is a folder of CSV files that replaces the previous one. Returns its rows, one per reading.
+    """
     export = ResendExport(output_folder(spark, out_dir))
     export.replace(reconciliation.readings_to_resend(Sources.from_folder(spark, data_dir), rules, days))
     return export.read()
@@ -45,19 +52,28 @@ def missing_interval_resend_list(
 def unsourced_mdm_intervals(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find downstream intervals without an upstream reading, such as estimates and manual uploads."""
+    """Find downstream intervals without an upstream reading, such as estimates and manual uploads.
+
+    One row per meter and time. ``failed_rows`` tells how often upstream tried in vain to collect it.
+    """
     return reconciliation.unsourced_intervals(Sources.from_folder(spark, data_dir), rules, days)
 
 
 def energy_reconciliation(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find meter-days whose energy values differ between the two systems."""
+    """Find meter-days whose energy values differ between the two systems.
+
+    Only readings that both systems hold are compared, each in its latest version.
+    """
     return reconciliation.energy_differences(Sources.from_folder(spark, data_dir), rules, days)
 
 
 def clock_offset_match(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Tell drifting meter clocks from real losses, by matching readings to the nearest interval."""
+    """Tell drifting meter clocks from real losses, by matching readings to the nearest interval.
+
+    One row per meter-day with a ``shifted`` reading, and the mean offset of those.
+    """
     return clocks.clock_offsets(Sources.from_folder(spark, data_dir), rules, Scratch(spark))
 
 
@@ -77,26 +93,39 @@ def misbooked_exceptions(
 def gap_windows(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """List the time windows to request again, and how much of each is available upstream."""
+    """List the time windows to request again, and how much of each is available upstream.
+
+    One row per run of a meter's empty downstream slots, from ``gap_start`` up to ``gap_end``.
+    """
     return slots.gap_windows(Sources.from_folder(spark, data_dir), rules, days)
 
 
 def exception_causes(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Tell for each flagged meter-day how many intervals were lost, failed upstream or never sent."""
+    """Tell for each flagged meter-day how many intervals were lost, failed upstream or never sent.
+
+    Each of the meter's slots counts once, for the furthest point that its reading reached.
+    """
     return slots.exception_causes(Sources.from_folder(spark, data_dir), rules, days)
 
 
 def interval_aware_exceptions(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Show where the fixed rule disagrees with a judgement by the meter's own interval."""
+    """Show where the fixed rule disagrees with a judgement by the meter's own interval.
+
+    A 15-minute meter with 48 readings is ``missed``; a full day with a stray extra time is a
+    ``false_alarm``.
+    """
     return slots.interval_aware_exceptions(Sources.from_folder(spark, data_dir), rules, days)
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Estimate the energy of short downstream gaps from the intervals on either side."""
+    """Estimate the energy of short downstream gaps from the intervals on either side.
+
+    One row per slot of each gap of up to four slots.
+    """
     meters, mdm = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, MDM)
     return energy.fill_short_gaps(energy.slot_values(meters, mdm, rules))
 
@@ -124,7 +153,10 @@ def swap_overlaps(spark: SparkSession, data_dir: str, *, days: Days | None = Non
 def exceptions_as_of_day(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Number each day's flagged meters by the registry as it stood on that day."""
+    """Number each day's flagged meters by the registry as it stood on that day.
+
+    Validation uses today's registry, so rerunning an old day drops the meters that were retired since.
+    """
     sources, changes = Sources.from_folder(spark, data_dir), read_table(spark, data_dir, CHANGES)
     return numbered(Scratch(spark).keep(flagged_as_of_day(sources, changes, rules, days)))
 
@@ -132,38 +164,58 @@ def exceptions_as_of_day(
 def silent_meter_days(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """List the days on which an installed, active meter shows up in neither system."""
+    """List the days on which an installed, active meter shows up in neither system.
+
+    Without any count such a day is never flagged. ``last_seen_on`` tells how long the meter has been away.
+    """
     return contact.silent_meter_days(Sources.from_folder(spark, data_dir), rules, days)
 
 
 def meter_last_contact(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = _END_OF_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Give every active meter's last reading in each system, to tell silent meters from a slow feed."""
+    """Give every active meter's last reading in each system, to tell silent meters from a slow feed.
+
+    Its ``standing`` at the ``cutoff`` is ``never``, ``silent``, ``mdm_behind`` or ``current``.
+    """
     return contact.last_contact(Sources.from_folder(spark, data_dir), rules, cutoff)
 
 
 def ineligible_reporting_meters(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Show the meter numbers whose readings validation drops, and why."""
+    """Show the meter numbers whose readings validation drops, and why.
+
+    One row per number. ``probable_meter`` is the active meter that it seems to be a misspelling of.
+    """
     return registry.ineligible_reporters(Sources.from_folder(spark, data_dir), rules)
 
 
 def registry_conflicts(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Find meter numbers that the registry lists several times."""
+    """Find meter numbers that the registry lists several times.
+
+    ``eligibility_split`` marks those that are validated only because one of their disagreeing rows
+    qualifies.
+    """
     return registry.registry_conflicts(read_table(spark, data_dir, REGISTRY), rules)
 
 
 def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each meter back to the first one at its site, and expose loops."""
+    """Trace each meter back to the first one at its site, and expose loops.
+
+    One row per registered meter, with the ``hops`` back to its ``first_meter``; both are null if it
+    ``looped``.
+    """
     return sites.replacement_chains(read_table(spark, data_dir, REGISTRY), Scratch(spark))
 
 
 def exceptions_explained_by_swaps(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Tell which flagged meter-days are complete once old and new meters are pooled."""
+    """Tell which flagged meter-days are complete once old and new meters are pooled.
+
+    On the day of a swap each meter holds only a part of the readings, so both get flagged.
+    """
     sources = Sources.from_folder(spark, data_dir)
     return sites.exceptions_explained_by_swaps(sources, rules, Scratch(spark), days)
 
@@ -171,6 +223,9 @@ def exceptions_explained_by_swaps(
 def shared_outage_groups(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Group meters that repeatedly fall silent together, which points to a shared link."""
+    """Group meters that repeatedly fall silent together, which points to a shared link.
+
+    One row per meter in a group. A group takes the name of its least meter number.
+    """
     meters, hes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, HES)
     return sites.shared_outage_groups(meters, hes, rules, Scratch(spark), days)

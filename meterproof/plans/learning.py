@@ -27,7 +27,10 @@ _DAYS_TO_CLEAR = Days.between("20260523", "20260525")
 def predict_next_day_exceptions(
     spark: SparkSession, data_dir: str, *, days: Days = _DAYS_AT_RISK, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Learn which meters are likely to be flagged next, so that they can be polled early."""
+    """Learn which meters are likely to be flagged next, so that they can be polled early.
+
+    One row per active meter and day, with the predicted ``risk`` and whether it was really ``flagged``.
+    """
     sources = Sources.from_folder(spark, data_dir)
     return forecasts.next_day_exceptions(sources, days, rules, Scratch(spark)).scores
 
@@ -35,7 +38,10 @@ def predict_next_day_exceptions(
 def predict_self_clearing_exceptions(
     spark: SparkSession, data_dir: str, *, days: Days = _DAYS_TO_CLEAR, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Learn which of the morning's flags late data will clear, so that crews chase only the rest."""
+    """Learn which of the morning's flags late data will clear, so that crews chase only the rest.
+
+    One row per morning flag, with the predicted ``chance`` and whether it really ``cleared``.
+    """
     sources = Sources.from_folder(spark, data_dir)
     return forecasts.self_clearing_exceptions(sources, days, rules, Scratch(spark)).scores
 
@@ -48,7 +54,10 @@ def cluster_gap_profiles(
     rules: Rules = DEFAULT_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Group meters by when in the day their readings go missing, and store each group's profile."""
+    """Group meters by when in the day their readings go missing, and store each group's profile.
+
+    Gaps at the same hours hint at a common cause, such as a nightly power cut. One row per meter with gaps.
+    """
     registry, hes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, HES)
     profiles = gap_profiles.gap_profiles(registry, hes, rules, days)
     found = gap_profiles.cluster_profiles(profiles, Scratch(spark))
@@ -65,7 +74,11 @@ def estimate_missing_day_energy(
     rules: Rules = DEFAULT_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Estimate a day's intervals from earlier days, and store the estimates for those without a value."""
+    """Estimate a day's intervals from earlier days, and store the estimates for those without a value.
+
+    This serves gaps that are too long to interpolate. One row per slot, with ``actual_wh`` where it is
+    known.
+    """
     day = parse_day(day)
     registry, mdm = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, MDM)
     estimates = Scratch(spark).keep(load_shape.estimate_day(slot_values(registry, mdm, rules), day))
@@ -83,6 +96,9 @@ def estimate_missing_day_energy(
 def detect_unusual_reporting(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Score meter-days whose counts, delays, failures or resends depart from the meter's habits."""
+    """Score meter-days whose counts, delays, failures or resends depart from the meter's habits.
+
+    One row per meter-day, with its ``score``, the trait that stood out and whether that is ``unusual``.
+    """
     traits = habits.reporting_traits(Sources.from_folder(spark, data_dir), rules, days)
     return habits.score_against_habits(traits)

@@ -36,12 +36,19 @@ def stream_exception_list(spark: SparkSession, data_dir: str, *, rules: Rules =
 
 
 def stream_close_mdm_days(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Freeze each day's downstream counts the next morning, and divert the rows that come later."""
+    """Freeze each day's downstream counts the next morning, and divert the rows that come later.
+
+    One row per meter-day, with the frozen ``blp_cnt`` and its number of ``late_rows``.
+    """
     return _replay(DayClosing, spark, data_dir, rules)
 
 
 def stream_day_completion(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Announce once that a meter's day is complete downstream."""
+    """Announce once that a meter's day is complete downstream.
+
+    ``completed_at`` is the load that brought it up to the meter's quota, so billing needn't wait for the
+    morning.
+    """
     return _replay(DayCompletion, spark, data_dir, rules)
 
 
@@ -53,12 +60,18 @@ def stream_overdue_transfers(
 
 
 def stream_meter_silences(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Raise an alert when a meter delivers nothing for over eighteen hours, and record its return."""
+    """Raise an alert when a meter delivers nothing for over eighteen hours, and record its return.
+
+    One row per silence. ``resumed_at`` is null while it lasts.
+    """
     return _replay(MeterSilences, spark, data_dir, rules)
 
 
 def stream_failure_rate_windows(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Watch each vendor's share of failed upstream rows over a sliding hour."""
+    """Watch each vendor's share of failed upstream rows over a sliding hour.
+
+    One row per vendor and window. A window starts every quarter hour, by the time at which rows arrived.
+    """
     return _replay(FailureRates, spark, data_dir, rules)

@@ -33,7 +33,10 @@ _WEEK_ENDS = Days.between("20260520", "20260525")
 def vendor_scorecard(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Count reporting and flagged meters per vendor and day, with subtotals and a grand total."""
+    """Count reporting and flagged meters per vendor and day, with subtotals and a grand total.
+
+    ``grain`` tells the levels apart, since a null vendor may also stand for the meters that have none.
+    """
     sources = Sources.from_folder(spark, data_dir)
     profiles, counts = meter_profiles(sources.registry, rules), meter_day_counts(sources, rules, days)
     return vendors.scorecard(profiles, counts, read_table(spark, data_dir, VENDORS), days)
@@ -42,7 +45,10 @@ def vendor_scorecard(
 def worst_meters_per_vendor(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Rank each vendor's twenty meters with the most missing intervals, as a list for field crews."""
+    """Rank each vendor's twenty meters with the most missing intervals, as a list for field crews.
+
+    A meter is measured against its own quota, and a day without any row counts as wholly missing.
+    """
     registry, mdm = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, MDM)
     counts = mdm_daily_counts(registry, mdm, rules, days)
     return vendors.worst_meters(meter_profiles(registry, rules), counts, days)
@@ -51,7 +57,10 @@ def worst_meters_per_vendor(
 def exception_audit_sample(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Draw a reproducible sample of flagged meters per vendor and day."""
+    """Draw a reproducible sample of flagged meters per vendor and day.
+
+    Up to five meters are drawn from each, and ``weight`` tells for how many flagged meters one stands.
+    """
     sources = Sources.from_folder(spark, data_dir)
     counts = meter_day_counts(sources, rules, days)
     return vendors.audit_sample(meter_profiles(sources.registry, rules), counts)
@@ -60,14 +69,20 @@ def exception_audit_sample(
 def exception_streaks(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find meters that are flagged on several days in a row."""
+    """Find meters that are flagged on several days in a row.
+
+    One row per streak. Such a meter needs a visit rather than a resend.
+    """
     return trends.exception_streaks(meter_day_counts(Sources.from_folder(spark, data_dir), rules, days))
 
 
 def exception_turnover(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Count each day's new, continuing, recovered and vanished exceptions."""
+    """Count each day's new, continuing, recovered and vanished exceptions.
+
+    A shorter list is no good news if the meters that left it have merely stopped reporting.
+    """
     counts = meter_day_counts(Sources.from_folder(spark, data_dir), rules, days.with_previous(1))
     return trends.exception_turnover(counts, days)
 
@@ -83,7 +98,10 @@ def count_pair_histogram(
 def meter_count_matrix(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Lay the daily downstream counts of every flagged meter side by side."""
+    """Lay the daily downstream counts of every flagged meter side by side.
+
+    One row per meter and one column per day of the month, null where the meter has no count.
+    """
     return trends.count_matrix(meter_day_counts(Sources.from_folder(spark, data_dir), rules, days), days)
 
 
@@ -95,7 +113,11 @@ def rolling_completeness(
     window_days: int = 7,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Track each meter's downstream completeness over a moving week."""
+    """Track each meter's downstream completeness over a moving week.
+
+    One row per active meter and day. ``completeness``, from 0 to 1, covers the ``window_days`` up to that
+    day.
+    """
     registry, mdm = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, MDM)
     counts = mdm_daily_counts(registry, mdm, rules, days.with_previous(window_days - 1))
     return trends.rolling_completeness(meter_profiles(registry, rules), counts, days, window_days)
@@ -104,7 +126,10 @@ def rolling_completeness(
 def availability_by_deadline(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Count per vendor and day the intervals that were downstream within 8, 24 and 72 hours."""
+    """Count per vendor and day the intervals that were downstream within 8, 24 and 72 hours.
+
+    Waits run from the start of a slot, and ``expected_slots`` covers meters that sent nothing too.
+    """
     registry, mdm = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, MDM)
     return slots.availability_by_deadline(registry, mdm, rules, days)
 
@@ -141,7 +166,10 @@ def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def observed_interval(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Infer each meter's real reading interval and compare it with the registry's."""
+    """Infer each meter's real reading interval and compare it with the registry's.
+
+    Quotas and slots rest on the declared interval, so a wrong one makes other reports misjudge the meter.
+    """
     registry, hes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, HES)
     return collection.observed_intervals(registry, hes, rules, Scratch(spark), days)
 
@@ -149,12 +177,18 @@ def observed_interval(
 def resend_rates(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Measure how often readings are repeated, and how often the copies disagree."""
+    """Measure how often readings are repeated, and how often the copies disagree.
+
+    One row per system, vendor and day.
+    """
     return collection.resend_rates(Sources.from_folder(spark, data_dir), rules, days)
 
 
 def failure_reasons(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Group the rejected upstream rows by vendor, status and message pattern."""
+    """Group the rejected upstream rows by vendor, status and message pattern.
+
+    ``share`` is each reason's part of its vendor's rejected rows.
+    """
     registry, hes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, HES)
     return collection.failure_reasons(registry, hes, rules)
 
@@ -162,7 +196,10 @@ def failure_reasons(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAUL
 def retry_recovery(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Measure how many readings that first failed were collected later, and how long that took."""
+    """Measure how many readings that first failed were collected later, and how long that took.
+
+    One row per day and vendor.
+    """
     registry, hes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, HES)
     return collection.retry_recovery(registry, hes, rules, days)
 
@@ -170,14 +207,21 @@ def retry_recovery(
 def transfer_lag_percentiles(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Give exact percentiles of the time that a reading takes from one system to the other."""
+    """Give exact percentiles of the time that a reading takes from one system to the other.
+
+    One row per day and vendor, over the readings that reached both.
+    """
     return transfer.lag_percentiles(Sources.from_folder(spark, data_dir), rules, days)
 
 
 def transfer_loss_by_hour(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Locate vendor-wide incidents by each hour's share of lost readings."""
+    """Locate vendor-wide incidents by each hour's share of lost readings.
+
+    One row per vendor and hour. An incident shows as a ``loss_share`` far above the vendor's
+    ``usual_share``.
+    """
     return transfer.loss_by_hour(Sources.from_folder(spark, data_dir), rules, days)
 
 
@@ -191,7 +235,10 @@ def lost_reading_screen(
 def approx_reporting_meters(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per vendor and day, and estimate distinct reporting meters from those alone."""
+    """Store a sketch per vendor and day, and estimate distinct reporting meters from those alone.
+
+    One row per vendor and day, and per subtotal. Estimates are typically within 1% of the truth.
+    """
     store = DayTable(
         output_folder(spark, out_dir) / "meter_sketches",
         "hes_vendor_id bigint, read_date date, sketch binary",
@@ -202,11 +249,17 @@ def approx_reporting_meters(
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how late rows arrive in each system, to choose when a day can be validated."""
+    """Estimate how late rows arrive in each system, to choose when a day can be validated.
+
+    One row per system, hour of the day and percentile (50, 90 and 99).
+    """
     hes, mdm = read_table(spark, data_dir, HES), read_table(spark, data_dir, MDM)
     return sketches.arrival_delay_quantiles(hes, mdm)
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot meter numbers that flood the upstream feed, such as a factory default shared by many devices."""
+    """Spot meter numbers that flood the upstream feed, such as a factory default shared by many devices.
+
+    One row per day of arrival and number that sent about 1% of that day's rows or more.
+    """
     return sketches.heavy_senders(read_table(spark, data_dir, HES))

@@ -43,7 +43,10 @@ def nightly_load_and_validate(
 
 
 def load_hes_files(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Load the delivered CSV files, and return every stored line with its verdict."""
+    """Load the delivered CSV files, and return every stored line with its verdict.
+
+    Loaded lines have their typed fields. The others lie in a quarantine table, with their raw text.
+    """
     store = loading.DeliveryStore(output_folder(spark, out_dir))
     store.load(read_table(spark, data_dir, FILES))
     return store.lines()
@@ -52,7 +55,11 @@ def load_hes_files(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 def compact_hes_readings(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the upstream feed without its resends and failed attempts."""
+    """Store and return the upstream feed without its resends and failed attempts.
+
+    One row per meter number and time, with the latest energy, the first arrival and the number of
+    ``copies``.
+    """
     return loading.compact_hes(read_table(spark, data_dir, HES), output_folder(spark, out_dir), rules).read()
 
 
@@ -63,7 +70,10 @@ def screen_mdm_rows(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 
 def merge_meter_changes(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Store and return the registry with its change feed applied."""
+    """Store and return the registry with its change feed applied.
+
+    ``change_id`` names the change that a row stems from, and is null for rows of the snapshot.
+    """
     registry, changes = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, CHANGES)
     return loading.update_registry(registry, changes, output_folder(spark, out_dir)).read()
 
@@ -71,7 +81,10 @@ def merge_meter_changes(spark: SparkSession, data_dir: str, *, out_dir: str | No
 def meter_active_periods(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the periods in which each meter was eligible for validation."""
+    """Store and return the periods in which each meter was eligible for validation.
+
+    One row per meter and period. A null ``active_from`` or ``active_to`` is an open end.
+    """
     history = Table(
         output_folder(spark, out_dir) / "active_periods",
         "mtr_number string, period_no int, active_from timestamp_ntz, active_to timestamp_ntz",
@@ -89,7 +102,10 @@ def refresh_touched_meter_days(
     rules: Rules = DEFAULT_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Bring stored counts up to date, and return the meter-days changed by rows that arrived ``since``."""
+    """Bring stored counts up to date, and return the meter-days changed by rows that arrived ``since``.
+
+    Each has its counts and flag before and after, which tells whether a day is worth publishing again.
+    """
     sources, store = Sources.from_folder(spark, data_dir), CountStore(output_folder(spark, out_dir))
     store.refresh(sources, rules, until=since)
     return store.refresh(sources, rules)
@@ -104,7 +120,10 @@ def exception_ledger(
     rules: Rules = DEFAULT_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Merge morning checks into the ledger, one group of check dates at a time, and return the ledger."""
+    """Merge morning checks into the ledger, one group of check dates at a time, and return the ledger.
+
+    One row per meter-day that was ever flagged. Those not ``still_open`` were cleared by late data.
+    """
     sources, ledger = Sources.from_folder(spark, data_dir), Ledger(output_folder(spark, out_dir))
     for check_dates in checks:
         ledger.record(sources, days, check_dates, rules)
@@ -119,7 +138,10 @@ def repair_mdm_from_hes(
     rules: Rules = DEFAULT_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Mend a copy of the downstream table from upstream, and report on each flagged meter-day."""
+    """Mend a copy of the downstream table from upstream, and report on each flagged meter-day.
+
+    A meter-day that is ``still_flagged`` afterwards can't be mended from what upstream holds.
+    """
     sources, copy = Sources.from_folder(spark, data_dir), RepairedCopy(output_folder(spark, out_dir))
     copy.copy_from(sources.mdm)
     return copy.repair(sources.registry, sources.hes, days, rules)

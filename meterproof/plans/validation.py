@@ -31,7 +31,10 @@ def validate_date_range(
     rules: Rules = DEFAULT_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Validate a range into three dated tables, and return what they hold side by side."""
+    """Validate a range into three dated tables, and return what they hold side by side.
+
+    One row per active meter-day that has either count. ``rn`` is set only where it is flagged.
+    """
     target = DatedTables(output_folder(spark, out_dir))
     validation.validate_range(Sources.from_folder(spark, data_dir), days, target, rules)
     return target.read_all(days)
@@ -45,7 +48,10 @@ def validate_single_day(
     rules: Rules = _DAILY_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Refill one day's three slot tables, by default counting rows without a time as one reading."""
+    """Refill one day's three slot tables, by default counting rows without a time as one reading.
+
+    Returns the three tables side by side, one row per meter.
+    """
     target = SlotFolders(output_folder(spark, out_dir))
     validation.validate_day(Sources.from_folder(spark, data_dir), day, target, rules)
     return target.read_all(Days([day])).drop("read_date")
@@ -59,7 +65,11 @@ def publish_day_slots(
     rules: Rules = DEFAULT_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Publish several ranges in turn to the day-of-month slots, and return what the slots end up with."""
+    """Publish several ranges in turn to the day-of-month slots, and return what the slots end up with.
+
+    One row per ``slot_table`` and meter. A later run takes over the slots of its days, even if it has no
+    rows for them.
+    """
     sources, target = Sources.from_folder(spark, data_dir), SlotFolders(output_folder(spark, out_dir))
     for days in runs:
         target.check(days)
@@ -71,7 +81,11 @@ def publish_day_slots(
 def process_run_requests(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Check the operators' requests, validate the accepted ones, and return the log of all of them."""
+    """Check the operators' requests, validate the accepted ones, and return the log of all of them.
+
+    One row per request, with its ``verdict`` and, if it was accepted, the rows that its days gave each
+    output.
+    """
     folder = output_folder(spark, out_dir)
     served = run_requests.request_log(folder)
     requests, sources = read_table(spark, data_dir, REQUESTS), Sources.from_folder(spark, data_dir)
@@ -124,7 +138,10 @@ def exception_list(
     rules: Rules = DEFAULT_RULES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Store both counts, then derive from them alone the numbered list of flagged meters."""
+    """Store both counts, then derive from them alone the numbered list of flagged meters.
+
+    ``rn`` starts from 1 each day and follows the code points of the meter numbers.
+    """
     target = DatedTables(output_folder(spark, out_dir))
     validation.publish_counts(Sources.from_folder(spark, data_dir), days, target, rules)
     validation.publish_exceptions(days, target, rules)
@@ -134,7 +151,10 @@ def exception_list(
 def incomplete_meter_days(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """List every incomplete downstream meter-day, whether or not the meter reported upstream."""
+    """List every incomplete downstream meter-day, whether or not the meter reported upstream.
+
+    ``band`` tells between which full counts ``blp_cnt`` lies, and ``short_by`` how far off the next one is.
+    """
     meters, mdm = read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, MDM)
     return exceptions.incomplete_meter_days(counts.mdm_daily_counts(meters, mdm, rules, days), rules)
 
@@ -151,5 +171,8 @@ def run_summary(
 def null_time_rule_differences(
     spark: SparkSession, data_dir: str, *, days: Days | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Show the meter-days whose flag would change with ``Rules.count_null_time``."""
+    """Show the meter-days whose flag would change with ``Rules.count_null_time``.
+
+    Each has its downstream count under both rules, and ``flagged_when`` names the rule that flags it.
+    """
     return exceptions.null_time_differences(Sources.from_folder(spark, data_dir), rules, days)

@@ -26,7 +26,7 @@ _FITTING_TYPES: dict[str, tuple[type, ...]] = {
 
 
 class SchemaError(ValueError):
-    """A source table lacks a column or holds one of an unusable type."""
+    """A source table is missing, lacks a column or holds one of an unusable type."""
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,13 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterproof.frames import run_together
 from meterproof.functions.clock import moment
-from meterproof.sources.schemas import HES, MDM, REGISTRY, Layout
+from meterproof.sources.schemas import HES, MDM, REGISTRY, Layout, SchemaError
 
 _IN_CATALOG = "catalog:"
 
@@ -21,9 +22,14 @@ def read_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
 
     In place of a folder, ``catalog:<schema>`` names a schema of the session's catalog, in any table format.
     """
-    if data_dir.startswith(_IN_CATALOG):
-        return layout.conform(spark.table(f"{data_dir.removeprefix(_IN_CATALOG)}.{layout.name}"))
-    return layout.conform(spark.read.parquet(f"{data_dir}/{layout.name}.parquet"))
+    try:
+        if data_dir.startswith(_IN_CATALOG):
+            table = spark.table(f"{data_dir.removeprefix(_IN_CATALOG)}.{layout.name}")
+        else:
+            table = spark.read.parquet(f"{data_dir}/{layout.name}.parquet")
+    except AnalysisException as error:
+        raise SchemaError(f"{layout.name}: {error}") from error
+    return layout.conform(table)
 
 
 @dataclass

@@ -95,23 +95,28 @@ class DayClosing(StreamJob):
         self.late_rows = Table(folder / "late_rows", f"{MDM.schema}, read_date date")
 
     def prepare(self, mdm: DataFrame) -> DataFrame:
-        closing = clock.to_time(clock.midnight("read_date") + clock.span(self.open_for))
-        booked = mdm.withColumn("read_date", feeds.booked_day(mdm))
-        return booked.withColumn("late", F.col("loaded_at") >= closing)
+        last_closed_day = clock.day_of(clock.to_micros("loaded_at") - clock.span(self.open_for))
+        return mdm.withColumn("closed_through", last_closed_day)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        late = lookup(batch.where("late"), active_meters(self.registry, self.rules), ["mtr_number"])
-        # Each batch has a folder of its own for late rows, which a repeat of the batch replaces.
+        run_together(self.spark, lambda: self._divert(batch, batch_id), lambda: self._count(batch))
+
+    def _divert(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the late rows in a folder of the batch's own, which a repeat of the batch replaces."""
+        late = batch.withColumn("read_date", feeds.booked_day(batch)).where("read_date <= closed_through")
         diverted = Table(self.late_rows.folder / f"batch={batch_id}", self.late_rows.schema)
-        run_together(self.spark, lambda: diverted.overwrite(late), lambda: self._count(batch))
+        diverted.overwrite(lookup(late, active_meters(self.registry, self.rules), ["mtr_number"]))
 
     def _count(self, batch: DataFrame) -> None:
         """Take in the rows that came in time, and close the days that the feed has now left behind."""
-        open_day = F.when(~F.col("late"), F.col("read_date"))
-        now, dates = batch.agg(F.max("loaded_at"), F.collect_set(open_day)).first()
-        self.seen.remember(bitmaps.downstream(batch.where("NOT late")), Days(dates))
-        if now is not None:
-            self._close(Days(day for day in self._open_days() if day <= (now - self.open_for).date()))
+        in_time = F.col("read_date") > F.col("closed_through")
+        with Scratch(self.spark) as scratch:
+            loads = scratch.keep(bitmaps.downstream(batch, by=["closed_through"]))
+            open_days = F.collect_set(F.when(in_time, F.col("read_date")))
+            closed_through, dates = loads.agg(F.max("closed_through"), open_days).first()
+            self.seen.remember(loads.where(in_time), Days(dates))
+        if closed_through is not None:
+            self._close(Days(day for day in self._open_days() if day <= closed_through))
 
     def finish(self) -> None:
         self._close(self._open_days())

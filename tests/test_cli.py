@@ -53,6 +53,12 @@ def test_a_failed_day_shows_in_the_exit_code(run, monkeypatch):
 
     monkeypatch.setattr(DatedTables, "replace", refuse)
     assert run("validate --start 20260704 --keep-going") == 1
+    assert run("validate --start 20260704") == 3
+
+
+def test_a_missing_source_table_is_named(spark, folder, tmp_path, caplog):
+    assert main(f"validate --source {tmp_path} --target {folder.path} --start 20260704".split()) == 2
+    assert "meter_master" in caplog.text and not folder.exists()
 
 
 @pytest.mark.parametrize(
