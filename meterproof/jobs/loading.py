@@ -60,8 +60,7 @@ class DeliveryStore:
         Files are recorded as loaded last of all. If a load stops early, the next one reads them again
         and adds only the lines that are still missing.
         """
-        # Text is stored compressed and is costly to parse, so it is spread by its real size first.
-        new_files = files.join(self.loaded_files.read(), "file_id", "left_anti").hint("rebalance")
+        new_files = files.join(self.loaded_files.read(), "file_id", "left_anti")
         unreadable = F.col("verdict") != "loaded"
         for_storage = {
             "raw_line": F.when(unreadable, F.col("raw_line")),
@@ -100,9 +99,9 @@ def compact_hes(hes: DataFrame, folder: Folder, rules: Rules) -> DayTable:
         "meter_number string, meter_time timestamp_ntz, read_date date, energy_wh int,"
         " first_received_at timestamp_ntz, copies bigint",
     )
-    store.overwrite(readings.compact_readings(hes, rules))
-    copies = store.read().agg(F.sum("copies")).first()[0] or 0
-    _check_total("compaction", feeds.hes_successes(hes, rules).count(), copies)
+    write = partial(store.overwrite, readings.compact_readings(hes, rules))
+    used, _ = run_together(folder.spark, feeds.hes_successes(hes, rules).count, write)
+    _check_total("compaction", used, store.read().agg(F.sum("copies")).first()[0] or 0)
     return store
 
 
@@ -122,7 +121,7 @@ class IntervalStore:
         The newest version of an interval wins, so loads may come in any order and more than once. Rows
         with a null in their key are set aside, each with the most copies that any one load had of it.
         """
-        load = load.select(*MDM.columns)
+        load = feeds.with_text_keys(load).select(*MDM.columns)
         keyless = reduce(or_, (F.col(name).isNull() for name in readings.INTERVAL_KEY))
         run_together(
             self.spark,
@@ -163,7 +162,8 @@ def screen_mdm(registry: DataFrame, mdm: DataFrame, folder: Folder) -> DataFrame
         "lot": F.when(is_clean, "clean").otherwise("quarantine"),
         "day": F.when(is_clean, F.col("read_date")).otherwise(date_of("loaded_at")),
     }
-    store.overwrite(readings.screen_rows(registry, mdm.select(*MDM.columns)).withColumns(places))
+    screened = readings.screen_rows(registry, feeds.with_text_keys(mdm).select(*MDM.columns))
+    store.overwrite(screened.withColumns(places))
     stored = store.read()
     _check_total("screening", *run_together(folder.spark, mdm.count, stored.count))
     return (

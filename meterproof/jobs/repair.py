@@ -36,7 +36,8 @@ class RepairedCopy:
 
     def copy_from(self, mdm: DataFrame) -> None:
         """Start over from ``mdm``. Rows with a malformed day key are kept too, under a null day."""
-        self.rows.overwrite(mdm.withColumns({"is_repair": F.lit(False), "read_date": feeds.booked_day(mdm)}))
+        originals = mdm.withColumns({"is_repair": F.lit(False), "read_date": feeds.booked_day(mdm)})
+        self.rows.overwrite(feeds.with_text_keys(originals))
 
     def repair(self, registry: DataFrame, hes: DataFrame, days: Days, rules: Rules) -> DataFrame:
         """Insert the upstream readings that the flagged meter-days lack, and validate those days again.

@@ -22,6 +22,7 @@ _SPELLINGS = {
     "timestamp_ntz": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z",
     "int": r"\A-?[0-9]+\z",
 }
+_LINES_PER_CHUNK = 10_000
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -37,12 +38,15 @@ def parse_deliveries(files: DataFrame, require_energy: bool = True) -> DataFrame
     ``no_meter``, ``bad_time`` and ``bad_energy``. Without ``require_energy`` a line with unreadable
     energy is loaded with a null one, since it still proves that the reading was taken.
 
-    No line can make the query fail, and ``files`` may be a stream.
+    No line can make the query fail. Parsing costs far more than moving text, so the lines are first spread
+    evenly in chunks, however well the files were compressed and however long one of them is.
     """
     file_columns = [name for name in files.columns if name != "body"]
     lines = (
         files.select(*file_columns, F.posexplode(F.split("body", r"\r?\n")).alias("at", "raw_line"))
         .where(~F.col("raw_line").isin("", HEADER))
+        .withColumn("chunk", F.expr(f"at div {_LINES_PER_CHUNK}"))
+        .hint("rebalance", "file_id", "chunk")
         .withColumn("cells", F.split("raw_line", ","))
     )
     text = {name: F.nullif(F.get("cells", at), F.lit("")) for at, name in enumerate(FIELDS)}
@@ -54,17 +58,14 @@ def parse_deliveries(files: DataFrame, require_energy: bool = True) -> DataFrame
         .when(bad_energy, "bad_energy")
         .otherwise("loaded")
     )
-    loaded = F.col("verdict") == "loaded"
+    fields = (F.when(F.col("verdict") == "loaded", F.col(name)).alias(name) for name in FIELDS)
+    # Spark would push a later filter below plain columns, and parse the line anew for each of its terms.
+    # It can't push one below a generator.
+    parsed = F.inline(F.array(F.struct("verdict", *fields)))
     return (
         lines.withColumns({name: _typed(text[name], kind) for name, kind in FIELDS.items()})
         .withColumn("verdict", verdict)
-        .select(
-            *file_columns,
-            (F.col("at").cast("long") + 1).alias("line_no"),
-            "raw_line",
-            "verdict",
-            *(F.when(loaded, F.col(name)).alias(name) for name in FIELDS),
-        )
+        .select(*file_columns, (F.col("at").cast("long") + 1).alias("line_no"), "raw_line", parsed)
     )
 
 

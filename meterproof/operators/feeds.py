@@ -7,10 +7,11 @@ Rows leave here with the meter in ``mtr_number`` and, where they are selected by
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import DateType
 
 from meterproof.days import Days
+from meterproof.functions import day_keys
 from meterproof.functions.clock import QUARTER_HOUR, floor_to, to_micros
-from meterproof.functions.day_keys import dated_on, day_among, keyed_to, parse_day_key, timed_on
 from meterproof.functions.predicates import succeeded
 from meterproof.rules import Rules
 
@@ -21,7 +22,7 @@ _FEW_DAYS = 62
 def _timed(rows: DataFrame, time: str, days: Days | None) -> DataFrame:
     rows = rows.where(f"mtr_number IS NOT NULL AND {time} IS NOT NULL")
     if days is not None:
-        rows = rows.where(timed_on(time, days))
+        rows = rows.where(day_keys.timed_on(time, days))
     return rows.withColumn("micros", to_micros(time))
 
 
@@ -29,7 +30,7 @@ def _pruned(rows: DataFrame, days: Days | None) -> DataFrame:
     """Skip the other days' folders of a table that is partitioned by ``read_date``."""
     if days is None or "read_date" not in rows.columns:
         return rows
-    return rows.where(dated_on("read_date", days))
+    return rows.where(day_keys.dated_on("read_date", days))
 
 
 def hes_attempts(hes: DataFrame, days: Days | None = None) -> DataFrame:
@@ -55,7 +56,7 @@ def mdm_by_booking(mdm: DataFrame, days: Days | None = None) -> DataFrame:
     rows = mdm.where("mtr_number IS NOT NULL")
     if days is None:
         return rows
-    return rows.where(keyed_to("lp_date", mdm.schema["lp_date"].dataType, days))
+    return rows.where(day_keys.keyed_to("lp_date", mdm.schema["lp_date"].dataType, days))
 
 
 def booked_day(mdm: DataFrame, among: Days | None = None) -> Column:
@@ -65,8 +66,15 @@ def booked_day(mdm: DataFrame, among: Days | None = None) -> Column:
     """
     key_type = mdm.schema["lp_date"].dataType
     if among is not None and len(among) <= _FEW_DAYS:
-        return day_among("lp_date", key_type, among)
-    return parse_day_key("lp_date", key_type)
+        return day_keys.day_among("lp_date", key_type, among)
+    return day_keys.parse_day_key("lp_date", key_type)
+
+
+def with_text_keys(mdm: DataFrame) -> DataFrame:
+    """Spell a date-typed ``lp_date`` as ``yyyyMMdd``, the form in which stored copies hold it."""
+    if isinstance(mdm.schema["lp_date"].dataType, DateType):
+        return mdm.withColumn("lp_date", day_keys.format_day_key("lp_date"))
+    return mdm
 
 
 def on_quarter_hours(rows: DataFrame) -> DataFrame:

@@ -33,13 +33,13 @@ class FileIntake(StreamJob):
         )
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        lines = parse_deliveries(files, require_energy=False)
-        return lines.select("meter_number", "meter_time", "status", "status_message", "received_at")
+        return files.select(*FILES.required)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        lines = parse_deliveries(batch, require_energy=False)
         reading = F.col("mtr_number").alias("meter_number"), clock.to_time("micros").alias("meter_time")
         with Scratch(self.spark) as scratch:
-            delivered = scratch.keep(bitmaps.upstream(batch, self.rules, by=["received_at"]))
+            delivered = scratch.keep(bitmaps.upstream(lines, self.rules, by=["received_at"]))
             days = self.readings.days_in(delivered)
             stored = bitmaps.of_timed_rows(feeds.hes_attempts(self.readings.read(days)), "hes_bits")
             self.readings.append(

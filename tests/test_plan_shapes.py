@@ -7,10 +7,12 @@ import pytest
 from meterproof.days import Days
 from meterproof.operators import bitmaps
 from meterproof.operators.counts import meter_day_counts
+from meterproof.operators.deliveries import parse_deliveries
 from meterproof.plans.catalog import PLANS
 from meterproof.plans.defaults import USUAL_RUN
 from meterproof.rules import DEFAULT_RULES as RULES
-from meterproof.sources.tables import Sources
+from meterproof.sources.schemas import FILES
+from meterproof.sources.tables import Sources, read_table
 from tests.support import physical_plan, settings
 
 TABLES = ["meter_master", "hes_readings", "mdm_readings"]
@@ -57,6 +59,11 @@ def test_readings_shrink_to_few_bitmaps_before_the_shuffle(spark, fleet_dir):
     assert bitmaps.downstream(mdm).count() < mdm.count() / 20
 
 
+def test_a_delivered_line_is_split_once_however_it_is_filtered(spark, fleet_dir):
+    lines = parse_deliveries(read_table(spark, fleet_dir, FILES))
+    assert physical_plan(bitmaps.upstream(lines, RULES)).count("split(raw_line") == 1
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_cross_join_python_or_forced_broadcast(spark, fleet_dir, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterproof.days import ONE_DAY, Days
 from meterproof.jobs import loading
@@ -218,6 +219,15 @@ def test_repairs_are_marked_and_inserted_once(spark, folder):
     assert originals.items() <= files_under(copy.rows.folder.path).items()
 
 
+def test_stored_copies_spell_a_date_typed_key_like_a_text_one(spark, folder):
+    mdm = table(spark, MDM, loaded("A", DAY, [at(DAY)])).withColumn("lp_date", F.lit(DAY))
+    RepairedCopy(folder).copy_from(mdm)
+    loading.IntervalStore(folder).merge(mdm)
+    loading.screen_mdm(table(spark, REGISTRY, [meter("A")]), mdm, folder)
+    for name in ("repaired_intervals", "current_intervals", "screened_intervals"):
+        assert rows_of(spark.read.parquet((folder / name).path), "lp_date") == [("20260517",)]
+
+
 def test_a_new_resend_export_replaces_the_old_one(spark, folder):
     hes = sent(" 007", [at(DAY), at(NEXT, microseconds=5)], arrived=at(NEXT, 1))
     given, export = sources(spark, [meter(" 007", vendor=4)], hes), ResendExport(folder)
