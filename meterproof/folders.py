@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import itertools
+import shutil
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +28,12 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    @property
+    def uri(self) -> str:
+        """The path with the scheme of its file system."""
+        file_system, location = self._resolve()
+        return file_system.makeQualified(location).toUri().toString()
+
     def exists(self) -> bool:
         file_system, location = self._resolve()
         return file_system.exists(location)
@@ -35,6 +45,17 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
+    def size(self) -> int:
+        """Return the bytes of the file, or of all files below the folder."""
+        file_system, location = self._resolve()
+        return file_system.getContentSummary(location).getLength()
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make a file at this path, which must be free."""
+        file_system, location = self._resolve()
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(content)
+
     def create(self) -> None:
         file_system, location = self._resolve()
         if not file_system.mkdirs(location):
@@ -46,6 +67,14 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
+@cache
+def _local_root() -> str:
+    """A stand-in for the shared folder in local mode, which goes when the process ends."""
+    made = tempfile.mkdtemp(prefix="meterproof-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return f"file:{made}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -53,8 +82,7 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterproof-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def new_shared_folder(spark: SparkSession, label: str) -> Folder:
