@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterproof.folders import Scratch
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 # An odd multiplier with evenly spread bits: 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _contexts_with_package = weakref.WeakSet()

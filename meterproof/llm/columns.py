@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,6 +53,12 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
     return generated.withColumns({name: F.col(holder)[name] for name in names})
 
 
+def grouped_evenly(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by a ``number`` below ``n_groups``, dealing the groups out to tasks in turn instead of by hash."""
+    n_tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Prepare a table of ids and fixed-width values for a join to the texts.
 

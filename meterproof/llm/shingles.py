@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterproof.llm.batches import Words, blocks, blockwise, lists, run_starts, runs, ship_package, window_hashes
-from meterproof.llm.columns import with_fields
+from meterproof.llm.columns import grouped_evenly, with_fields
 
-# A bucket takes the shingles of about so much text: some three million.
-_TEXT_BYTES_PER_BUCKET = 20 << 20
-_TALLIES = pa.schema({"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "n_shared": pa.int64()})
-_PARCELS = pa.schema(
-    [("bucket", pa.int32()), ("single", pa.binary()), ("owners", pa.binary()), ("repeated", pa.binary()), *_TALLIES]
+# A bucket takes the shingles of about so much text: a million or so.
+_TEXT_BYTES_PER_BUCKET = 8 << 20
+_TALLIES = pa.schema(
+    {"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "n_shared": pa.int64(), "n_rows": pa.int64()}
 )
+# A row on its way to a bucket is either a document's tally or a parcel of packed arrays.
+_PACKED = {"single": np.uint32, "repeated": np.uint32, "owners": np.int64, "counts": np.int32}
+_MESSAGES = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in _PACKED), *_TALLIES])
 
 
 def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,21 +62,51 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return with_fields(docs, as_set("text"), ["shingles", "digest"])
 
 
-def _batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
-    """A batch with the given columns, and nulls in the others."""
-    length = len(next(iter(columns.values())))
-    return pa.record_batch([columns.get(field.name, pa.nulls(length, field.type)) for field in schema], schema)
+def _messages(**columns) -> pa.Table:
+    """Rows with the given columns, and nulls in the others."""
+    for name in _PACKED.keys() & columns.keys():
+        columns[name] = [values.astype(_PACKED[name]).tobytes() for values in columns[name]]
+    length = len(columns["bucket"])
+    return pa.table([columns.get(field.name, pa.nulls(length, field.type)) for field in _MESSAGES], _MESSAGES)
 
 
-def _parcels(ids: np.ndarray, texts: pa.Array, width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Reduce a block of texts to a tally for each, and to one parcel of distinct shingles for each bucket.
+def _unpacked(messages: pa.Table, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(messages[name].drop_null().to_pylist()), _PACKED[name])
+
+
+def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.int64) % n_buckets
+
+
+def _home_of(ids: np.ndarray, n_buckets: int) -> np.ndarray:
+    return _bucket_of(window_hashes(ids.view(np.uint64), 1), n_buckets)
+
+
+def _dealt(buckets: np.ndarray, n_buckets: int) -> tuple[list[int], list[np.ndarray]]:
+    """The buckets that occur, and the ascending positions of each."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+    members = [order[run] for run in runs(buckets[order])]
+    return [buckets[member[0]] for member in members], members
+
+
+def _summed(tallies: pa.Table) -> dict[str, np.ndarray]:
+    """One tally for each id in ascending order, with the largest of its sets."""
+    tallies = tallies.sort_by([("doc_id", "ascending"), ("size", "descending"), ("digest", "descending")])
+    columns = {name: tallies[name].to_numpy() for name in _TALLIES.names}
+    firsts = np.flatnonzero(run_starts(columns["doc_id"]))
+    totals = {name: np.add.reduceat(columns[name], firsts) for name in ("n_shared", "n_rows")}
+    return {name: values[firsts] for name, values in columns.items()} | totals
+
+
+def _pack_block(ids: np.ndarray, texts: pa.Array, width: int, n_buckets: int) -> pa.Table:
+    """Reduce a block of texts to their tallies, and to one parcel of distinct shingles for each bucket.
 
     Shingles repeated within the block are tallied at once and travel without their owners, so even one that
     is in every text takes a single entry. Within its bucket, a shingle goes by 32 bits of its hash.
     """
     shingles, sizes = hashed_sets(texts, width)
     rows = np.repeat(np.arange(len(texts)), sizes)
-    buckets, keys = ((shingles >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.int64), shingles.astype(np.uint32)
+    buckets, keys = _bucket_of(shingles, n_buckets), shingles.astype(np.uint32)
     names = buckets << 32 | keys
     by_name = np.argsort(names)
     opens = run_starts(names[by_name])
@@ -82,64 +114,62 @@ def _parcels(ids: np.ndarray, texts: pa.Array, width: int, n_buckets: int) -> It
     is_first[by_name], is_single[by_name] = opens, opens & np.roll(opens, -1)
 
     n_shared = np.bincount(rows[~is_single], minlength=len(texts))
-    tallies = {"doc_id": ids, "size": sizes, "digest": _digests(shingles, sizes), "n_shared": n_shared}
-    yield _batch(_PARCELS, bucket=ids % n_buckets, **tallies)
-
-    # The stable sort keeps an owner's entries together, which the shuffle's compression reduces to one.
-    by_bucket = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    members = [by_bucket[run] for run in runs(buckets[by_bucket])]
+    tallies = _summed(pa.table([ids, sizes, _digests(shingles, sizes), n_shared, np.ones_like(ids)], _TALLIES))
+    present, members = _dealt(buckets, n_buckets)
     singles = [member[is_single[member]] for member in members]
-    yield _batch(
-        _PARCELS,
-        bucket=[buckets[member[0]] for member in members],
-        single=[keys[single].tobytes() for single in singles],
-        owners=[ids[rows[single]].tobytes() for single in singles],
-        repeated=[keys[member[is_first[member] & ~is_single[member]]].tobytes() for member in members],
+    firsts = [np.flatnonzero(run_starts(rows[single])) for single in singles]
+    parcels = _messages(
+        bucket=present,
+        single=[keys[single] for single in singles],
+        owners=[ids[rows[single[first]]] for single, first in zip(singles, firsts)],
+        counts=[np.diff(first, append=len(single)) for single, first in zip(singles, firsts)],
+        repeated=[keys[member[is_first[member] & ~is_single[member]]] for member in members],
     )
+    return pa.concat_tables([_messages(bucket=_home_of(tallies["doc_id"], n_buckets), **tallies), parcels])
 
 
-def _settle_bucket(parcels: pa.Table) -> pa.Table:
-    """Pass a bucket's tallies on, and add tallies for the shingles that turn up in several blocks."""
-
-    def unpacked(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(parcels[name].drop_null().to_pylist()), kind)
-
-    single = unpacked("single", np.uint32)
-    keys = np.concatenate([single, unpacked("repeated", np.uint32)])
+def _credit_owners(messages: pa.Table, n_buckets: int) -> pa.Table:
+    """Find a bucket's shingles that came from several blocks, and send their counts to their owners' tallies."""
+    single = _unpacked(messages, "single")
+    keys = np.concatenate([single, _unpacked(messages, "repeated")])
     keyed_places = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64))
     opens = run_starts(keyed_places >> np.uint64(32))
     shared = keyed_places[~(opens & np.roll(opens, -1))].astype(np.uint32)
-    owners, counts = np.unique(unpacked("owners", np.int64)[shared[shared < len(single)]], return_counts=True)
-    passed_on = parcels.select(_TALLIES.names).filter(parcels["doc_id"].is_valid()).cast(_TALLIES)
-    return pa.concat_tables([passed_on, pa.table(_batch(_TALLIES, doc_id=owners, n_shared=counts))])
+    owner_at = np.repeat(_unpacked(messages, "owners"), _unpacked(messages, "counts"))
+    owners, counts = np.unique(owner_at[shared[shared < len(single)]], return_counts=True)
+    homes, members = _dealt(_home_of(owners, n_buckets), n_buckets)
+    credits = _messages(bucket=homes, owners=[owners[at] for at in members], counts=[counts[at] for at in members])
+    return pa.concat_tables([messages.filter(messages["doc_id"].is_valid()).cast(_MESSAGES), credits])
+
+
+def _add_credits(messages: pa.Table) -> pa.Table:
+    tallies = _summed(messages.filter(messages["doc_id"].is_valid()))
+    credited = np.searchsorted(tallies["doc_id"], _unpacked(messages, "owners"))
+    np.add.at(tallies["n_shared"], credited, _unpacked(messages, "counts"))
+    return pa.table(tallies, _TALLIES)
 
 
 def survey_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Give each ``doc_id`` its set's ``size`` and ``digest``, its ``n_rows``, and ``n_shared``.
+    """Give each non-null ``doc_id`` its set's ``size`` and ``digest``, its ``n_rows``, and ``n_shared``.
 
     ``n_shared`` is the number of its shingles that any other row has too. A clash of shortened hashes can
     raise that count, never lower it, so it is safe to prune by. It costs about five shuffled bytes a shingle.
     Of several rows with one id, the largest set stands for the document.
     """
-    ship_package(docs.sparkSession)
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    n_buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), docs.sparkSession.sparkContext.defaultParallelism)
+    spark = docs.sparkSession
+    ship_package(spark)
+    text_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 32)).first()[0] or 1
+    n_buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), spark.sparkContext.defaultParallelism)
 
     def pack_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
-                yield from _parcels(batch["doc_id"][block].to_numpy(), batch["text"][block], width, n_buckets)
+                ids, texts = batch["doc_id"][block].to_numpy(), batch["text"][block]
+                yield from _pack_block(ids, texts, width, n_buckets).to_batches()
 
-    tallies = (
-        docs.mapInArrow(pack_shingles, from_arrow_schema(_PARCELS))
-        .repartitionById(n_buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_settle_bucket, from_arrow_schema(_TALLIES))
-    )
-    return (
-        tallies.groupBy("doc_id", "size", "digest")
-        .agg(F.sum("n_shared").alias("n_shared"), F.count("size").alias("n_rows"))
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("size", "digest")).alias("set"), *(F.sum(n).alias(n) for n in ("n_shared", "n_rows")))
-        .select("doc_id", "set.*", "n_shared", "n_rows")
-    )
+    def credit_owners(messages: pa.Table) -> pa.Table:
+        return _credit_owners(messages, n_buckets)
+
+    packed = docs.mapInArrow(pack_shingles, from_arrow_schema(_MESSAGES))
+    credited = grouped_evenly(packed, "bucket", n_buckets).applyInArrow(credit_owners, packed.schema)
+    return grouped_evenly(credited, "bucket", n_buckets).applyInArrow(_add_credits, from_arrow_schema(_TALLIES))
