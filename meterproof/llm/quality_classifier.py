@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterproof.folders import Scratch
 from meterproof.llm.batches import Words, blockwise, lists, run_starts, window_hashes
-from meterproof.llm.columns import broadcast_if_few
+from meterproof.llm.columns import broadcast_if_few, grouped_evenly
 
 _HASH_BITS = 20
 _REPEAT_LEVELS = 10
@@ -29,7 +29,7 @@ _SHAPES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{N}+", "0"))
 # The features of words, those of word shapes and those of repetition each have a range of their own.
 _GROUP_STARTS = np.array([0, 1, 2]) << _HASH_BITS
 N_FEATURES = int(_GROUP_STARTS[-1]) + 2 * _REPEAT_LEVELS
-_FEATURES_PER_SHARD = 4_000_000
+_FEATURES_PER_SHARD = 2_000_000
 _MAX_EPOCHS, _TOLERANCE = 50, 0.05
 # A margin of 1, the edge of the hinge loss, gives a score of 0.95.
 _SCORE_SLOPE = 3.0
@@ -149,12 +149,8 @@ def _averaged_weights(examples: DataFrame, ratios: np.ndarray, cost: float, per_
         weights = solve_dual(*_scaled(shard["present"].combine_chunks(), shared.value), signs, cost)
         return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
-    solved = (
-        examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
-        .repartitionById(n_shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(solve_shard, "feature long, weight double")
-    )
+    sharded = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+    solved = grouped_evenly(sharded, "shard", n_shards).applyInArrow(solve_shard, "feature long, weight double")
     totals = solved.groupBy("feature").agg(F.sum("weight").alias("weight")).toArrow()
     return (_dense(totals, "weight", N_FEATURES + 1) / n_shards).astype(np.float32)
 
