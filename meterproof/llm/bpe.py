@@ -14,11 +14,12 @@ import codecs
 import heapq
 import json
 import re
+import sys
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,7 @@ from meterproof.llm.batches import blockwise, lists
 from meterproof.llm.columns import with_fields
 
 _CHARS_AT_ONCE = _IDS_AT_ONCE = 1 << 16
-_CACHED_WORDS, _LONGEST_CACHED = 400_000, 40
+_CACHED_WORDS, _LONGEST_CACHED = 340_000, 40
 # Python counts four separator controls as white space; Unicode and the tokenizer files don't.
 _SPACE, _INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 # No normalisation and no token reaches across the end of a word into the white space after it.
@@ -60,47 +61,59 @@ class Transducer:
     """Turns the symbols of one word into tokens, holding at most ``capacity`` symbols at a time."""
 
     def __init__(self, merges: Sequence[tuple[str, str]], word_end: str = "") -> None:
-        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.word_end = word_end
         self.lookahead = sufficient_lookahead(merges)
-        self.capacity = 4 * (self.lookahead + max((len(left + right) for left, right in merges), default=1))
-
-    def _merged(self, symbols: list[str]) -> Iterator[str]:
-        """Apply the merges by rank, leftmost first. A token stays in the place of its first symbol."""
-        ranks, tokens = self.ranks, list(symbols)
-        before = list(range(-1, len(tokens)))
-        queue = [(ranks[pair], at, at + 1) for at, pair in enumerate(pairwise(tokens)) if pair in ranks]
-        heapq.heapify(queue)
-        while queue:
-            rank, left, right = heapq.heappop(queue)
-            if ranks.get((tokens[left], tokens[right])) != rank:
-                continue
-            tokens[left], tokens[right] = tokens[left] + tokens[right], ""
-            after = min(left + len(tokens[left]), len(tokens))
-            before[after] = left
-            for one, other in ((before[left], left), (left, after)):
-                if one >= 0 and other < len(tokens) and (pair := (tokens[one], tokens[other])) in ranks:
-                    heapq.heappush(queue, (ranks[pair], one, other))
-        return filter(None, tokens)
+        self._made = [sys.intern(left + right) for left, right in merges]
+        self._ranks = {tuple(map(sys.intern, pair)): rank for rank, pair in enumerate(merges)}
+        self.capacity = 2 * (self.lookahead + max(map(len, self._made), default=1))
+
+    def _merged(self, tokens: list[str]) -> list[str]:
+        """Apply the merges to a list by rank, leftmost first."""
+        rank_of, made, never = self._ranks.get, self._made, len(self._made)
+        ranks = [rank_of(pair, never) for pair in pairwise(tokens)]
+        while ranks and (best := min(ranks)) < never:
+            at = ranks.index(best)
+            tokens[at] = token = made[best]
+            del tokens[at + 1], ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((tokens[at - 1], token), never)
+            if at < len(ranks):
+                ranks[at] = rank_of((token, tokens[at + 1]), never)
+        return tokens
 
     def tokens(self, symbols: Iterable[str]) -> Iterator[str]:
         """Yield each token once it is stable, while still reading ``symbols``."""
-        window: list[str] = []
-        for symbol in symbols:
-            if len(window) == self.capacity:
-                emitted = 0
-                for token in self._merged(window):
-                    if emitted + len(token) + self.lookahead > len(window):
-                        break
-                    emitted += len(token)
-                    yield token
-                del window[:emitted]
-            window.append(symbol)
+        unread = iter(symbols)
+        window = list(islice(unread, self.capacity))
+        while len(window) == self.capacity:
+            # The last symbol stays out, since it may yet turn out to end the word.
+            for token in self._merged(window[:-1]):
+                if len(token) + self.lookahead >= len(window):
+                    break
+                del window[: len(token)]
+                yield token
+            window += islice(unread, self.capacity - len(window))
         if window:
             window[-1] += self.word_end
             yield from self._merged(window)
 
 
+class _Memo(dict):
+    """Remembers what ``compute`` gives for short words. When full it forgets the latest, which are the rarest."""
+
+    def __init__(self, compute: Callable[[str], bytes], limit: int) -> None:
+        self._compute, self._limit = compute, limit
+
+    def __missing__(self, word: str) -> bytes:
+        result = self._compute(word)
+        if len(self) == self._limit:
+            for _ in range(self._limit // 16):
+                self.popitem()
+        if len(word) <= _LONGEST_CACHED:
+            self[word] = result
+        return result
+
+
 def _byte_values() -> dict[str, int]:
     """The byte that each symbol stands for: printable ones for themselves, the rest in order from U+0100."""
     printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
@@ -147,7 +160,8 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._cache: dict[str, bytes] = {}
+        self._words = _Memo(self._encode_word, _CACHED_WORDS)
+        self._pieces = _Memo(self._encode_piece, _CACHED_WORDS)
         self._lists_tokens = spec["decoder"] is None
         self._listed = {number: f" {token}".encode() for token, number in (self._ids | self._added).items()}
         self._spelled = self._spellings()
@@ -162,24 +176,18 @@ class Codec:
         spelled = {number: spell(token) for token, number in self._ids.items() if token not in self._added}
         return spelled | {number: token.encode() for token, number in self._added.items()}
 
+    def _encode_piece(self, piece: str) -> bytes:
+        return array("i", map(self._ids.__getitem__, self.transducer.tokens(piece))).tobytes()
+
     def _encode_word(self, word: str) -> bytes:
         normal = self._normaliser.normalize_str(word) if self._normaliser else word
-        ids = array("i")
-        for piece, _ in self._splitter.pre_tokenize_str(normal):
-            ids.extend(map(self._ids.__getitem__, self.transducer.tokens(piece)))
-        packed = ids.tobytes()
-        if len(word) <= _LONGEST_CACHED:
-            if len(self._cache) == _CACHED_WORDS:
-                self._cache.clear()
-            self._cache[word] = packed
-        return packed
+        return b"".join([self._pieces[piece] for piece, _ in self._splitter.pre_tokenize_str(normal)])
 
     def _encode_stretch(self, text: str, start: int, end: int) -> Iterator[bytes]:
-        known, encode = self._cache.get, self._encode_word
         while start < end:
             cut = _WORD_END.search(text, start + _CHARS_AT_ONCE, end)
             stop = cut.start() if cut else end
-            yield b"".join([known(word) or encode(word) for word in _SPACED_WORD.findall(text, start, stop)])
+            yield b"".join(map(self._words.__getitem__, _SPACED_WORD.findall(text, start, stop)))
             start = stop
 
     def encode(self, text: str) -> Iterator[bytes]:
