@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.folders import Scratch
-from meterproof.llm.batches import Words, blocks, blockwise, lists, ship_package
+from meterproof.llm.batches import Words, blocks, blockwise, lists, runs, ship_package
 from meterproof.llm.columns import with_fields
 from meterproof.llm.segmentations import Lattice, Vocabulary
 
@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 _LONGEST_WORD = 64
 _SMOOTHING = 0.01
-_LATTICE_CELLS = 500_000
+_LATTICE_CELLS = 100_000
 
 
 def letter_words(texts: pa.Array) -> Words:
@@ -40,10 +40,16 @@ def letter_words(texts: pa.Array) -> Words:
     return Words(inner.distinct, parts.flatten().to_numpy(), spaced.rows[pc.list_parent_indices(parts).to_numpy()])
 
 
-def _lattices(words: pa.Array, vocabulary: Vocabulary, n_scores: int) -> Iterator[tuple[slice, Lattice]]:
-    """Lattices of bounded size over the words, each of which begins with a space as in running text."""
-    for block in blocks(words, _LATTICE_CELLS // max(n_scores, 4)):
-        yield block, Lattice([f" {word}".encode() for word in words[block].to_pylist()], vocabulary)
+def _lattices(words: pa.Array, vocabulary: Vocabulary, n_scores: int) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Lattices of bounded size, and the positions of their words. Words begin with a space, as in running text."""
+    lengths = pc.binary_length(words).to_numpy()
+    order = np.argsort(lengths, kind="stable")
+    for run in runs(lengths[order]):
+        alike, length = order[run], int(lengths[order[run.start]])
+        for part in runs(np.arange(len(alike)) * length * n_scores // _LATTICE_CELLS):
+            packed = words.take(alike[part]).cast(pa.binary(length))
+            octets = np.frombuffer(packed.buffers()[1], np.uint8, len(packed) * length).reshape(-1, length)
+            yield alike[part], Lattice(np.insert(octets, 0, ord(" "), axis=1), vocabulary)
 
 
 @dataclass(frozen=True)
@@ -60,8 +66,8 @@ class LanguageModel:
         if not n_languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         by_word = np.zeros((n_languages, len(words.distinct)), np.float32)
-        for block, lattice in _lattices(words.distinct, self.vocabulary, n_languages):
-            by_word[:, block] = lattice.log_likelihoods(self.log_probabilities[lattice.pieces]).T
+        for members, lattice in _lattices(words.distinct, self.vocabulary, n_languages):
+            by_word[:, members] = lattice.log_likelihoods(self.log_probabilities.take(lattice.pieces, axis=0)).T
         by_text = np.stack([np.bincount(words.rows, scores[words.codes], len(texts)) for scores in by_word])
         has_letter = np.bincount(words.rows, minlength=len(texts)) > 0
         likeliest = np.array(self.languages)[by_text.argmax(axis=0)]
@@ -93,10 +99,11 @@ def _refitted(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
         expected = np.zeros(n_pieces * n_languages)
         for batch in batches:
             language, count = batch["language"].to_numpy(), batch["count"].to_numpy()
-            for block, lattice in _lattices(batch["word"], shared.value.vocabulary, 1):
-                cells = lattice.pieces * n_languages + language[block][lattice.words]
-                uses = lattice.posteriors(shared.value.log_probabilities.ravel()[cells].astype(np.float64))
-                np.add.at(expected, cells, uses * count[block][lattice.words])
+            for members, lattice in _lattices(batch["word"], shared.value.vocabulary, 1):
+                rows = members[lattice.words]
+                cells = lattice.pieces * n_languages + language[rows]
+                uses = lattice.posteriors(shared.value.log_probabilities.take(cells))
+                np.add.at(expected, cells, uses * count[rows])
         yield pa.record_batch({"cell": np.flatnonzero(expected), "uses": expected[expected != 0]})
 
     partial = word_counts.mapInArrow(expect_pieces, "cell long, uses double")

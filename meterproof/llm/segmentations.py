@@ -1,21 +1,17 @@
 """All ways to cut words into the pieces of a vocabulary, and sums of probabilities over them.
 
-Thousands of words are handled at once: their bytes lie end to end, and each step is one array operation.
+Thousands of equally long words are handled at once, so that each step is one array operation.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 
-from meterproof.llm.batches import run_starts, runs
-
-# Follows each word and continues no piece.
-_BARRIER = 256
-
 
 class Vocabulary:
     """A trie of byte strings, which must include every single byte so that any word can be cut."""
@@ -24,12 +20,13 @@ class Vocabulary:
         if len({piece for piece in pieces if len(piece) == 1}) < 256:
             raise ValueError("the vocabulary must hold all 256 single bytes")
         self.size = len(pieces)
-        prefixes = {piece[:length] for piece in pieces for length in range(len(piece) + 1)}
-        # In this order the steps come out sorted, and step number n leads to node n + 1.
-        ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
-        nodes = {prefix: node for node, prefix in enumerate(ordered)}
-        self._steps = np.array([nodes[prefix[:-1]] * (_BARRIER + 1) + prefix[-1] for prefix in ordered[1:]])
-        self._piece_at = np.full(len(nodes), -1)
+        stems = {piece[:length] for piece in pieces for length in range(len(piece))}
+        # Node 0 is a dead end and node 1 the root. Nodes that lead further come before those that don't.
+        ordered = [*sorted(stems), *sorted(set(pieces) - stems)]
+        nodes = {prefix: node for node, prefix in enumerate(ordered, 1)}
+        self._n_stems = len(stems)
+        self._steps = np.array([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in ordered[1:]], np.int32)
+        self._piece_at = np.full(len(nodes) + 1, -1, np.int32)
         self._piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
 
     @classmethod
@@ -38,47 +35,73 @@ class Vocabulary:
         pieces = (base64.b64decode(line.split()[0]) for line in Path(path).read_bytes().splitlines() if line)
         return cls([piece for piece in pieces if piece])
 
-    def occurrences(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
-        """Yield the starts, ends and numbers of all pieces in ``symbols``, one length at a time."""
-        starts, nodes, length = np.arange(len(symbols)), np.zeros(len(symbols), np.int64), 0
-        while len(starts):
-            wanted = nodes * (_BARRIER + 1) + symbols[starts + length]
-            steps = np.minimum(np.searchsorted(self._steps, wanted), len(self._steps) - 1)
-            goes_on = self._steps[steps] == wanted
-            starts, nodes, length = starts[goes_on], steps[goes_on] + 1, length + 1
-            pieces = self._piece_at[nodes]
-            yield np.stack([starts, starts + length, pieces])[:, pieces >= 0]
+    @cached_property
+    def _next_node(self) -> np.ndarray:
+        """The node after each stem and byte. It is large and mostly empty, so each worker builds its own."""
+        table = np.zeros((self._n_stems + 2) * 256, np.int32)
+        table[self._steps] = np.arange(2, len(self._steps) + 2)
+        return table
+
+    def pieces_in(self, octets: np.ndarray) -> np.ndarray:
+        """For words in columns, the piece of each length that ends at each byte; -1 where there is none."""
+        layers, nodes = [], np.ones(octets.shape, np.int32)
+        while nodes.any():
+            nodes = self._next_node.take(nodes * 256 + octets[len(layers) :], mode="clip")
+            layers.append(np.pad(self._piece_at.take(nodes), ((len(layers), 0), (0, 0)), constant_values=-1))
+            nodes = nodes[:-1]
+        return np.stack(layers)
+
+
+def _log_sum(terms: np.ndarray) -> np.ndarray:
+    largest = terms.max(axis=0)
+    return largest + np.log(np.exp(terms - largest).sum(axis=0))
 
 
 class Lattice:
-    """The segmentations of one or more non-empty words: a node at each byte boundary and an edge per piece."""
-
-    def __init__(self, words: Sequence[bytes], vocabulary: Vocabulary) -> None:
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        symbols = np.insert(np.frombuffer(b"".join(words), np.uint8).astype(np.int16), np.cumsum(lengths), _BARRIER)
-        self._last_nodes = np.flatnonzero(symbols == _BARRIER)
-        self._first_nodes = self._last_nodes - lengths
-        self._starts, self._ends, self.pieces = np.concatenate(list(vocabulary.occurrences(symbols)), axis=1)
-        self.words = np.repeat(np.arange(len(words)), lengths + 1)[self._starts]
-
-    def _sweep(self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """The log of the summed probability of all paths from its word's origin to each node."""
-        totals = np.zeros((self._last_nodes[-1] + 1, *scores.shape[1:]), scores.dtype)
-        distances = np.abs(heads - origins[self.words])
-        ordered = np.argsort(distances << 32 | heads, kind="stable")
-        for run in runs(distances[ordered]):
-            edges = ordered[run]
-            firsts = np.flatnonzero(run_starts(heads[edges]))
-            totals[heads[edges[firsts]]] = np.logaddexp.reduceat(totals[tails[edges]] + scores[edges], firsts)
+    """The segmentations of the words in the rows of a byte matrix.
+
+    Each place at which a piece occurs is an edge; ``pieces`` and ``words`` tell for every edge which they are.
+    """
+
+    def __init__(self, octets: np.ndarray, vocabulary: Vocabulary) -> None:
+        found = vocabulary.pieces_in(np.ascontiguousarray(octets.T))
+        self._shape, self._edges = found.shape, np.flatnonzero(found >= 0)
+        self.pieces = found.take(self._edges)
+        self._edge_at = np.full(found.shape, len(self._edges), np.int32)
+        self._edge_at.put(self._edges, np.arange(len(self._edges)))
+
+    @property
+    def words(self) -> np.ndarray:
+        return self._edges % self._shape[2]
+
+    def _arriving(self, scores: np.ndarray) -> list[np.ndarray]:
+        """For each byte, the scores of the pieces that end with it, from the shortest to the longest."""
+        padded = np.concatenate([scores, np.full_like(scores[:1], -np.inf)])
+        return [padded.take(self._edge_at[: last + 1, last], axis=0) for last in range(self._shape[1])]
+
+    @staticmethod
+    def _forward(arriving: list[np.ndarray]) -> np.ndarray:
+        totals = np.zeros((len(arriving) + 1, *arriving[0].shape[1:]), arriving[0].dtype)
+        for last, scores in enumerate(arriving):
+            totals[last + 1] = _log_sum(totals[last::-1][: len(scores)] + scores)
         return totals
 
     def log_likelihoods(self, scores: np.ndarray) -> np.ndarray:
         """The forward algorithm. ``scores`` has a row of log probabilities per edge, the result one per word."""
-        return self._sweep(self._first_nodes, self._starts, self._ends, scores)[self._last_nodes]
+        return self._forward(self._arriving(scores))[-1]
 
     def posteriors(self, scores: np.ndarray) -> np.ndarray:
-        """For each edge, the probability that its word's segmentation uses it."""
-        forward = self._sweep(self._first_nodes, self._starts, self._ends, scores)
-        backward = self._sweep(self._last_nodes, self._ends, self._starts, scores)
-        whole = forward[self._last_nodes][self.words]
-        return np.exp(forward[self._starts] + scores + backward[self._ends] - whole)
+        """For each edge, the probability that its word's segmentation uses it.
+
+        From the end backwards, the chance of a cut is shared among the pieces that can lead up to it.
+        """
+        arriving = self._arriving(scores)
+        forward, uses = self._forward(arriving), np.zeros(self._shape, scores.dtype)
+        cuts = np.zeros_like(forward)
+        cuts[-1] = 1
+        for last in reversed(range(len(arriving))):
+            n_lengths = len(arriving[last])
+            shares = np.exp(forward[last::-1][:n_lengths] + arriving[last] - forward[last + 1])
+            uses[:n_lengths, last] = cuts[last + 1] * shares
+            cuts[last::-1][:n_lengths] += uses[:n_lengths, last]
+        return uses.take(self._edges)

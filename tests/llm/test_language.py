@@ -29,9 +29,13 @@ def segmentations(word):
             yield from ([number, *rest] for rest in segmentations(word[len(piece) :]))
 
 
-def test_the_lattice_sums_over_every_segmentation():
-    words, probabilities = [b"a", b" ababab", b"abbbbba", "é".encode()], np.random.default_rng(0).random(len(PIECES))
-    lattice = Lattice(words, Vocabulary(PIECES))
+def lattice_of(words, vocabulary):
+    return Lattice(np.array([list(word) for word in words], np.uint8), vocabulary)
+
+
+@pytest.mark.parametrize("words", [[b"a"], [b" ababab", b"abbbbba", "ééaba".encode()]])
+def test_the_lattice_sums_over_every_segmentation(words):
+    lattice, probabilities = lattice_of(words, Vocabulary(PIECES)), np.random.default_rng(0).random(len(PIECES))
     totals, uses = [], np.zeros(len(PIECES))
     for word in words:
         paths = [(path, math.prod(probabilities[path])) for path in segmentations(word)]
@@ -51,10 +55,11 @@ def test_words_are_runs_of_letters_and_none_is_lost():
 
 
 def test_each_step_raises_the_likelihood(spark, vocabulary_path):
-    docs, likelihoods = numbered(spark, [prose(1, 20_000)]), []
+    words = [word for word in prose(1, 100_000).split() if len(word) == 7]
+    docs, likelihoods = numbered(spark, [" ".join(words)]), []
     for steps in (1, 3):
         model = fit_language_model(docs, vocabulary_path, steps)
-        lattice = Lattice([f" {word}".encode() for word in prose(1, 20_000).split()], model.vocabulary)
+        lattice = lattice_of([f" {word}".encode() for word in words], model.vocabulary)
         likelihoods.append(lattice.log_likelihoods(model.log_probabilities[lattice.pieces]).sum())
     assert likelihoods[0] < likelihoods[1]
 
