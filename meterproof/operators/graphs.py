@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.folders import Scratch
-from meterproof.operators.skew import with_group_total
+from meterproof.operators.skew import splittable_join
 
 
 def trace_roots(parents: DataFrame, scratch: Scratch) -> DataFrame:
@@ -52,7 +52,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_least(neighbours: DataFrame) -> DataFrame:
-    return with_group_total(neighbours, ["node"], ["other"], "least", F.least("node", "other"), F.min)
+    least = neighbours.groupBy("node").agg(F.min(F.least("node", "other")).alias("least"))
+    return splittable_join(neighbours, least, ["node"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
