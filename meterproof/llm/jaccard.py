@@ -134,18 +134,20 @@ def _hub_candidates(postings: DataFrame, similarity: Similarity, attempt: int) -
         .where(_may_link(similarity))
         .groupBy("one.doc_id")
         .agg(F.min_by("other.doc_id", "one.remaining").alias("hub"))
-        .select(F.least("doc_id", "hub").alias("doc_id"), F.greatest("doc_id", "hub").alias("other_id"))
-        .distinct()
+        .groupBy(F.least("doc_id", "hub"), F.greatest("doc_id", "hub"))
+        .agg(F.max("doc_id").alias("doc_id"), F.min("hub").alias("other_id"))
+        .select("doc_id", "other_id")
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that link, with their ``jaccard`` index."""
-    others = sets.toDF("other_id", "other_size", "other_shared")
+    """Those of the stored ``pairs`` that link, with their ``jaccard`` index. Only their own sets travel."""
+    needed = broadcast_if_few(pairs.select("other_id").distinct())
+    others = sets.toDF("other_id", "other_size", "other_shared").join(needed, "other_id", "left_semi")
     overlap, size, other_size = F.col("overlap"), F.col("size"), F.col("other_size")
     return (
-        pairs.join(sets, "doc_id")
-        .join(others, "other_id")
+        sets.join(broadcast_if_few(pairs), "doc_id")
+        .transform(splittable_join, others, ["other_id"])
         .withColumn("overlap", F.explode(F.array(F.size(F.array_intersect("shared", "other_shared")).cast("long"))))
         .where(similarity.holds(overlap, size, other_size))
         .select("doc_id", "other_id", (overlap / (size + other_size - overlap)).alias("jaccard"))
@@ -212,7 +214,7 @@ class _Index:
         )
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        return _verified(pairs, self.sets, self.similarity)
+        return _verified(self.work.keep(pairs), self.sets, self.similarity)
 
     def _merged(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
         links = self.work.keep(self.links(pairs).drop("jaccard"))

@@ -34,7 +34,7 @@ def edited(text, draw, n_edits):
 
 
 def tangle(seed):
-    """Families of copies of copies, many of them close to the threshold, and a passage that half of all share."""
+    """Families of copies of copies, many close to the threshold, and a passage that half of them share."""
     draw, notice = random.Random(seed), prose(99, 12)
     texts = [None, "", " \n", "One", "one", "É", "é", "a b", "a  B", "b a", "a b c d e", "a b c d", "x " * 9, "x " * 7]
     for family in range(14):
@@ -82,7 +82,7 @@ def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkey
     verified, verify = Counter(), jaccard._verified
 
     def counting(pairs, *rest):
-        verified.update(rows_of(pairs))
+        verified.update(map(frozenset, rows_of(pairs)))
         return verify(pairs, *rest)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
