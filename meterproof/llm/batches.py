@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from meterproof.folders import Scratch
 
 _BLOCK_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # An odd multiplier with evenly spread bits: 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _contexts_with_package = weakref.WeakSet()
@@ -33,8 +34,14 @@ def _modules(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let Python workers import this library even where it isn't installed. Acts once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library even where it isn't installed, and keep their input batches small.
+
+    Spark's default batch suits narrow rows. With texts it reaches 64 MB, which is held several times over
+    outside the heap. A limit that the session has set for itself is left as it is.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BLOCK_BYTES))
     context = spark.sparkContext
     if context in _contexts_with_package:
         return
@@ -57,11 +64,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def blocks(values: pa.Array, block_bytes: int = _BLOCK_BYTES) -> Iterator[slice]:
-    """Cut an array of texts or of lists of numbers into runs of whole rows, of about ``block_bytes`` each."""
+def blocks(values: pa.Array) -> Iterator[slice]:
+    """Cut an array of texts or of lists of numbers into runs of whole rows, of about two megabytes each."""
     is_list = pa.types.is_list(values.type)
     lengths = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
-    return runs(np.cumsum(lengths, dtype=np.int64) * (8 if is_list else 1) // block_bytes)
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    return runs(starts * (8 if is_list else 1) // _BLOCK_BYTES)
 
 
 def runs(keys: np.ndarray) -> Iterator[slice]:
@@ -82,7 +90,7 @@ def blockwise(spark: SparkSession, compute: Callable[..., pa.Array], returns: st
 
     The first column decides how many rows a block holds.
     """
-    ship_package(spark)
+    prepare_workers(spark)
 
     def over_blocks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.folders import Scratch
-from meterproof.llm.batches import Words, blocks, blockwise, lists, runs, ship_package
+from meterproof.llm.batches import Words, blocks, blockwise, lists, prepare_workers, runs
 from meterproof.llm.columns import with_fields
 from meterproof.llm.segmentations import Lattice, Vocabulary
 
@@ -120,7 +120,7 @@ def fit_language_model(docs: DataFrame, vocabulary_path: str, steps: int = 4) ->
     ``vocabulary_path`` is a byte-level ``tiktoken`` rank file. Repeated rows each count. The texts are read
     once for their word counts, and the ``steps`` work on those. Over ``MAX_LANGUAGES`` labels are an error.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     vocabulary = Vocabulary.from_rank_file(vocabulary_path)
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.folders import Scratch
-from meterproof.llm.batches import blockwise, run_starts, runs, ship_package
+from meterproof.llm.batches import blockwise, prepare_workers, run_starts, runs
 from meterproof.llm.kmeans_tree import KMeansTree
 from meterproof.operators.skew import lookup
 
@@ -150,7 +150,7 @@ class TreeIndex:
     def __init__(self, embeddings: DataFrame, settings: SearchSettings = SearchSettings()) -> None:
         self.spark, self.settings = embeddings.sparkSession, settings
         self._stored = Scratch(self.spark)
-        ship_package(self.spark)
+        prepare_workers(self.spark)
         usable = _usable(embeddings)
         self.dimensions = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
         self.rows = self._stored.keep(_one_per_id(usable, self.dimensions))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterproof.llm.batches import Words, blocks, blockwise, lists, run_starts, runs, ship_package, window_hashes
+from meterproof.llm.batches import Words, blocks, blockwise, lists, prepare_workers, run_starts, runs, window_hashes
 from meterproof.llm.columns import grouped_evenly, with_fields
 
 # A bucket takes the shingles of about so much text: a million or so.
@@ -157,7 +157,7 @@ def survey_sets(docs: DataFrame, width: int) -> DataFrame:
     Of several rows with one id, the largest set stands for the document.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     text_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 32)).first()[0] or 1
     n_buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), spark.sparkContext.defaultParallelism)
 
