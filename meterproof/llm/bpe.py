@@ -4,39 +4,32 @@ Whether a token stands depends on only a bounded stretch of the input after it (
 "Formalizing BPE Tokenization", 2023). That bound is computed from the merge list. The encoder merges within
 a window of a few times the bound, emits the tokens that nothing further can change, and moves on.
 
-A tokenizer is a JSON file of the ``tokenizers`` library with a byte-level BPE model. That library supplies
-the file's normaliser and splitting pattern, so that its Unicode tables apply; merging and decoding are done here.
+A tokenizer is a JSON file of the ``tokenizers`` library with a byte-level BPE model.
 """
 
 from __future__ import annotations
 
 import codecs
-import heapq
 import json
 import re
 import sys
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
-from itertools import islice, pairwise
+from functools import cached_property
+from itertools import count, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from tokenizers import Tokenizer
 
 from meterproof.llm.batches import blockwise, lists
 from meterproof.llm.columns import with_fields
+from meterproof.llm.splitting import Splitter
 
-_CHARS_AT_ONCE = _IDS_AT_ONCE = 1 << 16
-_CACHED_WORDS, _LONGEST_CACHED = 340_000, 40
-# Python counts four separator controls as white space; Unicode and the tokenizer files don't.
-_SPACE, _INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-# No normalisation and no token reaches across the end of a word into the white space after it.
-_SPACED_WORD = re.compile(f"{_SPACE}*{_INK}+|{_SPACE}+")
-_WORD_END = re.compile(f"(?<={_INK}){_SPACE}")
+_IDS_AT_ONCE = 1 << 16
+_CACHED_WORDS, _LONGEST_CACHED = 160_000, 40
 
 
 def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
@@ -114,26 +107,17 @@ class _Memo(dict):
         return result
 
 
-def _byte_values() -> dict[str, int]:
-    """The byte that each symbol stands for: printable ones for themselves, the rest in order from U+0100."""
-    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
-    moved = sorted(set(range(256)) - set(printable))
-    return {chr(byte): byte for byte in printable} | {chr(256 + at): byte for at, byte in enumerate(moved)}
-
-
-def _steps(stage: dict | None, nested: str) -> list[dict]:
-    return [] if stage is None else stage.get(nested, [stage])
+def _byte_symbols() -> list[str]:
+    """The symbol of each byte: printable ones stand for themselves, and the rest take U+0100 onwards."""
+    stand_ins = count(0x100)
+    return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(stand_ins)) for byte in range(256)]
 
 
 def _check_supported(spec: dict) -> None:
-    model, splitting = spec["model"], _steps(spec["pre_tokenizer"], "pretokenizers")
-    normalising = {step["type"] for step in _steps(spec["normalizer"], "normalizers")}
+    model = spec["model"]
     needs = {
         "a BPE model": model["type"] == "BPE",
         "plain merging": not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
-        "byte-level symbols": any(step["type"] == "ByteLevel" for step in splitting),
-        "no added leading space": not any(step.get("add_prefix_space") for step in splitting),
-        "normalisers that act within words": normalising <= {"NFC", "NFD", "Lowercase", "Replace"},
         "a byte-level decoder or none": spec["decoder"] is None or spec["decoder"]["type"] == "ByteLevel",
         "added tokens that match literally": not any(
             token[option]
@@ -152,22 +136,25 @@ class Codec:
         spec = json.loads(definition)
         _check_supported(spec)
         model = spec["model"]
-        front = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
-        self._normaliser, self._splitter = front.normalizer, front.pre_tokenizer
-        merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.transducer = Transducer(merges, model.get("end_of_word_suffix") or "")
+        self._splitter = Splitter(spec)
+        self._symbols = _byte_symbols()
         self._ids = model["vocab"]
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._words = _Memo(self._encode_word, _CACHED_WORDS)
-        self._pieces = _Memo(self._encode_piece, _CACHED_WORDS)
+        self._known = _Memo(self._encode_word, _CACHED_WORDS)
         self._lists_tokens = spec["decoder"] is None
-        self._listed = {number: f" {token}".encode() for token, number in (self._ids | self._added).items()}
-        self._spelled = self._spellings()
 
-    def _spellings(self) -> dict[int, bytes]:
-        values, word_end = _byte_values() | {" ": 0x20}, self.transducer.word_end
+    @cached_property
+    def _listed(self) -> dict[int, bytes]:
+        return {number: f" {token}".encode() for token, number in (self._ids | self._added).items()}
+
+    @cached_property
+    def _spelled(self) -> dict[int, bytes]:
+        values = {symbol: byte for byte, symbol in enumerate(self._symbols)} | {" ": 0x20}
+        word_end = self.transducer.word_end
 
         def spell(token: str) -> bytes:
             ends_word = word_end and token.endswith(word_end)
@@ -176,19 +163,13 @@ class Codec:
         spelled = {number: spell(token) for token, number in self._ids.items() if token not in self._added}
         return spelled | {number: token.encode() for token, number in self._added.items()}
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return array("i", map(self._ids.__getitem__, self.transducer.tokens(piece))).tobytes()
-
     def _encode_word(self, word: str) -> bytes:
-        normal = self._normaliser.normalize_str(word) if self._normaliser else word
-        return b"".join([self._pieces[piece] for piece, _ in self._splitter.pre_tokenize_str(normal)])
+        tokens = self.transducer.tokens(map(self._symbols.__getitem__, word.encode()))
+        return array("i", map(self._ids.__getitem__, tokens)).tobytes()
 
     def _encode_stretch(self, text: str, start: int, end: int) -> Iterator[bytes]:
-        while start < end:
-            cut = _WORD_END.search(text, start + _CHARS_AT_ONCE, end)
-            stop = cut.start() if cut else end
-            yield b"".join(map(self._words.__getitem__, _SPACED_WORD.findall(text, start, stop)))
-            start = stop
+        for words in self._splitter.words(text, start, end):
+            yield b"".join(map(self._known.__getitem__, words))
 
     def encode(self, text: str) -> Iterator[bytes]:
         """Yield the token ids of ``text`` in runs, packed as 32-bit integers."""
@@ -216,12 +197,6 @@ class Codec:
         yield machine.decode(b"", final=True)
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> Codec:
-    """One codec for each Python worker, so that its cache of words outlives a task."""
-    return Codec(definition)
-
-
 def _encoded(codec: Codec, texts: pa.Array) -> pa.ListArray:
     packed = [b"".join(codec.encode(text or "")) for text in texts.to_pylist()]
     return lists(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
@@ -240,13 +215,16 @@ def _decoded(codec: Codec, id_lists: pa.ListArray, readable: bool) -> pa.Array:
 def _with_codec(
     rows: DataFrame, path: str, compute: Callable[[Codec, pa.Array], pa.Array], returns: str
 ) -> Callable[[str], Column]:
-    """The tokenizer file is read here and broadcast, so the executors need not have it."""
+    """The tokenizer file is read and checked here, and then broadcast, so the executors need not have it."""
     definition = Path(path).read_text(encoding="utf-8")
-    _check_supported(json.loads(definition))
-    shared = rows.sparkSession.sparkContext.broadcast(definition)
+    Codec(definition)
+    shared, codec = rows.sparkSession.sparkContext.broadcast(definition), None
 
     def transduce(values: pa.Array) -> pa.Array:
-        return compute(_codec(shared.value), values)
+        # Each task builds its own codec, so that the worker has that memory back for whatever runs next.
+        nonlocal codec
+        codec = codec or Codec(shared.value)
+        return compute(codec, values)
 
     return blockwise(rows.sparkSession, transduce, returns)
 

@@ -40,6 +40,11 @@ def test_any_text_is_coded_as_the_library_does(pair, text):
     assert_agree(pair, text)
 
 
+def test_every_character_is_split_and_normalised_as_the_library_does(pair):
+    points = [*range(0xD800), *range(0xE000, 0x10000), *range(0x10000, 0x34000, 37)]
+    assert_agree(pair, " ".join(f"A{chr(point)}\u0323\u0301{chr(point)}1" for point in points))
+
+
 def test_words_and_texts_far_longer_than_the_window(pair):
     for text in ("a" * 20_001, prose(1, 4000).replace(" ", ""), "😀漢" * 2000, "!?" * 3000 + " " * 3000, prose(2, 30_000)):
         assert_agree(pair, text)
