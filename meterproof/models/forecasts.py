@@ -25,9 +25,12 @@ from meterproof.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
+_BUSY_SHARE = 0.1
 
-def _days_before(count: int) -> WindowSpec:
-    return Window.partitionBy("mtr_number").orderBy(F.unix_date("read_date")).rangeBetween(-count, -1)
+
+def _days_before(count: int | None = None) -> WindowSpec:
+    first = Window.unboundedPreceding if count is None else -count
+    return Window.partitionBy("mtr_number").orderBy(F.unix_date("read_date")).rangeBetween(first, -1)
 
 
 def _log_odds(hit: Column, miss: Column, window: WindowSpec) -> Column:
@@ -46,16 +49,23 @@ def _forecast(examples: DataFrame, features: list[str], days: Days, chance: str,
     return Forecast(scores, quality)
 
 
-def next_day_exceptions(
-    sources: Sources, days: Days, rules: Rules, scratch: Scratch, history_days: int = 14
-) -> Forecast:
-    """The ``risk`` that each active meter is flagged on each of ``days``, from its earlier days alone."""
-    meter_days = scratch.keep(counts.meter_day_counts(sources, rules, days.with_previous(history_days)))
-    # A day on which the whole fleet has no data says nothing about any meter.
-    observed = Days([*meter_days.agg(F.collect_set("read_date")).first()[0], *days])
+def _history(profiles: DataFrame, meter_days: DataFrame, days: Days) -> DataFrame:
+    """Every counted meter-day, and an empty one for each meter that is absent on ``days`` or on a busy day.
+
+    Being absent says nothing on a date that only a few broken clocks report.
+    """
+    busy = meter_days.groupBy("read_date").count().where(F.col("count") >= _BUSY_SHARE * profiles.count())
+    expected = Days([*busy.agg(F.collect_set("read_date")).first()[0], *days])
+    strays = meter_days.where(~dated_on("read_date", expected)).join(profiles, "mtr_number")
+    return every_meter_day(profiles, meter_days, expected).unionByName(strays)
+
+
+def next_day_exceptions(sources: Sources, days: Days, rules: Rules, scratch: Scratch) -> Forecast:
+    """The ``risk`` that each active meter is flagged on each of ``days``, from all its earlier days alone."""
+    meter_days = scratch.keep(counts.meter_day_counts(sources, rules).where(F.col("read_date") <= days.last))
     flagged, quota = F.col("flagged"), F.col("quota")
     counted = F.col("hes_cnt").isNotNull() & F.col("blp_cnt").isNotNull()
-    history = _days_before(history_days)
+    history = _days_before()
 
     def share(condition: Column, window: WindowSpec = history) -> Column:
         return F.avg(condition.eqNullSafe(True).cast("double")).over(window)
@@ -71,7 +81,7 @@ def next_day_exceptions(
         "quarter_hourly": F.col("slot_minutes") == 15,
     }
     examples = (
-        every_meter_day(meter_profiles(sources.registry, rules), meter_days, observed)
+        _history(meter_profiles(sources.registry, rules), meter_days, days)
         .fillna(False, ["flagged"])
         .withColumns(features)
         .where(F.col("counted_share").isNotNull() | (F.col("read_date") >= days.first))
@@ -80,10 +90,10 @@ def next_day_exceptions(
     return _forecast(scratch.keep(examples), list(features), days, "risk", "flagged")
 
 
-def _morning_views(sources: Sources, days: Days, rules: Rules, check_time: timedelta) -> DataFrame:
+def _morning_views(sources: Sources, rules: Rules, check_time: timedelta) -> DataFrame:
     """Each meter-day as the next morning's check saw it, and whether it is ``flagged`` in the end."""
     morning = {"early": hindsight.after_day_end(check_time)}
-    merged = bitmaps.merge(hindsight.bitmaps_as_of(sources, rules, days, morning))
+    merged = bitmaps.merge(hindsight.bitmaps_as_of(sources, rules, None, morning))
     afternoon = F.pmod("anchor", F.lit(clock.DAY)) >= clock.HALF_DAY
     last_half_hour = F.shiftright("early_mdm_bits", BITMAP_WIDTH - 2) != 0
     return (
@@ -101,23 +111,18 @@ def _morning_views(sources: Sources, days: Days, rules: Rules, check_time: timed
 
 
 def self_clearing_exceptions(
-    sources: Sources,
-    days: Days,
-    rules: Rules,
-    scratch: Scratch,
-    history_days: int = 42,
-    check_time: timedelta = hindsight.CHECK_TIME,
+    sources: Sources, days: Days, rules: Rules, scratch: Scratch, check_time: timedelta = hindsight.CHECK_TIME
 ) -> Forecast:
     """The ``chance`` that late data clears each meter-day of ``days`` that the morning check flags.
 
     Late deliveries leave whole hours missing, often at the end of the day, while losses leave single
-    holes. The model sees that shape, and how the meter's flags ended on days before ``days``.
+    holes. The model sees that shape, and how the meter's flags ended on all days before ``days``.
     """
     quota, hes, mdm = F.col("quota"), F.col("early_hes"), F.col("early_mdm")
     missing_hours = (quota - mdm) * F.col("slot_minutes") / 60
     settled, cleared = F.col("read_date") < days.first, F.col("cleared")
     features = {
-        "clearing_odds": _log_odds(settled & cleared, settled & ~cleared, _days_before(history_days)),
+        "clearing_odds": _log_odds(settled & cleared, settled & ~cleared, _days_before()),
         "missing": F.log1p(F.greatest(missing_hours, F.lit(0))),
         "whole_hours_missing": (missing_hours > 0) & (missing_hours % 1 == 0),
         "whole_deliveries_missing": (missing_hours > 0) & (missing_hours % 2 == 0),
@@ -128,8 +133,8 @@ def self_clearing_exceptions(
         "quarter_hourly": F.col("slot_minutes") == 15,
     }
     examples = (
-        _morning_views(sources, days.with_previous(history_days), rules, check_time)
-        .where(is_flagged(rules, "early_hes", "early_mdm"))
+        _morning_views(sources, rules, check_time)
+        .where(is_flagged(rules, "early_hes", "early_mdm") & (F.col("read_date") <= days.last))
         .join(meter_profiles(sources.registry, rules), "mtr_number")
         .withColumn("cleared", ~F.col("flagged"))
         .withColumns(features)

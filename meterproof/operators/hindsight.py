@@ -32,7 +32,7 @@ def after_day_end(wait: timedelta) -> Column:
     return clock.midnight("read_date") + clock.span(ONE_DAY + wait)
 
 
-def bitmaps_as_of(sources: Sources, rules: Rules, days: Days, moments: Mapping[str, Column]) -> DataFrame:
+def bitmaps_as_of(sources: Sources, rules: Rules, days: Days | None, moments: Mapping[str, Column]) -> DataFrame:
     """``bitmaps.both_systems`` and, for each named moment, ``<name>_hes_bits`` and ``<name>_mdm_bits``."""
 
     def merged(rows: DataFrame, bits: str, arrival: str) -> DataFrame:
