@@ -14,10 +14,12 @@ from meterproof.functions import clock
 from meterproof.functions.predicates import is_incomplete
 from meterproof.operators import bitmaps, counts, feeds
 from meterproof.operators.graphs import connected_components, trace_roots
-from meterproof.operators.skew import lookup, with_group_total
+from meterproof.operators.skew import lookup, splittable_join, with_group_total
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
+_SILENCE = ["earlier", "later"]
+
 
 def replacement_chains(registry: DataFrame, scratch: Scratch) -> DataFrame:
     """Trace every registered meter back to the first meter at its site, or report that it ``looped``.
@@ -54,7 +56,7 @@ def exceptions_explained_by_swaps(
     )
     flagged = counts.per_meter_day(at_sites, rules, "site").where("flagged")
     return (
-        lookup(counts.only_active(flagged, sources.registry, rules), pooled, ["read_date", "site"])
+        splittable_join(counts.only_active(flagged, sources.registry, rules), pooled, ["read_date", "site"])
         .withColumn("explained", ~is_incomplete(F.col("site_cnt"), rules))
         .select(*METER_DAY, "site", "blp_cnt", "site_cnt", "explained")
     )
@@ -74,6 +76,29 @@ def _silences(readings: DataFrame, shortest: int, longest: int) -> DataFrame:
     )
 
 
+def _links_by_neighbouring_silences(shared: DataFrame) -> DataFrame:
+    """Tie each meter to the least one that had the same two silences in a row: a link per silence at most."""
+    before = F.lag(F.struct(*_SILENCE)).over(Window.partitionBy("mtr_number").orderBy("earlier"))
+    pairs = shared.withColumn("before", before).where(F.col("before").isNotNull())
+    tied = with_group_total(pairs, [*_SILENCE, "before"], ["mtr_number"], "least", F.col("mtr_number"), F.min)
+    return tied.select("mtr_number", "least")
+
+
+def _across_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The silences that meters of different groups share. Only those can still join any groups."""
+    labelled = shared.join(groups.toDF("mtr_number", "group"), "mtr_number", "left")
+    group = F.coalesce("group", "mtr_number")
+    mixed = labelled.groupBy(*_SILENCE).agg((F.min(group) != F.max(group)).alias("mixed")).where("mixed")
+    return splittable_join(shared, mixed, _SILENCE, "left_semi")
+
+
+def _repeatedly_shared(silences: DataFrame) -> DataFrame:
+    """The silences with several ``meters``, of the meters that have several such ``silences``."""
+    shared = with_group_total(silences.select("mtr_number", *_SILENCE), _SILENCE, ["mtr_number"], "meters", F.lit(1))
+    of_meter = F.count("*").over(Window.partitionBy("mtr_number"))
+    return shared.where("meters > 1").withColumn("silences", of_meter).where("silences > 1")
+
+
 def _links_by_two_silences(silences: DataFrame, scratch: Scratch) -> DataFrame:
     """Enough links to connect all meters that share two silences, without pairing a silence's meters.
 
@@ -82,9 +107,7 @@ def _links_by_two_silences(silences: DataFrame, scratch: Scratch) -> DataFrame:
     corner through less connected ones only. A silence of a million meters thus costs a million short
     walks, and a meter that is often silent is walked from rather than through.
     """
-    silence, meter = ["earlier", "later"], ["mtr_number"]
-    shared = with_group_total(silences, silence, meter, "meters", F.lit(1)).where(F.col("meters") > 1)
-    repeated = with_group_total(shared, meter, silence, "silences", F.lit(1)).where(F.col("silences") > 1)
+    silence, meter, repeated = _SILENCE, ["mtr_number"], _repeatedly_shared(silences)
 
     def corner(degree: str, *identity: str) -> Column:
         parts = (F.when(F.lit(name in identity), F.col(name)).alias(name) for name in meter + silence)
@@ -122,8 +145,16 @@ def shared_outage_groups(
     shortest: timedelta = timedelta(hours=2),
     longest: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """Group active meters that fell silent and came back at the very same times at least twice."""
+    """Group active meters that fell silent and came back at the very same times at least twice.
+
+    Meters behind one link have their silences in the same order, so neighbouring silences connect them at
+    linear cost. The exhaustive search then needs only the silences that span several of those groups.
+    """
     silences = _silences(feeds.hes_successes(hes, rules, days), clock.span(shortest), clock.span(longest))
-    links = _links_by_two_silences(scratch.keep(counts.only_active(silences, registry, rules)), scratch)
-    groups = connected_components(links, scratch).toDF("mtr_number", "group_name")
-    return with_group_total(groups, ["group_name"], ["mtr_number"], "group_size", F.lit(1))
+    shared = scratch.keep(_repeatedly_shared(scratch.keep(counts.only_active(silences, registry, rules))))
+    groups = connected_components(_links_by_neighbouring_silences(shared), scratch)
+    undecided = scratch.keep(_across_groups(shared, groups))
+    if not undecided.isEmpty():
+        groups = connected_components(groups.union(_links_by_two_silences(undecided, scratch)), scratch)
+    named = groups.toDF("mtr_number", "group_name")
+    return with_group_total(named, ["group_name"], ["mtr_number"], "group_size", F.lit(1))

@@ -71,3 +71,19 @@ def test_outage_groups_whether_meters_or_silences_are_the_busier_side(
     given = sources(spark, map(meter, had), hes)
     found = sites.shared_outage_groups(given.registry, given.hes, DEFAULT_RULES, scratch)
     assert rows_of(found) == sorted((number, name, sizes[name]) for number, name in groups.items())
+
+
+@pytest.mark.parametrize("silences", [20, 320])
+def test_links_grow_in_proportion_to_the_shared_silences(spark, scratch, monkeypatch, silences):
+    links = []
+
+    def counting(given, space):
+        links.append(given.count())
+        return graphs.connected_components(given, space)
+
+    monkeypatch.setattr(sites, "connected_components", counting)
+    numbers = [f"M{number:02}" for number in range(30)]
+    moments = [at(date(2026, 5, 1), 3 * step) for step in range(silences + 1)]
+    given = sources(spark, map(meter, numbers), [row for number in numbers for row in sent(number, moments)])
+    found = sites.shared_outage_groups(given.registry, given.hes, DEFAULT_RULES, scratch)
+    assert rows_of(found) == [(number, "M00", 30) for number in numbers] and sum(links) <= 30 * silences
