@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from meterproof.plans import diagnosis, learning, replays, reports, upkeep, validation
+from meterproof.plans import diagnosis, learning, replays, reports, settlement, upkeep, validation
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: plan
-    for module in (validation, upkeep, diagnosis, reports, replays, learning)
+    for module in (validation, upkeep, diagnosis, reports, settlement, replays, learning)
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }

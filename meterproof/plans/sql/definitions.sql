@@ -89,6 +89,11 @@ slot_values AS (
     SELECT mtr_number, slot_minutes, slot_start, first(energy_wh ORDER BY loaded_at DESC, energy_wh DESC) AS energy_wh
     FROM slotted_mdm WHERE energy_wh BETWEEN 0 AND 100000 GROUP BY ALL
 ),
+registers AS (
+    SELECT mtr_number, read_time::DATE AS read_date,
+           first(register_wh ORDER BY received_at DESC, register_wh DESC) AS register_wh
+    FROM register_readings WHERE register_wh BETWEEN 0 AND 1000000000000 AND read_time = read_time::DATE GROUP BY ALL
+),
 valid_changes AS (
     SELECT DISTINCT *,
            coalesce(change_type = 'upsert' AND record_status = 1 AND mtr_installed_date IS NOT NULL

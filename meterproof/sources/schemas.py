@@ -142,6 +142,18 @@ CHANGES = Layout(
     },
 )
 
+REGISTERS = Layout(
+    "register_readings",
+    {
+        "read_id": "bigint",
+        "mtr_number": "string",
+        "read_time": "timestamp_ntz",
+        "register_wh": "bigint",
+        "received_at": "timestamp_ntz",
+    },
+    optional=("read_id",),
+)
+
 VENDORS = Layout("hes_vendors", {"hes_vendor_id": "bigint", "vendor_name": "string"})
 
 REQUESTS = Layout(

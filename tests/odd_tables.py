@@ -202,6 +202,19 @@ def _requests() -> list[tuple]:
     return [(place, datetime(2026, 6, 1 + place % 3), *pair) for place, pair in enumerate(bounds)]
 
 
+def _registers(dice: random.Random) -> list[tuple]:
+    rows = []
+    for number in NUMBERS + STRANGERS:
+        shown = dice.randrange(10**6)
+        for day in sorted(DAYS):
+            shown += dice.choice([5784, 5784, 5784, 5683, 5684, 5884, 5885, 11616, 0, -1, 10**5])
+            for _ in range(dice.choice([0, 1, 1, 1, 1, 2])):
+                value = dice.choice([shown] * 9 + [shown + 1, None, -1, 10**12, 10**12 + 1])
+                moment = dice.choice([at(day)] * 12 + [at(day) + TICK, at(day, 12), None])
+                rows += [(len(rows), number, moment, value, at(day, dice.choice([1, 30])))] * dice.choice([1, 1, 2])
+    return rows
+
+
 def build(seed: int = 1) -> dict[str, list[tuple]]:
     dice = random.Random(seed)
     hes, mdm = _readings(dice)
@@ -213,4 +226,5 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
         "meter_changes": _changes(dice),
         "hes_vendors": [(1, "North"), (2, None), (3, "North"), (4, "Unused")],
         "run_requests": _requests(),
+        "register_readings": _registers(dice),
     }

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.days import day_key
 from meterproof.frames import small_table
-from meterproof.sources.schemas import CHANGES, FILES, HES, MDM, REGISTRY, REQUESTS, VENDORS, Layout
+from meterproof.sources.schemas import CHANGES, FILES, HES, MDM, REGISTERS, REGISTRY, REQUESTS, VENDORS, Layout
 from meterproof.sources.tables import Sources
 
-LAYOUTS = (REGISTRY, HES, MDM, FILES, CHANGES, VENDORS, REQUESTS)
+LAYOUTS = (REGISTRY, HES, MDM, FILES, CHANGES, VENDORS, REQUESTS, REGISTERS)
 SUCCESS = ("Success", "Successfully Completed")
 INSTALLED = date(2020, 1, 1)
 
