@@ -39,6 +39,11 @@ def keyed_to(key: str, key_type: DataType, days: Days) -> Column:
     return F.expr(f"{key} IN ({', '.join(_literal(day, key_type) for day in days)})" if days else "false")
 
 
+def keyed_from(key: str, key_type: DataType, first: date) -> Column:
+    """Whether a day key, if it is well-formed, names ``first`` or a later day."""
+    return F.expr(f"{key} >= {_literal(first, key_type)}")
+
+
 def day_among(key: str, key_type: DataType, days: Days) -> Column:
     """The one of ``days`` that a key names, or null. For a run's few days this is cheaper than parsing."""
     cases = " ".join(f"WHEN {_literal(day, key_type)} THEN DATE '{day}'" for day in days)

@@ -14,8 +14,9 @@ from meterproof.functions.day_keys import format_day_key
 from meterproof.functions.predicates import is_incomplete
 from meterproof.operators import bitmaps, counts, feeds
 from meterproof.operators.bitmaps import BITMAP_KEY
-from meterproof.operators.readings import version
-from meterproof.operators.skew import lookup
+from meterproof.operators.blocks import per_block, unpack_blocks
+from meterproof.operators.readings import LATEST_ENERGY, version
+from meterproof.operators.skew import splittable_join
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable, Table
 from meterproof.sources.schemas import MDM
@@ -54,7 +55,7 @@ class RepairedCopy:
             flagged = scratch.keep(counts.only_active(flagged, registry, rules))
 
             lacking = merged.select(*BITMAP_KEY, without("hes_bits", "mdm_bits").alias("lacking_bits"))
-            lacking = lookup(lacking.where("lacking_bits != 0"), flagged.select(*METER_DAY), METER_DAY)
+            lacking = scratch.keep(splittable_join(lacking.where("lacking_bits != 0"), flagged, METER_DAY, "left_semi"))
             self.rows.append(self._repairs(feeds.hes_successes(hes, rules, days), lacking))
 
             inserted = lacking.groupBy(*METER_DAY).agg(F.sum(F.bit_count("lacking_bits")).alias("inserted"))
@@ -71,14 +72,15 @@ class RepairedCopy:
     @staticmethod
     def _repairs(successes: DataFrame, lacking: DataFrame) -> DataFrame:
         """The downstream rows to insert for the upstream rows whose time is among ``lacking_bits``."""
-        rows = successes.select("mtr_number", "micros", "energy_wh", "received_at")
+        blocks = per_block(successes.withColumn("version", version("received_at")), energy_wh=LATEST_ENERGY)
+        placed = blocks.withColumn("bitmap", anchor_of("anchor"))
+        wanted = splittable_join(placed, lacking.withColumnRenamed("anchor", "bitmap"), ["mtr_number", "bitmap"])
         return (
-            lookup(rows.withColumn("anchor", anchor_of("micros")), lacking, ["mtr_number", "anchor"])
+            unpack_blocks(wanted)
             .where(holds("lacking_bits", "micros"))
-            .groupBy(*METER_DAY, clock.to_time("micros").alias("lp_time"))
-            .agg(F.max_by("energy_wh", version("received_at")).alias("energy_wh"))
             .withColumns(
                 {
+                    "lp_time": clock.to_time("micros"),
                     "lp_date": format_day_key("read_date"),
                     "loaded_at": F.localtimestamp(),
                     "is_repair": F.lit(True),

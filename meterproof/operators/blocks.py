@@ -38,11 +38,16 @@ def per_block(rows: DataFrame, *by: str, **figures: str) -> DataFrame:
     )
 
 
-def per_reading(rows: DataFrame, *by: str, **figures: str) -> DataFrame:
-    """The same rows as ``rows.groupBy("mtr_number", *by, "micros")`` with the SQL aggregates ``figures``."""
+def unpack_blocks(blocks: DataFrame) -> DataFrame:
+    """One row per filled cell, with its time as ``micros``, its figures and the block's other columns."""
+    carried = blocks.drop("anchor", "cells").columns
     return (
-        per_block(rows, *by, **figures)
-        .select("mtr_number", *by, "anchor", F.posexplode("cells").alias("place", "cell"))
+        blocks.select(*carried, "anchor", F.posexplode("cells").alias("place", "cell"))
         .where("cell IS NOT NULL")
-        .selectExpr("mtr_number", *by, f"anchor + place * {QUARTER_HOUR}L AS micros", "cell.*")
+        .selectExpr(*carried, f"anchor + place * {QUARTER_HOUR}L AS micros", "cell.*")
     )
+
+
+def per_reading(rows: DataFrame, *by: str, **figures: str) -> DataFrame:
+    """The same rows as ``rows.groupBy("mtr_number", *by, "micros")`` with the SQL aggregates ``figures``."""
+    return unpack_blocks(per_block(rows, *by, **figures))

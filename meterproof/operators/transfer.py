@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,66 +13,71 @@ from meterproof.frames import METER_DAY, join_null_safe, union_all
 from meterproof.functions import clock
 from meterproof.functions.bits import bits_in_hour, without
 from meterproof.operators import bitmaps, feeds
-from meterproof.operators.blocks import per_reading
+from meterproof.operators.blocks import per_block, unpack_blocks
 from meterproof.operators.counts import only_active
 from meterproof.operators.registry import meter_vendors
 from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
+_VENDOR_DAY = ["read_date", "hes_vendor_id"]
+_SPAN_WIDTHS = (clock.MINUTE, clock.SECOND // 100, 1)
 
-def _lags(sources: Sources, rules: Rules, days: Days | None) -> DataFrame:
-    """For each reading that both systems hold, the ``lag`` in microseconds between their first copies."""
+
+def lag_histogram(sources: Sources, rules: Rules, days: Days | None = None) -> DataFrame:
+    """Per day and vendor, the ``count`` of readings with each ``lag`` between their first copies in both systems."""
     rows = union_all(
         feeds.hes_successes(sources.hes, rules, days).select("mtr_number", "micros", "received_at"),
         feeds.mdm_by_time(sources.mdm, days).select("mtr_number", "micros", "loaded_at"),
     )
+    blocks = per_block(rows, received="min(received_at)", loaded="min(loaded_at)")
     return (
-        per_reading(rows, received="min(received_at)", loaded="min(loaded_at)")
+        unpack_blocks(lookup(blocks, meter_vendors(sources.registry, rules), ["mtr_number"]))
         .withColumns({"read_date": clock.day_of("micros"), "lag": clock.elapsed("received", "loaded")})
         .where(F.col("lag").isNotNull())
+        .groupBy(*_VENDOR_DAY, "lag")
+        .count()
     )
 
 
+def _spans(lags: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Count ``lags`` in spans of ``width``, and tell how many with the same ``keys`` lie ``before`` each span."""
+    counted = lags.groupBy(*keys, clock.floor_to("lag", width).alias("start")).agg(F.sum("count").alias("count"))
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("start"))
+    return counted.withColumn("before", so_far - F.col("count"))
+
+
 def lag_percentiles(
-    sources: Sources, rules: Rules, days: Days | None = None, percents: Sequence[int] = (50, 95, 99)
+    sources: Sources, rules: Rules, scratch: Scratch, days: Days | None = None, percents: Sequence[int] = (50, 95, 99)
 ) -> DataFrame:
     """Exact nearest-rank percentiles, per day and vendor, of the time from one system to the other.
 
-    A vendor's day is never sorted in one task. Its lags are counted per minute, which tells how many
-    lie before each minute, and each minute is then ranked on its own.
+    Lags are never sorted. They are counted per minute to find the minute that holds a wanted rank, then
+    per hundredth of a second within that minute, and last per microsecond. However closely they bunch,
+    those two steps bring at most 10,000 counts to one task.
     """
-    group = ["read_date", "hes_vendor_id"]
-    histogram = (
-        lookup(_lags(sources, rules, days), meter_vendors(sources.registry, rules), ["mtr_number"])
-        .groupBy(*group, "lag")
-        .count()
-        .withColumn("minute", clock.whole_steps("lag", clock.MINUTE))
-    )
-    whole_group = Window.partitionBy(*group)
-    minutes = (
-        histogram.groupBy(*group, "minute")
-        .agg(F.sum("count").alias("count"))
-        .select(
-            *group,
-            "minute",
-            (F.sum("count").over(whole_group.orderBy("minute")) - F.col("count")).alias("lags_before"),
-            F.sum("count").over(whole_group).alias("readings"),
-        )
+    histogram, sought = scratch.keep(lag_histogram(sources, rules, days)), [*_VENDOR_DAY, "readings", "percent"]
+    rank = F.col("rank") - F.col("before")
+
+    def holding_rank(spans: DataFrame) -> DataFrame:
+        return spans.where(rank.between(1, F.col("count"))).select(*sought, "start", rank.alias("rank"))
+
+    found = holding_rank(
+        _spans(histogram, _VENDOR_DAY, _SPAN_WIDTHS[0])
+        .withColumn("readings", F.sum("count").over(Window.partitionBy(*_VENDOR_DAY)))
+        .withColumn("percent", F.explode(F.lit(sorted({*percents, 100}))))
+        .withColumn("rank", F.expr("greatest((readings * percent + 99) div 100, 1)"))
     )
-    rank = F.col("lags_before") + F.sum("count").over(Window.partitionBy(*group, "minute").orderBy("lag"))
+    for wide, narrow in pairwise(_SPAN_WIDTHS):
+        placed = histogram.withColumn("start", clock.floor_to("lag", wide))
+        found = holding_rank(_spans(join_null_safe(placed, found, [*_VENDOR_DAY, "start"]), [*sought, "rank"], narrow))
 
     def seconds_at(percent: int) -> Column:
-        return F.min(F.when(F.col("rank") * 100 >= F.col("readings") * percent, F.col("lag"))) / clock.SECOND
+        return F.min(F.when(F.col("percent") == percent, F.col("start"))) / clock.SECOND
 
-    return (
-        join_null_safe(histogram, minutes, [*group, "minute"])
-        .withColumn("rank", rank)
-        .groupBy(*group, "readings")
-        .agg(
-            *(seconds_at(percent).alias(f"p{percent}_seconds") for percent in percents),
-            seconds_at(100).alias("max_seconds"),
-        )
+    return found.groupBy(*_VENDOR_DAY, "readings").agg(
+        *(seconds_at(percent).alias(f"p{percent}_seconds") for percent in percents),
+        seconds_at(100).alias("max_seconds"),
     )
 
 

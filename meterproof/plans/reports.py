@@ -145,9 +145,12 @@ def daily_energy_totals(
 def commissioning_progress(
     spark: SparkSession, data_dir: str, *, days: Days = USUAL_MONTH, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Follow newly installed meters to their first complete day, to find installations that got stuck."""
-    sources = Sources.from_folder(spark, data_dir)
-    profiles, counts = meter_profiles(sources.registry, rules), meter_day_counts(sources, rules, days)
+    """Follow newly installed meters to their first complete day, to find installations that got stuck.
+
+    ``days`` chooses the installations. Their readings are followed for as long as there are any.
+    """
+    sources = Sources.from_folder(spark, data_dir).dated_from(days.first)
+    profiles, counts = meter_profiles(sources.registry, rules), meter_day_counts(sources, rules)
     return contact.commissioning_progress(profiles, counts, days)
 
 
@@ -211,7 +214,7 @@ def transfer_lag_percentiles(
 
     One row per day and vendor, over the readings that reached both.
     """
-    return transfer.lag_percentiles(Sources.from_folder(spark, data_dir), rules, days)
+    return transfer.lag_percentiles(Sources.from_folder(spark, data_dir), rules, Scratch(spark), days)
 
 
 def transfer_loss_by_hour(

@@ -7,6 +7,6 @@ SELECT a.mtr_number, a.hes_vendor_id, a.installed_on,
             WHEN first_upstream_on IS NOT NULL THEN 'upstream'
             ELSE 'silent' END AS stage
 FROM active a
-LEFT JOIN any_meter_days d ON d.mtr_number = a.mtr_number AND read_date BETWEEN a.installed_on AND DATE '2026-05-31'
+LEFT JOIN any_meter_days d ON d.mtr_number = a.mtr_number AND read_date >= a.installed_on
 WHERE a.installed_on BETWEEN DATE '2026-05-01' AND DATE '2026-05-31'
 GROUP BY a.mtr_number, a.hes_vendor_id, a.installed_on

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterproof.frames import run_together
 from meterproof.functions.clock import moment
+from meterproof.functions.day_keys import keyed_from
 from meterproof.sources.schemas import HES, MDM, REGISTRY, Layout, SchemaError
 
 _IN_CATALOG = "catalog:"
@@ -62,6 +63,11 @@ class Sources:
     def spark(self) -> SparkSession:
         return self.registry.sparkSession
 
+    def dated_from(self, first: date) -> Sources:
+        """The same tables without the readings of days before ``first``."""
+        booked = keyed_from("lp_date", self.mdm.schema["lp_date"].dataType, first)
+        return Sources(self.registry, self.hes.where(F.col("meter_time") >= moment(first)), self.mdm.where(booked))
+
     def arrived(self, since: datetime | None = None, before: datetime | None = None) -> Sources:
         """Keep the readings that were stored from ``since`` on and earlier than ``before``."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import pairwise
 
@@ -14,23 +15,31 @@ from meterproof.functions import clock
 from meterproof.sources.schemas import Layout
 from meterproof.streaming.base import StreamJob
 
-_FOREVER = 2**62
+_EPOCH = datetime(1970, 1, 1)
+Period = tuple[datetime | None, datetime | None]
 
 
-def _periods(table: DataFrame, arrival: str, count: int) -> list[tuple[int, int]]:
-    """Half-open spans of arrival time, in microseconds, that hold similar shares of a table's rows."""
+def _periods(table: DataFrame, arrival: str, count: int) -> list[Period]:
+    """Half-open spans of arrival time that hold similar shares of a table's rows. The outer two are unbounded."""
     minute = clock.whole_steps(clock.to_micros(arrival), clock.MINUTE)
     shares = [done / count for done in range(1, count + 1)]
     per_minute = table.groupBy(minute.alias("minute")).count()
     cuts = per_minute.agg(F.percentile("minute", shares, F.col("count"))).first()[0] or []
-    return list(pairwise([-_FOREVER, *(int(cut) * clock.MINUTE for cut in cuts[:-1]), _FOREVER]))
+    return list(pairwise([None, *(_EPOCH + timedelta(minutes=int(cut)) for cut in cuts[:-1]), None]))
 
 
-def _write_instalment(table: DataFrame, feed: Layout, period: tuple[int, int], folder: Folder) -> None:
+def instalment(table: DataFrame, feed: Layout, period: Period) -> DataFrame:
+    """The rows that arrived in a period. The bare column is compared, so that the scan skips the others."""
     start, end = period
-    typed = (F.col(name).cast(kind) for name, kind in feed.columns.items() if name in table.columns)
-    arrived = table.where(clock.to_micros(feed.arrival).between(start, end - 1))
-    arrived.select(*typed).write.parquet(folder.path)
+    if start:
+        table = table.where(F.col(feed.arrival) >= clock.moment(start))
+    if end:
+        table = table.where(F.col(feed.arrival) < clock.moment(end))
+    return table.select(*(F.col(name).cast(kind) for name, kind in feed.columns.items() if name in table.columns))
+
+
+def _write_instalment(table: DataFrame, feed: Layout, period: Period, folder: Folder) -> None:
+    instalment(table, feed, period).write.parquet(folder.path)
 
 
 def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:

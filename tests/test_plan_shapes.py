@@ -1,19 +1,23 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterproof.days import Days
-from meterproof.operators import bitmaps
+from meterproof.operators import bitmaps, transfer
 from meterproof.operators.counts import meter_day_counts
 from meterproof.operators.deliveries import parse_deliveries
+from meterproof.plans import sql
 from meterproof.plans.catalog import PLANS
 from meterproof.plans.defaults import USUAL_RUN
 from meterproof.rules import DEFAULT_RULES as RULES
-from meterproof.sources.schemas import FILES
+from meterproof.sources.schemas import FILES, HES
 from meterproof.sources.tables import Sources, read_table
-from tests.support import physical_plan, settings
+from meterproof.streaming.replay import instalment
+from tests.support import assert_matches_sql, at, loaded, meter, physical_plan, rows_of, sent, settings, sources
 
 TABLES = ["meter_master", "hes_readings", "mdm_readings"]
 REPORTS = [name for name, plan in PLANS.items() if plan.__module__.endswith(".reports")]
@@ -54,6 +58,29 @@ def test_filters_and_columns_reach_the_scans(spark, fleet_dir):
     assert not re.search("energy_wh|received_at|loaded_at|hes_vendor_id", plan)
 
 
+def test_a_replay_reads_only_the_rows_of_each_instalment(spark, fleet_dir):
+    rows = instalment(read_table(spark, fleet_dir, HES), HES, (at(date(2026, 5, 17)), at(date(2026, 5, 20))))
+    assert "GreaterThanOrEqual(received_at,2026-05-17T00:00), LessThan(received_at,2026-05-20" in physical_plan(rows)
+
+
+def test_lags_that_all_lie_in_one_minute_are_spread_over_the_tasks(spark, scratch):
+    day = date(2026, 5, 17)
+    moments = [at(day, seconds=step) for step in range(1, 3001)]
+    mdm = [row for moment in moments for row in loaded("A", day, [moment], arrived=at(day) + (moment - at(day)) / 1000)]
+    given = sources(spark, [meter("A")], sent("A", moments, arrived=at(day)), mdm)
+    spread = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, spread):
+        per_task = transfer.lag_histogram(given, RULES).groupBy(F.spark_partition_id()).count()
+        assert max(rows_of(per_task, "count")) < (1000,)
+        assert rows_of(transfer.lag_percentiles(given, RULES, scratch)) == [(day, 1, 3000, 1.5, 2.85, 2.97, 3.0)]
+
+
+@pytest.mark.parametrize("name", ["repair_mdm_from_hes", "transfer_lag_percentiles"])
+def test_results_are_the_same_without_broadcasts(spark, odd_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert assert_matches_sql(PLANS[name](spark, odd_dir), sql.statement(name), odd_dir) > 0
+
+
 def test_readings_shrink_to_few_bitmaps_before_the_shuffle(spark, fleet_dir):
     mdm = Sources.from_folder(spark, fleet_dir).mdm
     assert bitmaps.downstream(mdm).count() < mdm.count() / 20
