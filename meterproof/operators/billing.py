@@ -11,15 +11,16 @@ from meterproof.days import Days
 from meterproof.frames import METER_DAY
 from meterproof.functions import clock
 from meterproof.functions.bits import in_both
+from meterproof.functions.day_keys import dated_on
 from meterproof.operators import bitmaps, energy, feeds, hindsight
-from meterproof.operators.blocks import per_reading
-from meterproof.operators.counts import only_active
-from meterproof.operators.readings import LATEST_ENERGY, version
 from meterproof.operators.registry import meter_profiles
 from meterproof.operators.skew import splittable_join
 from meterproof.operators.trends import every_meter_day
 from meterproof.rules import Rules
 
+# Totals are whole sixtieths of a watt-hour, so a smaller difference is only rounding.
+_ROUNDING_WH = 0.001
+
 
 def daily_totals(registry: DataFrame, mdm: DataFrame, rules: Rules, days: Days) -> DataFrame:
     """Each active meter's energy on each of ``days``, and whether a bill can be made from it.
@@ -44,33 +45,50 @@ def daily_totals(registry: DataFrame, mdm: DataFrame, rules: Rules, days: Days)
         every_meter_day(meter_profiles(registry, rules), totals, days)
         .fillna(0)
         .select(*totals.columns, missing.alias("missing_slots"), grade.otherwise("measured").alias("grade"))
+        .withColumn("total_wh", F.col("measured_wh") + F.col("estimated_wh"))
     )
 
 
 def late_corrections(
     registry: DataFrame, mdm: DataFrame, rules: Rules, days: Days, closes_at: timedelta = hindsight.CHECK_TIME
 ) -> DataFrame:
-    """Active meter-days whose energy changed after the day closed, ``closes_at`` a time of the next day.
+    """Active meter-days whose billed energy changed after the day closed, ``closes_at`` a time of the next day.
 
-    Intervals are ``corrected`` if they had another value at closing, and ``added`` if they had none.
-    ``change_wh`` is what a bill made at closing would have to be adjusted by.
+    ``closed_wh`` is the ``total_wh`` that ``daily_totals`` gave at closing, estimates included, and
+    ``change_wh`` is what a bill made then has to be adjusted by. Slots are ``corrected`` if they had another
+    value at closing, and ``added`` if they had none.
     """
-    rows = feeds.mdm_by_time(feeds.mdm_by_booking(energy.with_usable_energy(mdm), days))
+    # A row near midnight also serves the day on the other side, whose gaps it may bridge.
+    at, reach = clock.to_micros("lp_time"), (energy.LONGEST_GAP + 1) * 2 * clock.QUARTER_HOUR
+    served = F.array_distinct(F.array(clock.day_of(at - reach), clock.day_of(at + reach)))
     in_time = clock.to_micros("loaded_at") < hindsight.after_day_end(closes_at)
-    versions = rows.withColumns({"read_date": feeds.booked_day(mdm, days), "version": version("loaded_at")})
-    versions = versions.withColumn("timely", F.when(in_time, F.col("version")))
-    then, now = F.col("closed_wh"), F.col("current_wh")
-    meter_days = (
-        per_reading(versions, "read_date", closed_wh="max_by(energy_wh, timely)", current_wh=LATEST_ENERGY)
-        .where(~then.eqNullSafe(now))
+    views = (
+        mdm.withColumn("read_date", F.explode(served))
+        .where(dated_on("read_date", days))
+        .withColumn("at_closing", F.explode(F.when(in_time, F.lit([True, False])).otherwise(F.lit([False]))))
+    )
+    view = ["read_date", "at_closing"]
+    slots = energy.bridged_values(energy.slot_values(registry, views, rules, days.with_neighbours(), view), by=view)
+    billed, closing = F.coalesce(F.col("energy_wh").cast("double"), "estimate_wh"), F.col("at_closing")
+    figures = {
+        "closed_value": F.when(closing, F.col("energy_wh")),
+        "final_value": F.when(~closing, F.col("energy_wh")),
+        "closed_wh": F.when(closing, billed),
+        "total_wh": F.when(~closing, billed),
+    }
+    return (
+        slots.where(clock.date_of("slot_start") == F.col("read_date"))
+        .groupBy(*METER_DAY, "slot_start")
+        .agg(*(F.max(figure).alias(name) for name, figure in figures.items()))
         .groupBy(*METER_DAY)
         .agg(
-            F.count(then).alias("corrected"),
-            F.count_if(then.isNull()).alias("added"),
-            F.sum(now - F.zeroifnull(then)).alias("change_wh"),
+            F.count_if(F.col("closed_value") != F.col("final_value")).alias("corrected"),
+            (F.count("final_value") - F.count("closed_value")).alias("added"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("closed_wh", "total_wh")),
         )
+        .withColumn("change_wh", F.col("total_wh") - F.col("closed_wh"))
+        .where(F.abs("change_wh") > _ROUNDING_WH)
     )
-    return only_active(meter_days, registry, rules)
 
 
 def swap_overlaps(registry: DataFrame, mdm: DataFrame, days: Days | None = None) -> DataFrame:

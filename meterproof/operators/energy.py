@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from meterproof.rules import Rules
 
 # The energy that an interval can plausibly have, in watt-hours. Anything else is an error code.
 USABLE_ENERGY = (0, 100_000)
+# The most slots in a row that are estimated from their neighbours.
+LONGEST_GAP = 4
 
 
 def with_usable_energy(rows: DataFrame) -> DataFrame:
@@ -22,11 +26,13 @@ def with_usable_energy(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("energy_wh").between(*USABLE_ENERGY))
 
 
-def slot_values(registry: DataFrame, mdm: DataFrame, rules: Rules, days: Days | None = None) -> DataFrame:
+def slot_values(
+    registry: DataFrame, mdm: DataFrame, rules: Rules, days: Days | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """The latest usable ``energy_wh`` of each active meter's slots, by their start in ``micros``.
 
     Rows are first reduced to blocks of quarter hours. A meter then has at most twelve a day, however many
-    rows it sent, so the result can be, and is, partitioned by meter.
+    rows it sent, so the result can be, and is, partitioned by meter. Rows that differ in ``by`` are kept apart.
     """
     rows = feeds.on_quarter_hours(feeds.mdm_by_time(with_usable_energy(mdm), days))
     versions = rows.withColumn("version", version("loaded_at"))
@@ -34,22 +40,22 @@ def slot_values(registry: DataFrame, mdm: DataFrame, rules: Rules, days: Days |
     newest = F.greatest(F.get("cells", first), F.get("cells", first + quarters - 1))
     start = F.col("anchor") + first.cast("long") * clock.QUARTER_HOUR
     return (
-        per_block(versions, loaded_at="max(loaded_at)", energy_wh=LATEST_ENERGY)
+        per_block(versions, *by, loaded_at="max(loaded_at)", energy_wh=LATEST_ENERGY)
         .repartition("mtr_number")
         .join(meter_profiles(registry, rules), "mtr_number")
         .withColumn("first_quarter", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_WIDTH - 1), quarters)))
-        .select("mtr_number", "slot_minutes", start.alias("micros"), newest["energy_wh"].alias("energy_wh"))
+        .select("mtr_number", *by, "slot_minutes", start.alias("micros"), newest["energy_wh"].alias("energy_wh"))
         .where(F.col("energy_wh").isNotNull())
     )
 
 
-def bridged_values(values: DataFrame, longest_gap: int = 4) -> DataFrame:
+def bridged_values(values: DataFrame, longest_gap: int = LONGEST_GAP, by: Sequence[str] = ()) -> DataFrame:
     """``slot_values`` by ``slot_start``, and the slots of each gap between them of at most ``longest_gap``.
 
     A slot in a gap has no ``energy_wh``. Its ``estimate_wh`` lies on the line between the values beside the
     gap, which is ``gap_slots`` long.
     """
-    in_order = Window.partitionBy("mtr_number").orderBy("micros")
+    in_order = Window.partitionBy("mtr_number", *by).orderBy("micros")
     length = F.col("slot_minutes").cast("long") * clock.MINUTE
     energy, gap, step = F.col("energy_wh"), F.col("gap_slots"), F.col("step")
     to_next = clock.whole_steps(F.lead("micros").over(in_order) - F.col("micros"), length)
@@ -59,6 +65,7 @@ def bridged_values(values: DataFrame, longest_gap: int = 4) -> DataFrame:
         .withColumn("step", F.explode(F.sequence(F.lit(0), gap)))
         .select(
             "mtr_number",
+            *by,
             clock.to_time(F.col("micros") + step * length).alias("slot_start"),
             F.when(step == 0, energy).alias("energy_wh"),
             F.when(step > 0, gap).alias("gap_slots"),
@@ -67,7 +74,7 @@ def bridged_values(values: DataFrame, longest_gap: int = 4) -> DataFrame:
     )
 
 
-def fill_short_gaps(values: DataFrame, longest_gap: int = 4) -> DataFrame:
+def fill_short_gaps(values: DataFrame, longest_gap: int = LONGEST_GAP) -> DataFrame:
     """Interpolate ``slot_values`` linearly across runs of at most ``longest_gap`` slots without one."""
     return bridged_values(values, longest_gap).where(F.col("energy_wh").isNull()).drop("energy_wh")
 

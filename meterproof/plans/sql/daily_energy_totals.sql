@@ -12,6 +12,7 @@ SELECT read_date, mtr_number, count(energy_wh) AS measured_slots, count(estimate
        coalesce(sum(energy_wh), 0)::BIGINT AS measured_wh, coalesce(sum(estimate_wh), 0) AS estimated_wh,
        count(*) - measured_slots - estimated_slots AS missing_slots,
        CASE WHEN missing_slots > 0 THEN 'incomplete' WHEN estimated_slots > 0 THEN 'estimated'
-            ELSE 'measured' END AS grade
+            ELSE 'measured' END AS grade,
+       measured_wh + estimated_wh AS total_wh
 FROM slots
 GROUP BY read_date, mtr_number

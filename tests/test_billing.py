@@ -1,13 +1,17 @@
 """Totals, corrections, overlaps and new meters, with expected values worked out by hand."""
 
+import random
 from datetime import date
 
+import pytest
+
 from meterproof.days import ONE_DAY, Days
 from meterproof.operators import billing, contact
 from meterproof.operators.counts import meter_day_counts
 from meterproof.operators.registry import meter_profiles
+from meterproof.plans import reports, settlement
 from meterproof.rules import DEFAULT_RULES as RULES
-from tests.support import at, loaded, meter, rows_of, sent, sources, times
+from tests.support import at, loaded, meter, rows_of, sent, sources, times, write_tables
 
 DAY = date(2026, 5, 17)
 EVE, NEXT = DAY - ONE_DAY, DAY + ONE_DAY
@@ -20,10 +24,10 @@ def test_a_day_is_billable_if_short_gaps_are_all_it_lacks(spark):
     mdm += loaded("midnight", DAY, HALF_HOURS[:1], energy=-1)
     given = sources(spark, map(meter, ["whole", "long gap", "midnight", "mute"]), mdm=mdm)
     assert rows_of(billing.daily_totals(given.registry, given.mdm, RULES, Days([DAY]))) == [
-        (DAY, "long gap", 43, 0, 4_300, 0.0, 5, "incomplete"),
-        (DAY, "midnight", 47, 1, 4_700, 50.0, 0, "estimated"),
-        (DAY, "mute", 0, 0, 0, 0.0, 48, "incomplete"),
-        (DAY, "whole", 48, 0, 4_800, 0.0, 0, "measured"),
+        (DAY, "long gap", 43, 0, 4_300, 0.0, 5, "incomplete", 4_300),
+        (DAY, "midnight", 47, 1, 4_700, 50.0, 0, "estimated", 4_750),
+        (DAY, "mute", 0, 0, 0, 0.0, 48, "incomplete", 0),
+        (DAY, "whole", 48, 0, 4_800, 0.0, 0, "measured", 4_800),
     ]
 
 
@@ -36,7 +40,43 @@ def test_only_changes_from_closing_time_on_need_an_adjustment(spark):
     mdm += loaded("A", DAY, [lowered], energy=None, arrived=at(NEXT, 8))
     given = sources(spark, [meter("A")], mdm=mdm)
     changes = billing.late_corrections(given.registry, given.mdm, RULES, Days([DAY]))
-    assert rows_of(changes) == [(DAY, "A", 1, 1, -70 + 30)]
+    assert rows_of(changes) == [(DAY, "A", 1, 1, 301, 261, -70 + 30)]
+
+
+def test_an_adjustment_is_the_final_total_less_the_total_at_closing(spark):
+    dice, numbers = random.Random(1), [f"M{number}" for number in range(40)]
+    mdm = loaded("as estimated", DAY, HALF_HOURS[:5] + HALF_HOURS[7:])
+    mdm += loaded("as estimated", DAY, HALF_HOURS[5:7], arrived=at(NEXT, 9))
+    for number in numbers:
+        for _ in range(dice.choice([5, 40, 150])):
+            moment = at(DAY, minutes=15 * dice.randrange(-14, 110), seconds=dice.choice([0, 0, 7, -1]))
+            arrived = at(NEXT, dice.choice([2, 2, 2, 6, 40]))
+            mdm += loaded(number, dice.choice([DAY, DAY, EVE]), [moment], dice.randrange(-1, 300), arrived)
+    registry = [meter(number, interval=dice.choice([15, 30])) for number in numbers]
+    given, days = sources(spark, [*registry, meter("as estimated")], mdm=mdm), Days([DAY])
+    then, now = (
+        dict(rows_of(billing.daily_totals(given.registry, known.mdm, RULES, days), "mtr_number", "total_wh"))
+        for known in (given.arrived(before=at(NEXT, 6)), given)
+    )
+    changes = dict(rows_of(billing.late_corrections(given.registry, given.mdm, RULES, days), "mtr_number", "change_wh"))
+    assert {number: then[number] + changes.get(number, 0) for number in then} == pytest.approx(now)
+    assert len(changes) > 30 and "as estimated" not in changes
+
+
+def test_a_meter_that_completes_after_the_days_of_installation_is_not_stuck(spark, tmp_path):
+    tables = {"meter_master": [meter("A", installed=EVE)], "mdm_readings": loaded("A", NEXT, times(NEXT, 48))}
+    progress = reports.commissioning_progress(spark, write_tables(tmp_path, tables), days=Days([EVE]))
+    assert rows_of(progress, "first_complete_on", "stage") == [(NEXT, "complete")]
+
+
+def test_settling_again_replaces_the_estimates_of_those_days_only(spark, tmp_path):
+    reads = [(1, "A", at(DAY), 1_000, at(DAY, 1)), (2, "A", at(DAY, 48), 10_600, at(DAY, 49))]
+    tables, out_dir = {"meter_master": [meter("A")], "register_readings": reads}, str(tmp_path / "out")
+    for days, mdm in [(Days([DAY, NEXT]), []), (Days([DAY]), loaded("A", DAY, HALF_HOURS[1:], energy=2))]:
+        data_dir = write_tables(tmp_path, tables | {"mdm_readings": mdm})
+        settlement.settle_intervals_to_register(spark, data_dir, days=days, out_dir=out_dir)
+    stored = spark.read.parquet(f"{out_dir}/settled_intervals").groupBy("read_date", "basis", "settled_wh").count()
+    assert rows_of(stored) == [(DAY, "measured", 2, 47), (DAY, "register", 194, 1), (NEXT, "register", 100, 48)]
 
 
 def test_a_clean_handover_is_no_overlap(spark):
