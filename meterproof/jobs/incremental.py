@@ -21,7 +21,8 @@ from meterproof.functions.predicates import is_flagged
 from meterproof.operators import bitmaps, counts
 from meterproof.operators.skew import splittable_join
 from meterproof.rules import Rules
-from meterproof.sinks.parquet import DayTable, Table
+from meterproof.sinks.buckets import BucketTable, Parts
+from meterproof.sinks.parquet import Table
 from meterproof.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -45,30 +46,27 @@ def changed_counts(known: DataFrame, fresh: DataFrame, rules: Rules) -> DataFram
     )
 
 
-class SeenReadings(DayTable):
+class SeenReadings(BucketTable):
     """The bitmaps taken in so far. Taking in the same one twice is harmless, as readers merge them.
 
-    A day is merged for good after ``most_appends``, so reading it costs no more however often it is added to.
+    A part is merged for good after ``most_appends``, so reading it costs no more however often it is added to.
     """
 
     def __init__(self, folder: Folder, most_appends: int = 12) -> None:
         schema = "read_date date, mtr_number string, anchor bigint, hes_bits bigint, mdm_bits bigint"
-        super().__init__(folder / "seen_readings", schema)
+        super().__init__(folder, "seen_readings", schema)
         self.most_appends = most_appends
 
-    def remember(self, fresh: DataFrame, days: Days) -> None:
-        """Add bitmaps that lie within ``days``. They may have the bits of one system only."""
-        if days:
+    def remember(self, fresh: DataFrame, parts: Parts) -> None:
+        """Add bitmaps that lie within ``parts``. They may have the bits of one system only."""
+        if parts:
             absent = {name: F.lit(None) for name in self.columns if name not in fresh.columns}
             self.append(fresh.withColumns(absent) if absent else fresh)
-            self.compact(days, bitmaps.merge, self.most_appends)
+            self.compact(parts, bitmaps.merge, self.most_appends)
 
-    def touched_by(self, fresh: DataFrame, days: Days) -> DataFrame:
-        """The remembered bitmaps of the meter-days in the stored table ``fresh``, which lie within ``days``.
-
-        A late row brings its whole day into play, and this keeps the day's other meters out of the work.
-        """
-        return splittable_join(self.read(days), fresh.select(*METER_DAY).distinct(), METER_DAY, "left_semi")
+    def touched_by(self, fresh: DataFrame, parts: Parts) -> DataFrame:
+        """The remembered bitmaps of the meter-days in the stored table ``fresh``, which lie within ``parts``."""
+        return splittable_join(self.read(parts), fresh.select(*METER_DAY).distinct(), METER_DAY, "left_semi")
 
     @contextmanager
     def taking_in(self, fresh: DataFrame, registry: DataFrame, rules: Rules) -> Iterator[DataFrame]:
@@ -79,10 +77,10 @@ class SeenReadings(DayTable):
         """
         with Scratch(fresh.sparkSession) as scratch:
             fresh = scratch.keep(fresh)
-            days = self.days_in(fresh)
-            changes = changed_counts(self.touched_by(fresh, days), fresh, rules)
+            parts = self.parts_in(fresh)
+            changes = changed_counts(self.touched_by(fresh, parts), fresh, rules)
             yield scratch.keep(counts.only_active(changes, registry, rules))
-            self.remember(fresh, days)
+            self.remember(fresh, parts)
 
 
 class CountStore:
@@ -91,8 +89,9 @@ class CountStore:
     def __init__(self, folder: Folder) -> None:
         self.spark = folder.spark
         self.seen = SeenReadings(folder)
-        self.counts = DayTable(
-            folder / "daily_counts",
+        self.counts = BucketTable(
+            folder,
+            "daily_counts",
             "read_date date, mtr_number string, hes_cnt bigint, blp_cnt bigint, flagged boolean",
         )
         self.last_changes = Table(

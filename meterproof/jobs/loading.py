@@ -17,6 +17,7 @@ from meterproof.operators import feeds, readings
 from meterproof.operators.deliveries import FIELDS, parse_deliveries
 from meterproof.operators.registry_history import change_fault, merge_changes
 from meterproof.rules import Rules
+from meterproof.sinks.buckets import BucketTable
 from meterproof.sinks.parquet import DayTable, Table
 from meterproof.sources.schemas import CHANGES, HES, MDM
 
@@ -106,17 +107,17 @@ def compact_hes(hes: DataFrame, folder: Folder, rules: Rules) -> DayTable:
 
 
 class IntervalStore:
-    """The current version of every downstream interval, divided by the date of its time."""
+    """The current version of every downstream interval, divided by the date of its time and by meter."""
 
     def __init__(self, folder: Folder) -> None:
         self.spark = folder.spark
-        self.intervals = DayTable(folder / "current_intervals", f"{MDM.schema}, time_date date", "time_date")
-        self.quarantine = DayTable(
-            folder / "keyless_intervals", f"{MDM.schema}, copies bigint, load_date date", "load_date"
+        self.intervals = BucketTable(folder, "current_intervals", f"{MDM.schema}, time_date date", "time_date")
+        self.quarantine = BucketTable(
+            folder, "keyless_intervals", f"{MDM.schema}, copies bigint, load_date date", "load_date"
         )
 
     def merge(self, load: DataFrame) -> None:
-        """Merge one load, rewriting only the days that it touches.
+        """Merge one load, rewriting only the parts in which it changes something.
 
         The newest version of an interval wins, so loads may come in any order and more than once. Rows
         with a null in their key are set aside, each with the most copies that any one load had of it.

@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,9 +20,6 @@ from meterproof.folders import Folder
 from meterproof.frames import join_null_safe, small_table
 from meterproof.functions.day_keys import dated_on
 
-# Spark names a data file after its task and after the write that it belongs to.
-_DATA_FILE = re.compile(r"part-[0-9]+-(?P<write>[0-9a-f-]{36})")
-
 
 class Table:
     """A Parquet table that reads as empty until it is first written."""
@@ -68,6 +65,10 @@ class Table:
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
 
+    def _overwrite_partitions_of(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.folder.path)
+
 
 class DayTable(Table):
     """A table with one folder per day, so that a job reads and rewrites only the days it touches.
@@ -101,7 +102,7 @@ class DayTable(Table):
         rows = rows.where(dated_on(self.day_column, days))
         stored = days & self.stored_days()
         emptied = stored - self.days_in(rows) if stored else Days()
-        self._overwrite_days_of(rows)
+        self._overwrite_partitions_of(rows)
         for day in emptied:
             nothing = self._read([]).drop(self.day_column)
             nothing.write.mode("overwrite").parquet(self._day_folder(day).path)
@@ -109,36 +110,18 @@ class DayTable(Table):
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the days that ``rows`` touch with ``combine`` of their old and new rows together."""
         if days := self.days_in(rows):
-            self._overwrite_days_of(combine(self.read(days).unionByName(self._typed(rows))))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-        """Insert or update ``rows`` by key. Those that fail ``keep`` delete their key instead."""
-        days = self.days_in(rows)
-        if not days:
-            return
-        untouched = join_null_safe(self.read(days), rows.select(*keys), keys, "left_anti")
-        if keep is None:
-            self._overwrite_days_of(untouched.unionByName(self._typed(rows)))
-        else:
-            self.replace(untouched.unionByName(self._typed(rows.where(keep))), days)
+            self._overwrite_partitions_of(combine(self.read(days).unionByName(self._typed(rows))))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert or update ``rows`` by key."""
+        if days := self.days_in(rows):
+            untouched = join_null_safe(self.read(days), rows.select(*keys), keys, "left_anti")
+            self._overwrite_partitions_of(untouched.unionByName(self._typed(rows)))
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], days: Days) -> None:
         """Append those of ``rows``, all within ``days``, whose key isn't stored yet. No file is rewritten."""
         if days:
             self.append(join_null_safe(rows, self.read(days).select(*keys), keys, "left_anti"))
 
-    def compact(self, days: Days, combine: Callable[[DataFrame], DataFrame], most_writes: int) -> None:
-        """Rewrite with ``combine`` those of ``days`` whose files stem from over ``most_writes`` writes."""
-        if crowded := Days(day for day in days if self._writes_to(day) > most_writes):
-            self._overwrite_days_of(combine(self.read(crowded)))
-
-    def _writes_to(self, day: date) -> int:
-        matches = (_DATA_FILE.match(name) for name in self._day_folder(day).names())
-        return len({match["write"] for match in matches if match})
-
     def _day_folder(self, day: date) -> Folder:
         return self.folder / f"{self.day_column}={day.isoformat()}"
-
-    def _overwrite_days_of(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder.path)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+import logging
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.folders import Folder, Scratch
-from meterproof.frames import METER_DAY, run_together, union_all
+from meterproof.frames import METER_DAY, run_together, small_table, union_all
 from meterproof.functions import clock
 from meterproof.functions.bits import anchor_of, holds, without
 from meterproof.functions.predicates import failed, succeeded
@@ -21,20 +23,43 @@ from meterproof.operators.counts import only_active
 from meterproof.operators.registry import active_meters, meter_vendors
 from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
-from meterproof.sinks.parquet import DayTable
+from meterproof.sinks.buckets import BucketTable
+from meterproof.sinks.parquet import DayTable, Table
 from meterproof.sources.schemas import HES, MDM
 from meterproof.streaming.base import CarriedState, StreamJob
 
+log = logging.getLogger(__name__)
+
+
+class _Feeds(NamedTuple):
+    """How far both feeds have come, how often readings were judged, and how many batches wait for the next time."""
+
+    hes_start: datetime | None = None
+    hes_now: datetime | None = None
+    mdm_now: datetime | None = None
+    judgements: int = 0
+    backlog: int = 0
+
+    @property
+    def mdm_silent_since(self) -> datetime | None:
+        return self.mdm_now or self.hes_start
+
+    def is_stalled(self, limit: timedelta) -> bool:
+        return self.hes_now is not None and self.hes_now - self.mdm_silent_since > limit
+
 
 class OverdueTransfers(StreamJob):
     """Appends an alert for each active meter's reading that isn't downstream ``within`` a time of arriving.
 
-    A deadline has passed once the downstream feed is beyond it, so a feed that merely lags raises no
-    false alert. Only undecided readings are carried from batch to batch. Decided ones shrink to a bit
-    each, which keeps a resend from raising a second alert.
+    A deadline has passed once the downstream feed is beyond it, so a feed that merely lags raises no false
+    alert. If it falls more than ``within`` behind, that is stored once in ``stalls``; for as long as it then
+    stays silent, upstream batches are only set aside. Undecided readings are carried from batch to batch.
+    Decided ones shrink to a bit each, which keeps a resend from raising a second alert.
     """
 
     feeds = (HES, MDM)
+    _READING = "read_date date, mtr_number string, micros bigint, received_at timestamp_ntz, loaded_at timestamp_ntz"
+    _FEEDS = "hes_start timestamp_ntz, hes_now timestamp_ntz, mdm_now timestamp_ntz, judgements bigint, backlog bigint"
 
     def __init__(
         self, folder: Folder, registry: DataFrame, rules: Rules, within: timedelta = timedelta(hours=6)
@@ -42,42 +67,72 @@ class OverdueTransfers(StreamJob):
         super().__init__(folder)
         self.registry, self.rules, self.within = registry, rules, within
         self.decided = SeenReadings(folder)
-        self.undecided = CarriedState(
-            folder / "undecided",
-            "read_date date, mtr_number string, micros bigint, received_at timestamp_ntz,"
-            " loaded_at timestamp_ntz",
-        )
-        self.alerts = DayTable(
-            folder / "alerts",
-            "mtr_number string, meter_time timestamp_ntz, first_received_at timestamp_ntz, read_date date",
-        )
+        self.undecided = CarriedState(folder / "undecided", self._READING)
+        self._feeds = CarriedState(folder / "feeds", self._FEEDS)
+        alert = "mtr_number string, meter_time timestamp_ntz, first_received_at timestamp_ntz, read_date date"
+        self.alerts = BucketTable(folder, "alerts", alert)
+        stall = "silent_since timestamp_ntz, noticed_at timestamp_ntz, silent_on date"
+        self.stalls = DayTable(folder / "stalls", stall, "silent_on")
 
     def prepare(self, hes: DataFrame, mdm: DataFrame) -> DataFrame:
         return union_all(
             feeds.hes_successes(hes, self.rules).select("mtr_number", "micros", "received_at"),
             feeds.mdm_by_time(mdm).select("mtr_number", "micros", "loaded_at"),
-        )
+        ).withColumn("read_date", clock.day_of("micros"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = union_all(batch, self.undecided.before(batch_id))
-        hes_now, mdm_now, dates = rows.agg(
-            F.max("received_at"), F.max("loaded_at"), F.collect_set(clock.day_of("micros"))
-        ).first()
-        days, verdict = Days(dates), F.col("verdict")
+        before = _Feeds(*self._feeds.before(batch_id).first() or ())
+        hes_start, hes_now, mdm_now = batch.agg(F.min("received_at"), F.max("received_at"), F.max("loaded_at")).first()
+        now = before._replace(
+            hes_start=before.hes_start or hes_start,
+            hes_now=max(filter(None, (before.hes_now, hes_now)), default=None),
+            mdm_now=max(filter(None, (before.mdm_now, mdm_now)), default=None),
+        )
+        if now.is_stalled(self.within) and not before.is_stalled(self.within):
+            self._report_stall(now.mdm_silent_since, now.hes_now)
+        if mdm_now is None and before.is_stalled(self.within):
+            self._backlog(now.backlog).overwrite(batch)
+            now = now._replace(backlog=now.backlog + 1)
+        else:
+            self._decide(union_all(batch, self._waiting(now)), now)
+            now = now._replace(judgements=now.judgements + 1, backlog=0)
+        self._feeds.save(small_table(self.spark, [now], self._FEEDS), batch_id)
+
+    def finish(self) -> None:
+        waiting = self._waiting(_Feeds(*self._feeds.latest().first() or ()))
+        with Scratch(self.spark) as scratch:
+            sent = scratch.keep(self._judged(waiting, None, None).where(F.col("received_at").isNotNull()))
+            self._alert(self._not_yet_decided(sent), scratch)
+
+    def _backlog(self, place: int) -> Table:
+        return Table(self.folder / "backlog" / str(place), self._READING)
+
+    def _waiting(self, state: _Feeds) -> DataFrame:
+        paths = [self._backlog(place).folder.path for place in range(state.backlog)]
+        carried = self.undecided.before(state.judgements)
+        return carried.union(self.spark.read.schema(self._READING).parquet(*paths)) if paths else carried
+
+    def _report_stall(self, since: datetime, noticed_at: datetime) -> None:
+        log.warning("the downstream feed stands at %s, while upstream has reached %s", since, noticed_at)
+        notice = small_table(self.spark, [(since, noticed_at, since.date())], self.stalls.schema)
+        self.stalls.insert_new(notice, ["silent_since"], Days([since.date()]))
+
+    def _decide(self, rows: DataFrame, now: _Feeds) -> None:
+        verdict = F.col("verdict")
         with Scratch(self.spark) as scratch:
-            doubtful = self._judged(rows, hes_now, mdm_now).where(verdict != "in_time")
-            doubtful = scratch.keep(self._not_yet_decided(doubtful, days))
+            doubtful, parts = run_together(
+                self.spark,
+                lambda: scratch.keep(self._judged(rows, now.hes_now, now.mdm_now).where(verdict != "in_time")),
+                lambda: self.decided.parts_in(rows),
+            )
+            doubtful = scratch.keep(self._not_yet_decided(doubtful))
             still_open = doubtful.where(verdict == "open")
             run_together(
                 self.spark,
-                lambda: self.undecided.save(still_open, batch_id),
-                lambda: self._alert(doubtful.where(verdict == "overdue"), days),
+                lambda: self.undecided.save(still_open, now.judgements),
+                lambda: self._alert(doubtful.where(verdict == "overdue"), scratch),
             )
-            self.decided.remember(self._all_but(rows, still_open), days)
-
-    def finish(self) -> None:
-        waiting = self.undecided.latest().where(F.col("received_at").isNotNull())
-        self._alert(waiting, self.alerts.days_in(waiting))
+            self.decided.remember(self._all_but(rows, still_open), parts)
 
     def _judged(self, rows: DataFrame, hes_now: datetime | None, mdm_now: datetime | None) -> DataFrame:
         """One row per reading, with its first arrivals and a verdict, given how far each feed has come."""
@@ -91,8 +146,8 @@ class OverdueTransfers(StreamJob):
             .withColumn("verdict", F.when(in_time, "in_time").when(overdue, "overdue").otherwise("open"))
         )
 
-    def _not_yet_decided(self, readings: DataFrame, days: Days) -> DataFrame:
-        decided = bitmaps.merge(self.decided.read(days))
+    def _not_yet_decided(self, readings: DataFrame) -> DataFrame:
+        decided = bitmaps.merge(self.decided.touched_by(readings, self.decided.parts_in(readings)))
         placed = readings.withColumn("anchor", anchor_of("micros")).join(decided, BITMAP_KEY, "left")
         return placed.where(~holds("hes_bits", "micros")).select(*readings.columns)
 
@@ -103,13 +158,13 @@ class OverdueTransfers(StreamJob):
         undecided = bitmaps.of_timed_rows(still_open, "open_bits")
         return bitmaps.merge(every, undecided).withColumn("hes_bits", without("all_bits", "open_bits"))
 
-    def _alert(self, overdue: DataFrame, days: Days) -> None:
+    def _alert(self, overdue: DataFrame, scratch: Scratch) -> None:
         alerts = lookup(overdue, active_meters(self.registry, self.rules), ["mtr_number"]).select(
             *METER_DAY,
             clock.to_time("micros").alias("meter_time"),
             F.col("received_at").alias("first_received_at"),
         )
-        self.alerts.insert_new(alerts, ["mtr_number", "meter_time"], days)
+        self.alerts.insert_new(scratch.keep(alerts), ["mtr_number", "meter_time"])
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("read_date")
@@ -172,60 +227,57 @@ class MeterSilences(StreamJob):
 class FailureRates(StreamJob):
     """Each vendor's share of unsuccessful upstream rows, over sliding windows of arrival time.
 
-    A window is stored as soon as it has rows and updated while it fills. Spark forgets it once the
-    feed is ``disorder`` past its end.
+    Every batch stores its own counts for the windows that it has rows in, and readers add them up. There is
+    no state to expire, so a row counts however far out of order it lands.
     """
 
     feeds = (HES,)
-    output_mode = "update"
+    _WINDOW = ["hes_vendor_id", "window_start"]
 
     def __init__(
         self,
         folder: Folder,
         registry: DataFrame,
         rules: Rules,
-        length: str = "1 hour",
-        slide: str = "15 minutes",
-        disorder: str = "1 day",
+        length: timedelta = timedelta(hours=1),
+        slide: timedelta = timedelta(minutes=15),
     ) -> None:
+        if length % slide:
+            raise ValueError(f"a window of {length} is not a whole number of slides of {slide}")
         super().__init__(folder)
         self.registry, self.rules = registry, rules
-        self.length, self.slide, self.disorder = length, slide, disorder
+        self.length, self.slide = clock.span(length), clock.span(slide)
         self.windows = DayTable(
-            folder / "failure_rates",
-            "hes_vendor_id bigint, window_start timestamp_ntz, row_count bigint, failed_rows bigint,"
-            " failure_share double, window_date date",
+            folder / "failure_counts",
+            "batch_id bigint, hes_vendor_id bigint, window_start timestamp_ntz, row_count bigint,"
+            " failed_rows bigint, window_date date",
             "window_date",
         )
 
     def prepare(self, hes: DataFrame) -> DataFrame:
-        # A watermark needs a zoned timestamp that is not before 1970. The wall clock is therefore read
-        # as the time elapsed since the year 1, and converted back once the rows are counted.
-        origin = clock.to_micros(clock.moment(date.min))
-        rows = hes.select(
+        return hes.select(
             F.col("meter_number").alias("mtr_number"),
-            F.timestamp_micros(clock.to_micros("received_at") - origin).alias("arrived"),
+            clock.floor_to(clock.to_micros("received_at"), self.slide).alias("last_start"),
             failed(self.rules).alias("failed"),
         )
-        start = F.unix_micros("window.start") + origin
-        return (
-            lookup(rows, meter_vendors(self.registry, self.rules), ["mtr_number"])
-            .withWatermark("arrived", self.disorder)
-            .groupBy("hes_vendor_id", F.window("arrived", self.length, self.slide))
-            .agg(F.count("*").alias("row_count"), F.count_if("failed").alias("failed_rows"))
-            .withColumns(
-                {
-                    "window_start": clock.to_time(start),
-                    "window_date": clock.day_of(start),
-                    "failure_share": F.col("failed_rows") / F.col("row_count"),
-                }
-            )
-            .select(*self.windows.columns)
-        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        starts = F.sequence(F.col("last_start") - self.length + self.slide, "last_start", F.lit(self.slide))
+        counted = (
+            batch.groupBy("mtr_number", "last_start")
+            .agg(F.count("*").alias("row_count"), F.count_if("failed").alias("failed_rows"))
+            .join(meter_vendors(self.registry, self.rules), "mtr_number")
+            .withColumn("start", F.explode(starts))
+            .withColumn("window_start", clock.to_time("start"))
+            .transform(self._per_window)
+            .withColumns({"batch_id": F.lit(batch_id), "window_date": clock.date_of("window_start")})
+        )
         with Scratch(self.spark) as scratch:
-            self.windows.upsert(scratch.keep(batch), ["hes_vendor_id", "window_start"])
+            self.windows.upsert(scratch.keep(counted), ["batch_id", *self._WINDOW])
+
+    def _per_window(self, counted: DataFrame) -> DataFrame:
+        return counted.groupBy(*self._WINDOW).agg(*(F.sum(name).alias(name) for name in ("row_count", "failed_rows")))
 
     def read(self) -> DataFrame:
-        return self.windows.read().drop("window_date")
+        share = F.col("failed_rows") / F.col("row_count")
+        return self._per_window(self.windows.read()).withColumn("failure_share", share)

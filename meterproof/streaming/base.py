@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from meterproof.folders import Folder
 from meterproof.sinks.parquet import Table
@@ -20,7 +20,6 @@ class StreamJob(ABC):
     """
 
     feeds: tuple[Layout, ...]
-    output_mode = "append"
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
@@ -43,8 +42,11 @@ class StreamJob(ABC):
 
     def follow(self, feed: Layout, landing_dir: str) -> DataFrame:
         """The stream of the rows that land in a folder, read with the feed's declared schema."""
-        reader = self.spark.readStream.schema(feed.schema)
-        return reader.option("recursiveFileLookup", "true").parquet(landing_dir)
+        return self.reader().schema(feed.schema).option("recursiveFileLookup", "true").parquet(landing_dir)
+
+    def reader(self) -> DataStreamReader:
+        """A reader for which no file is too old. By default Spark skips those a week behind the newest."""
+        return self.spark.readStream.option("maxFileAge", "365000d")
 
     def start(self, *landing_dirs: str, every: str | None = None) -> StreamingQuery:
         """Start or resume, with one landing folder for each of ``feeds``.
@@ -56,8 +58,7 @@ class StreamJob(ABC):
             raise ValueError(f"give one landing folder for each of {[layout.name for layout in self.feeds]}")
         return (
             self.prepare(*map(self.follow, self.feeds, landing_dirs))
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
+            .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", (self.folder / "progress").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()

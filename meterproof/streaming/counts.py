@@ -10,7 +10,7 @@ from meterproof.frames import METER_DAY, union_all
 from meterproof.jobs.incremental import SeenReadings
 from meterproof.operators import bitmaps
 from meterproof.rules import Rules
-from meterproof.sinks.parquet import DayTable
+from meterproof.sinks.buckets import BucketTable
 from meterproof.sources.schemas import HES, MDM
 from meterproof.streaming.base import StreamJob
 
@@ -24,7 +24,7 @@ class LiveHesCounts(StreamJob):
         super().__init__(folder)
         self.registry, self.rules = registry, rules
         self.seen = SeenReadings(folder)
-        self.counts = DayTable(folder / "hes_counts", "read_date date, mtr_number string, hes_cnt bigint")
+        self.counts = BucketTable(folder, "hes_counts", "read_date date, mtr_number string, hes_cnt bigint")
 
     def prepare(self, hes: DataFrame) -> DataFrame:
         return bitmaps.of_hes_rows(hes, self.rules)
@@ -49,8 +49,8 @@ class LiveExceptions(StreamJob):
         super().__init__(folder)
         self.registry, self.rules = registry, rules
         self.seen = SeenReadings(folder)
-        self.exceptions = DayTable(
-            folder / "exceptions", "read_date date, mtr_number string, hes_cnt bigint, blp_cnt bigint"
+        self.exceptions = BucketTable(
+            folder, "exceptions", "read_date date, mtr_number string, hes_cnt bigint, blp_cnt bigint"
         )
 
     def prepare(self, hes: DataFrame, mdm: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ class LiveExceptions(StreamJob):
         fresh = bitmaps.with_booked_day(bitmaps.merge(batch))
         with self.seen.taking_in(fresh, self.registry, self.rules) as changes:
             listed = changes.where(F.col("flagged") | F.col("was_flagged"))
-            self.exceptions.upsert(listed, METER_DAY, keep=F.col("flagged"))
+            self.exceptions.upsert(listed, METER_DAY, keep="flagged")
 
     def read(self) -> DataFrame:
         return self.exceptions.read()

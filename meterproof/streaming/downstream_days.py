@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.days import ONE_DAY, Days
 from meterproof.folders import Folder, Scratch
-from meterproof.frames import METER_DAY, run_together, union_all
+from meterproof.frames import METER_DAY, run_together, small_table, union_all
 from meterproof.functions import clock
 from meterproof.jobs.incremental import SeenReadings
 from meterproof.operators import bitmaps, counts, feeds
@@ -18,6 +18,7 @@ from meterproof.operators.blocks import per_reading
 from meterproof.operators.registry import active_meters, meter_profiles
 from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
+from meterproof.sinks.buckets import BucketTable
 from meterproof.sinks.parquet import DayTable, Table
 from meterproof.sources.schemas import MDM
 from meterproof.streaming.base import StreamJob
@@ -34,8 +35,8 @@ class DayCompletion(StreamJob):
         super().__init__(folder)
         self.quotas = meter_profiles(registry, rules).select("mtr_number", "quota")
         self.seen = SeenReadings(folder)
-        self.notices = DayTable(
-            folder / "notices", "read_date date, mtr_number string, quota int, completed_at timestamp_ntz"
+        self.notices = BucketTable(
+            folder, "notices", "read_date date, mtr_number string, quota int, completed_at timestamp_ntz"
         )
 
     def prepare(self, mdm: DataFrame) -> DataFrame:
@@ -44,10 +45,10 @@ class DayCompletion(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
             loads = scratch.keep(bitmaps.with_booked_day(bitmaps.merge(batch)))
-            days = self.seen.days_in(loads)
-            known = bitmaps.merge(self.seen.touched_by(loads, days).select(*BITMAP_KEY, "mdm_bits"))
-            self.notices.insert_new(self._completions(loads, known), METER_DAY, days)
-            self.seen.remember(bitmaps.merge(loads.drop("loaded_at")), days)
+            parts = self.seen.parts_in(loads)
+            known = bitmaps.merge(self.seen.touched_by(loads, parts).select(*BITMAP_KEY, "mdm_bits"))
+            self.notices.insert_new(scratch.keep(self._completions(loads, known)), METER_DAY)
+            self.seen.remember(bitmaps.merge(loads.drop("loaded_at")), parts)
 
     def _completions(self, loads: DataFrame, known: DataFrame) -> DataFrame:
         """The meter-days that ``loads`` bring up to their quota, and the load with which they did."""
@@ -78,8 +79,9 @@ class DayCompletion(StreamJob):
 class DayClosing(StreamJob):
     """Freezes each day's downstream counts at a time of the next day, and diverts rows loaded later.
 
-    The counts of a day are written once, when the feed passes its closing time. The ``late_rows`` show
-    which days are worth validating again.
+    The counts of a day are written once, when the feed passes its closing time. A row that was loaded
+    in time but lands only after that is diverted too. The ``late_rows`` show which days are worth validating
+    again.
     """
 
     feeds = (MDM,)
@@ -93,13 +95,20 @@ class DayClosing(StreamJob):
         self.seen = SeenReadings(folder)
         self.closed = DayTable(folder / "closed_counts", "read_date date, mtr_number string, blp_cnt bigint")
         self.late_rows = Table(folder / "late_rows", f"{MDM.schema}, read_date date")
+        self._closings = Table(folder / "closings", "batch_id bigint, closed_through date")
 
     def prepare(self, mdm: DataFrame) -> DataFrame:
         last_closed_day = clock.day_of(clock.to_micros("loaded_at") - clock.span(self.open_for))
         return mdm.withColumn("closed_through", last_closed_day)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(self.spark, lambda: self._divert(batch, batch_id), lambda: self._count(batch))
+        # Only earlier batches' closings count, so that a repeat divides its rows as the first attempt did.
+        closed_before = self._closings.read().where(F.col("batch_id") < batch_id)
+        mark = closed_before.agg(F.max("closed_through")).first()[0] or date.min
+        batch = batch.withColumn("closed_through", F.greatest("closed_through", F.expr(f"DATE '{mark}'")))
+        _, reached = run_together(self.spark, lambda: self._divert(batch, batch_id), lambda: self._count(batch))
+        if reached and reached > mark:
+            self._close(reached, batch_id)
 
     def _divert(self, batch: DataFrame, batch_id: int) -> None:
         """Store the late rows in a folder of the batch's own, which a repeat of the batch replaces."""
@@ -107,27 +116,26 @@ class DayClosing(StreamJob):
         diverted = Table(self.late_rows.folder / f"batch={batch_id}", self.late_rows.schema)
         diverted.overwrite(lookup(late, active_meters(self.registry, self.rules), ["mtr_number"]))
 
-    def _count(self, batch: DataFrame) -> None:
-        """Take in the rows that came in time, and close the days that the feed has now left behind."""
-        in_time = F.col("read_date") > F.col("closed_through")
+    def _count(self, batch: DataFrame) -> date | None:
+        """Take in the rows that came in time, and return the last day that the feed has left behind."""
         with Scratch(self.spark) as scratch:
             loads = scratch.keep(bitmaps.downstream(batch, by=["closed_through"]))
-            open_days = F.collect_set(F.when(in_time, F.col("read_date")))
-            closed_through, dates = loads.agg(F.max("closed_through"), open_days).first()
-            self.seen.remember(loads.where(in_time), Days(dates))
-        if closed_through is not None:
-            self._close(Days(day for day in self._open_days() if day <= closed_through))
+            in_time = loads.where("read_date > closed_through")
+            self.seen.remember(in_time, self.seen.parts_in(in_time))
+            return loads.agg(F.max("closed_through")).first()[0]
 
     def finish(self) -> None:
-        self._close(self._open_days())
+        if days := self._open_days():
+            self._close(days.last, batch_id=-1)
 
     def _open_days(self) -> Days:
-        return self.seen.stored_days() - self.closed.stored_days()
+        return self.seen.by_day.stored_days() - self.closed.stored_days()
 
-    def _close(self, days: Days) -> None:
-        if days:
-            counted = counts.per_meter_day(bitmaps.merge(self.seen.read(days)), self.rules)
+    def _close(self, last: date, batch_id: int) -> None:
+        if days := Days(day for day in self._open_days() if day <= last):
+            counted = counts.per_meter_day(bitmaps.merge(self.seen.by_day.read(days)), self.rules)
             self.closed.replace(counts.only_active(counted, self.registry, self.rules), days)
+        self._closings.append(small_table(self.spark, [(batch_id, last)], self._closings.schema))
 
     def read(self) -> DataFrame:
         """Each closed meter-day's frozen count, and how many of its rows came too late for it."""

@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.folders import Folder, Scratch
+from meterproof.frames import small_table
 from meterproof.functions import clock
-from meterproof.operators import bitmaps, feeds
+from meterproof.jobs.incremental import SeenReadings
+from meterproof.operators import bitmaps
 from meterproof.operators.deliveries import parse_deliveries
 from meterproof.rules import Rules
-from meterproof.sinks.parquet import DayTable
+from meterproof.sinks.buckets import BucketTable
+from meterproof.sinks.parquet import Table
 from meterproof.sources.csv_files import read_deliveries
 from meterproof.sources.schemas import FILES, Layout
 from meterproof.streaming.base import StreamJob
 
+_MOST_APPENDS = 48
+
 
 class FileIntake(StreamJob):
     """Stores each successful reading once, however often and however late it is delivered again.
 
-    The stored readings are the job's only memory, so a repeated batch finds nothing left to add.
+    Bitmaps tell which readings are new. Only a batch that is repeated after a stop also looks at the stored
+    readings, for those that its first attempt wrote.
     """
 
     feeds = (FILES,)
@@ -27,10 +33,10 @@ class FileIntake(StreamJob):
     def __init__(self, folder: Folder, rules: Rules) -> None:
         super().__init__(folder)
         self.rules = rules
-        self.readings = DayTable(
-            folder / "readings",
-            "meter_number string, meter_time timestamp_ntz, first_received_at timestamp_ntz, read_date date",
-        )
+        self.seen = SeenReadings(folder)
+        schema = "meter_number string, meter_time timestamp_ntz, first_received_at timestamp_ntz, read_date date"
+        self.readings = BucketTable(folder, "readings", schema, meter_column="meter_number")
+        self._last_begun = Table(folder / "last_begun", "batch_id bigint")
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return files.select(*FILES.required)
@@ -40,20 +46,30 @@ class FileIntake(StreamJob):
         reading = F.col("mtr_number").alias("meter_number"), clock.to_time("micros").alias("meter_time")
         with Scratch(self.spark) as scratch:
             delivered = scratch.keep(bitmaps.upstream(lines, self.rules, by=["received_at"]))
-            days = self.readings.days_in(delivered)
-            stored = bitmaps.of_timed_rows(feeds.hes_attempts(self.readings.read(days)), "hes_bits")
-            self.readings.append(
-                bitmaps.times_not_in(delivered, bitmaps.merge(stored))
+            parts = self.seen.parts_in(delivered)
+            known = bitmaps.merge(self.seen.touched_by(delivered, parts).drop("mdm_bits"))
+            new = (
+                bitmaps.times_not_in(delivered, known)
                 .groupBy("read_date", *reading)
                 .agg(F.min("received_at").alias("first_received_at"))
             )
+            if self._last_begun.read().where(F.col("batch_id") == batch_id).isEmpty():
+                self._last_begun.overwrite(small_table(self.spark, [(batch_id,)], self._last_begun.schema))
+                self.readings.append(new)
+            else:
+                self.readings.insert_new(scratch.keep(new), ["meter_number", "meter_time"])
+            self.seen.remember(bitmaps.merge(delivered.drop("received_at")), parts)
+        self.readings.compact(parts, lambda rows: rows, _MOST_APPENDS)
 
     def read(self) -> DataFrame:
         return self.readings.read().drop("read_date")
 
 
 class PlainFileIntake(FileIntake):
-    """``FileIntake`` for a folder into which head ends drop the CSV files themselves."""
+    """``FileIntake`` for a folder into which head ends drop the CSV files themselves.
+
+    Spark follows files by their path, so each delivery needs a name of its own. ``DeliveryStore`` doesn't.
+    """
 
     def follow(self, feed: Layout, landing_dir: str) -> DataFrame:
-        return read_deliveries(self.spark.readStream, landing_dir)
+        return read_deliveries(self.reader(), landing_dir)

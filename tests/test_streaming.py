@@ -1,5 +1,7 @@
 """The streaming jobs batch by batch: what they have stored when, and that a repeated batch is harmless."""
 
+import os
+import time
 from datetime import date
 
 import pytest
@@ -8,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from meterproof.days import ONE_DAY
 from meterproof.folders import Folder
 from meterproof.rules import DEFAULT_RULES as RULES
-from meterproof.sources.schemas import REGISTRY
+from meterproof.sinks.buckets import BucketTable
+from meterproof.sources.schemas import HES, REGISTRY
 from meterproof.streaming.alerts import FailureRates, MeterSilences, OverdueTransfers
 from meterproof.streaming.counts import LiveExceptions, LiveHesCounts
 from meterproof.streaming.downstream_days import DayClosing, DayCompletion
@@ -20,6 +23,10 @@ NEXT = DAY + ONE_DAY
 FAILURE = ("Failed", None)
 
 
+def backdate(path, months):
+    os.utime(path, (time.time() - months * 31 * 86_400,) * 2)
+
+
 class Rig:
     """Lands one batch at a time, and handles each with a new job that has only the stored state to go by."""
 
@@ -80,7 +87,7 @@ def test_a_delivered_reading_is_stored_once(rig):
     ]
 
 
-def test_plain_csv_files_are_picked_up_as_they_land(spark, folder, tmp_path):
+def test_plain_csv_files_are_picked_up_as_they_land_however_old(spark, folder, tmp_path):
     landing = tmp_path / "landing"
     (landing / "vendor").mkdir(parents=True)
     # Deliveries made up for the test; the second is corrupted on purpose.
@@ -88,6 +95,7 @@ def test_plain_csv_files_are_picked_up_as_they_land(spark, folder, tmp_path):
     deliveries = {"1.csv": first.encode(), "vendor/2.csv": b"\xff\x00\n" + (first + second).encode()}
     for landed, (name, body) in enumerate(deliveries.items(), 1):
         (landing / name).write_bytes(body)
+        backdate(landing / name, months=landed)
         job = PlainFileIntake(folder, RULES)
         job.start(str(landing)).awaitTermination()
         assert rows_of(job.read(), "meter_time") == [(at(DAY, 2.25),), (at(DAY, 2.5),)][:landed]
@@ -104,6 +112,24 @@ def test_a_clock_in_the_future_makes_no_reading_late(rig):
     ]
 
 
+def test_a_month_old_file_is_read_and_opens_and_rewrites_only_its_bucket(rig, tmp_path, monkeypatch):
+    counts, opened, read = rig(LiveHesCounts), set(), BucketTable.read
+    counts.feed([row for number in "ABCDEFGH" for row in sent(number, times(DAY, 2))])
+    before, late = files_under(str(tmp_path / "job")), tmp_path / HES.name / "late.parquet"
+    write_rows(late, HES, sent("A", [at(DAY, 9)]))
+    backdate(late, months=1)
+
+    def watched(table, parts=None):
+        rows = read(table, parts)
+        opened.update(name.split("/")[-2] for name in rows.inputFiles() if parts is not None)
+        return rows
+
+    monkeypatch.setattr(BucketTable, "read", watched)
+    assert counts.feed() == [(DAY, "A", 3), (DAY, "B", 2)]
+    changed = {name.split("/")[-2] for name, _ in before.items() ^ files_under(str(tmp_path / "job")).items()}
+    assert len(opened) == 1 and changed == opened < {name.split("/")[-2] for name in before}
+
+
 def test_a_job_can_keep_running_between_batches(rig):
     counts = rig(LiveHesCounts)
     job = counts.new_job()
@@ -146,6 +172,33 @@ def test_a_closed_day_is_never_revised(rig):
     assert frozen and frozen.items() <= files_under(closing.new_job().closed.folder.path).items()
 
 
+def test_a_timely_row_that_lands_after_closing_is_diverted(rig):
+    closing = rig(DayClosing)
+    first = loaded("A", DAY, times(DAY, 2)) + loaded("A", NEXT, [at(NEXT)], arrived=at(NEXT, 6))
+    assert closing.feed(first, crash=True) == [(DAY, "A", 2, 0)]
+    stragglers = loaded("B", DAY, times(DAY, 5), arrived=at(NEXT, 5.75))
+    assert closing.feed(stragglers, crash=True) == [(DAY, "A", 2, 0), (DAY, "B", 0, 5)]
+
+
+def test_a_dead_downstream_feed_is_reported_once_and_its_backlog_settled_later(rig, tmp_path):
+    overdue, moments = rig(OverdueTransfers), times(DAY, 3)
+    assert overdue.feed(sent("A", moments[:1]), loaded("B", DAY, moments[:1], arrived=at(DAY, 2))) == []
+    assert overdue.feed(sent("A", moments[1:2], arrived=at(DAY, 9)), [], crash=True) == []
+    carried = files_under(str(tmp_path / "job" / "undecided"))
+    assert overdue.feed(sent("A", moments[2:], arrived=at(DAY, 99)), [], crash=True) == []
+    assert files_under(str(tmp_path / "job" / "undecided")) == carried
+    assert rows_of(overdue.new_job().stalls.read()) == [(at(DAY, 2), at(DAY, 9), DAY)]
+    resumed = loaded("A", DAY, moments[1:2], arrived=at(DAY, 10)) + loaded("A", DAY, moments, arrived=at(DAY, 200))
+    assert overdue.feed([], resumed) == [("A", moments[0], at(DAY, 1)), ("A", moments[2], at(DAY, 99))]
+
+
+def test_a_row_three_days_out_of_order_is_in_its_four_windows(rig):
+    rates = rig(FailureRates)
+    rates.feed(sent("A", [at(DAY)], arrived=at(DAY, 82)))
+    windows = rates.feed(sent("B", [at(DAY)], FAILURE, arrived=at(DAY, 10)))
+    assert windows[:4] == [(None, at(DAY, 9 + quarter / 4), 1, 1, 1.0) for quarter in range(1, 5)]
+
+
 def test_an_overdue_reading_raises_one_alert_after_its_deadline(rig):
     overdue = rig(OverdueTransfers)
     early, just_in_time, too_late, unrelated, last = times(DAY, 5)
