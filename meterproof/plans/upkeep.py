@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterproof.days import Days
+from meterproof.days import Days, parse_day
 from meterproof.jobs import loading
+from meterproof.jobs.archiving import UpstreamStore
 from meterproof.jobs.incremental import CountStore
 from meterproof.jobs.ledger import Ledger
 from meterproof.jobs.nightly import run_night
@@ -52,6 +53,25 @@ def load_hes_files(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     return store.lines()
 
 
+def archive_transferred_hes_rows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: str | date = "20260522",
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Archive the upstream meter-days before ``day`` that are wholly downstream, in a stored copy of the table.
+
+    The copy is made on the first run. One row per meter number and date, with the rows that each store holds.
+    """
+    store, cutoff = UpstreamStore(output_folder(spark, out_dir)), parse_day(day)
+    if not store.kept.stored_days():
+        store.copy_from(read_table(spark, data_dir, HES))
+    store.archive_before(cutoff, read_table(spark, data_dir, MDM), rules)
+    return store.contents(cutoff)
+
+
 def compact_hes_readings(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:

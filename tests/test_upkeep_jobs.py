@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterproof.days import ONE_DAY, Days
 from meterproof.jobs import loading
+from meterproof.jobs.archiving import UpstreamStore
 from meterproof.jobs.incremental import CountStore, SeenReadings
 from meterproof.jobs.ledger import Ledger
 from meterproof.jobs.nightly import run_night
@@ -15,6 +16,7 @@ from meterproof.jobs.repair import RepairedCopy
 from meterproof.operators import bitmaps, readings, reconciliation
 from meterproof.operators.deliveries import HEADER
 from meterproof.rules import DEFAULT_RULES as RULES
+from meterproof.sinks.buckets import fix_buckets
 from meterproof.sinks.resend_export import ResendExport
 from meterproof.sinks.targets import DatedTables
 from meterproof.sources.schemas import CHANGES, FILES, HES, MDM, REGISTRY
@@ -84,8 +86,10 @@ def test_an_older_or_replayed_load_overwrites_nothing(spark, folder):
     newer += loaded("A", NEXT, [at(NEXT)])
     older = loaded("A", DAY, [at(DAY), at(DAY, 1)], energy=2, arrived=at(NEXT, 3))
     store = loading.IntervalStore(folder)
-    for _ in range(2):
-        store.merge(table(spark, MDM, newer))
+    store.merge(table(spark, MDM, newer))
+    once = files_under(folder.path)
+    store.merge(table(spark, MDM, newer))
+    assert files_under(folder.path) == once
     next_day = files_under((store.intervals.folder / f"time_date={NEXT}").path)
     store.merge(table(spark, MDM, older))
     assert rows_of(store.read(), "lp_time", "energy_wh") == [(at(DAY), 1), (at(DAY, 1), 2), (at(NEXT), 100)]
@@ -93,6 +97,39 @@ def test_an_older_or_replayed_load_overwrites_nothing(spark, folder):
     assert next_day and files_under((store.intervals.folder / f"time_date={NEXT}").path) == next_day
 
 
+def test_a_late_row_rewrites_one_bucket_and_a_replayed_load_none(spark, folder):
+    fix_buckets(folder, 6)
+    first = [row for number in range(60) for row in loaded(f"M{number}", DAY, times(DAY, 2))]
+    store = loading.IntervalStore(folder)
+    store.merge(table(spark, MDM, first))
+    before = files_under(store.intervals.folder.path)
+    store.merge(table(spark, MDM, first))
+    assert len(before) == 6 and files_under(store.intervals.folder.path) == before
+    store.merge(table(spark, MDM, first + loaded("M7", DAY, [at(DAY)], energy=1, arrived=at(NEXT, 9))))
+    assert len(before.items() - files_under(store.intervals.folder.path).items()) == 1
+    assert rows_of(store.read().where("energy_wh = 1"), "mtr_number") == [("M7",)] and store.read().count() == 120
+    with pytest.raises(ValueError, match="6 buckets"):
+        fix_buckets(folder, 7)
+
+
+def test_archiving_loses_and_doubles_nothing_across_a_stop(spark, folder, monkeypatch):
+    moments = times(DAY, 49)
+    done = sent("done", moments[:48] * 2) + sent("done", moments[48:], ("Failed", None))
+    staying = sent("short", moments[:5]) + sent("ahead", moments) + sent("done", [at(NEXT)]) + sent(None, [at(DAY)])
+    mdm = table(spark, MDM, [row for number in ("done", "ahead") for row in loaded(number, DAY, moments[:48])])
+    store = UpstreamStore(folder)
+    store.copy_from(table(spark, HES, done + staying))
+    with monkeypatch.context() as patched, pytest.raises(loading.RowsUnaccountedFor):
+        patched.setattr(store.archive, "append", lambda rows: None)
+        store.archive_before(NEXT, mdm, RULES)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(store.kept, "replace", stop)
+        store.archive_before(NEXT, mdm, RULES)
+    assert [store.archive_before(NEXT, mdm, RULES) for _ in range(2)] == [97, 0]
+    assert rows_of(store.archive.read(), *HES.columns) == rows_of(table(spark, HES, done))
+    assert rows_of(store.kept.read(), *HES.columns) == rows_of(table(spark, HES, staying))
+
+
 def test_screening_quarantines_rows_unchanged(spark, folder):
     faulty = [("A ", "20260517", at(DAY), -1, at(NEXT)), ("A", "20260517 ", None, None, at(NEXT))]
     mdm = table(spark, MDM, loaded("A", DAY, [at(DAY)] * 2) + faulty)
@@ -165,11 +202,12 @@ def test_remembered_readings_take_no_more_room_however_often_they_are_added_to(s
     def packed(some):
         return bitmaps.upstream(table(spark, HES, sent("A", some)), RULES)
 
-    seen.remember(packed([at(NEXT)]), Days([NEXT]))
+    parts = seen.parts_in(packed([at(DAY), at(NEXT)]))
+    seen.remember(packed([at(NEXT)]), parts)
     next_day = files_under(seen.folder.path)
     for moment in moments:
-        seen.remember(packed([moment]), Days([DAY, NEXT]))
-        assert seen.read(Days([DAY])).count() <= 2
+        seen.remember(packed([moment]), parts)
+        assert seen.by_day.read(Days([DAY])).count() <= 2
     assert rows_of(seen.read().drop("mdm_bits")) == rows_of(packed([*moments, at(NEXT)]))
     assert next_day.items() <= files_under(seen.folder.path).items()
 
