@@ -29,6 +29,7 @@ from meterproof.jobs.nightly import run_night
 from meterproof.plans.catalog import PLANS
 from meterproof.rules import DEFAULT_RULES, Rules
 from meterproof.session import build_session
+from meterproof.sinks.buckets import fix_buckets
 from meterproof.sinks.jdbc import SlotDatabase
 from meterproof.sinks.targets import DatedTables, SlotFolders, Target
 from meterproof.sources import jdbc
@@ -75,11 +76,15 @@ def _check_arguments(args: Namespace) -> None:
         _days(args)
     if "entry_type" in args:
         _rules(args)
+        # With a code that the registry doesn't use no meter is active, and publishing would empty the days.
+        only_looks = args.command == "run" and not args.target
+        if args.entry_type is None and not only_looks and getattr(args, "job", None) not in _FILE_STREAMS:
+            raise ValueError(f"{args.command} needs --entry-type, the registry's code for the meters to check")
 
 
 def _publish(args: Namespace, sources: Sources, target: Target, log_dir: str | None) -> None:
     if args.keep_going:
-        outcomes = validation.run_log(Folder(sources.spark, log_dir)) if log_dir else None
+        outcomes = validation.RunLog(Folder(sources.spark, log_dir)) if log_dir else None
         validation.validate_each_day(sources, _days(args), target, _rules(args), outcomes)
     else:
         validation.validate_range(sources, _days(args), target, _rules(args))
@@ -115,9 +120,22 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
     run_night(sources, files, changes, _days(args), folder, _LAYOUTS[args.layout](folder), _rules(args))
 
 
+def _retry(spark: SparkSession, args: Namespace) -> None:
+    """Validate and publish again the days that the target's log lists as failed."""
+    folder, sources = Folder(spark, args.target), Sources.from_folder(spark, args.source)
+    validation.retry_failed_days(sources, _LAYOUTS[args.layout](folder), _rules(args), validation.RunLog(folder))
+
+
+def _bucketed_target(spark: SparkSession, args: Namespace) -> Folder:
+    folder = Folder(spark, args.target)
+    if args.buckets is not None:
+        fix_buckets(folder, args.buckets)
+    return folder
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring stored daily counts up to date with the rows that arrived since the last refresh."""
-    store = CountStore(Folder(spark, args.target))
+    store = CountStore(_bucketed_target(spark, args))
     store.refresh(Sources.from_folder(spark, args.source), _rules(args), args.until)
 
 
@@ -134,12 +152,12 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_load(spark: SparkSession, args: Namespace) -> None:
     """Merge one load of downstream rows into the table of current intervals."""
-    IntervalStore(Folder(spark, args.target)).merge(MDM.conform(spark.read.parquet(args.load)))
+    IntervalStore(_bucketed_target(spark, args)).merge(MDM.conform(spark.read.parquet(args.load)))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the folders in which its feeds land."""
-    folder = Folder(spark, args.target)
+    folder = _bucketed_target(spark, args)
     if args.job in _FILE_STREAMS:
         job = _FILE_STREAMS[args.job](folder, _rules(args))
     elif args.registry:
@@ -191,13 +209,17 @@ def _add_layout(parser: ArgumentParser) -> None:
     parser.add_argument("--layout", choices=_LAYOUTS, default="dated", help="by date, or day-of-month slots")
 
 
+def _add_buckets(parser: ArgumentParser) -> None:
+    parser.add_argument("--buckets", type=int, help="meter buckets of a new target; about one per 10,000 meters")
+
+
 def _add_keep_going(parser: ArgumentParser) -> None:
     parser.add_argument("--keep-going", action="store_true", help="publish day by day, past days that fail")
 
 
 def _add_rules(parser: ArgumentParser) -> None:
     rules = parser.add_argument_group("rules")
-    rules.add_argument("--entry-type", help=f"registry code of the meters to check ({Rules.entry_type})")
+    rules.add_argument("--entry-type", help="registry code of the meters to check; needed to store results")
     rules.add_argument(
         "--complete-counts",
         type=int,
@@ -254,17 +276,18 @@ def _parser() -> ArgumentParser:
     command("validate", _validate, *range_job, _add_layout, _add_keep_going)
     command("validate-database", _validate_database, _add_database, _add_days, _add_keep_going, _add_rules)
     command("nightly", _nightly, *range_job, _add_layout)
+    command("retry", _retry, _add_source, _add_target, _add_rules, _add_layout)
     steps = command("backfill", _backfill, *range_job)
     steps.add_argument("--days-per-step", type=int, default=7, help="days between two records of progress")
     check = command("morning-check", _morning_check, *range_job)
     check.add_argument("--on", required=True, metavar="yyyyMMdd", help="date of the check")
-    refresh = command("refresh", _refresh, _add_source, _add_target, _add_rules)
+    refresh = command("refresh", _refresh, _add_source, _add_target, _add_rules, _add_buckets)
     refresh.add_argument("--until", type=datetime.fromisoformat, help="leave rows that arrive from then on")
     load = command("load-csv", _load_csv, _add_target)
     load.add_argument("--landing", required=True, help="folder into which head ends drop their files")
-    merge = command("merge-load", _merge_load, _add_target)
+    merge = command("merge-load", _merge_load, _add_target, _add_buckets)
     merge.add_argument("--load", required=True, help="Parquet file or folder")
-    command("stream", _stream, _add_stream, _add_target, _add_rules)
+    command("stream", _stream, _add_stream, _add_target, _add_rules, _add_buckets)
     command("run", _run, _add_plan, _add_source, _add_rules)
     commands.add_parser("plans", help="List the plans and what each does.")
     return parser

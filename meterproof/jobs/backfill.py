@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterproof.days import Days
 from meterproof.folders import Folder
 from meterproof.frames import small_table
-from meterproof.jobs.validation import DayReport, validate_range
+from meterproof.jobs.validation import DayReport, DaysFailed, RunLog, require_success, validate_each_day
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import Table
 from meterproof.sinks.targets import Target
@@ -25,6 +25,7 @@ class Progress:
         self.spark = folder.spark
         self.attempts = Table(folder / "backfill_attempts", "attempt int, days_left int")
         self.finished = Table(folder / "backfill_days", "read_date date, attempt int")
+        self.outcomes = RunLog(folder)
 
     def finished_days(self) -> Days:
         return Days(self.finished.read().agg(F.collect_set("read_date")).first()[0])
@@ -47,6 +48,7 @@ def backfill(
 
     A day is recorded only after all its outputs are stored, even if they are empty. After a stop, call
     again with the same arguments: finished days are left alone, and half-written ones are replaced.
+    A day that fails stops no other. It stays unfinished, and ``DaysFailed`` is raised at the end.
     """
     target.check(days)
     steps = (days - progress.finished_days()).chunks(days_per_step)
@@ -57,6 +59,10 @@ def backfill(
     reports: list[DayReport] = []
     for step in steps:
         log.info("attempt %d: validating %s", attempt, step)
-        reports += validate_range(sources, step, target, rules)
+        try:
+            reports += validate_each_day(sources, step, target, rules, progress.outcomes, at_once=True)
+        except DaysFailed as failure:
+            reports += failure.reports
+            step -= failure.days
         progress.finish(step, attempt)
-    return reports
+    return require_success(reports)

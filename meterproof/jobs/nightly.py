@@ -8,7 +8,7 @@ from meterproof.days import Days
 from meterproof.folders import Folder
 from meterproof.frames import run_together
 from meterproof.jobs.loading import DeliveryStore, update_registry
-from meterproof.jobs.validation import DayReport, validate_range
+from meterproof.jobs.validation import DayReport, RunLog, validate_each_day
 from meterproof.rules import Rules
 from meterproof.sinks.targets import Target
 from meterproof.sources.tables import Sources
@@ -26,6 +26,7 @@ def run_night(
     """Load new deliveries and registry changes into ``folder``, then validate ``days`` with both.
 
     Validation doesn't look at energy, so a delivered line counts even if its energy is unreadable.
+    A day that fails stops no other: all outcomes are stored, and ``DaysFailed`` is raised at the end.
     """
     target.check(days)
     deliveries = DeliveryStore(folder)
@@ -35,4 +36,4 @@ def run_night(
         lambda: deliveries.load(files, require_energy=False),
     )
     current = Sources(registry.read(), deliveries.added_to(sources.hes, days), sources.mdm)
-    return validate_range(current, days, target, rules)
+    return validate_each_day(current, days, target, rules, RunLog(folder), at_once=True)

@@ -9,7 +9,7 @@ from meterproof.days import Days
 from meterproof.folders import Folder, Scratch
 from meterproof.frames import small_table
 from meterproof.functions.day_keys import parse_day_key
-from meterproof.jobs.validation import validate_range
+from meterproof.jobs.validation import FAILED, DaysFailed, RunLog, require_success, validate_each_day
 from meterproof.rules import Rules
 from meterproof.sinks.parquet import DayTable
 from meterproof.sinks.targets import DatedTables
@@ -64,19 +64,26 @@ def process_requests(
 
     Overlapping requests share the work: each day is computed and published once, in a single pass. The
     target keeps days by date, because requests for different months may share day-of-month slots.
+    A day that fails stops no other. Its requests are logged as ``days_failed``, and ``DaysFailed`` is raised
+    at the end.
     """
     with Scratch(sources.spark) as scratch:
         judged = scratch.keep(judge_requests(requests).withColumn("read_date", F.explode_outer("days")))
         days = Days(judged.agg(F.collect_set("read_date")).first()[0])
-        reports = validate_range(sources, days, target, rules) if days else []
+        try:
+            reports = validate_each_day(sources, days, target, rules, RunLog(target.folder), at_once=True)
+        except DaysFailed as failure:
+            reports = failure.reports
         sizes = small_table(
             sources.spark,
-            [(day.read_date, day.hes_rows, day.mdm_rows, day.exception_rows) for day in reports],
-            "read_date date, hes_rows bigint, mdm_rows bigint, exception_rows bigint",
+            [(day.read_date, day.outcome, day.hes_rows, day.mdm_rows, day.exception_rows) for day in reports],
+            "read_date date, outcome string, hes_rows bigint, mdm_rows bigint, exception_rows bigint",
         )
         served = (
             judged.join(sizes, "read_date", "left")
             .groupBy("request_id", "requested_on", "verdict", F.array_size("days").alias("day_count"))
-            .agg(*(F.sum(name).alias(name) for name in _SIZES))
+            .agg(F.bool_or(F.col("outcome") == FAILED).alias("failed"), *(F.sum(name).alias(name) for name in _SIZES))
+            .withColumn("verdict", F.when(F.col("failed"), "days_failed").otherwise(F.col("verdict")))
         )
         log.upsert(served, ["request_id"])
+    require_success(reports)

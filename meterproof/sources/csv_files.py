@@ -11,10 +11,11 @@ def read_deliveries(reader: DataFrameReader | DataStreamReader, folder: str) ->
     """The files in and below ``folder`` in the layout of ``hes_files``, one row per file.
 
     Pass ``spark.read``, or ``spark.readStream`` to follow the folder. A file must be complete when it
-    appears. It counts as received when it was last modified, and its ``file_id`` is a hash of its path.
+    appears. It counts as received when it was last modified, and its ``file_id`` is a hash of its path
+    and text, so a name that is used again for other lines is a new delivery.
     """
     return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.xxhash64("_metadata.file_path", "value").alias("file_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("body"),
     )

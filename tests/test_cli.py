@@ -8,7 +8,7 @@ from meterproof.jobs.backfill import Progress
 from meterproof.jobs.incremental import CountStore
 from meterproof.jobs.ledger import Ledger
 from meterproof.jobs.loading import DeliveryStore, IntervalStore
-from meterproof.jobs.validation import run_log
+from meterproof.jobs.validation import RunLog
 from meterproof.plans.catalog import PLANS
 from meterproof.sinks.targets import DatedTables, SlotFolders
 from meterproof.sources.schemas import HES
@@ -44,20 +44,29 @@ def test_one_day_into_dated_tables(run, folder, caplog, command):
 def test_day_by_day_into_slots_with_the_other_null_rule(run, folder):
     assert run("validate --start 20260704 --layout slots --keep-going --count-null-time") == 0
     assert rows_of(SlotFolders(folder).contents()) == [("day4_hes_blp", "A", 48), ("day4_mdm_blp", "A", 48)]
-    assert rows_of(run_log(folder).read()) == [(DAY, "SUCCESS", 1, 1, 0, None)]
+    assert rows_of(RunLog(folder).read()) == [(DAY, "SUCCESS", 1, 1, 0, None)]
 
 
-def test_a_failed_day_shows_in_the_exit_code(run, monkeypatch):
+def test_a_failed_day_shows_in_the_exit_code_and_can_be_retried(run, folder, monkeypatch):
     def refuse(*_):
         raise PermissionError("read-only")
 
     monkeypatch.setattr(DatedTables, "replace", refuse)
     assert run("validate --start 20260704 --keep-going") == 1
     assert run("validate --start 20260704") == 3
+    monkeypatch.undo()
+    assert run("retry") == 0 and not RunLog(folder).failed_days()
+    assert rows_of(DatedTables(folder).read_all(Days([DAY]))) == [(DAY, "A", 48, 47, 1)]
+
+
+@pytest.mark.parametrize("command", ["validate", "nightly", "backfill", "run validate_date_range"])
+def test_nothing_is_published_without_an_entry_type(source, folder, caplog, command):
+    assert main(f"{command} --source {source} --target {folder.path} --start 20260704".split()) == 2
+    assert "--entry-type" in caplog.text and not folder.exists()
 
 
 def test_a_missing_source_table_is_named(spark, folder, tmp_path, caplog):
-    assert main(f"validate --source {tmp_path} --target {folder.path} --start 20260704".split()) == 2
+    assert main(f"validate --source {tmp_path} --target {folder.path} --start 20260704 --entry-type a".split()) == 2
     assert "meter_master" in caplog.text and not folder.exists()
 
 
@@ -95,13 +104,22 @@ def test_a_folder_of_csv_files_is_loaded_once(spark, folder, tmp_path):
     assert lines == [(1, "loaded")] * 2 + [(2, "field_count")] * 2
 
 
+def test_a_file_name_can_be_used_again_for_other_lines(spark, folder, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for energy in (5, 6, 6):
+        # Deliveries made up for the test.
+        (tmp_path / "landing" / "export.csv").write_text(f"A,{DAY} 00:00:00,{energy},Failed,")
+        assert main(f"load-csv --landing {tmp_path}/landing --target {folder.path}".split()) == 0
+    assert rows_of(DeliveryStore(folder).lines(), "energy_wh") == [(5,), (6,)]
+
+
 def test_a_stream_takes_in_what_has_landed(spark, source, folder, tmp_path):
     (tmp_path / "landing").mkdir()
     write_rows(tmp_path / "landing" / "1.parquet", HES, UPSTREAM)
     command = f"stream hes-counts --landing {tmp_path}/landing --target {folder.path} --entry-type ours"
     assert main(command.split()) == 2
     assert main(f"{command} --registry {source}/meter_master.parquet".split()) == 0
-    assert rows_of(spark.read.parquet(f"{folder.path}/hes_counts")) == [("A", 48, DAY)]
+    assert rows_of(spark.read.parquet(f"{folder.path}/hes_counts").drop("meter_bucket")) == [("A", 48, DAY)]
 
 
 def test_any_plan_can_be_listed_and_run(spark, source, tmp_path, capsys):
