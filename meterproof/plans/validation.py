@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.days import Days
+from meterproof.folders import Scratch
 from meterproof.jobs import run_requests, validation
 from meterproof.operators import counts, exceptions, registry
 from meterproof.plans.defaults import USUAL_MONTH, USUAL_RUN, output_folder
@@ -95,7 +96,7 @@ def process_run_requests(
 
 def active_meters(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List the meters that are live, installed and of the chosen entry type."""
-    active = registry.active_meters(read_table(spark, data_dir, REGISTRY), rules)
+    active = Scratch(spark).keep(registry.active_meters(read_table(spark, data_dir, REGISTRY), rules))
     log.info("%d meters are active", active.count())
     return active
 

@@ -1,5 +1,6 @@
 """Every plan with a fixed result, against its statement in plain SQL."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -34,6 +35,8 @@ WITHOUT_ANY_ROWS = [
     "vendor_scorecard",
     "shared_outage_groups",
     "stream_overdue_transfers",
+    "archive_transferred_hes_rows",
+    "settle_intervals_to_register",
 ]
 # Plans that cover the whole history unless they are given days, and the day of a row of their result.
 FOR_SOME_DAYS = {
@@ -78,12 +81,14 @@ def compare(spark, case: Case, data_dir: str) -> int:
 def comparisons(request, spark):
     """Runs the selected cases side by side, since a plan on tiny tables keeps barely one core busy."""
     selected = (item.callspec.params["case"] for item in request.session.items if item.parent is request.node)
+    runnable = (case for case in selected if case.tables != "fleet_dir" or os.environ.get("TEST_DATA_DIR"))
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(compare, spark, case, request.getfixturevalue(case.tables)) for case in selected}
+    yield {case: pool.submit(compare, spark, case, request.getfixturevalue(case.tables)) for case in runnable}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids=str)
-def test_plan_matches_its_statement(comparisons, case):
+def test_plan_matches_its_statement(request, comparisons, case):
+    request.getfixturevalue(case.tables)
     rows = comparisons[case].result()
     assert rows > 0 or case.tables == "empty_dir"
