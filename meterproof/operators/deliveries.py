@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.frames import union_all
@@ -75,21 +75,22 @@ def delivery_quality(files: DataFrame) -> DataFrame:
     A file is repeated if an earlier one, from any vendor, had the same text. Only digests of the texts
     are shuffled, and the copies of one text are reduced to the earliest before that.
     """
-    has_text = F.length("body") > 0
-    first = F.min(F.struct("received_at", "file_id", "hes_vendor_id")).alias("first")
-    originals = files.where(has_text).groupBy(F.sha2("body", 256)).agg(first).select("first.*")
-    sender = ["received_at", "hes_vendor_id"]
+    sender = ["received_on", "hes_vendor_id"]
+    dated = files.withColumn("received_on", F.col("received_at").cast("date"))
+    digest = F.when(F.length("body") > 0, F.sha2("body", 256))
+    has_text, n_files = F.col("digest").isNotNull(), F.col("files")
+    is_original = F.col("first") == F.min("first").over(Window.partitionBy("digest"))
+    texts = (
+        dated.groupBy(*sender, digest.alias("digest"))
+        .agg(F.count("*").alias("files"), F.min(F.struct("received_at", "file_id", "hes_vendor_id")).alias("first"))
+        .withColumn("repeated_files", F.when(has_text, n_files - is_original.cast("long")).otherwise(0))
+        .withColumn("empty_files", F.when(has_text, 0).otherwise(n_files))
+    )
     return (
-        union_all(
-            files.select(*sender, has_text.eqNullSafe(True).alias("has_text")),
-            originals.select(*sender, F.lit(True).alias("original")),
-            parse_deliveries(files).select(*sender, "verdict"),
-        )
-        .groupBy(F.col("received_at").cast("date").alias("received_on"), "hes_vendor_id")
+        union_all(texts, parse_deliveries(dated).select(*sender, "verdict"))
+        .groupBy(*sender)
         .agg(
-            F.count("has_text").alias("files"),
-            F.count_if(~F.col("has_text")).alias("empty_files"),
-            (F.count_if("has_text") - F.count("original")).alias("repeated_files"),
+            *(F.sum(name).alias(name) for name in ("files", "empty_files", "repeated_files")),
             F.count("verdict").alias("lines"),
             F.count_if(F.col("verdict") != "loaded").alias("unreadable_lines"),
         )

@@ -49,10 +49,11 @@ def screen_rows(registry: DataFrame, mdm: DataFrame) -> DataFrame:
     The faults, in order, are ``no_meter``, ``unknown_meter``, ``bad_day_key``, ``no_time``, ``other_day``
     and ``off_grid``. A row without any is ``clean``.
     """
-    registered = registry.select("mtr_number").distinct().withColumn("registered", F.lit(True))
+    # Far fewer numbers are unknown than registered, so the rows can usually stay where they are.
+    unknown = mdm.select("mtr_number").distinct().join(registry, "mtr_number", "left_anti")
     verdict = (
         F.when(F.col("mtr_number").isNull() | (F.length("mtr_number") == 0), "no_meter")
-        .when(F.col("registered").isNull(), "unknown_meter")
+        .when(F.col("unknown"), "unknown_meter")
         .when(F.col("read_date").isNull(), "bad_day_key")
         .when(F.col("lp_time").isNull(), "no_time")
         .when(clock.day_of("micros") != F.col("read_date"), "other_day")
@@ -60,7 +61,7 @@ def screen_rows(registry: DataFrame, mdm: DataFrame) -> DataFrame:
         .otherwise("clean")
     )
     return (
-        lookup(mdm, registered, ["mtr_number"], "left")
+        lookup(mdm, unknown.withColumn("unknown", F.lit(True)), ["mtr_number"], "left")
         .withColumns({"read_date": feeds.booked_day(mdm), "micros": clock.to_micros("lp_time")})
         .select(*mdm.columns, "read_date", verdict.alias("verdict"))
     )
