@@ -184,6 +184,7 @@ class _Index:
 
     def __init__(self, docs: DataFrame, similarity: Similarity, work: Scratch) -> None:
         self.similarity, self.work = similarity, work
+        self._tried: list[DataFrame] = []
         texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
         surveyed = work.keep(survey_sets(texts, similarity.width))
         originals = work.keep(
@@ -214,7 +215,12 @@ class _Index:
         )
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        return _verified(self.work.keep(pairs), self.sets, self.similarity)
+        """Verify those of ``pairs`` that no earlier call has, and return the ones that link."""
+        fresh = pairs.withColumn("pair", F.sort_array(F.array("doc_id", "other_id")))
+        for earlier in self._tried:
+            fresh = fresh.join(earlier, "pair", "left_anti")
+        self._tried.append(self.work.keep(fresh))
+        return _verified(self._tried[-1].drop("pair"), self.sets, self.similarity)
 
     def _merged(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
         links = self.work.keep(self.links(pairs).drop("jaccard"))

@@ -170,6 +170,7 @@ def survey_sets(docs: DataFrame, width: int) -> DataFrame:
     def credit_owners(messages: pa.Table) -> pa.Table:
         return _credit_owners(messages, n_buckets)
 
-    packed = docs.mapInArrow(pack_shingles, from_arrow_schema(_MESSAGES))
+    # The sort gives a task that is repeated after a lost executor the same blocks, and so the same parcels.
+    packed = docs.sortWithinPartitions("doc_id", "text").mapInArrow(pack_shingles, from_arrow_schema(_MESSAGES))
     credited = grouped_evenly(packed, "bucket", n_buckets).applyInArrow(credit_owners, packed.schema)
     return grouped_evenly(credited, "bucket", n_buckets).applyInArrow(_add_credits, from_arrow_schema(_TALLIES))

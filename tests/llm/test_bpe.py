@@ -46,7 +46,8 @@ def test_every_character_is_split_and_normalised_as_the_library_does(pair):
 
 
 def test_words_and_texts_far_longer_than_the_window(pair):
-    for text in ("a" * 20_001, prose(1, 4000).replace(" ", ""), "😀漢" * 2000, "!?" * 3000 + " " * 3000, prose(2, 30_000)):
+    long_words = ["a" * 20_001, prose(1, 4000).replace(" ", ""), "😀漢" * 2000, "!?" * 3000 + " " * 3000]
+    for text in [*long_words, prose(2, 30_000)]:
         assert_agree(pair, text)
 
 

@@ -11,6 +11,19 @@ from tests.llm.corpora import assert_matches_statement, documents, numbered, pro
 from tests.support import rows_of, settings
 
 
+@pytest.fixture
+def verified(monkeypatch):
+    """How often each pair is verified."""
+    counts, verify = Counter(), jaccard._verified
+
+    def counting(pairs, *rest):
+        counts.update(map(frozenset, rows_of(pairs)))
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    return counts
+
+
 def shingles_of(text, width=5):
     words = words_of((text or "").encode().lower().decode())
     return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
@@ -78,20 +91,21 @@ def test_the_threshold_itself_links_and_long_texts_are_read_whole(spark):
     assert [component for _, component in groups] == [0, 0, 2, 3, 3, 5]
 
 
-def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
-    verified, verify = Counter(), jaccard._verified
-
-    def counting(pairs, *rest):
-        verified.update(map(frozenset, rows_of(pairs)))
-        return verify(pairs, *rest)
-
-    monkeypatch.setattr(jaccard, "_verified", counting)
+def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, verified):
     draw = random.Random(4)
     texts = [f"{edited(prose(1, 200), draw, 2)} tail{number}" for number in range(900)]
     assert rows_of(duplicate_groups(numbered(spark, texts)).select("component_id").distinct()) == [(0,)]
     assert len(verified) < 3 * len(texts) and max(verified.values()) == 1
 
 
+def test_a_pair_that_passes_the_filters_but_does_not_link_is_verified_once(spark, verified):
+    common, endings = prose(1, 5000), [prose(2, 1000), prose(3, 1000)]
+    texts = [f"{common} {ending}" for ending in endings]
+    texts += [f"{ending} tail{number}" for ending in endings for number in range(3)]
+    groups = rows_of(duplicate_groups(numbered(spark, texts)), "component_id")
+    assert groups == list(zip([0, 1, 2, 2, 2, 5, 5, 5])) and verified[frozenset({0, 1})] == 1
+
+
 def test_the_survey_counts_the_shingles_that_occur_elsewhere(spark):
     sets = [shingles_of(text) for text in tangle(7)]
     holders = Counter(shingle for members in sets for shingle in members)
