@@ -46,6 +46,8 @@ _FURNITURE_NAMES = set(
     share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_NAMES = set("article body content entry main post story text".split())
+# Classes such as "has-sidebar" say something about an element, not what it is.
+_MODIFIER = re.compile(r"(?<![A-Za-z])(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_PART = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
@@ -65,6 +67,7 @@ class _Element:
     is_furniture: bool = False
     bonus: int = 0
     has_title: bool = False
+    has_article: bool = False
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -91,7 +94,7 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) ->
         element.bonus = _ARTICLE_BONUS
     if attributes and tag not in ("html", "body"):
         label = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        names = {part.lower() for part in _NAME_PART.findall(label)}
+        names = {part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", label))}
         element.bonus = element.bonus or _NAME_BONUS * bool(names & _ARTICLE_NAMES)
         element.is_furniture |= bool(
             names & _FURNITURE_NAMES
@@ -177,6 +180,7 @@ def _measure(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
         element.parent.has_title |= element.has_title
+        element.parent.has_article |= element.has_article or element.bonus == _ARTICLE_BONUS
 
 
 def _with_descendants(elements: list[_Element], tops: set[_Element]) -> set[_Element]:
@@ -194,7 +198,8 @@ def _without_furniture(page: _Page) -> list[_Paragraph]:
 
     def wraps_article(element: _Element) -> bool:
         holds_most = 2 * (element.chars - element.link_chars) > root.chars - root.link_chars
-        return element.has_title and holds_most and element.tag != "header"
+        is_marked = element.has_title or (element.tag == "form" and element.has_article)
+        return is_marked and holds_most and element.tag not in ("header", "nav", "aside", "footer")
 
     def is_headline(owner: _Element) -> bool:
         return owner.tag in _HEADINGS and owner.parent.tag == "header" and owner.parent.parent in articles

@@ -28,6 +28,7 @@ LAYOUTS = {
     "furniture inside": f"<article><p>{ONE}<script>a = '</p>'</script><form><p>{OTHER}</form><p>{TWO}</p>{LINKS}"
     f"<p hidden>{OTHER}</p><!-- {OTHER} --><p>{THREE}<span class=share>Share</span><button>Go</button></article>",
     "page-wide form": f"<form><div class='has-sidebar'><main>{BODY}</main><div class=sidebar>{OTHER}</div></div>",
+    "describing classes": f"<form><div class=page-with-sidebar><article class='tag-social has-comments'>{BODY}",
     "layout table": f"<table><tr><td>{LINKS}<td>{ONE}<br><br>{TWO}<br>{THREE}<tr><td>Imprint</table>",
     "lists and quotes": f"<div class=cookie-notice>{OTHER}</div><div><ul><li>{ONE}<li>{TWO}</ul><blockquote>{THREE}",
     "broken markup": f"</div><![endif]><![x]><article><p><b>{ONE}<br><p>{TWO}</i></p></p><p>{THREE}</article>Imprint",
