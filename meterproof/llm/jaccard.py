@@ -35,6 +35,8 @@ from meterproof.operators.skew import splittable_join
 _PARITIES = ["parity_0", "parity_1", "parity_2", "parity_3"]
 # Further hubs are tried while the pairs left to look at are more than so many for each posting.
 _PAIRS_PER_POSTING = 256
+# The sizes in a band differ by at most this share.
+_BAND_WIDTH = 0.005
 
 
 @dataclass(frozen=True)
@@ -102,13 +104,22 @@ def _side(postings: DataFrame, name: str) -> DataFrame:
 
 
 def _candidates(probes: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every distinct pair of a probe and a posting of another group that share a shingle and pass the filters."""
+    """Every distinct pair of a probe and a posting of another group that share a shingle and pass the filters.
+
+    A shingle's postings are banded by size, and a probe enters only the bands whose best case passes the
+    length and positional filters. Most pairs that those would reject are thus never formed.
+    """
     one, other = F.col("one"), F.col("other")
+    banded = _side(postings, "other").withColumn("band", F.floor(F.log(other["size"]) / _BAND_WIDTH))
+    bands = banded.groupBy("shingle", "band").agg(
+        F.min("other.size").alias("least_size"), F.max("other.remaining").alias("most_remaining")
+    )
     met_before = F.coalesce(one["previous"] == other["previous"], F.lit(False))
     one_way = other["in_majority"] | (one["doc_id"] < other["doc_id"])
     return (
-        _side(probes, "one")
-        .join(_side(postings, "other"), "shingle")
+        splittable_join(_side(probes, "one"), bands, ["shingle"])
+        .where(similarity.holds(F.least(one["remaining"], "most_remaining"), one["size"], F.col("least_size")))
+        .join(banded, ["shingle", "band"])
         .where(one_way & ~met_before & _may_link(similarity))
         .select(F.least("one.doc_id", "other.doc_id"), F.greatest("one.doc_id", "other.doc_id"))
         .toDF("doc_id", "other_id")
