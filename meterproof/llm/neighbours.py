@@ -227,7 +227,8 @@ class TreeIndex:
             return _hit_table(_best(np.concatenate(found), k))
 
         planned = blockwise(self.spark, plan_visits, "array<struct<shard: long, leaves: array<int>>>")
-        visits = self._stored.keep(queries.toDF("query_id", "query").select("*", F.inline(planned("query"))))
+        spread = queries.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "vec_id")
+        visits = self._stored.keep(spread.toDF("query_id", "query").select("*", F.inline(planned("query"))))
         n_lanes = F.ceil(F.count("*") / self._rows_per_shard).alias("n_lanes")
         lanes = self._stored.keep(visits.groupBy("shard").agg(n_lanes))
         shard = blockwise(self.spark, choose_shard, "long")("vector", "leaf", F.xxhash64("vec_id"))
