@@ -197,7 +197,8 @@ class _Index:
         self.similarity, self.work = similarity, work
         self._tried: list[DataFrame] = []
         texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-        surveyed = work.keep(survey_sets(texts, similarity.width))
+        # This result and the frequencies are far smaller than their shuffles. Rebalancing avoids many tiny files.
+        surveyed = work.keep(survey_sets(texts, similarity.width).hint("rebalance"))
         originals = work.keep(
             surveyed.where(similarity.within_reach(F.col("n_shared"), F.col("size")))
             .groupBy("digest")
@@ -216,7 +217,7 @@ class _Index:
         members = self.work.keep(
             shingle_sets(chosen, self.similarity.width).where("digest = wanted").select("doc_id", "shingles")
         ).select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
-        frequencies = self.work.keep(members.groupBy("shingle").count().where("count > 1"))
+        frequencies = self.work.keep(members.groupBy("shingle").count().where("count > 1").hint("rebalance"))
         return (
             members.join(frequencies, "shingle")
             .groupBy("doc_id", "size")
