@@ -2,8 +2,9 @@
 
 A licence may be a whole file or one line of a long text, so the whole text, each paragraph, each line and
 each sentence are compared with the templates. Sets of ``m`` and ``n`` bigrams reach at most a coefficient of
-``2 * min(m, n) / (m + n)``, which rules most templates out by size alone. The templates are constants in the
-plan, and nothing is shuffled.
+``2 * min(m, n) / (m + n)``, which rules most templates out by size alone. A notice may also stand within a
+sentence, so wherever a template's first two words occur, as many words as it has are compared with it too.
+The templates are constants in the plan, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import json
 import math
 import re
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -23,15 +25,24 @@ from meterproof.llm.licence_templates import FAMILIES, TEMPLATES, Template
 _TERM = r"[\p{L}\p{N}]+"
 # Blank lines (also in comments), line ends, and the ends of sentences.
 _PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?;]\s")
-_TEMPLATE_LAYOUT = "array<struct<licence: string, family: string, strictness: int, bigrams: array<string>>>"
+_TEMPLATE_LAYOUT = (
+    "array<struct<licence: string, family: string, strictness: int, bigrams: array<string>,"
+    " opening: string, n_words: int>>"
+)
+# A stretch that is cut to a template's length must match closely: short notices differ only in the licence's name.
+_MIN_STRETCH_PERCENT = 90
 
 
 def _normalised(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
 
 
+def _template_words(template: Template) -> list[str]:
+    return re.findall(r"[^\W_]+", template.text.lower().replace("licence", "license"))
+
+
 def _template_bigrams(template: Template) -> set[tuple[str, str]]:
-    bigrams = set(pairwise(re.findall(r"[^\W_]+", template.text.lower().replace("licence", "license"))))
+    bigrams = set(pairwise(_template_words(template)))
     if not bigrams or template.family not in FAMILIES:
         raise ValueError(f"a template of {template.licence} needs two words and one of the families {FAMILIES}")
     return bigrams
@@ -53,27 +64,50 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.transform(following, lambda word, at: F.concat_ws(" ", F.get(words, at), word)))
 
 
+def _total(bigrams: Column, template: Column) -> Column:
+    return F.size(bigrams).cast("long") + F.size(template["bigrams"])
+
+
+def _reaches(shared: Column, total: Column, min_percent: int) -> Column:
+    return 200 * shared.cast("long") >= min_percent * total
+
+
+def _compared(bigrams: Column, template: Column, min_percent: int) -> Column:
+    """The coefficient and the template's description, which sort from worst to best; null below the threshold."""
+
+    def match(shared: Column) -> Column:
+        total = _total(bigrams, template)
+        described = (template[name].alias(name) for name in ("strictness", "licence", "family"))
+        return F.when(_reaches(shared, total, min_percent), F.struct((2 * shared / total).alias("dice"), *described))
+
+    return let(F.size(F.array_intersect(bigrams, template["bigrams"])), match)
+
+
 def _closest(bigrams: Column, templates: Column, min_percent: int) -> Column:
     """The template most like a passage, the stricter one of two equals; null if none reaches the threshold."""
 
-    def reaches(shared: Column, template: Column) -> Column:
-        return 200 * shared.cast("long") >= min_percent * total(template)
+    def fits(template: Column) -> Column:
+        return _reaches(F.least(F.size(bigrams), F.size(template["bigrams"])), _total(bigrams, template), min_percent)
 
-    def total(template: Column) -> Column:
-        return F.size(bigrams).cast("long") + F.size(template["bigrams"])
+    return F.array_max(F.transform(F.filter(templates, fits), lambda one: _compared(bigrams, one, min_percent)))
 
-    def fits(template: Column) -> Column:
-        return reaches(F.least(F.size(bigrams), F.size(template["bigrams"])), template)
 
-    def compared(template: Column) -> Column:
-        def match(shared: Column) -> Column:
-            described = (template[name].alias(name) for name in ("strictness", "licence", "family"))
-            dice = (2 * shared / total(template)).alias("dice")
-            return F.when(reaches(shared, template), F.struct(dice, *described))
+def _stretch_matches(words: Column, templates: Column, openings: Sequence[str], min_percent: int) -> Column:
+    """For each word, the closest of the templates that open there, compared with a stretch of its own length."""
+    first_words = sorted({opening.split(" ")[0] for opening in openings})
+
+    def closest_from(word: Column, at: Column) -> Column:
+        def compared(template: Column) -> Column:
+            stretch = let(F.slice(words, at + 1, template["n_words"]), _bigrams)
+            return let(stretch, lambda bigrams: _compared(bigrams, template, min_percent))
+
+        def closest(opening: Column) -> Column:
+            candidates = F.filter(templates, lambda template: template["opening"] == opening)
+            return F.when(opening.isin(*openings), F.array_max(F.transform(candidates, compared)))
 
-        return let(F.size(F.array_intersect(bigrams, template["bigrams"])), match)
+        return F.when(word.isin(first_words), let(F.concat_ws(" ", word, F.get(words, at + 1)), closest))
 
-    return F.array_max(F.transform(F.filter(templates, fits), compared))
+    return F.transform(words, closest_from)
 
 
 def licence_matches(text: Column | str, min_percent: int = 80, templates: Sequence[Template] = TEMPLATES) -> Column:
@@ -88,10 +122,13 @@ def licence_matches(text: Column | str, min_percent: int = 80, templates: Sequen
             "family": template.family,
             "strictness": FAMILIES.index(template.family),
             "bigrams": sorted(map(" ".join, bigrams)),
+            "opening": " ".join(_template_words(template)[:2]),
+            "n_words": len(_template_words(template)),
         }
         for template, bigrams in prepared.items()
     ]
     table = F.from_json(F.lit(json.dumps(entries)), _TEMPLATE_LAYOUT)
+    openings = sorted({entry["opening"] for entry in entries})
 
     def has_anchor(words: Column) -> Column:
         return F.exists(words, lambda word: word.isin(anchors))
@@ -107,13 +144,16 @@ def licence_matches(text: Column | str, min_percent: int = 80, templates: Sequen
 
         return F.transform(F.array_distinct(ranked["licence"]), best)
 
-    def scan(normal: Column) -> Column:
+    def scan(normal: Column, words: Column) -> Column:
         passages = F.array_distinct(F.concat(F.array(normal), *(F.split(normal, at) for at in _PASSAGE_BREAKS)))
-        found = F.transform(passages, lambda passage: let(matches_of(passage, _TERM), match_words))
+        found = F.concat(
+            F.transform(passages, lambda passage: let(matches_of(passage, _TERM), match_words)),
+            _stretch_matches(words, table, openings, max(min_percent, _MIN_STRETCH_PERCENT)),
+        )
         ranked = F.sort_array(F.filter(found, lambda match: match.isNotNull()), asc=False)
-        return F.when(has_anchor(matches_of(normal, _TERM)), let(ranked, best_of_each)).otherwise(F.array())
+        return F.when(has_anchor(words), let(ranked, best_of_each)).otherwise(F.array())
 
-    return let(_normalised(or_empty(text)), scan)
+    return let(_normalised(or_empty(text)), lambda normal: let(matches_of(normal, _TERM), partial(scan, normal)))
 
 
 def scan_licences(docs: DataFrame, min_percent: int = 80, templates: Sequence[Template] = TEMPLATES) -> DataFrame:

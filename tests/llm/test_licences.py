@@ -12,8 +12,13 @@ from tests.llm.corpora import assert_runs_in_jvm, documents, numbered, prose, st
 from tests.support import physical_plan, rows_of
 
 
-def bigrams(text):
-    return set(pairwise(re.findall("[a-z0-9]+", text.lower())))
+def terms(text):
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+def dice_of(words, others):
+    own, other = set(pairwise(words)), set(pairwise(others))
+    return 2 * len(own & other) / (len(own) + len(other))
 
 
 def longest(licence):
@@ -22,7 +27,7 @@ def longest(licence):
 
 @pytest.mark.parametrize("min_percent", [50, 80])
 def test_pruning_loses_no_match_of_a_comparison_with_every_template(spark, min_percent):
-    draw, known = random.Random(1), [bigrams(template.text) for template in TEMPLATES]
+    draw, known = random.Random(1), [terms(template.text) for template in TEMPLATES]
 
     def damaged(text):
         """A template with words lost and added, made up for the test."""
@@ -30,8 +35,15 @@ def test_pruning_loses_no_match_of_a_comparison_with_every_template(spark, min_p
         return " ".join([*words, prose(0, draw.randint(0, len(words) // 2))])
 
     def best(text):
-        own = bigrams(text)
-        dice = max(2 * len(own & other) / (len(own) + len(other)) for other in known)
+        words = terms(text)
+        whole = [dice_of(words, other) for other in known]
+        stretches = [
+            dice_of(words[at : at + len(other)], other)
+            for other in known
+            for at in range(len(words))
+            if words[at : at + 2] == other[:2]
+        ]
+        dice = max(whole + [dice for dice in stretches if dice >= 0.9])
         return dice if dice >= min_percent / 100 else None
 
     texts = [damaged(template.text) for template in TEMPLATES for _ in range(3)]
@@ -61,6 +73,19 @@ def test_licences_within_other_text(spark):
     assert list(map(tuple, got.collect())) == list(cases.values())
 
 
+def test_notices_within_a_sentence(spark):
+    cases = {
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+        "Copyright 2026 Someone and others, all rights reserved": ["All-Rights-Reserved"],
+        "The photo by Someone (licensed under CC BY-NC-SA 4.0) shows the old harbour at dawn": ["CC-BY-NC-SA-4.0"],
+        f"{prose(1, 300)} {longest('BSD-3-Clause')} {prose(2, 300)}": ["BSD-3-Clause"],
+        f"{prose(1)} this work is licensed under the terms that its buyer has agreed to {prose(2)}": [],
+        f"{prose(1)} released under the Imaginary License {prose(2)} licensed": [],
+    }
+    got = scan_licences(numbered(spark, cases)).orderBy("doc_id").select("licences.licence")
+    assert [row.licence for row in got.collect()] == list(cases.values())
+
+
 def test_a_tie_goes_to_the_stricter_licence(spark):
     own = [Template("Open", "permissive", "use as agreed"), Template("Closed", "proprietary", "Use as agreed.")]
     assert rows_of(scan_licences(numbered(spark, ["use as agreed"]), templates=own), "licence") == [("Closed",)]
