@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -59,6 +60,15 @@ def grouped_evenly(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
     return rows.repartitionById(n_tasks, number).groupBy(number)
 
 
+def sample_by_hash(rows: DataFrame, key: str, n_rows: int, wanted: int) -> DataFrame:
+    """At most ``wanted`` of ``n_rows`` rows, chosen and ordered by a hash of their unique ``key``, so reruns agree.
+
+    A filter first lets only slightly more than that many through, which keeps the sort small.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(key), 12) / 2**52
+    return rows.where(draw * n_rows < wanted + 4 * math.sqrt(wanted) + 16).orderBy(draw).limit(wanted)
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Prepare a table of ids and fixed-width values for a join to the texts.
 

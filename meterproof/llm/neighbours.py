@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from meterproof.folders import Scratch
 from meterproof.llm.batches import blockwise, prepare_workers, run_starts, runs
+from meterproof.llm.columns import sample_by_hash
 from meterproof.llm.kmeans_tree import KMeansTree
 from meterproof.operators.skew import lookup
 
@@ -104,9 +105,7 @@ def _one_per_id(vectors: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, n_rows: int, wanted: int) -> pa.Table:
-    """At most ``wanted`` rows, chosen by a hash of their ids so that reruns agree."""
-    draw = F.shiftrightunsigned(F.xxhash64("vec_id"), 12) / 2**52
-    return vectors.where(draw * n_rows < wanted + 4 * math.sqrt(wanted) + 16).orderBy(draw).limit(wanted).toArrow()
+    return sample_by_hash(vectors, "vec_id", n_rows, wanted).toArrow()
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """A quality classifier: a linear support vector machine on n-gram indicators scaled by naive Bayes ratios.
 
 The features follow Wang and Manning, "Baselines and Bigrams" (2012), and the solver Hsieh et al., "A Dual
-Coordinate Descent Method for Large-scale Linear SVM" (2008). The class counts cover all labelled rows. The
+Coordinate Descent Method for Large-scale Linear SVM" (2008). The class counts cover all training rows. The
 rows are then dealt at random into shards of bounded size, each task solves the problem for one shard, and
 the solutions are averaged. Features are hashed, so the model has the same size for any corpus.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterproof.folders import Scratch
 from meterproof.llm.batches import Words, blockwise, lists, run_starts, window_hashes
-from meterproof.llm.columns import broadcast_if_few, grouped_evenly
+from meterproof.llm.columns import broadcast_if_few, grouped_evenly, sample_by_hash
 
 _HASH_BITS = 20
 _REPEAT_LEVELS = 10
@@ -156,9 +156,16 @@ def _averaged_weights(examples: DataFrame, ratios: np.ndarray, cost: float, per_
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, cost: float = 1.0, features_per_shard: int = _FEATURES_PER_SHARD
+    docs: DataFrame,
+    labels: DataFrame,
+    cost: float = 1.0,
+    features_per_shard: int = _FEATURES_PER_SHARD,
+    max_labels: int | None = 1_000_000,
 ) -> QualityModel:
-    """Learn from the whole ``text`` of every document to which ``labels`` gives a ``quality`` of 0 or 1.
+    """Learn from the whole ``text`` of the documents to which ``labels`` gives a ``quality`` of 0 or 1.
+
+    Of more than ``max_labels`` labelled ids, that many are drawn by a hash of the id. The default keeps them
+    few enough to broadcast, so the corpus is never shuffled for the sake of training. ``None`` uses them all.
 
     Null ids and other labels are ignored, and an id labelled both ways counts as 0. Repeated documents each
     count. With one class only, all texts get that class; with no labelled row, all score 0.5.
@@ -166,7 +173,10 @@ def fit_quality_model(
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     featurise = blockwise(docs.sparkSession, indicators, "array<int>")
     with Scratch(docs.sparkSession) as work:
-        labelled = docs.select("doc_id", "text").join(broadcast_if_few(work.keep(known)), "doc_id")
+        known = work.keep(known)
+        if max_labels is not None and (n_labels := known.count()) > max_labels:
+            known = work.keep(sample_by_hash(known, "doc_id", n_labels, max_labels))
+        labelled = docs.select("doc_id", "text").join(broadcast_if_few(known), "doc_id")
         draw = F.xxhash64("doc_id", "text").alias("draw")
         examples = work.keep(labelled.select(draw, "label", featurise("text").alias("present")))
         ratios = _log_count_ratios(examples)

@@ -36,6 +36,17 @@ def test_word_order_alone_can_be_learned_in_one_shard_or_many(spark, features_pe
     assert held_out.where("predicted != doc_id % 2").count() <= 2
 
 
+def test_of_too_many_labels_those_with_the_least_hashes_are_learned(spark):
+    docs = numbered(spark, [f"{prose(at, 15)} {('poor', 'fine')[at % 2]}" for at in range(600)])
+    given = labels(spark, [(at, at % 2) for at in range(600)])
+    bounded = fit_quality_model(docs, given.repartition(5), max_labels=200)
+    chosen = fit_quality_model(docs, given.orderBy(F.shiftrightunsigned(F.xxhash64("doc_id"), 1)).limit(200))
+    np.testing.assert_allclose(bounded.weights, chosen.weights)
+    unbounded = fit_quality_model(docs, given, max_labels=None)
+    assert np.count_nonzero(unbounded.ratios) > 2 * np.count_nonzero(bounded.ratios)
+    assert score_quality(docs, bounded).where("predicted != doc_id % 2").isEmpty()
+
+
 def test_the_query_is_accurate_on_held_out_rows_and_never_sees_their_labels(spark, corpus_dir, tmp_path):
     truth = spark.read.parquet(f"{corpus_dir}/labels.parquet")
     scores = queries.quality_scores(spark, corpus_dir)
