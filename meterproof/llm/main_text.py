@@ -2,14 +2,15 @@
 
 Each paragraph earns points for its length and its commas, and passes them up to its ancestors in shrinking
 shares. A container's score is discounted by the share of its text that lies in links. The best container is
-kept, with those of its siblings that continue it. Elements that declare themselves page furniture, by tag,
-role, class or id, take no part.
+kept, with those of its siblings that continue it: by their score, or by being marked up like it. Elements that
+declare themselves page furniture, by tag, role, class or id, take no part.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -23,6 +24,7 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = _HEADINGS | set("p pre li dt dd caption figcaption address summary".split())
 # Elements that arrange paragraphs within an article. Points pass through them undiminished.
 _ARRANGEMENTS = set("ul ol dl blockquote figure table thead tbody tfoot tr details hgroup".split())
+_TABLE_PARTS = {"thead", "tbody", "tfoot", "tr", "td", "th"}
 _FURNITURE_TAGS = set("nav header footer aside form menu dialog".split())
 _BLOCKS = _PARAGRAPHS | _ARRANGEMENTS | _FURNITURE_TAGS | set("body main article section div center td th hr".split())
 _NEVER_TEXT = set(
@@ -45,16 +47,21 @@ _FURNITURE_NAMES = set(
     navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond
     share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# The names that also count as part of a longer word, as in "commentlist".
+_FURNITURE_STEM = re.compile("advert|breadcrumb|comment(?!ar)|footer|navbar|newsletter|sidebar", re.IGNORECASE)
 _ARTICLE_NAMES = set("article body content entry main post story text".split())
-# Classes such as "has-sidebar" say something about an element, not what it is.
-_MODIFIER = re.compile(r"(?<![A-Za-z])(?:has|with|without|no|tag|category)[-_]\S+")
+# Classes such as "has-sidebar" and "ad-free" say something about an element, not what it is.
+_MODIFIER = re.compile(
+    r"(?<![A-Za-z])(?:(?:has|with|without|no|tag|category)[-_]\S+|[A-Za-z]+[-_](?:free|open|closed|enabled)\b)"
+)
 _NAME_PART = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _COMMAS = ",،、，"
+_SENTENCE_ENDS = tuple(".!?。！？")
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_FULL_PARAGRAPH_CHARS, _LOOSE_PARAGRAPH_CHARS = 25, 80
+_FULL_PARAGRAPH_CHARS, _LOOSE_PARAGRAPH_CHARS, _ARTICLE_CHARS = 25, 80, 250
 _ARTICLE_BONUS, _NAME_BONUS = 25, 5
 _SIBLING_SHARE = 0.2
 _LINK_DISCOUNT = 0.9
@@ -68,8 +75,12 @@ class _Element:
     bonus: int = 0
     has_title: bool = False
     has_article: bool = False
+    ends_sentence: bool = False
+    classes: str = ""
     chars: int = 0
     link_chars: int = 0
+    # The most text that stands directly in one container, this or one inside it.
+    core_chars: int = 0
     points: float = 0.0
 
     @property
@@ -80,6 +91,13 @@ class _Element:
     def score(self) -> float:
         return self.points * (1 - self.link_density)
 
+    @property
+    def is_container(self) -> bool:
+        return self.tag not in _PARAGRAPHS and self.tag not in _ARRANGEMENTS
+
+    def is_marked_like(self, other: _Element) -> bool:
+        return (self.tag, self.classes) == (other.tag, other.classes) and (self.tag == "section" or bool(self.classes))
+
 
 @dataclass(slots=True)
 class _Paragraph:
@@ -93,11 +111,13 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) ->
     if tag in ("article", "main") or attributes.get("role") == "main":
         element.bonus = _ARTICLE_BONUS
     if attributes and tag not in ("html", "body"):
-        label = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        names = {part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", label))}
+        element.classes = attributes.get("class") or ""
+        label = _MODIFIER.sub("", f"{element.classes} {attributes.get('id') or ''}")
+        names = {part.lower() for part in _NAME_PART.findall(label)}
         element.bonus = element.bonus or _NAME_BONUS * bool(names & _ARTICLE_NAMES)
         element.is_furniture |= bool(
             names & _FURNITURE_NAMES
+            or _FURNITURE_STEM.search(label)
             or attributes.get("role") in _FURNITURE_ROLES
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
@@ -176,6 +196,7 @@ def _measure(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
     for paragraph in paragraphs:
         paragraph.owner.chars += len(paragraph.text)
         paragraph.owner.link_chars += paragraph.link_chars
+        paragraph.owner.ends_sentence = paragraph.text.endswith(_SENTENCE_ENDS)
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
@@ -194,18 +215,27 @@ def _with_descendants(elements: list[_Element], tops: set[_Element]) -> set[_Ele
 def _without_furniture(page: _Page) -> list[_Paragraph]:
     """Drop what lies in furniture, unless that only wraps the article, as a page-wide form does."""
     _measure(page.elements, page.paragraphs)
-    root = page.elements[0]
+    named = {element for element in page.elements if element.is_furniture}
 
-    def wraps_article(element: _Element) -> bool:
-        holds_most = 2 * (element.chars - element.link_chars) > root.chars - root.link_chars
+    def may_wrap(element: _Element) -> bool:
         is_marked = element.has_title or (element.tag == "form" and element.has_article)
-        return is_marked and holds_most and element.tag not in ("header", "nav", "aside", "footer")
+        return is_marked and element.tag not in ("header", "nav", "aside", "footer")
+
+    def holding_most() -> set[_Element]:
+        root = page.elements[0]
+        return {one for one in doubtful if 2 * (one.chars - one.link_chars) > root.chars - root.link_chars}
 
     def is_headline(owner: _Element) -> bool:
         return owner.tag in _HEADINGS and owner.parent.tag == "header" and owner.parent.parent in articles
 
-    tops = {element for element in page.elements if element.is_furniture and not wraps_article(element)}
-    furniture = _with_descendants(page.elements, tops)
+    doubtful = set(filter(may_wrap, named))
+    wrappers = holding_most()
+    if doubtful - wrappers:
+        # Comments may well be longer than the article, so the rest are weighed again without the certain furniture.
+        certain = _with_descendants(page.elements, named - doubtful)
+        _measure(page.elements, [part for part in page.paragraphs if part.owner not in certain])
+        wrappers |= {element for element in holding_most() if element.chars >= _ARTICLE_CHARS}
+    furniture = _with_descendants(page.elements, named - wrappers)
     articles = {element for element in page.elements if element.tag == "article"} - furniture
     return [part for part in page.paragraphs if part.owner not in furniture or is_headline(part.owner)]
 
@@ -213,17 +243,19 @@ def _without_furniture(page: _Page) -> list[_Paragraph]:
 def _pass_points_up(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
     container: dict[_Element | None, _Element | None] = {None: None}
     for element in elements:
-        is_passed = element.tag in _PARAGRAPHS or element.tag in _ARRANGEMENTS
-        container[element] = container[element.parent] if is_passed else element
+        container[element] = element if element.is_container else container[element.parent]
     for paragraph in paragraphs:
         length, commas = len(paragraph.text), sum(map(paragraph.text.count, _COMMAS))
         earned = min(length / _FULL_PARAGRAPH_CHARS, 1) + min(length / 100, 3) + commas
         points = earned * (1 - _LINK_DISCOUNT * paragraph.link_chars / length)
         ancestor = container[paragraph.owner]
+        ancestor.core_chars += length
         for share in _ANCESTOR_SHARES:
             if ancestor:
                 ancestor.points += share * points
                 ancestor = container[ancestor.parent]
+    for element in reversed(elements[1:]):
+        element.parent.core_chars = max(element.parent.core_chars, element.core_chars)
 
 
 def _best_container(elements: list[_Element]) -> _Element:
@@ -239,14 +271,48 @@ def _best_container(elements: list[_Element]) -> _Element:
     return best
 
 
-def _continues(sibling: _Element, best: _Element) -> bool:
+def _continues(sibling: _Element, best: _Element, least_score: float) -> bool:
     if best.bonus == _ARTICLE_BONUS and not sibling.bonus:
         return False
-    if sibling.tag in _PARAGRAPHS or sibling.tag in _ARRANGEMENTS:
+    if not sibling.is_container:
         is_substantial = sibling.tag in _HEADINGS or sibling.chars > _LOOSE_PARAGRAPH_CHARS
-        return is_substantial and sibling.link_density < 0.25
-    is_named_alike = best.bonus == sibling.bonus == _NAME_BONUS
-    return sibling.link_density < 0.5 and (is_named_alike or sibling.score >= _SIBLING_SHARE * best.score)
+        # Directly on the page, a short sentence is more likely a notice than a part of the article.
+        is_sentence = sibling.ends_sentence and sibling.parent.tag != "body" and not best.has_title
+        return (is_substantial or is_sentence) and sibling.link_density < 0.25
+    if best.has_title:
+        # This is most often the whole article. Only running text continues it, not a notice or a row of comments.
+        is_running_text = sibling.core_chars > max(sibling.chars / 2, _LOOSE_PARAGRAPH_CHARS)
+        is_part = (is_running_text and sibling.score >= least_score) or sibling.tag == best.tag == "section"
+    else:
+        is_part = sibling.is_marked_like(best) or sibling.score >= least_score
+    return sibling.link_density < 0.5 and (is_part or best.bonus == sibling.bonus == _NAME_BONUS)
+
+
+def _continuing(siblings: list[_Element], best: _Element, least_score: float) -> list[_Element]:
+    """``best``, the siblings that continue it and the short blocks between them, less headings with nothing after."""
+    places = [at for at, sibling in enumerate(siblings) if sibling is best or _continues(sibling, best, least_score)]
+    while siblings[places[-1]].tag in _HEADINGS and siblings[places[-1]] is not best:
+        places.pop()
+    chosen = {siblings[at] for at in places}
+    spanned = siblings[places[0] : places[-1] + 1]
+    return [one for one in spanned if one in chosen or (not one.is_container and one.link_density < 0.5)]
+
+
+def _article_parts(elements: list[_Element]) -> set[_Element]:
+    """The best container and its continuing siblings. Where those fill their parent, its like siblings join."""
+    children: dict[_Element | None, list[_Element]] = defaultdict(list)
+    for element in elements:
+        if element.chars:
+            children[element.parent].append(element)
+    best = _best_container(elements)
+    parts = _continuing(children[best.parent], best, _SIBLING_SHARE * best.score)
+    while best.parent and not best.has_title and sum(part.chars for part in parts) == best.parent.chars:
+        best.parent.bonus = max(best.bonus, best.parent.bonus)
+        best = best.parent
+        if best.has_title or best.bonus == _ARTICLE_BONUS:
+            break
+        parts = _continuing(children[best.parent], best, math.inf)
+    return set(parts)
 
 
 def main_text(html: str | None) -> str:
@@ -257,13 +323,12 @@ def main_text(html: str | None) -> str:
         return ""
     _measure(elements, paragraphs)
     _pass_points_up(elements, paragraphs)
-    best = _best_container(elements)
-    tops = {best} | {element for element in elements if element.parent is best.parent and _continues(element, best)}
-    kept = _with_descendants(elements, tops)
+    tops = _article_parts(elements)
+    kept, chars = _with_descendants(elements, tops), sum(top.chars for top in tops)
     link_lists = {
         element
         for element in kept - tops
-        if element.tag not in _PARAGRAPHS and element.link_density > 0.5 and 2 * element.chars < best.chars
+        if element.link_density > 0.5 and 2 * element.chars < chars and element.tag not in _PARAGRAPHS | _TABLE_PARTS
     }
     kept -= _with_descendants(elements, link_lists)
     return " ".join(paragraph.text for paragraph in paragraphs if paragraph.owner in kept)

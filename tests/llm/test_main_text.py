@@ -41,6 +41,70 @@ def test_the_article_is_found(layout):
     assert main_text(page) == f"{ONE} {TWO} {THREE}"
 
 
+LONG = " ".join([f"{ONE} {TWO}"] * 6)
+LONG_BODY = f"<p>{ONE}</p><p>{TWO}</p>" * 6
+NOTE = "We use cookies, as most sites do, to improve our service."
+UNEVEN_PAGES = {
+    "short last section": (
+        f"<div><h1>Title</h1><section>{LONG_BODY}</section><section><h2>End</h2><p>So it went.</section></div>",
+        f"Title {LONG} End So it went.",
+    ),
+    "short part of the same class": (
+        f"<div class=x1>{LONG_BODY}</div><div class=q7>{NOTE}</div><div class=x1><p>So it went.</div>",
+        f"{LONG} So it went.",
+    ),
+    "parts that are cousins": (
+        f"<div><h1>Title</h1><div class=k><h2>A</h2><div>{LONG_BODY}</div></div>"
+        f"<div class=k><h2>B</h2><div><p>{THREE}</div></div></div><div><p>{OTHER}</div>",
+        f"Title A {LONG} B {THREE}",
+    ),
+    "short blocks between the parts": (
+        f"<div><h1>Title</h1><p>In short</p><div>{LONG_BODY}</div><ul><li>salt<li>oil</ul><p>{THREE}<p>Yes.</div>",
+        f"Title In short {LONG} salt oil {THREE} Yes.",
+    ),
+    "unnamed notices beside a short article": (
+        f"<div class=a1>{NOTE}</div><div class=b2><h1>Title</h1><p>{ONE}</div><div class=c3><p>{NOTE}</div>",
+        f"Title {ONE}",
+    ),
+    "unnamed comments after a titled article": (
+        f"<div class=b2><h1>Title</h1>{BODY}</div><h3>Views</h3>"
+        f"<div class=c3>{f'<div><b>Reader</b><p>{OTHER}</p></div>' * 3}</div>",
+        f"Title {ONE} {TWO} {THREE}",
+    ),
+    "second half under another class": (
+        f"<div class=b2><h1>Title</h1><p>{ONE}<p>{TWO}</div><div class=c3><div><p>{THREE}</div></div>",
+        f"Title {ONE} {TWO} {THREE}",
+    ),
+    "site title above a tiny article": (
+        f"<div class=header><h1>The name of the site</h1></div><div><p>Hi.</div><div class=footer>{OTHER}</div>",
+        "Hi.",
+    ),
+    "names written as one word": (
+        f"<div class=commentary>{BODY}<ol class=commentlist><li>{OTHER}</ol><div id=sitefooter>{OTHER}</div></div>",
+        f"{ONE} {TWO} {THREE}",
+    ),
+    "classes that give a state": (
+        f"<div class='post comments-open ad-free'>{BODY}</div><div class=comments>{OTHER}</div>",
+        f"{ONE} {TWO} {THREE}",
+    ),
+    "wrapper named after its sidebar, with longer comments": (
+        f"<div class=content-sidebar-wrap><div><h1>Title</h1>{BODY}</div><div class=sidebar>{OTHER}</div></div>"
+        f"<div class=comments>{f'<p>{OTHER}' * 20}</div>",
+        f"Title {ONE} {TWO} {THREE}",
+    ),
+    "linked cells of a table": (
+        f"<article>{BODY}<table><tr><td><a href=x>Rome</a><td>a city on seven hills</table></article>",
+        f"{ONE} {TWO} {THREE} Rome a city on seven hills",
+    ),
+}
+
+
+@pytest.mark.parametrize("layout", UNEVEN_PAGES)
+def test_all_parts_of_an_uneven_article_stay_and_nothing_else(layout):
+    content, wanted = UNEVEN_PAGES[layout]
+    assert main_text(f"<html><body><div>{LINKS}</div>{content}</body></html>") == wanted
+
+
 def test_references_white_space_and_short_blocks():
     page = """<article><header><h1>Fish &amp;\n chips</h1><p>By someone</p></header>
         <p> caf&eacute;&#x21;\t<b>un</b>broken, <a href=x>linked</a> &lt;p&gt; &amp;lt;</p><p>No.</p></article>"""
