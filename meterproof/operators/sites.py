@@ -19,6 +19,8 @@ from meterproof.rules import Rules
 from meterproof.sources.tables import Sources
 
 _SILENCE = ["earlier", "later"]
+# An exhaustive search that may take more steps than this for each silence is narrowed by one over whole groups.
+_STEPS_PER_SILENCE = 8
 
 
 def replacement_chains(registry: DataFrame, scratch: Scratch) -> DataFrame:
@@ -77,19 +79,21 @@ def _silences(readings: DataFrame, shortest: int, longest: int) -> DataFrame:
 
 
 def _links_by_neighbouring_silences(shared: DataFrame) -> DataFrame:
-    """Tie each meter to the least one that had the same two silences in a row: a link per silence at most."""
-    before = F.lag(F.struct(*_SILENCE)).over(Window.partitionBy("mtr_number").orderBy("earlier"))
+    """Tie each meter to the least one that has the same two silences in a row: a link per silence at most.
+
+    The most widely shared silences come first, so that chance ones don't separate those of a common link.
+    """
+    before = F.lag(F.struct(*_SILENCE)).over(Window.partitionBy("mtr_number").orderBy(F.desc("meters"), "earlier"))
     pairs = shared.withColumn("before", before).where(F.col("before").isNotNull())
     tied = with_group_total(pairs, [*_SILENCE, "before"], ["mtr_number"], "least", F.col("mtr_number"), F.min)
     return tied.select("mtr_number", "least")
 
 
-def _across_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+def _across_groups(labelled: DataFrame, *within: str) -> DataFrame:
     """The silences that meters of different groups share. Only those can still join any groups."""
-    labelled = shared.join(groups.toDF("mtr_number", "group"), "mtr_number", "left")
-    group = F.coalesce("group", "mtr_number")
-    mixed = labelled.groupBy(*_SILENCE).agg((F.min(group) != F.max(group)).alias("mixed")).where("mixed")
-    return splittable_join(shared, mixed, _SILENCE, "left_semi")
+    keys = [*_SILENCE, *within]
+    mixed = labelled.groupBy(*keys).agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
+    return splittable_join(labelled, mixed, keys, "left_semi")
 
 
 def _repeatedly_shared(silences: DataFrame) -> DataFrame:
@@ -136,6 +140,35 @@ def _links_by_two_silences(silences: DataFrame, scratch: Scratch) -> DataFrame:
     return meter_pairs.select("one", "another").union(tied.select("through", "least"))
 
 
+def _between_close_groups(labelled: DataFrame, scratch: Scratch) -> DataFrame:
+    """Leave out chance meetings of groups: their meters can link only if the groups share two silences.
+
+    For this search each group stands as one meter, however many it has.
+    """
+    of_groups = scratch.keep(labelled.select(F.col("group").alias("mtr_number"), *_SILENCE).distinct())
+    circles = connected_components(_links_by_two_silences(of_groups, scratch), scratch).toDF("group", "circle")
+    return _across_groups(scratch.keep(splittable_join(labelled, circles, ["group"])), "circle")
+
+
+def group_by_silences(silences: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each meter that shares two of the stored ``silences`` with another its ``group``, the least number.
+
+    Meters behind one link have their silences in the same order, so neighbouring silences connect them at
+    linear cost. The exhaustive search then needs only the silences that span several of those groups.
+    """
+    shared = scratch.keep(_repeatedly_shared(silences))
+    groups = connected_components(_links_by_neighbouring_silences(shared), scratch).toDF("mtr_number", "group")
+    labelled = shared.join(groups, "mtr_number", "left").withColumn("group", F.coalesce("group", "mtr_number"))
+    undecided = scratch.keep(_across_groups(labelled))
+    steps = undecided.agg(F.avg(F.least("meters", "silences"))).first()[0]
+    if steps is None:
+        return groups
+    if steps > _STEPS_PER_SILENCE:
+        undecided = scratch.keep(_between_close_groups(undecided, scratch))
+    links = groups.union(_links_by_two_silences(undecided, scratch))
+    return connected_components(links, scratch).toDF(*groups.columns)
+
+
 def shared_outage_groups(
     registry: DataFrame,
     hes: DataFrame,
@@ -145,16 +178,8 @@ def shared_outage_groups(
     shortest: timedelta = timedelta(hours=2),
     longest: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """Group active meters that fell silent and came back at the very same times at least twice.
-
-    Meters behind one link have their silences in the same order, so neighbouring silences connect them at
-    linear cost. The exhaustive search then needs only the silences that span several of those groups.
-    """
+    """Group active meters that fell silent and came back at the very same times at least twice."""
     silences = _silences(feeds.hes_successes(hes, rules, days), clock.span(shortest), clock.span(longest))
-    shared = scratch.keep(_repeatedly_shared(scratch.keep(counts.only_active(silences, registry, rules))))
-    groups = connected_components(_links_by_neighbouring_silences(shared), scratch)
-    undecided = scratch.keep(_across_groups(shared, groups))
-    if not undecided.isEmpty():
-        groups = connected_components(groups.union(_links_by_two_silences(undecided, scratch)), scratch)
+    groups = group_by_silences(scratch.keep(counts.only_active(silences, registry, rules)), scratch)
     named = groups.toDF("mtr_number", "group_name")
     return with_group_total(named, ["group_name"], ["mtr_number"], "group_size", F.lit(1))

@@ -49,10 +49,12 @@ def test_components_of_long_paths_hubs_and_tangles(spark, scratch):
     assert rows_of(found) == sorted(components(links).items())
 
 
+@pytest.mark.parametrize("steps_per_silence", [0, 1000])
 @pytest.mark.parametrize("meters, silences, most_each", [(60, 14, 3), (9, 60, 12)])
 def test_outage_groups_whether_meters_or_silences_are_the_busier_side(
-    spark, scratch, meters, silences, most_each
+    spark, scratch, monkeypatch, meters, silences, most_each, steps_per_silence
 ):
+    monkeypatch.setattr(sites, "_STEPS_PER_SILENCE", steps_per_silence)
     dice = random.Random(meters)
     had = {
         f"M{number}": set(dice.sample(range(1, silences), dice.randint(1, most_each)))
@@ -87,3 +89,24 @@ def test_links_grow_in_proportion_to_the_shared_silences(spark, scratch, monkeyp
     given = sources(spark, map(meter, numbers), [row for number in numbers for row in sent(number, moments)])
     found = sites.shared_outage_groups(given.registry, given.hes, DEFAULT_RULES, scratch)
     assert rows_of(found) == [(number, "M00", 30) for number in numbers] and sum(links) <= 30 * silences
+
+
+def test_chance_meetings_with_a_large_group_are_not_searched_meter_by_meter(spark, scratch, monkeypatch):
+    links = []
+
+    def counting(given, space):
+        links.append(given.count())
+        return graphs.connected_components(given, space)
+
+    monkeypatch.setattr(sites, "connected_components", counting)
+    outages = range(0, 8000, 100)
+    had = {f"M{number:02}": {*outages, 100 * number + 50} for number in range(30)}
+    # Each outage also hits a stranger, whose other silence is shared with a single further stranger.
+    had |= {f"S{outage}": {outage, outage // 200 * 200 + 1} for outage in outages}
+    # Only the first of these links: the second meets the group twice, but no meter of it twice.
+    had |= {"Linked": {0, 7900}, "Near": {50, 150}}
+    rows = [(number, start, start + 1) for number, starts in had.items() for start in starts]
+    found = sites.group_by_silences(small_table(spark, rows, "mtr_number string, earlier long, later long"), scratch)
+    groups = components(pair for pair in combinations(had, 2) if len(had[pair[0]] & had[pair[1]]) >= 2)
+    assert rows_of(found) == sorted(groups.items()) and len(groups) == 31
+    assert sum(links) <= 2 * len(rows)
