@@ -103,7 +103,8 @@ def _validate_database(spark: SparkSession, args: Namespace) -> None:
         raise ValueError(f"{args.connection} has no url")
     database = jdbc.Database(options.pop("url"), options)
     tables = args.registry_table, args.hes_table, args.mdm_table
-    sources = jdbc.read_sources(spark, database, _days(args), _rules(args), *tables, args.pieces_per_day)
+    reading = args.pieces_per_day, args.distinct_in_database
+    sources = jdbc.read_sources(spark, database, _days(args), _rules(args), *tables, *reading)
     _publish(args, sources, SlotDatabase(spark, database, args.slot_schema), args.log_dir)
 
 
@@ -242,6 +243,9 @@ def _add_database(parser: ArgumentParser) -> None:
     database.add_argument("--mdm-table", default=MDM.name)
     database.add_argument("--slot-schema", help="schema that holds the slot tables")
     database.add_argument("--pieces-per-day", type=int, default=4, help="parallel reads per table and day")
+    database.add_argument(
+        "--distinct-in-database", action="store_true", help="let it remove resends; it must compare text exactly"
+    )
     parser.add_argument("--log-dir", help="with --keep-going, folder for the table of each day's outcome")
 
 
