@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -32,13 +33,16 @@ log = logging.getLogger(__name__)
 
 
 class _Feeds(NamedTuple):
-    """How far both feeds have come, how often readings were judged, and how many batches wait for the next time."""
+    """How far both feeds have come, and how often readings were judged.
+
+    ``backlog`` has the first arrival of the upstream batch that is set aside in each place, or None if it is free.
+    """
 
     hes_start: datetime | None = None
     hes_now: datetime | None = None
     mdm_now: datetime | None = None
     judgements: int = 0
-    backlog: int = 0
+    backlog: Sequence[datetime | None] = ()
 
     @property
     def mdm_silent_since(self) -> datetime | None:
@@ -52,14 +56,18 @@ class OverdueTransfers(StreamJob):
     """Appends an alert for each active meter's reading that isn't downstream ``within`` a time of arriving.
 
     A deadline has passed once the downstream feed is beyond it, so a feed that merely lags raises no false
-    alert. If it falls more than ``within`` behind, that is stored once in ``stalls``; for as long as it then
-    stays silent, upstream batches are only set aside. Undecided readings are carried from batch to batch.
-    Decided ones shrink to a bit each, which keeps a resend from raising a second alert.
+    alert. If it falls more than ``within`` behind, that is stored once in ``stalls``. Upstream batches are then
+    set aside, each until its first deadline passes, so a long outage doesn't make later batches dearer. Other
+    undecided readings are carried from batch to batch. Decided ones shrink to a bit each, which keeps a resend
+    from raising a second alert.
     """
 
     feeds = (HES, MDM)
     _READING = "read_date date, mtr_number string, micros bigint, received_at timestamp_ntz, loaded_at timestamp_ntz"
-    _FEEDS = "hes_start timestamp_ntz, hes_now timestamp_ntz, mdm_now timestamp_ntz, judgements bigint, backlog bigint"
+    _FEEDS = (
+        "hes_start timestamp_ntz, hes_now timestamp_ntz, mdm_now timestamp_ntz, judgements bigint,"
+        " backlog array<timestamp_ntz>"
+    )
 
     def __init__(
         self, folder: Folder, registry: DataFrame, rules: Rules, within: timedelta = timedelta(hours=6)
@@ -90,16 +98,23 @@ class OverdueTransfers(StreamJob):
         )
         if now.is_stalled(self.within) and not before.is_stalled(self.within):
             self._report_stall(now.mdm_silent_since, now.hes_now)
-        if mdm_now is None and before.is_stalled(self.within):
-            self._backlog(now.backlog).overwrite(batch)
-            now = now._replace(backlog=now.backlog + 1)
-        else:
-            self._decide(union_all(batch, self._waiting(now)), now)
-            now = now._replace(judgements=now.judgements + 1, backlog=0)
-        self._feeds.save(small_table(self.spark, [now], self._FEEDS), batch_id)
+        due = [place for place, first in enumerate(before.backlog) if self._is_due(first, now)]
+        backlog = [None if place in due else first for place, first in enumerate(before.backlog)]
+        can_wait = hes_start is not None and before.is_stalled(self.within) and not self._is_due(hes_start, now)
+        if can_wait:
+            # A place that this batch frees stays as it is, because a repeat of the batch must find it again.
+            place = [*before.backlog, None].index(None)
+            self._backlog(place).overwrite(batch.where(F.col("loaded_at").isNull()))
+            backlog[place : place + 1] = [hes_start]
+            batch = batch.where(F.col("loaded_at").isNotNull())
+        if mdm_now is not None or not can_wait:
+            self._decide(union_all(batch, self._waiting(now, due)), now)
+            now = now._replace(judgements=now.judgements + 1)
+        self._feeds.save(small_table(self.spark, [now._replace(backlog=backlog)], self._FEEDS), batch_id)
 
     def finish(self) -> None:
-        waiting = self._waiting(_Feeds(*self._feeds.latest().first() or ()))
+        state = _Feeds(*self._feeds.latest().first() or ())
+        waiting = self._waiting(state, [place for place, first in enumerate(state.backlog) if first])
         with Scratch(self.spark) as scratch:
             sent = scratch.keep(self._judged(waiting, None, None).where(F.col("received_at").isNotNull()))
             self._alert(self._not_yet_decided(sent), scratch)
@@ -107,8 +122,11 @@ class OverdueTransfers(StreamJob):
     def _backlog(self, place: int) -> Table:
         return Table(self.folder / "backlog" / str(place), self._READING)
 
-    def _waiting(self, state: _Feeds) -> DataFrame:
-        paths = [self._backlog(place).folder.path for place in range(state.backlog)]
+    def _is_due(self, received_at: datetime | None, now: _Feeds) -> bool:
+        return None not in (received_at, now.mdm_now) and now.mdm_now - received_at > self.within
+
+    def _waiting(self, state: _Feeds, places: Sequence[int]) -> DataFrame:
+        paths = [self._backlog(place).folder.path for place in places]
         carried = self.undecided.before(state.judgements)
         return carried.union(self.spark.read.schema(self._READING).parquet(*paths)) if paths else carried
 

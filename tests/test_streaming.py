@@ -192,6 +192,21 @@ def test_a_dead_downstream_feed_is_reported_once_and_its_backlog_settled_later(r
     assert overdue.feed([], resumed) == [("A", moments[0], at(DAY, 1)), ("A", moments[2], at(DAY, 99))]
 
 
+def test_a_feed_that_trickles_in_far_behind_opens_only_the_batches_that_are_due(rig, tmp_path):
+    overdue, moments = rig(OverdueTransfers), times(DAY, 5)
+
+    def step(number, received, downstream, hour, crash=False):
+        upstream = sent("A", [moments[number]], arrived=at(DAY, received))
+        return overdue.feed(upstream, loaded(downstream, DAY, moments[1:2], arrived=at(DAY, hour)), crash=crash)
+
+    assert step(0, 20, "B", 1) == step(1, 30, "B", 2) == step(2, 40, "A", 3) == []
+    assert overdue.new_job().undecided.latest().count() == 1
+    alerts = [("A", moments[0], at(DAY, 20))]
+    assert step(3, 50, "B", 37, crash=True) == step(4, 60, "B", 46) == alerts
+    assert len(list((tmp_path / "job" / "backlog").iterdir())) == 3
+    assert overdue.finish() == alerts + [("A", moments[number], at(DAY, 20 + 10 * number)) for number in (2, 3, 4)]
+
+
 def test_a_row_three_days_out_of_order_is_in_its_four_windows(rig):
     rates = rig(FailureRates)
     rates.feed(sent("A", [at(DAY)], arrived=at(DAY, 82)))
