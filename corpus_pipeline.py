@@ -6,6 +6,8 @@ return the columns that they were given. The operators' docstrings say what beco
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +59,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result as Parquet in the shared folder."""
-    docs, stored = read_table(spark, sf_dir, "documents"), Scratch(spark)
+    """Apply all stages to the folder's ``documents``, storing each result as Parquet in the shared folder.
+
+    A result is removed once the next one is stored, so that folder holds two versions of the corpus at most.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), nullcontext()
     for _, stage in STAGES:
-        docs = stored.keep(stage(spark, docs, sf_dir))
+        current = Scratch(spark)
+        with previous:
+            docs = current.keep(stage(spark, docs, sf_dir))
+        previous = current
     return docs

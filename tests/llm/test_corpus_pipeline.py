@@ -3,6 +3,7 @@ from collections import Counter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from meterproof.folders import Folder
 from meterproof.llm.batches import tokenizer_file
 from meterproof.llm.queries import TOKENIZER
 from tests.llm.corpora import documents, prose, with_clashes
@@ -37,3 +38,16 @@ def test_a_run_over_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert "token_ids" in result.columns and result.isEmpty()
+
+
+def test_only_the_last_result_stays_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    inputs = []
+
+    def noting(_, docs, __):
+        inputs.append(Folder(spark, docs.inputFiles()[0]))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("noting", noting)] * 3)
+    documents(spark, [(1, prose(1))]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == [(1,)]
+    assert [file.exists() for file in inputs] == [True, False, False]
