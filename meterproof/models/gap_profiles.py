@@ -20,6 +20,7 @@ from meterproof.operators.registry import meter_profiles
 from meterproof.rules import Rules
 
 _HOURS = range(24)
+_TRIAL_STEPS, _MOST_STEPS = 10, 100
 
 
 class Clustering(NamedTuple):
@@ -63,13 +64,15 @@ def gap_profiles(registry: DataFrame, hes: DataFrame, rules: Rules, days: Days)
 
 
 def _tightest_fit(vectors: DataFrame, clusters: int, starts: int) -> KMeansModel:
-    """Fit k-means from several random starts, as one alone often spends a cluster on a single odd meter."""
-    tries = (
-        KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4, predictionCol="cluster_id")
-        for seed in range(1, starts + 1)
-    )
-    models = run_together(vectors.sparkSession, *(partial(k_means.fit, vectors) for k_means in tries))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    """Try several random starts for a few steps each, and follow only the tightest one until it settles.
+
+    A single start often spends a cluster on one odd meter, which shows within those few steps.
+    """
+    k_means = partial(KMeans, k=clusters, tol=1e-4, predictionCol="cluster_id")
+    trials = (k_means(seed=seed, maxIter=_TRIAL_STEPS) for seed in range(1, starts + 1))
+    models = run_together(vectors.sparkSession, *(partial(trial.fit, vectors) for trial in trials))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return k_means(seed=tightest.getSeed(), maxIter=_MOST_STEPS).fit(vectors)
 
 
 def cluster_profiles(
