@@ -30,6 +30,7 @@ _SHAPES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{N}+", "0"))
 _GROUP_STARTS = np.array([0, 1, 2]) << _HASH_BITS
 N_FEATURES = int(_GROUP_STARTS[-1]) + 2 * _REPEAT_LEVELS
 _FEATURES_PER_SHARD = 2_000_000
+_LONG_GAP = 2**16 - 1
 _MAX_EPOCHS, _TOLERANCE = 50, 0.05
 # A margin of 1, the edge of the hinge loss, gives a score of 0.95.
 _SCORE_SLOPE = 3.0
@@ -67,6 +68,30 @@ def indicators(texts: pa.Array) -> pa.ListArray:
     return lists(keys.astype(np.int32), np.bincount(keys >> 32, minlength=len(texts)))
 
 
+def to_gaps(present: pa.ListArray) -> pa.ListArray:
+    """Write ascending features as the gaps between them, which take two bytes each instead of four.
+
+    ``_LONG_GAP`` skips that many features without naming one, so that a gap may be of any length.
+    """
+    features, rows = present.flatten().to_numpy(), pc.list_parent_indices(present).to_numpy()
+    skips, rests = np.divmod(np.where(run_starts(rows), features, np.diff(features, prepend=0)), _LONG_GAP)
+    gaps = np.full(len(rests) + skips.sum(), _LONG_GAP, np.uint16)
+    gaps[np.cumsum(skips + 1) - 1] = rests
+    return lists(gaps.view(np.int16), np.bincount(rows, skips + 1, len(present)).astype(np.int64))
+
+
+def from_gaps(packed: pa.ListArray) -> pa.ListArray:
+    """The features that ``to_gaps`` was given."""
+    gaps, rows = packed.flatten().to_numpy().view(np.uint16), pc.list_parent_indices(packed).to_numpy()
+    totals, named = np.cumsum(gaps, dtype=np.int64), gaps != _LONG_GAP
+    features = totals - np.maximum.accumulate((totals - gaps) * run_starts(rows))
+    return lists(features[named].astype(np.int32), np.bincount(rows[named], minlength=len(packed)))
+
+
+def _packed_indicators(texts: pa.Array) -> pa.ListArray:
+    return to_gaps(indicators(texts))
+
+
 def _scaled(present: pa.ListArray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows, features and values of a sparse matrix: the ratios, at unit length in each group of features."""
     features, rows = present.flatten().to_numpy(), pc.list_parent_indices(present).to_numpy()
@@ -123,12 +148,12 @@ def _log_count_ratios(examples: DataFrame) -> np.ndarray:
         counts = np.zeros((2, N_FEATURES), np.int64)
         for batch in batches:
             for label in (0, 1):
-                present = batch["present"].filter(pc.equal(batch["label"], label))
+                present = from_gaps(batch["gaps"].filter(pc.equal(batch["label"], label)))
                 counts[label] += np.bincount(present.flatten().to_numpy(), minlength=N_FEATURES)
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"feature": seen, "bad": counts[0, seen], "good": counts[1, seen]})
 
-    counted = examples.select("label", "present").mapInArrow(count_by_class, "feature long, bad long, good long")
+    counted = examples.select("label", "gaps").mapInArrow(count_by_class, "feature long, bad long, good long")
     totals = counted.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
     bad, good = (_dense(totals, name, N_FEATURES) for name in ("bad", "good"))
     n_bad, n_good = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
@@ -139,14 +164,14 @@ def _log_count_ratios(examples: DataFrame) -> np.ndarray:
 
 
 def _averaged_weights(examples: DataFrame, ratios: np.ndarray, cost: float, per_shard: int) -> np.ndarray:
-    entries = examples.agg(F.sum(F.size("present") + 1)).first()[0] or 1
+    entries = examples.agg(F.sum(F.size("gaps") + 1)).first()[0] or 1
     n_shards = math.ceil(entries / per_shard)
     shared = examples.sparkSession.sparkContext.broadcast(ratios)
 
     def solve_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
         signs = 2 * shard["label"].to_numpy() - 1
-        weights = solve_dual(*_scaled(shard["present"].combine_chunks(), shared.value), signs, cost)
+        weights = solve_dual(*_scaled(from_gaps(shard["gaps"].combine_chunks()), shared.value), signs, cost)
         return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     sharded = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
@@ -171,14 +196,14 @@ def fit_quality_model(
     count. With one class only, all texts get that class; with no labelled row, all score 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    featurise = blockwise(docs.sparkSession, indicators, "array<int>")
+    featurise = blockwise(docs.sparkSession, _packed_indicators, "array<short>")
     with Scratch(docs.sparkSession) as work:
         known = work.keep(known)
         if max_labels is not None and (n_labels := known.count()) > max_labels:
             known = work.keep(sample_by_hash(known, "doc_id", n_labels, max_labels))
         labelled = docs.select("doc_id", "text").join(broadcast_if_few(known), "doc_id")
         draw = F.xxhash64("doc_id", "text").alias("draw")
-        examples = work.keep(labelled.select(draw, "label", featurise("text").alias("present")))
+        examples = work.keep(labelled.select(draw, "label", featurise("text").alias("gaps")))
         ratios = _log_count_ratios(examples)
         return QualityModel(ratios, _averaged_weights(examples, ratios, cost, features_per_shard))
 

@@ -1,10 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterproof.frames import small_table
 from meterproof.llm import queries
-from meterproof.llm.quality_classifier import fit_quality_model, score_quality, solve_dual
+from meterproof.llm.quality_classifier import fit_quality_model, from_gaps, score_quality, solve_dual, to_gaps
 from tests.llm.corpora import documents, numbered, prose, with_clashes
 from tests.support import rows_of
 
@@ -13,6 +16,13 @@ def labels(spark, rows):
     return small_table(spark, rows, "doc_id long, quality int")
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 2**22)).map(sorted)))
+@example([[0, 0, 65_534], [], [65_535, 131_070, 196_606]])
+def test_features_survive_the_round_trip_through_gaps(rows):
+    assert from_gaps(to_gaps(pa.array(rows, pa.list_(pa.int32())))).to_pylist() == rows
+
+
 def test_the_solver_reaches_the_least_hinge_loss_of_a_grid_search():
     random = np.random.default_rng(0)
     points = random.normal(size=(60, 2))
@@ -38,11 +48,11 @@ def test_word_order_alone_can_be_learned_in_one_shard_or_many(spark, features_pe
 
 def test_of_too_many_labels_those_with_the_least_hashes_are_learned(spark):
     docs = numbered(spark, [f"{prose(at, 15)} {('poor', 'fine')[at % 2]}" for at in range(600)])
-    given = labels(spark, [(at, at % 2) for at in range(600)])
-    bounded = fit_quality_model(docs, given.repartition(5), max_labels=200)
-    chosen = fit_quality_model(docs, given.orderBy(F.shiftrightunsigned(F.xxhash64("doc_id"), 1)).limit(200))
+    known = labels(spark, [(at, at % 2) for at in range(600)])
+    bounded = fit_quality_model(docs, known.repartition(5), max_labels=200)
+    chosen = fit_quality_model(docs, known.orderBy(F.shiftrightunsigned(F.xxhash64("doc_id"), 1)).limit(200))
     np.testing.assert_allclose(bounded.weights, chosen.weights)
-    unbounded = fit_quality_model(docs, given, max_labels=None)
+    unbounded = fit_quality_model(docs, known, max_labels=None)
     assert np.count_nonzero(unbounded.ratios) > 2 * np.count_nonzero(bounded.ratios)
     assert score_quality(docs, bounded).where("predicted != doc_id % 2").isEmpty()
 
@@ -61,11 +71,11 @@ def test_the_query_is_accurate_on_held_out_rows_and_never_sees_their_labels(spar
     np.testing.assert_allclose(rows_of(again, "doc_id", "score"), rows_of(scores, "doc_id", "score"))
 
 
-@pytest.mark.parametrize(("given", "predicted"), [([], 1), ([(1, None), (None, 0), (2, 7)], 1), ([(1, 0), (1, 1)], 0)])
-def test_odd_rows_with_one_class_or_none(spark, given, predicted):
+@pytest.mark.parametrize(("known", "predicted"), [([], 1), ([(1, None), (None, 0), (2, 7)], 1), ([(1, 0), (1, 1)], 0)])
+def test_odd_rows_with_one_class_or_none(spark, known, predicted):
     rows = [(1, "a b"), (1, "a b"), (2, ""), (3, None), (None, prose(1, 100_000), None, None)]
     docs = with_clashes(documents(spark, rows), "score predicted label quality present draw")
-    model = fit_quality_model(docs, labels(spark, given))
+    model = fit_quality_model(docs, labels(spark, known))
     scored = rows_of(score_quality(docs, model), "predicted", "score")
     assert len(scored) == 5 and all(row == (1, 0.5) if predicted else row < (0, 0.5) for row in scored)
     assert score_quality(docs.limit(0), model).isEmpty()
