@@ -7,8 +7,10 @@ Everything is DataFrame code, and the rules are counted within each row, so no w
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from meterproof.llm.columns import WORD, let, matches_of, or_empty, with_fields
 from meterproof.operators.skew import lookup
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+RULES = ["too_short", "repeated_phrases", "many_symbols", "repeated_lines", "odd_word_length"]
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW = 3
 # The prior counts as at least and at most so many documents, however much or little the hosts differ.
@@ -99,23 +102,32 @@ def _counts(text: Column) -> Column:
     return let(matches_of(text, WORD), lambda words: let(worded_lines, lambda lines: count(words, lines)))
 
 
+def _breaches(limits: Limits) -> dict[str, Column]:
+    """Whether a document's counts break each of the ``RULES``."""
+    words, shortest, longest = F.col("n_words"), *limits.mean_word_length
+    return {
+        "too_short": words < limits.min_words,
+        "repeated_phrases": 100 * F.col("n_repeat_words") > limits.max_repeat_percent * words,
+        "many_symbols": 100 * F.col("n_symbols") > limits.max_symbol_percent * words,
+        "repeated_lines": 100 * F.col("n_dup_lines") > limits.max_dup_line_percent * F.col("n_lines"),
+        "odd_word_length": ~F.col("word_chars").between(shortest * words, longest * words),
+    }
+
+
 def check_rules(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Add each document's ``COUNTS``, its ``n_lines`` and two verdicts.
+    """Add each document's ``COUNTS``, its ``n_lines``, the names of its ``broken_rules`` and two verdicts.
 
-    ``base_failed`` marks a text that is too short or mostly repetition. ``failed`` also marks too many
-    symbols or repeated lines and an unlikely word length. A null or empty text has all counts 0 and fails.
-    Texts of any length are read whole, every row gives one row, and the new columns replace their namesakes.
+    ``failed`` marks a text that breaks any of the ``RULES``, and ``base_failed`` one that is too short or
+    mostly repeated phrases. A null or empty text has all counts 0 and is too short. Texts of any length are
+    read whole, every row gives one row, and the new columns replace their namesakes.
     """
-    words, shortest, longest = F.col("n_words"), *limits.mean_word_length
-    base_failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * words)
-    failed = (
-        base_failed
-        | (100 * F.col("n_symbols") > limits.max_symbol_percent * words)
-        | (100 * F.col("n_dup_lines") > limits.max_dup_line_percent * F.col("n_lines"))
-        | ~F.col("word_chars").between(shortest * words, longest * words)
-    )
-    counted = with_fields(docs, _counts(or_empty("text")), [*COUNTS, "n_lines"])
-    return counted.withColumns({"base_failed": base_failed, "failed": failed})
+    breaks = _breaches(limits)
+    verdicts = {
+        "broken_rules": F.array_compact(F.array(*(F.when(breaks[rule], rule) for rule in RULES))),
+        "base_failed": breaks["too_short"] | breaks["repeated_phrases"],
+        "failed": reduce(operator.or_, breaks.values()),
+    }
+    return with_fields(docs, _counts(or_empty("text")), [*COUNTS, "n_lines"]).withColumns(verdicts)
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:
@@ -139,13 +151,15 @@ def host_verdicts(checked: DataFrame, host: Column | str = "source", limits: Lim
 
     A host is rejected if that rate is two standard deviations over both the limit and the prior mean. The
     second condition keeps a corpus in which all hosts are equally poor from losing its good documents.
+    To explain the verdict, ``n_too_short`` and its like count the host's documents that break each rule.
     """
+    by_rule = [F.count_if(F.array_contains("broken_rules", rule)).alias(f"n_{rule}") for rule in RULES]
     hosts = Scratch(checked.sparkSession).keep(
-        checked.select(host, "failed")
-        .toDF("host", "failed")
+        checked.select(host, "failed", "broken_rules")
+        .toDF("host", "failed", "broken_rules")
         .where(F.col("host").isNotNull())
         .groupBy("host")
-        .agg(F.count("*").alias("n_docs"), F.count_if("failed").alias("n_failed"))
+        .agg(F.count("*").alias("n_docs"), F.count_if("failed").alias("n_failed"), *by_rule)
     )
     prior = fit_prior(hosts)
     evidence = F.col("n_docs") + prior.strength

@@ -76,8 +76,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every document against the quality rules, with its source as its host, and say if it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     checked = Scratch(spark).keep(quality_rules.check_rules(docs).drop("text"))
+    reasons = F.array_join("broken_rules", ",").alias("broken_rules")
     return quality_rules.judge(checked).select(
-        "doc_id", *quality_rules.COUNTS, "base_failed", "kept", "host_rejected"
+        "doc_id", *quality_rules.COUNTS, "base_failed", "kept", "host_rejected", reasons
     )
 
 

@@ -20,8 +20,12 @@ WITH split AS (
     FROM split LEFT JOIN repeats USING (doc_id)
 ), checked AS (
     SELECT *, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
-           base_failed OR 10 * n_symbols > n_words OR 2 * n_dup_lines > n_lines
-               OR word_chars NOT BETWEEN 2 * n_words AND 20 * n_words AS failed
+           concat_ws(',', IF(n_words < 50, 'too_short', NULL),
+                     IF(2 * n_repeat_words > n_words, 'repeated_phrases', NULL),
+                     IF(10 * n_symbols > n_words, 'many_symbols', NULL),
+                     IF(2 * n_dup_lines > n_lines, 'repeated_lines', NULL),
+                     IF(word_chars NOT BETWEEN 2 * n_words AND 20 * n_words, 'odd_word_length', NULL)) AS broken_rules,
+           broken_rules != '' AS failed
     FROM counted
 ), hosts AS (
     SELECT source, count(*) AS n_docs, avg(failed::INT) AS share
@@ -38,5 +42,5 @@ WITH split AS (
     FROM moments
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-       NOT failed AND NOT coalesce(rejected, false) AS kept, coalesce(rejected, false) AS host_rejected
+       NOT failed AND NOT coalesce(rejected, false) AS kept, coalesce(rejected, false) AS host_rejected, broken_rules
 FROM checked LEFT JOIN shrunk USING (source)

@@ -64,6 +64,20 @@ def test_each_rule_fails_just_past_its_limit(spark):
     assert got == [(doc_id, *case[1:]) for doc_id, case in enumerate(cases)]
 
 
+def test_broken_rules_are_named_for_each_document_and_counted_for_each_host(spark):
+    cases = [
+        (prose(2), "a", []),
+        (None, "a", ["too_short"]),
+        ("#\n" * 9, "a", ["too_short", "repeated_phrases", "many_symbols", "repeated_lines", "odd_word_length"]),
+        (prose(2) + "#" * 9, "b", ["many_symbols"]),
+    ]
+    docs = documents(spark, [(doc_id, text, host) for doc_id, (text, host, _) in enumerate(cases)])
+    checked = check_rules(with_clashes(docs, "broken_rules"))
+    assert rows_of(checked, "doc_id", "broken_rules") == [(doc_id, case[2]) for doc_id, case in enumerate(cases)]
+    hosts = rows_of(host_verdicts(checked), "host", "n_failed", "n_too_short", "n_many_symbols", "n_repeated_lines")
+    assert hosts == [("a", 2, 2, 1, 1), ("b", 1, 0, 1, 0)]
+
+
 def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     draw = random.Random(3)
     rates = [(draw.randint(5, 60), draw.betavariate(3, 12)) for _ in range(4000)]
