@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from meterproof.folders import Scratch
 from meterproof.llm.batches import blockwise, lists
 from meterproof.llm.columns import broadcast_if_few, or_empty
-from meterproof.llm.shingles import shingle_sets, survey_sets
+from meterproof.llm.shingles import shingle_sets, tally_sets
 from meterproof.operators.graphs import connected_components
 from meterproof.operators.skew import splittable_join
 
@@ -198,13 +198,13 @@ class _Index:
         self._tried: list[DataFrame] = []
         texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
         # This result and the frequencies are far smaller than their shuffles. Rebalancing avoids many tiny files.
-        surveyed = work.keep(survey_sets(texts, similarity.width).hint("rebalance"))
+        tallies = work.keep(tally_sets(texts, similarity.width).hint("rebalance"))
         originals = work.keep(
-            surveyed.where(similarity.within_reach(F.col("n_shared"), F.col("size")))
+            tallies.where(similarity.within_reach(F.col("n_shared"), F.col("size")))
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"))
         )
-        self.documents = surveyed.join(originals.toDF("digest", "original"), "digest", "left").select(
+        self.documents = tallies.join(originals.toDF("digest", "original"), "digest", "left").select(
             "doc_id", "size", "digest", "n_rows", F.coalesce("original", "doc_id").alias("original")
         )
         self.sets = work.keep(self._rare_first(texts, originals))

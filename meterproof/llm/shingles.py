@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterproof.llm.batches import Words, blocks, blockwise, lists, prepare_workers, run_starts, runs, window_hashes
 from meterproof.llm.columns import grouped_evenly, with_fields
+from meterproof.llm.parcels import pack, pack_ids, unpack, unpack_ids
 
 # A bucket takes the shingles of about so much text: a million or so.
 _TEXT_BYTES_PER_BUCKET = 8 << 20
@@ -22,7 +23,7 @@ _TALLIES = pa.schema(
     {"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "n_shared": pa.int64(), "n_rows": pa.int64()}
 )
 # A row on its way to a bucket is either a document's tally or a parcel of packed arrays.
-_PACKED = {"single": np.uint32, "repeated": np.uint32, "owners": np.int64, "counts": np.int32}
+_PACKED = ("single", "owners", "repeated")
 _MESSAGES = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in _PACKED), *_TALLIES])
 
 
@@ -64,16 +65,10 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 
 def _messages(**columns) -> pa.Table:
     """Rows with the given columns, and nulls in the others."""
-    for name in _PACKED.keys() & columns.keys():
-        columns[name] = [values.astype(_PACKED[name]).tobytes() for values in columns[name]]
     length = len(columns["bucket"])
     return pa.table([columns.get(field.name, pa.nulls(length, field.type)) for field in _MESSAGES], _MESSAGES)
 
 
-def _unpacked(messages: pa.Table, name: str) -> np.ndarray:
-    return np.frombuffer(b"".join(messages[name].drop_null().to_pylist()), _PACKED[name])
-
-
 def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.int64) % n_buckets
 
@@ -82,11 +77,10 @@ def _home_of(ids: np.ndarray, n_buckets: int) -> np.ndarray:
     return _bucket_of(window_hashes(ids.view(np.uint64), 1), n_buckets)
 
 
-def _dealt(buckets: np.ndarray, n_buckets: int) -> tuple[list[int], list[np.ndarray]]:
-    """The buckets that occur, and the ascending positions of each."""
+def _dealt(n_buckets: int, buckets: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """Sort ``buckets`` and the ``columns`` beside it, keeping their order within each bucket."""
     order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    members = [order[run] for run in runs(buckets[order])]
-    return [buckets[member[0]] for member in members], members
+    return [column[order] for column in (buckets, *columns)]
 
 
 def _summed(tallies: pa.Table) -> dict[str, np.ndarray]:
@@ -106,7 +100,7 @@ def _pack_block(ids: np.ndarray, texts: pa.Array, width: int, n_buckets: int) ->
     """
     shingles, sizes = hashed_sets(texts, width)
     rows = np.repeat(np.arange(len(texts)), sizes)
-    buckets, keys = _bucket_of(shingles, n_buckets), shingles.astype(np.uint32)
+    buckets, keys, rows = _dealt(n_buckets, _bucket_of(shingles, n_buckets), shingles.astype(np.uint32), rows)
     names = buckets << 32 | keys
     by_name = np.argsort(names)
     opens = run_starts(names[by_name])
@@ -115,46 +109,46 @@ def _pack_block(ids: np.ndarray, texts: pa.Array, width: int, n_buckets: int) ->
 
     n_shared = np.bincount(rows[~is_single], minlength=len(texts))
     tallies = _summed(pa.table([ids, sizes, _digests(shingles, sizes), n_shared, np.ones_like(ids)], _TALLIES))
-    present, members = _dealt(buckets, n_buckets)
-    singles = [member[is_single[member]] for member in members]
-    firsts = [np.flatnonzero(run_starts(rows[single])) for single in singles]
+    addressed, is_repeat = buckets[run_starts(buckets)], is_first & ~is_single
     parcels = _messages(
-        bucket=present,
-        single=[keys[single] for single in singles],
-        owners=[ids[rows[single[first]]] for single, first in zip(singles, firsts)],
-        counts=[np.diff(first, append=len(single)) for single, first in zip(singles, firsts)],
-        repeated=[keys[member[is_first[member] & ~is_single[member]]] for member in members],
+        bucket=addressed,
+        single=pack(keys[is_single], buckets[is_single], addressed),
+        owners=pack_ids(ids[rows[is_single]], buckets[is_single], addressed),
+        repeated=pack(keys[is_repeat], buckets[is_repeat], addressed),
     )
     return pa.concat_tables([_messages(bucket=_home_of(tallies["doc_id"], n_buckets), **tallies), parcels])
 
 
 def _credit_owners(messages: pa.Table, n_buckets: int) -> pa.Table:
-    """Find a bucket's shingles that came from several blocks, and send their counts to their owners' tallies."""
-    single = _unpacked(messages, "single")
-    keys = np.concatenate([single, _unpacked(messages, "repeated")])
+    """Find a bucket's shingles that came from several blocks, and send a credit for each to its owner's tally."""
+    single = unpack(messages["single"], np.uint32)
+    keys = np.concatenate([single, unpack(messages["repeated"], np.uint32)])
     keyed_places = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64))
     opens = run_starts(keyed_places >> np.uint64(32))
     shared = keyed_places[~(opens & np.roll(opens, -1))].astype(np.uint32)
-    owner_at = np.repeat(_unpacked(messages, "owners"), _unpacked(messages, "counts"))
-    owners, counts = np.unique(owner_at[shared[shared < len(single)]], return_counts=True)
-    homes, members = _dealt(_home_of(owners, n_buckets), n_buckets)
-    credits = _messages(bucket=homes, owners=[owners[at] for at in members], counts=[counts[at] for at in members])
+    owners = np.sort(unpack_ids(messages["owners"])[shared[shared < len(single)]])
+    homes, owners = _dealt(n_buckets, _home_of(owners, n_buckets), owners)
+    addressed = homes[run_starts(homes)]
+    credits = _messages(bucket=addressed, owners=pack_ids(owners, homes, addressed))
     return pa.concat_tables([messages.filter(messages["doc_id"].is_valid()).cast(_MESSAGES), credits])
 
 
 def _add_credits(messages: pa.Table) -> pa.Table:
     tallies = _summed(messages.filter(messages["doc_id"].is_valid()))
-    credited = np.searchsorted(tallies["doc_id"], _unpacked(messages, "owners"))
-    np.add.at(tallies["n_shared"], credited, _unpacked(messages, "counts"))
+    credited, credits = np.unique(unpack_ids(messages["owners"]), return_counts=True)
+    tallies["n_shared"][np.searchsorted(tallies["doc_id"], credited)] += credits
     return pa.table(tallies, _TALLIES)
 
 
-def survey_sets(docs: DataFrame, width: int) -> DataFrame:
+def tally_sets(docs: DataFrame, width: int) -> DataFrame:
     """Give each non-null ``doc_id`` its set's ``size`` and ``digest``, its ``n_rows``, and ``n_shared``.
 
     ``n_shared`` is the number of its shingles that any other row has too. A clash of shortened hashes can
-    raise that count, never lower it, so it is safe to prune by. It costs about five shuffled bytes a shingle.
-    Of several rows with one id, the largest set stands for the document.
+    raise that count, never lower it, so it is safe to prune by. Of several rows with one id, the largest set
+    stands for the document.
+
+    A shingle costs five to six shuffled bytes. From about a terabyte of text on, there are nearly as many
+    buckets as a block has shingles, and the cost rises to that of a row for each shingle.
     """
     spark = docs.sparkSession
     prepare_workers(spark)

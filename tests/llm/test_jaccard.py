@@ -4,9 +4,8 @@ from itertools import combinations
 
 import pytest
 
-from meterproof.llm import jaccard, queries
+from meterproof.llm import jaccard, queries, shingles
 from meterproof.llm.jaccard import Similarity, drop_near_duplicates, duplicate_groups, similar_pairs
-from meterproof.llm.shingles import survey_sets
 from tests.llm.corpora import assert_matches_statement, documents, numbered, prose, with_clashes, words_of
 from tests.support import rows_of, settings
 
@@ -106,12 +105,14 @@ def test_a_pair_that_passes_the_filters_but_does_not_link_is_verified_once(spark
     assert groups == list(zip([0, 1, 2, 2, 2, 5, 5, 5])) and verified[frozenset({0, 1})] == 1
 
 
-def test_the_survey_counts_the_shingles_that_occur_elsewhere(spark):
+@pytest.mark.parametrize("bytes_per_bucket", [8 << 20, 500])
+def test_the_tallies_count_the_shingles_that_occur_elsewhere(spark, monkeypatch, bytes_per_bucket):
+    monkeypatch.setattr(shingles, "_TEXT_BYTES_PER_BUCKET", bytes_per_bucket)
     sets = [shingles_of(text) for text in tangle(7)]
     holders = Counter(shingle for members in sets for shingle in members)
-    surveyed = survey_sets(numbered(spark, tangle(7)).select("doc_id", "text"), 5)
+    tallies = shingles.tally_sets(numbered(spark, tangle(7)).select("doc_id", "text"), 5)
     wanted = [(at, len(members), sum(holders[shingle] > 1 for shingle in members)) for at, members in enumerate(sets)]
-    assert rows_of(surveyed, "doc_id", "size", "n_shared") == wanted
+    assert rows_of(tallies, "doc_id", "size", "n_shared") == wanted
 
 
 def test_one_row_of_each_group_stays_whatever_the_odd_rows(spark):
