@@ -33,12 +33,27 @@ def _split(points: np.ndarray, n_parts: int, random: np.random.Generator) -> tup
     return centres, (points @ centres.T).argmax(axis=1)
 
 
+def _leeways(centres: np.ndarray, children: list[range]) -> np.ndarray:
+    """For each node, how much closer to a point than its centre the best leaf below it is expected to be.
+
+    Children stand off their parent in about random directions. The largest cosine that ``n`` such directions
+    have with a point, in ``d`` dimensions, is near ``sqrt(2 * log(n) / d)``.
+    """
+    leeways = np.zeros(len(centres))
+    for node in reversed(range(len(centres))):
+        if below := children[node]:
+            spread = max(1 - np.mean((centres[below] @ centres[node]) ** 2), 0)
+            leeways[node] = math.sqrt(spread * 2 * math.log(len(below)) / centres.shape[1]) + leeways[below].mean()
+    return leeways
+
+
 @dataclass(frozen=True)
 class KMeansTree:
     """Nodes are numbered from the root, 0. Each has a unit centre and a range of children, empty for a leaf."""
 
     centres: np.ndarray
     children: list[range]
+    leeways: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, branching: int, leaf_size: int, seed: int = 0) -> KMeansTree:
@@ -54,7 +69,7 @@ class KMeansTree:
                     centres.extend(found[used])
                     waiting.extend(points[nearest == part] for part in used)
             children.append(range(first_child, len(centres)))
-        return cls(np.array(centres), children)
+        return cls(np.array(centres), children, _leeways(np.array(centres), children))
 
     def _closeness(self, points: np.ndarray, nodes: range) -> np.ndarray:
         return points @ self.centres[nodes.start : nodes.stop].T
@@ -73,24 +88,17 @@ class KMeansTree:
     def best_bins(self, point: np.ndarray) -> Iterator[int]:
         """Yield all leaves, the promising ones first.
 
-        The first descent leads to the point's own leaf. Branches passed on the way wait in a priority queue
-        by the closeness of their centres, and from then on the closest waiting node is opened next.
+        The point's own leaf comes first. From then on, nodes wait in a priority queue by the closeness that
+        their best leaf is expected to have. By their centres alone, wide branches would be opened too late.
         """
-        queue: list[tuple[float, int]] = []
-
-        def branches(node: int) -> list[tuple[float, int]]:
-            return list(zip((-self._closeness(point, self.children[node])).tolist(), self.children[node]))
-
-        node = 0
-        while self.children[node]:
-            (_, node), *passed = sorted(branches(node))
-            queue += passed
-        yield node
-        heapq.heapify(queue)
+        own = int(self.leaves_of(point[None])[0])
+        yield own
+        queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
-            if not self.children[node]:
+            if below := self.children[node]:
+                promise = self._closeness(point, below) + self.leeways[below.start : below.stop]
+                for branch in zip((-promise).tolist(), below):
+                    heapq.heappush(queue, branch)
+            elif node != own:
                 yield node
-                continue
-            for branch in branches(node):
-                heapq.heappush(queue, branch)

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -42,6 +43,17 @@ def test_the_traversal_starts_at_the_own_leaf_and_reaches_every_leaf_once():
         assert walk[0] == leaf and sorted(walk) == sorted(set(leaves))
 
 
+def test_opening_wide_branches_early_reaches_the_nearest_rows_in_fewer_visits():
+    points, asked = np.split(unit(np.random.default_rng(3).normal(size=(8200, 32))), [8000])
+    tree = KMeansTree.fit(points, branching=16, leaf_size=16)
+    wanted = tree.leaves_of(points[(asked @ points.T).argmax(axis=1)])
+
+    def visits_needed(searched):
+        return np.quantile([list(searched.best_bins(query)).index(leaf) for query, leaf in zip(asked, wanted)], 0.95)
+
+    assert visits_needed(tree) < 0.7 * visits_needed(replace(tree, leeways=0 * tree.leeways))
+
+
 def test_clustered_vectors_need_few_leaves_for_the_recall_also_outside_the_samples(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(60, 16))[random.integers(60, size=6000)] + random.normal(size=(6000, 16)) / 4
