@@ -21,6 +21,7 @@ from meterproof.operators.skew import lookup, number_rows
 
 Weights = Mapping[str | None, float] | Sequence[float]
 _MAX_ROWS_PER_RANGE = 100_000
+_MIN_WORDS_PER_PART = 100_000
 
 
 def _identity() -> Column:
@@ -38,12 +39,14 @@ class Mix:
 
     ``documents`` has each document's ``size``, and ``sources`` each source's ``source_size``, ``weight`` and
     ``target``. ``schedule`` has a row for each time that a document is taken, with its ``epoch``, its
-    virtual ``finish`` time and its ``word_offset``, the number of words before it in the mix.
+    virtual ``finish`` time and its ``word_offset``, the number of words before it in the mix. The mix holds
+    at most ``budget`` words.
     """
 
     documents: DataFrame
     sources: DataFrame
     schedule: DataFrame
+    budget: float
 
     def report(self) -> DataFrame:
         """Give every document its source's figures and the words ``taken`` from it, repeats counted."""
@@ -54,9 +57,17 @@ class Mix:
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """Return the planned rows of ``docs`` in the order of the mix, all columns unchanged."""
+        """Return the planned rows of ``docs`` in the order of the mix, all columns unchanged.
+
+        The offsets say where each row belongs. So the partitions get about equally many words, and the texts
+        are spared the extra pass in which a plain sort samples its bounds.
+        """
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_parts = min(int(self.budget // _MIN_WORDS_PER_PART) + 1, tasks)
+        part = (F.col("word_offset") / (self.budget + 1) * n_parts).cast("int")
         rows = docs.select(_identity(), F.struct("*").alias("document")).dropDuplicates(["identity"])
-        return rows.join(self.schedule, "identity").orderBy("word_offset").select("document.*")
+        placed = rows.join(self.schedule, "identity").repartitionById(n_parts, part)
+        return placed.sortWithinPartitions("word_offset").select("document.*")
 
 
 def _with_weights(sources: DataFrame, weights: Weights, n_sources: int) -> DataFrame:
@@ -154,4 +165,4 @@ def plan_mix(
     ordered = _with_words_before(ranged, [], ["finish", "queue"], "word_offset")
     schedule = ordered.where(F.col("word_offset") + F.col("size") <= budget)
     source = F.when(F.col("queue") != "~", F.substr("queue", F.lit(2)))
-    return Mix(documents, sources.withColumn("source", source), stored.keep(schedule))
+    return Mix(documents, sources.withColumn("source", source), stored.keep(schedule), budget)

@@ -2,13 +2,14 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from meterproof.llm import queries
+from meterproof.llm import mixing, queries
 from meterproof.llm.mixing import plan_mix
 from tests.llm.corpora import assert_runs_in_jvm, documents, with_clashes
-from tests.support import rows_of, settings
+from tests.support import physical_plan, rows_of, settings
 
 
 def corpus(spark, n_docs):
@@ -70,6 +71,20 @@ def test_the_schedule_is_a_fair_queue_cut_at_the_budget(spark):
     assert [row.doc_id for row in mix.apply(docs).collect()] == [row.identity.doc_id for row in schedule]
 
 
+def test_the_stored_mix_is_in_order_in_files_of_equally_many_words(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(mixing, "_MIN_WORDS_PER_PART", 100)
+    docs = corpus(spark, {"a": 600, "b": 200})
+    mix = plan_mix(docs, (2, 1))
+    mixed = mix.apply(docs)
+    mixed.write.parquet(str(tmp_path / "mix"))
+    parts = [pq.read_table(file).to_pylist() for file in sorted((tmp_path / "mix").glob("part-*"))]
+    scheduled = [doc_id for _, doc_id in rows_of(mix.schedule, "word_offset", "identity.doc_id")]
+    assert [row["doc_id"] for part in parts for row in part] == scheduled
+    words = [sum(len(row["text"].split()) for row in part) for part in parts]
+    assert words == pytest.approx([mix.budget / 4] * 4, abs=80)
+    assert "rangepartitioning" not in physical_plan(mixed)
+
+
 def test_only_the_seed_changes_the_mix(spark):
     docs = corpus(spark, {"a": 100, "b": 100})
     first = rows_of(plan_mix(docs, (1,)).schedule)
