@@ -1,4 +1,4 @@
-"""A Spark session for the command line. Library functions work with any session and change none."""
+"""A Spark session for the command line. The meter jobs work with any session and change none."""
 
 from __future__ import annotations
 
