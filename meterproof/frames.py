@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 # The key of every daily result.
 METER_DAY = ["read_date", "mtr_number"]
 
+ROWS_PER_TASK = 500_000
+_USUAL_PARTITIONS = 200
+
 
 def union_all(*tables: DataFrame) -> DataFrame:
     """Put tables below one another, with nulls in the columns that one of them lacks."""
@@ -28,6 +31,17 @@ def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return rows.join(other, alike, how).drop(*(f"other_{key}" for key in keys))
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal ``rows`` by ``keys`` into ranges of about ``ROWS_PER_TASK``. Grouping by the keys then needs no shuffle.
+
+    Readings take ten times more room in a task than in a shuffle, so tasks are sized by rows, not by bytes. Ranges
+    grow once there are as many as the session has shuffle partitions, or Spark's usual 200 if that is more.
+    ``rows`` is counted and sampled first, so pass a stored table.
+    """
+    most = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _USUAL_PARTITIONS)
+    return rows.repartitionByRange(min(rows.count() // ROWS_PER_TASK + 1, most), *keys)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few values, such as a run's log lines, into a table without starting Python workers."""
     fields = StructType.fromDDL(schema)

@@ -131,17 +131,16 @@ class IntervalStore:
         )
 
     def _merge_intervals(self, rows: DataFrame) -> None:
-        def newest(versions: DataFrame) -> DataFrame:
-            return _with_date(readings.current_intervals(versions), "time_date", "lp_time")
-
-        self.intervals.merge(_with_date(rows, "time_date", "lp_time"), newest)
+        newest = partial(readings.current_intervals, by=self.intervals.partition_by)
+        versions = _with_date(readings.with_dated_energy(rows), "time_date", "lp_time")
+        self.intervals.merge(versions, newest, readings.INTERVAL_RANK)
 
     def _set_aside(self, rows: DataFrame) -> None:
         def most_copies(counted: DataFrame) -> DataFrame:
-            return counted.groupBy(*MDM.columns, "load_date").agg(F.max("copies").alias("copies"))
+            return counted.groupBy(*self.quarantine.partition_by, *MDM.columns).agg(F.max("copies").alias("copies"))
 
         counted = rows.groupBy(*MDM.columns).agg(F.count("*").alias("copies"))
-        self.quarantine.merge(_with_date(counted, "load_date", "loaded_at"), most_copies)
+        self.quarantine.merge(_with_date(counted, "load_date", "loaded_at"), most_copies, ["copies"])
 
     def read(self) -> DataFrame:
         """The current intervals, in the layout of the downstream table."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from meterproof.operators.skew import lookup
 from meterproof.rules import Rules
 
 INTERVAL_KEY = ["mtr_number", "lp_date", "lp_time"]
+# Of an interval's versions, the one that is greatest in these counts.
+INTERVAL_RANK = ["loaded_at", "energy_wh"]
 # Aggregates rows that have a ``version`` to the energy that counts.
 LATEST_ENERGY = "max_by(energy_wh, version)"
 
@@ -36,11 +40,22 @@ def compact_readings(hes: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def current_intervals(mdm: DataFrame) -> DataFrame:
-    """The newest version of each timed downstream interval. The order of the rows doesn't matter."""
-    versions = feeds.mdm_by_time(mdm).withColumn("version", version("loaded_at"))
-    newest = per_reading(versions, "lp_date", energy_wh=LATEST_ENERGY, loaded_at="max(loaded_at)")
-    return newest.withColumn("micros", clock.to_time("micros")).withColumnRenamed("micros", "lp_time")
+def with_dated_energy(mdm: DataFrame) -> DataFrame:
+    """Blank the energy of rows without a ``loaded_at``, which can't be placed among an interval's versions."""
+    return mdm.withColumn("energy_wh", F.when(F.col("loaded_at").isNotNull(), F.col("energy_wh")))
+
+
+def current_intervals(mdm: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The newest version of each timed downstream interval. The order of the rows doesn't matter.
+
+    The columns ``by`` extend the key. Rows that are already partitioned by it stay where they are.
+    """
+    return (
+        with_dated_energy(feeds.mdm_by_time(mdm))
+        .groupBy(*by, *INTERVAL_KEY)
+        .agg(F.max(F.struct(*INTERVAL_RANK)).alias("newest"))
+        .select(*by, *INTERVAL_KEY, "newest.energy_wh", "newest.loaded_at")
+    )
 
 
 def screen_rows(registry: DataFrame, mdm: DataFrame) -> DataFrame:

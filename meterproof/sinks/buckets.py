@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.folders import Folder, Scratch
-from meterproof.frames import run_together
+from meterproof.frames import in_ranges, join_null_safe, run_together, small_table
 from meterproof.sinks.parquet import DayTable, Table
 
 # A part is a day and a bucket.
@@ -44,7 +44,7 @@ def fix_buckets(folder: Folder, wanted: int | None = None) -> int:
 class BucketTable(Table):
     """The table ``name`` in ``folder``, partitioned by day and ``meter_bucket``.
 
-    The methods that change it read their input twice, so give them a stored table. ``by_day`` reads whole days.
+    The methods that change it read their input repeatedly, so give them a stored table. ``by_day`` reads whole days.
     """
 
     def __init__(
@@ -82,21 +82,23 @@ class BucketTable(Table):
         if parts := self.parts_in(rows):
             self.append(rows.join(self.read(parts).select(*keys), list(keys), "left_anti"))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace parts by ``combine`` of their old rows and ``rows``. Those that it leaves equal aren't written."""
-        folders = self._folders(self.parts_in(rows))
-        if not folders:
-            self.append(combine(rows.select(*self.columns)))
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], rank: Sequence[str]) -> None:
+        """Replace parts by ``combine`` of their old rows and ``rows``. Those that would stay equal aren't written.
+
+        Of rows that differ only in the columns ``rank``, ``combine`` must keep the greatest, with nulls lowest.
+        It must group by ``partition_by`` as well, so that one shuffle serves both it and the write.
+        """
+        parts, rows = self.parts_in(rows), self._typed(rows)
+        changed = self._changed_parts(rows, parts, rank)
+        if not changed:
+            self.folder.create()
             return
-        stored = self._read(folders)
-        with Scratch(rows.sparkSession) as scratch:
-            merged = scratch.keep(self._typed(combine(stored.unionByName(rows.select(*self.columns)))))
-            # The hashes of rows that are in both versions cancel out.
-            difference = F.bit_xor(F.xxhash64(*self.columns)).alias("difference")
-            compared = merged.union(self._typed(stored)).groupBy(*self.partition_by).agg(difference)
-            changed = scratch.keep(compared.where("difference != 0"))
-            if not changed.isEmpty():
-                self._overwrite_partitions_of(merged.join(changed, list(self.partition_by), "left_semi"))
+        if changed != parts:
+            wanted = small_table(rows.sparkSession, changed, f"{self.day_column} date, {_BUCKET} bigint")
+            rows = join_null_safe(rows, F.broadcast(wanted), self.partition_by, "left_semi")
+        merged = combine(in_ranges(self._typed(self.read(changed)).unionByName(rows), self._key_without(rank)))
+        writer = merged.select(*self.columns, _BUCKET).write.partitionBy(*self.partition_by)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder.path)
 
     def compact(self, parts: Parts, combine: Callable[[DataFrame], DataFrame], most_writes: int) -> None:
         """Rewrite with ``combine`` those of ``parts`` whose files stem from over ``most_writes`` writes."""
@@ -106,6 +108,27 @@ class BucketTable(Table):
         if crowded := frozenset(part for part, ids in writes.items() if len(ids) > most_writes):
             self._overwrite_partitions_of(combine(self.read(crowded)))
 
+    def _key_without(self, rank: Sequence[str]) -> list[str]:
+        return [*self.partition_by, *(name for name in self.columns if name not in (self.day_column, *rank))]
+
+    def _changed_parts(self, rows: DataFrame, parts: Parts, rank: Sequence[str]) -> Parts:
+        """Those of ``parts`` in which one of ``rows`` has a new key or outranks the stored row."""
+        if not (folders := self._folders(parts)):
+            return parts
+        # A stored row that ranks below all of ``rows`` holds none back, so rows that come in order meet no rival.
+        lead = rows.schema[rank[0]]
+        lowest = rows.agg(F.when(F.count(lead.name) == F.count("*"), F.min(lead.name)).cast("string")).first()[0]
+        rivals = self._typed(self._read(folders))
+        if lowest is not None:
+            rivals = rivals.where(F.col(lead.name) >= F.lit(lowest).cast(lead.dataType))
+        if rivals.isEmpty():
+            return parts
+        key = self._key_without(rank)
+        both = rivals.withColumn("is_stored", F.lit(True)).unionByName(rows.withColumn("is_stored", F.lit(False)))
+        winners = in_ranges(both, key).groupBy(*key).agg(F.max(F.struct(*rank, "is_stored")).alias("winner"))
+        newly_won = winners.where("NOT winner.is_stored").select(*self.partition_by)
+        return frozenset(map(tuple, newly_won.distinct().collect()))
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         return super()._typed(rows).withColumn(_BUCKET, self._bucket)
 
