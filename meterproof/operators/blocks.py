@@ -18,11 +18,14 @@ from meterproof.functions.clock import QUARTER_HOUR
 BLOCK_WIDTH = 8
 
 
-def per_block(rows: DataFrame, *by: str, **figures: str) -> DataFrame:
+def per_block(rows: DataFrame, *by: str, gather: bool = False, **figures: str) -> DataFrame:
     """One row per meter, value of ``by`` and ``anchor``, with an array of ``BLOCK_WIDTH`` ``cells``.
 
     Each of ``figures`` is one call of a SQL aggregate function. A cell is a struct of them over the rows
     that have its time in ``micros``, or null if there are none.
+
+    A task that scans holds every block of its share of the input, and spills them if they are many. With
+    ``gather``, the rows go to their block's task first, which costs less where cells are wider than rows.
     """
 
     def cell(place: int) -> str:
@@ -31,11 +34,11 @@ def per_block(rows: DataFrame, *by: str, **figures: str) -> DataFrame:
         return f"IF(bit_get(bit_or(shiftleft(1, place)), {place}) = 1, named_struct({fields}), NULL)"
 
     in_block = f"pmod(micros, {BLOCK_WIDTH * QUARTER_HOUR})"
-    return (
-        rows.withColumn("place", F.expr(f"int({in_block} div {QUARTER_HOUR})"))
-        .groupBy("mtr_number", *by, F.expr(f"micros - place * {QUARTER_HOUR}L AS anchor"))
-        .agg(F.expr(f"array({', '.join(map(cell, range(BLOCK_WIDTH)))}) AS cells"))
-    )
+    placed = rows.withColumn("place", F.expr(f"int({in_block} div {QUARTER_HOUR})"))
+    placed = placed.withColumn("anchor", F.expr(f"micros - place * {QUARTER_HOUR}L"))
+    key = ["mtr_number", *by, "anchor"]
+    cells = F.expr(f"array({', '.join(map(cell, range(BLOCK_WIDTH)))}) AS cells")
+    return (placed.repartition(*key) if gather else placed).groupBy(*key).agg(cells)
 
 
 def unpack_blocks(blocks: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from meterproof.days import Days
 from meterproof.functions import clock
 from meterproof.operators import feeds
 from meterproof.operators.blocks import BLOCK_WIDTH, per_block
-from meterproof.operators.readings import LATEST_ENERGY, version
 from meterproof.operators.registry import meter_profiles
 from meterproof.rules import Rules
 
@@ -35,16 +34,19 @@ def slot_values(
     rows it sent, so the result can be, and is, partitioned by meter. Rows that differ in ``by`` are kept apart.
     """
     rows = feeds.on_quarter_hours(feeds.mdm_by_time(with_usable_energy(mdm), days))
-    versions = rows.withColumn("version", version("loaded_at"))
-    first, quarters = F.col("first_quarter"), (F.col("slot_minutes") / 15).cast("int")
-    newest = F.greatest(F.get("cells", first), F.get("cells", first + quarters - 1))
-    start = F.col("anchor") + first.cast("long") * clock.QUARTER_HOUR
+    blocks = per_block(rows.where("loaded_at IS NOT NULL"), *by, gather=True, last="max(struct(loaded_at, energy_wh))")
+    quarters = [F.col("cells")[place]["last"] for place in range(BLOCK_WIDTH)]
+    slots = {"quarters": quarters, "halves": map(F.greatest, quarters[::2], quarters[1::2])}
+    # Settling both lengths of slot here leaves the times of loading out of the next shuffle.
+    energies = (F.array(*(slot["energy_wh"] for slot in each)).alias(name) for name, each in slots.items())
+    own = F.when(F.col("slot_minutes") == 15, F.col("quarters")).otherwise(F.col("halves"))
+    start = F.col("anchor") + F.col("slot").cast("long") * F.col("slot_minutes") * clock.MINUTE
     return (
-        per_block(versions, *by, loaded_at="max(loaded_at)", energy_wh=LATEST_ENERGY)
+        blocks.select("mtr_number", *by, "anchor", *energies)
         .repartition("mtr_number")
         .join(meter_profiles(registry, rules), "mtr_number")
-        .withColumn("first_quarter", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_WIDTH - 1), quarters)))
-        .select("mtr_number", *by, "slot_minutes", start.alias("micros"), newest["energy_wh"].alias("energy_wh"))
+        .select("mtr_number", *by, "slot_minutes", "anchor", F.posexplode(own).alias("slot", "energy_wh"))
+        .select("mtr_number", *by, "slot_minutes", start.alias("micros"), "energy_wh")
         .where(F.col("energy_wh").isNotNull())
     )
 

@@ -87,16 +87,24 @@ def settle_intervals(profiles: DataFrame, values: DataFrame, registers: DataFram
     shared equally among its slots without one. Slots outside any period, or in one that advanced by less, stay
     open. ``values`` must cover whole periods, also where those reach beyond ``days``.
     """
-    start, length = clock.midnight("read_date"), F.col("slot_minutes").cast("long") * clock.MINUTE
-    measured = values.withColumn("read_date", clock.day_of("micros")).where(dated_on("read_date", days))
+    length = F.col("slot_minutes").cast("long") * clock.MINUTE
+    # A day's values travel as one row, and become slots only after the join.
+    by_time_of_day = F.map_from_entries(F.collect_list(F.struct(F.pmod("micros", F.lit(clock.DAY)), "energy_wh")))
+    measured = (
+        values.withColumn("read_date", clock.day_of("micros"))
+        .where(dated_on("read_date", days))
+        .groupBy(*METER_DAY)
+        .agg(by_time_of_day.alias("measured"))
+    )
     basis = F.when(F.col("energy_wh").isNotNull(), "measured").when(F.col("share_wh").isNotNull(), "register")
     return (
         _daily_shares(profiles, values, registers, days)
-        .withColumn("micros", F.explode(F.sequence(start, start + clock.DAY - length, length)))
-        .join(measured.select("mtr_number", "micros", "energy_wh"), ["mtr_number", "micros"], "left")
+        .join(measured, METER_DAY, "left")
+        .withColumn("time_of_day", F.explode(F.sequence(F.lit(0), clock.DAY - length, length)))
+        .withColumn("energy_wh", F.try_element_at("measured", "time_of_day"))
         .select(
             *METER_DAY,
-            clock.to_time("micros").alias("slot_start"),
+            clock.to_time(clock.midnight("read_date") + F.col("time_of_day")).alias("slot_start"),
             F.coalesce(F.col("energy_wh").cast("double"), "share_wh").alias("settled_wh"),
             basis.otherwise("open").alias("basis"),
         )
