@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterproof.days import Days
 from meterproof.folders import Folder, Scratch
-from meterproof.frames import METER_DAY, union_all
+from meterproof.frames import METER_DAY, in_ranges, union_all
 from meterproof.functions.bits import without
 from meterproof.functions.clock import date_of
 from meterproof.functions.predicates import is_incomplete, succeeded
@@ -24,6 +24,7 @@ from meterproof.sources.schemas import HES
 log = logging.getLogger(__name__)
 
 _KEY = ["meter_number", "read_date"]
+_READING = ["meter_number", "meter_time", "received_at"]
 
 
 class UpstreamStore:
@@ -31,8 +32,8 @@ class UpstreamStore:
 
     def __init__(self, folder: Folder) -> None:
         self.spark = folder.spark
-        self.kept = DayTable(folder / "kept_readings", f"{HES.schema}, read_date date")
-        self.archive = DayTable(folder / "archived_readings", self.kept.schema)
+        self.kept = DayTable(folder / "kept_readings", f"{HES.schema}, read_date date", split_by=_READING)
+        self.archive = DayTable(folder / "archived_readings", self.kept.schema, split_by=_READING)
         self.held_back = Table(folder / "held_back", "meter_number string, read_date date, reason string")
 
     def copy_from(self, hes: DataFrame) -> None:
@@ -53,12 +54,15 @@ class UpstreamStore:
             released = judged.where("reason IS NULL").select(*_KEY)
             if not (days := self.kept.days_in(released)):
                 return 0
-            moving = scratch.keep(splittable_join(self.kept.read(days), released, _KEY, "left_semi"))
+            # A hash join holds only the meter-days in memory, where a merge join would sort their rows.
+            marks = released.withColumn("moves", F.lit(True)).hint("shuffle_hash")
+            marked = scratch.keep(splittable_join(self.kept.read(days), marks, _KEY, "left"))
+            moving = marked.where("moves")
             is_first_move = not (days & self.archive.stored_days())
-            self.archive.append(moving if is_first_move else self._unarchived(moving, days))
+            self.archive.append(moving if is_first_move else scratch.keep(self._unarchived(moving, days)))
             if missing := self._unarchived(moving, days).count():
                 raise RowsUnaccountedFor(f"archiving: {missing} rows did not reach the archive, so none was removed")
-            self.kept.replace(scratch.keep(splittable_join(self.kept.read(days), released, _KEY, "left_anti")), days)
+            self.kept.replace(marked.where("moves IS NULL"), days)
             moved = moving.count()
         log.info("%d rows moved to the archive", moved)
         return moved
@@ -79,7 +83,21 @@ class UpstreamStore:
         )
 
     def _unarchived(self, rows: DataFrame, days: Days) -> DataFrame:
-        return rows.select(*self.archive.columns).exceptAll(self.archive.read(days))
+        """The copies of ``rows`` that the archive lacks.
+
+        ``exceptAll`` gives the same, but counts before it shuffles, so each task would hold all that it scans.
+        """
+        columns = self.archive.columns
+        wanted, held = rows.select(*columns), self.archive.read(days)
+        both = union_all(wanted.withColumn("copies", F.lit(1)), held.withColumn("copies", F.lit(-1)))
+        return (
+            in_ranges(both, ["read_date", *_READING])
+            .groupBy(*columns)
+            .agg(F.sum("copies").alias("lacking"))
+            .where("lacking > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "lacking")))
+            .select(*columns)
+        )
 
     def contents(self, cutoff: date) -> DataFrame:
         """Each meter-day's rows in both stores, and its ``disposition`` in the last run, which had ``cutoff``."""

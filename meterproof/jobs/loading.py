@@ -156,7 +156,8 @@ def screen_mdm(registry: DataFrame, mdm: DataFrame, folder: Folder) -> DataFrame
     Returns the stored rows and their distinct meters for each date of loading and verdict.
     """
     schema = f"{MDM.schema}, verdict string, lot string, day date"
-    store = Table(folder / "screened_intervals", schema, partition_by=["lot", "day"])
+    split_by = ["mtr_number", "lp_time", "loaded_at"]
+    store = Table(folder / "screened_intervals", schema, partition_by=["lot", "day"], split_by=split_by)
     is_clean = F.col("verdict") == "clean"
     places = {
         "lot": F.when(is_clean, "clean").otherwise("quarantine"),

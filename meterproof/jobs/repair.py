@@ -26,9 +26,8 @@ class RepairedCopy:
     """Downstream rows divided by booked day, to which repairs are only ever added, with ``is_repair`` set."""
 
     def __init__(self, folder: Folder) -> None:
-        self.rows = DayTable(
-            folder / "repaired_intervals", f"{MDM.schema}, is_repair boolean, read_date date"
-        )
+        schema = f"{MDM.schema}, is_repair boolean, read_date date"
+        self.rows = DayTable(folder / "repaired_intervals", schema, split_by=["mtr_number", "lp_time", "loaded_at"])
         self.last_report = Table(
             folder / "repair_report",
             "read_date date, mtr_number string, blp_cnt_before bigint, inserted bigint, blp_cnt_after bigint,"
@@ -56,7 +55,7 @@ class RepairedCopy:
 
             lacking = merged.select(*BITMAP_KEY, without("hes_bits", "mdm_bits").alias("lacking_bits"))
             lacking = scratch.keep(splittable_join(lacking.where("lacking_bits != 0"), flagged, METER_DAY, "left_semi"))
-            self.rows.append(self._repairs(feeds.hes_successes(hes, rules, days), lacking))
+            self.rows.append(scratch.keep(self._repairs(feeds.hes_successes(hes, rules, days), lacking)))
 
             inserted = lacking.groupBy(*METER_DAY).agg(F.sum(F.bit_count("lacking_bits")).alias("inserted"))
             after = counts.mdm_daily_counts(registry, self.rows.read(days), rules, days)

@@ -17,17 +17,24 @@ from pyspark.sql.types import StructType
 
 from meterproof.days import Days
 from meterproof.folders import Folder
-from meterproof.frames import join_null_safe, small_table
+from meterproof.frames import in_ranges, join_null_safe, small_table
 from meterproof.functions.day_keys import dated_on
 
 
 class Table:
-    """A Parquet table that reads as empty until it is first written."""
+    """A Parquet table that reads as empty until it is first written.
 
-    def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = ()) -> None:
+    Give ``split_by`` for a partitioned table of single readings. Large partitions are then written in ranges of
+    those columns (see ``frames.in_ranges``), however few files the rows come from.
+    """
+
+    def __init__(
+        self, folder: Folder, schema: str, partition_by: Sequence[str] = (), split_by: Sequence[str] = ()
+    ) -> None:
         self.folder = folder
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.split_by = tuple(split_by)
         self._fields = StructType.fromDDL(schema)
 
     @property
@@ -62,6 +69,8 @@ class Table:
         rows = self._typed(rows)
         if not self.partition_by:
             return rows.write
+        if self.split_by:
+            return in_ranges(rows, [*self.partition_by, *self.split_by]).write.partitionBy(*self.partition_by)
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
 
@@ -77,8 +86,10 @@ class DayTable(Table):
     its rows. Give them a stored table rather than a long computation.
     """
 
-    def __init__(self, folder: Folder, schema: str, day_column: str = "read_date") -> None:
-        super().__init__(folder, schema, [day_column])
+    def __init__(
+        self, folder: Folder, schema: str, day_column: str = "read_date", split_by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(folder, schema, [day_column], split_by)
         self.day_column = day_column
 
     def stored_days(self) -> Days:
